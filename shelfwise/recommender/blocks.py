@@ -11,7 +11,6 @@ shard is reduced to its normal equations, which Spark adds up, so the solution i
 
 import math
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -63,9 +62,14 @@ class Side:
         if self.split_ids is None:
             return solved.drop("equations")
 
+        @F.arrow_udf("array<double>")
+        def solve(equations: pa.Array) -> pa.Array:
+            flat = to_matrix(equations)
+            width = math.isqrt(flat.shape[1])
+            return to_vectors(solve_equations(flat.reshape(-1, width, width + 1), penalty))
+
         solved = checkpoint(solved)
         total = vector_to_array(Summarizer.sum(array_to_vector("equations")))
-        solve = F.arrow_udf(partial(_solve_summed, penalty=penalty), "array<double>")
         summed = solved.filter("shards > 1").groupBy("id").agg(total.alias("equations"))
         merged = summed.select("id", solve("equations").cast(vector).alias("weights"))
         whole = solved.filter("shards = 1").drop("equations")
@@ -196,12 +200,6 @@ def _distinct_per_owner(owner: np.ndarray, values: np.ndarray, n_owners: int) ->
     return pa.ListArray.from_arrays(offsets, distinct.astype(np.int32))
 
 
-def _solve_summed(equations: pa.Array, *, penalty: Penalty) -> pa.Array:
-    flat = to_matrix(equations)
-    width = math.isqrt(flat.shape[1])
-    return to_vectors(solve_equations(flat.reshape(-1, width, width + 1), penalty))
-
-
 def _predict_block(rows: pa.Table, weights: pa.Table, global_bias: float) -> pa.Table:
     matrix = to_matrix(weights["weights"])
     own, other = (matrix[pc.index_in(rows[c], weights[c]).to_numpy()] for c in ("id", "partner"))

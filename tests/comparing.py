@@ -1,7 +1,10 @@
 """Holding Spark results against DuckDB."""
 
+from collections import Counter
+
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -42,3 +45,16 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         else:
             differences = [p for p in zip(ours.to_pylist(), theirs.to_pylist()) if p[0] != p[1]]
             assert not differences, f"{field.name}: {differences[:5]}"
+
+
+def sql_frame(sql: str, data_dir: str) -> pd.DataFrame:
+    return run_sql(sql, data_dir).to_pandas()
+
+
+def frame(result: DataFrame) -> pd.DataFrame:
+    return result.toArrow().to_pandas()
+
+
+def rows_of(result: DataFrame) -> Counter:
+    """The rows as a bag of tuples."""
+    return Counter(map(tuple, result.collect()))
