@@ -1,25 +1,114 @@
 """Joining onto tables in which one key may hold a large share of all rows."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.scratch import materialize
 
-def lookup(facts: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join ``table`` onto ``facts`` so that a hot key is split over many tasks.
+# The share of rows that is looked at to spot hot keys. It affects balance only, never results.
+_INSPECTED_SHARE = 0.02
+# A hot key is cut into pieces of half an average shuffle partition.
+_PIECES_PER_PARTITION = 2
 
-    Spark broadcasts ``table`` if its size is under the broadcast threshold. Beyond that, adaptive
-    execution splits an oversized partition, but only if both sides come straight from a shuffle
-    and no later step relies on the join's partitioning. A plain join fails these conditions
-    whenever ``table`` is an aggregate by the key, or an aggregate or window by the key follows.
-    Joining on a private copy of the key meets them always, and makes the next step pre-aggregate.
+
+class HotKeys:
+    """The keys of a table that would overload a task, found when first asked for and then kept."""
+
+    def __init__(self, rows: DataFrame):
+        self._rows = rows
+        self._found: dict[str, pa.Table] = {}
+
+    def pieces(self, key: str) -> pa.Table:
+        """Each hot value of the column as ``_hot``, with the number of ``_pieces`` to cut it into.
+
+        There are at most two such values per shuffle partition, whatever the table's size.
+        """
+        if key not in self._found:
+            partitions = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            most = partitions * _PIECES_PER_PARTITION
+            inspected = self._rows.select(F.col(key).alias("_hot")).sample(_INSPECTED_SHARE, seed=0)
+            counts = inspected.rollup("_hot").agg(
+                F.grouping("_hot").alias("is_total"), F.count("*").alias("n")
+            )
+            total_first = counts.orderBy(F.desc("is_total"), F.desc("n")).limit(most).toArrow()
+            n = total_first["n"].to_numpy()
+            pieces = np.ceil(n[1:] / n[:1] * most).astype(np.int32)
+            found = pa.table({"_hot": total_first["_hot"][1:], "_pieces": pieces})
+            self._found[key] = found.filter(pieces > 1)
+        return self._found[key]
+
+
+def lookup(
+    facts: DataFrame, table: DataFrame, key: str, how: str = "left", hot: HotKeys | None = None
+) -> DataFrame:
+    """Join ``table`` onto ``facts`` (left, inner, semi or anti), sharing hot keys among tasks.
+
+    A table under Spark's broadcast threshold is broadcast, and the facts don't move. Beyond that
+    the join is salted: a hot key's facts are cut into pieces, and its table rows are copied to each
+    piece. A loop can pass ``hot`` to look for the hot keys only once.
+    """
+    return lookup_each(facts, {key: table}, how, hot)
+
+
+def lookup_each(
+    facts: DataFrame, tables: Mapping[str, DataFrame], how: str = "left", hot: HotKeys | None = None
+) -> DataFrame:
+    """``lookup`` in several tables, each under the column that it is joined on."""
+    if how in ("semi", "anti"):
+        tables = {key: table.select(key) for key, table in tables.items()}
+    salted = [key for key, table in tables.items() if not (is_small(table) or is_small(facts))]
+    if salted and hot is None:
+        # Finding hot keys reads the facts once more, so they must be cheap to read.
+        facts = facts if _is_plain_scan(facts) else materialize(facts)
+        hot = HotKeys(facts)
+    for key, table in tables.items():
+        columns = [*facts.columns, *(name for name in table.columns if name != key)]
+        if key in salted and len(pieces := hot.pieces(key)):
+            facts = _salted_join(facts, table, key, how, pieces).select(columns)
+        else:
+            facts = facts.join(table, key, how).select(columns)
+    return facts
+
+
+def _salted_join(
+    facts: DataFrame, table: DataFrame, key: str, how: str, pieces: pa.Table
+) -> DataFrame:
+    def with_pieces(df: DataFrame) -> DataFrame:
+        hot_keys = F.broadcast(facts.sparkSession.createDataFrame(pieces))
+        is_hot = F.col(key).eqNullSafe(F.col("_hot"))
+        return df.join(hot_keys, is_hot, "left").fillna({"_pieces": 1})
+
+    # The partition number spreads even identical rows, and is the same when a task is retried.
+    cut = with_pieces(facts).withColumn("_salt", F.spark_partition_id() % F.col("_pieces"))
+    copied = with_pieces(table).withColumn("_salt", F.expr("explode(sequence(0, _pieces - 1))"))
+    return cut.join(copied.drop("_hot", "_pieces"), [key, "_salt"], how)
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether Spark's estimate of the table's size is within the session's broadcast threshold."""
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return int(str(estimate)) <= settings.autoBroadcastJoinThreshold()
+
+
+def _is_plain_scan(df: DataFrame) -> bool:
+    plan = df._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.children().isEmpty()
+
+
+def measured(table: DataFrame) -> DataFrame:
+    """Materialize a lookup table unless it is plainly small, so that its true size is known.
+
+    Spark takes an aggregate to be as large as its input, and would shuffle the facts to join it.
     """
-    # A plain alias would not do: the optimizer sees through it.
-    copy = F.greatest(key, key)
-    keyed = table.withColumn("_lookup_key", copy).drop(key)
-    return facts.withColumn("_lookup_key", copy).join(keyed, "_lookup_key", how).drop("_lookup_key")
+    return table if is_small(table) else materialize(table)
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:

@@ -29,9 +29,11 @@ def with_delimiter(lines: DataFrame, max_broadcast_files: int = MAX_BROADCAST_FI
     # Spark can't tell how few lines are headers, and would shuffle every line to find out.
     found = comma_files.limit(max_broadcast_files + 1).collect()
     if len(found) <= max_broadcast_files:
-        schema = "file_name string, delimiter string"
-        comma_files = F.broadcast(small_table(lines.sparkSession, found, schema))
-    return lookup(lines, comma_files, "file_name").fillna({"delimiter": ";"})
+        few = small_table(lines.sparkSession, found, "file_name string, delimiter string")
+        marked = lines.join(F.broadcast(few), "file_name", "left")
+    else:
+        marked = lookup(lines, comma_files, "file_name")
+    return marked.fillna({"delimiter": ";"})
 
 
 def data_lines(lines: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.cleaning import explicit_ratings
-from shelfwise.operators.joins import lookup, stack
+from shelfwise.operators.joins import HotKeys, lookup, lookup_each, measured, stack
 from shelfwise.operators.profiling import rating_counts, sparsity
 from shelfwise.scratch import materialize
 from shelfwise.session import small_table
@@ -23,11 +23,11 @@ def core_ratings(
     Both counts are taken before anything is removed, so a survivor may end below its threshold.
     """
     explicit = explicit_ratings(ratings)
-    core = explicit
-    for key, minimum in (("user_id", min_user), ("isbn", min_book)):
-        frequent = rating_counts(explicit, key).filter(F.col("n_ratings") >= minimum)
-        core = lookup(core, frequent, key, "semi")
-    return core
+    frequent = {
+        key: measured(rating_counts(explicit, key).filter(F.col("n_ratings") >= fewest).select(key))
+        for key, fewest in (("user_id", min_user), ("isbn", min_book))
+    }
+    return lookup_each(explicit, frequent, "semi")
 
 
 def stable_core_ratings(
@@ -40,6 +40,7 @@ def stable_core_ratings(
     """
     explicit = explicit_ratings(ratings)
     pairs = materialize(explicit.groupBy("user_id", "isbn").count())
+    hot = HotKeys(pairs)
 
     def supported(rows: DataFrame, key: str, minimum: int) -> DataFrame:
         totals = rows.groupBy(key).agg(F.sum("count").alias("total"))
@@ -48,10 +49,11 @@ def stable_core_ratings(
     users = materialize(supported(pairs, "user_id", min_user))
     n_users, n_before = users.count(), None
     while n_users != n_before:
-        books = supported(lookup(pairs, users, "user_id", "semi"), "isbn", min_book)
-        users = materialize(supported(lookup(pairs, books, "isbn", "semi"), "user_id", min_user))
+        books = measured(supported(lookup(pairs, users, "user_id", "semi", hot), "isbn", min_book))
+        rated = lookup(pairs, books, "isbn", "semi", hot)
+        users = materialize(supported(rated, "user_id", min_user))
         n_users, n_before = users.count(), n_users
-    return lookup(lookup(explicit, users, "user_id", "semi"), books, "isbn", "semi")
+    return lookup_each(explicit, {"user_id": users, "isbn": books}, "semi")
 
 
 def threshold_sweep(ratings: DataFrame, thresholds: Sequence[int] = (1, 5, 10, 20)) -> DataFrame:
@@ -83,7 +85,7 @@ def _survivors(explicit: DataFrame, key: str, partner: str, thresholds: list[int
         for t in thresholds
     ]
     return (
-        lookup(explicit, partner_counts, partner, "inner")
+        lookup(explicit, measured(partner_counts), partner, "inner")
         .groupBy(key)
         .agg(F.count("*").alias("n_own"), F.array(*kept).alias("kept"))
         .select("n_own", F.inline("kept"))

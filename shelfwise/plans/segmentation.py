@@ -10,7 +10,7 @@ from shelfwise.plans.catalog import clean_book_files
 from shelfwise.plans.preparation import parse_rating_files, profile_inputs
 from shelfwise.segmentation import selection
 from shelfwise.segmentation.features import AXES, FEATURES, distinct_points, reader_points
-from shelfwise.segmentation.kmeans import Clustering, assign, fit_kmeans
+from shelfwise.segmentation.kmeans import Clustering, assign, fit_kmeans, refine
 from shelfwise.segmentation.profiles import PERSONAS, cluster_profile, scatter_bins, with_personas
 from shelfwise.session import run_together, small_table
 from shelfwise.sources.csv_files import publish_report
@@ -23,6 +23,9 @@ N_SEGMENTS = len(PERSONAS)
 # Exact silhouettes of this many distinct points take a few core-hours.
 MOST_EXACT_POINTS = 1_000_000
 
+# The fit whose labels are published is settled further than those that are only compared.
+_LABEL_TOLERANCE = 1e-6
+
 
 def run_segmentation(
     spark: SparkSession, books_path: str, ratings_path: str, readers_path: str, output_dir: str
@@ -43,7 +46,7 @@ def run_segmentation(
         readers = reader_points(ratings)
         points = distinct_points(readers)
         fits = fit_kmeans(points, selection.ELBOW_COUNTS)
-        labelled = _label(readers, fits)
+        labelled = _label(readers, points, fits)
         return run_together(
             spark,
             lambda: _publish_segments(labelled, output_dir),
@@ -67,14 +70,17 @@ def segment_readers(ratings: DataFrame, output_dir: str) -> DataFrame:
     Publishes the table ``segments`` and the report ``segment_profile``.
     """
     readers = reader_points(ratings)
-    fits = fit_kmeans(distinct_points(readers), range(2, N_SEGMENTS + 1))
-    return _publish_segments(_label(readers, fits), output_dir)
+    points = distinct_points(readers)
+    fits = fit_kmeans(points, [N_SEGMENTS]) or fit_kmeans(points, range(2, N_SEGMENTS))
+    return _publish_segments(_label(readers, points, fits), output_dir)
 
 
-def _label(readers: DataFrame, fits: Mapping[int, Clustering]) -> DataFrame:
+def _label(readers: DataFrame, points: DataFrame, fits: Mapping[int, Clustering]) -> DataFrame:
     """Use four segments, or one per distinct point if there are fewer than four."""
     usable = [k for k in fits if k <= N_SEGMENTS]
-    return assign(readers, fits[max(usable)].centres if usable else [[0.0] * len(AXES)])
+    centres = fits[max(usable)].centres if usable else [[0.0] * len(AXES)]
+    (settled,) = refine(points, [centres], _LABEL_TOLERANCE)
+    return assign(readers, settled.centres)
 
 
 def _affordable_silhouettes(points: DataFrame, fits: Mapping[int, Clustering]) -> DataFrame:

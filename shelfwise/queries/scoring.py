@@ -10,7 +10,7 @@ from shelfwise.queries.inputs import read_core, read_explicit
 from shelfwise.recommender import evaluation, serving
 from shelfwise.recommender import model as models
 from shelfwise.recommender.fold_in import fold_in_users
-from shelfwise.recommender.retrieval import recommend_all
+from shelfwise.recommender.retrieval import Recommender
 from shelfwise.recommender.shortlists import recommend_from_shortlists
 from shelfwise.scratch import fresh_folder, materialize
 from shelfwise.sources.csv_files import publish_report
@@ -65,7 +65,7 @@ def recommend_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     model = models.read_model(spark, data_dir)
     requests = serving.distinct_requests(read_table(spark, data_dir, "rec_requests"))
     publish_table(serving.from_unknown_users(requests, model), fresh_folder(spark, "unknown-users"))
-    answers = serving.answer_requests(requests, model, read_core(spark, data_dir))
+    answers = serving.answer_requests(requests, Recommender(model, read_core(spark, data_dir)))
     return with_details(answers, read_table(spark, data_dir, "books"))
 
 
@@ -73,15 +73,14 @@ def recommend_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every request: from the model if it knows the reader, else from popularity."""
     return serving.answer_with_fallback(
         serving.distinct_requests(read_table(spark, data_dir, "rec_requests")),
-        models.read_model(spark, data_dir),
+        Recommender(models.read_model(spark, data_dir), read_explicit(spark, data_dir)),
         popularity_scores(read_core(spark, data_dir)),
-        read_explicit(spark, data_dir),
     )
 
 
 def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find exactly the ten best unseen books of every reader that the model knows."""
-    return recommend_all(models.read_model(spark, data_dir), read_core(spark, data_dir))
+    return Recommender(models.read_model(spark, data_dir), read_core(spark, data_dir)).for_all()
 
 
 def approx_recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.operators.joins import lookup
+from shelfwise.operators.joins import HotKeys, lookup
 from shelfwise.scratch import materialize
 
 
@@ -32,6 +32,7 @@ def fit_biases(ratings: DataFrame, penalty: float = 5.0, tolerance: float = 1e-7
             F.count("*").alias("n"), F.avg("rating").alias("rating")
         )
     )
+    hot = HotKeys(pairs)
     n, rating = F.col("n"), F.col("rating")
     mean = pairs.agg(F.sum(n * rating) / F.sum(n)).first()[0] or 0.0
 
@@ -41,7 +42,8 @@ def fit_biases(ratings: DataFrame, penalty: float = 5.0, tolerance: float = 1e-7
 
     def left_to_books(rows: DataFrame, value: Column) -> DataFrame:
         """Per book, the total of ``value`` that the best reader biases don't explain."""
-        explained = lookup(rows, reader_biases(rows, value).drop("n_ratings"), "user_id", "inner")
+        readers = reader_biases(rows, value).drop("n_ratings")
+        explained = lookup(rows, readers, "user_id", "inner", hot)
         left = F.sum(n * (value - F.col("bias")))
         return explained.groupBy("isbn").agg(F.sum(n).alias("n_ratings"), left.alias("left"))
 
@@ -56,7 +58,7 @@ def fit_biases(ratings: DataFrame, penalty: float = 5.0, tolerance: float = 1e-7
         if not (largest or 0.0) > tolerance * penalty:
             break
         books = books.withColumn("direction", residual / diagonal + direction * size / previous_size)
-        moved = lookup(pairs, books.select("isbn", "direction"), "isbn", "inner")
+        moved = lookup(pairs, books.select("isbn", "direction"), "isbn", "inner", hot)
         left = left_to_books(moved, direction).drop("n_ratings")
         books = books.join(left, "isbn").withColumn("effect", F.col("left") + penalty * direction)
         books = materialize(books.drop("left"))
@@ -66,6 +68,6 @@ def fit_biases(ratings: DataFrame, penalty: float = 5.0, tolerance: float = 1e-7
         )
         previous_size = size
 
-    rated = lookup(pairs, books.selectExpr("isbn", "bias AS book_bias"), "isbn", "inner")
+    rated = lookup(pairs, books.selectExpr("isbn", "bias AS book_bias"), "isbn", "inner", hot)
     users = reader_biases(rated, rating - mean - F.col("book_bias"))
     return BiasModel(users, books.select("isbn", "n_ratings", "bias"), mean)

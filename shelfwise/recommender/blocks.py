@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.ridge import Penalty, normal_equations, solve_equations, solve_groups
 from shelfwise.functions.vectors import to_matrix, to_vectors
-from shelfwise.operators.joins import lookup, stack
+from shelfwise.operators.joins import lookup, measured, stack
 from shelfwise.operators.tiles import block_of, combine_tiles, count_blocks, place_tiles
-from shelfwise.scratch import checkpoint, materialize
-from shelfwise.session import fixed_plan_session
+from shelfwise.scratch import checkpoint
+from shelfwise.session import fixed_plan_session, in_session
 
 # With 100 factors, the weights that one block needs come to 80 MB at most.
 ROWS_PER_BLOCK = 200_000
@@ -37,15 +37,20 @@ _PARTNER = {"user_id": "isbn", "isbn": "user_id"}
 class Side:
     """The ratings in blocks by reader or by book.
 
-    A *weights table* of a side has one row per ``id`` with its ``weights`` (bias, then factors),
-    its number of ``shards``, and ``routes``: the other side's blocks that hold its ratings.
+    ``rows`` has a row per id and block (``tile``), with lists of its train and test ratings there.
+    A *weights table* has one row per ``id`` with its ``weights`` (bias, then factors), its number
+    of ``shards``, and its ``routes``: the other side's blocks that hold its ratings.
     """
 
     rows: DataFrame
-    ids: DataFrame
     split_ids: DataFrame | None
     n_blocks: int
 
+    def partner_routes(self) -> DataFrame:
+        """``id`` and ``routes`` of the other side, to start its weights table from."""
+        needed = self.rows.selectExpr("tile", "explode(concat(partners, test_partners)) AS id")
+        return needed.groupBy("id").agg(F.collect_set("tile").alias("routes"))
+
     def refit(
         self, partners: DataFrame, global_bias: float, penalty: Penalty, precision: str = "float"
     ) -> DataFrame:
@@ -53,7 +58,7 @@ class Side:
         delivered = partners.selectExpr("explode(routes) AS tile", "id", "weights")
         vector = f"array<{precision}>"
         solved = combine_tiles(
-            self.rows.drop("rating"),
+            self.rows.drop("test_partners", "test_ratings"),
             place_tiles(delivered, self.n_blocks),
             lambda rows, weights: _solve_block(rows, weights, global_bias, penalty),
             f"id {dict(self.rows.dtypes)['id']}, shards int, routes array<int>, "
@@ -76,7 +81,7 @@ class Side:
         return whole.unionByName(self.split_ids.join(merged.hint("merge"), "id"))
 
     def predict(self, own: DataFrame, partners: DataFrame, global_bias: float) -> DataFrame:
-        """``rating``, ``held_out`` and ``score`` of every row, without moving the rows."""
+        """``rating``, ``held_out`` and ``score`` of every rating, without moving the ratings."""
         homes = F.transform(
             F.sequence(F.lit(0), F.col("shards") - 1),
             lambda shard: _block(self.n_blocks, "id", shard),
@@ -86,7 +91,7 @@ class Side:
             partners.selectExpr("explode(routes) AS tile", "id AS partner", "weights"),
         ]
         return combine_tiles(
-            self.rows.selectExpr("tile", "id", "partner", "rating", "target IS NULL AS held_out"),
+            self.rows.drop("routes"),
             place_tiles(stack(weights), self.n_blocks),
             lambda rows, weights: _predict_block(rows, weights, global_bias),
             "rating double, held_out boolean, score double",
@@ -96,8 +101,8 @@ class Side:
 class RatingBlocks:
     """Assigns every rating to one reader block and one book block.
 
-    ``ratings`` is read several times and should be materialized. Rows that are ``held_out`` lose
-    their target value: their ids get weights and they can be predicted, but they teach nothing.
+    ``ratings`` is read several times and should be materialized. Rows that are ``held_out`` go to
+    lists of their own: their ids get weights and they can be predicted, but no solver sees them.
     """
 
     def __init__(
@@ -106,52 +111,61 @@ class RatingBlocks:
         held_out: Column | None = None,
         rows_per_block: int = ROWS_PER_BLOCK,
     ):
-        spark = ratings.sparkSession
+        held_out = F.lit(False) if held_out is None else held_out
         rating = F.col("rating").cast("double")
-        target = rating if held_out is None else F.when(~held_out, rating)
-        rows = ratings.select("seq", *_PARTNER, rating.alias("rating"), target.alias("target"))
+        rows = ratings.select("seq", *_PARTNER, rating.alias("rating"), held_out.alias("held_out"))
 
         counts = {key: rows.groupBy(key).count() for key in _PARTNER}
         busiest = [counts[key].agg(F.max("count")).scalar().alias(key) for key in _PARTNER]
-        totals = rows.agg(F.count("*").alias("n"), F.avg("target").alias("mean"))
+        totals = rows.selectExpr("count(*) AS n", "avg(rating) FILTER (WHERE NOT held_out) AS mean")
         totals = totals.select("*", *busiest).first()
-        self.mean_target: float = totals.mean or 0.0
-        self.n_blocks = count_blocks(spark, totals.n, rows_per_block, _SMALLEST_BLOCK)
+        self.train_mean: float = totals.mean or 0.0
+        self.n_blocks = count_blocks(rows.sparkSession, totals.n, rows_per_block, _SMALLEST_BLOCK)
         shard_rows = math.ceil(totals.n / self.n_blocks)
         self._has_split_ids = {key: (totals[key] or 0) > shard_rows for key in _PARTNER}
 
         for key in _PARTNER:
             shards = F.lit(1)
             if self._has_split_ids[key]:
-                rows = lookup(rows, counts[key].filter(F.col("count") > shard_rows), key)
+                rows = lookup(rows, measured(counts[key].filter(F.col("count") > shard_rows)), key)
                 shards = F.coalesce(F.ceil(F.col("count") / shard_rows).cast("int"), shards)
             block = _block(self.n_blocks, key, block_of(shards, "seq"))
             rows = rows.withColumns({f"{key}_shards": shards, f"{key}_block": block}).drop("count")
-        self._placed = materialize(rows.drop("seq"), fixed_plan_session(spark))
-
-    def ids(self, key: str) -> DataFrame:
-        """The weights table of 'user_id' or 'isbn', still without weights."""
-        return self._placed.groupBy(F.col(key).alias("id")).agg(
-            F.max(f"{key}_shards").alias("shards"),
-            F.collect_set(f"{_PARTNER[key]}_block").alias("routes"),
-        )
+        self._placed = rows
 
     def side(self, key: str) -> Side:
-        """Checkpoint the ratings in blocks by 'user_id' or 'isbn'."""
+        """Checkpoint the ratings in blocks by 'user_id' or 'isbn'. No list outgrows a block."""
         rows = self._placed.selectExpr(
             f"{key}_block AS tile",
             f"{key} AS id",
             f"{key}_shards AS shards",
+            f"{_PARTNER[key]}_block AS route",
             f"{_PARTNER[key]} AS partner",
-            f"{_PARTNER[key]}_block AS partner_tile",
-            "target",
             "rating",
+            "held_out",
+        )
+        rows = place_tiles(in_session(rows, fixed_plan_session(rows.sparkSession)), self.n_blocks)
+        rated, held_out = F.struct("partner", "rating"), F.col("held_out")
+        lists = rows.groupBy("tile", "id", "shards").agg(
+            F.collect_set("route").alias("routes"),
+            # A fixed order makes the sums, and so the model, the same on every run.
+            F.sort_array(F.collect_list(F.when(~held_out, rated))).alias("train"),
+            F.collect_list(F.when(held_out, rated)).alias("test"),
+        )
+        blocked = checkpoint(
+            lists.selectExpr(
+                "* EXCEPT (train, test)",
+                "train.partner AS partners",
+                "train.rating AS ratings",
+                "test.partner AS test_partners",
+                "test.rating AS test_ratings",
+            ).sortWithinPartitions("tile")
         )
-        blocked = place_tiles(rows, self.n_blocks)
-        blocked = checkpoint(blocked.sortWithinPartitions("tile", "id", "partner", "target"))
-        ids = self.ids(key)
-        split_ids = checkpoint(ids.filter("shards > 1")) if self._has_split_ids[key] else None
-        return Side(blocked, ids, split_ids, self.n_blocks)
+        if not self._has_split_ids[key]:
+            return Side(blocked, None, self.n_blocks)
+        shard_routes = blocked.filter("shards > 1").withColumn("route", F.explode("routes"))
+        split_ids = shard_routes.groupBy("id", "shards").agg(F.collect_set("route").alias("routes"))
+        return Side(blocked, checkpoint(split_ids), self.n_blocks)
 
 
 def _block(n_blocks: int, key: str, shard: Column) -> Column:
@@ -163,46 +177,45 @@ def _solve_block(
     rows: pa.Table, partners: pa.Table, global_bias: float, penalty: Penalty
 ) -> pa.Table:
     """Weights for the block's whole ids, and normal equations for its shards of split ids."""
-    ids = rows["id"].combine_chunks().dictionary_encode()
-    owner, n_ids = ids.indices.to_numpy(), len(ids.dictionary)
-    shards = np.empty(n_ids, np.int32)
-    shards[owner] = rows["shards"].to_numpy()
-
     features = to_matrix(partners["weights"]).copy()
-    picks = pc.index_in(rows["partner"], partners["id"]).to_numpy()
-    targets = rows["target"].to_numpy() - global_bias - features[picks, 0]
+    picks = pc.index_in(pc.list_flatten(rows["partners"]), partners["id"]).to_numpy()
+    targets = pc.list_flatten(rows["ratings"]).to_numpy() - global_bias - features[picks, 0]
     features[:, 0] = 1
 
-    teaches = ~np.isnan(targets)
-    order = np.flatnonzero(teaches & (shards[owner] == 1))
-    order = order[np.argsort(owner[order], kind="stable")]
-    sizes = np.bincount(owner[order], minlength=n_ids)
-    weights = solve_groups(features, picks[order], targets[order], sizes, penalty)
+    sizes, is_shard = pc.list_value_length(rows["ratings"]).to_numpy(), rows["shards"].to_numpy() > 1
+    whole = np.repeat(~is_shard, sizes)
+    weights = solve_groups(features, picks[whole], targets[whole], sizes * ~is_shard, penalty)
 
-    width = features.shape[1]
-    parts = (teaches & (owner == split) for split in np.flatnonzero(shards > 1))
-    equations = [normal_equations(features[picks[part]], targets[part]) for part in parts]
+    ends, width = np.cumsum(sizes), features.shape[1]
+    shards = (slice(ends[i] - sizes[i], ends[i]) for i in np.flatnonzero(is_shard))
+    equations = [normal_equations(features[picks[shard]], targets[shard]) for shard in shards]
     return pa.table(
         {
-            "id": ids.dictionary,
-            "shards": shards,
-            "routes": _distinct_per_owner(owner, rows["partner_tile"].to_numpy(), n_ids),
+            "id": rows["id"],
+            "shards": rows["shards"],
+            "routes": rows["routes"].cast(pa.list_(pa.int32())),
             "weights": to_vectors(weights),
-            "equations": to_vectors(np.reshape(equations, (-1, width * (width + 1))), shards > 1),
+            "equations": to_vectors(np.reshape(equations, (-1, width * (width + 1))), is_shard),
         }
     )
 
 
-def _distinct_per_owner(owner: np.ndarray, values: np.ndarray, n_owners: int) -> pa.ListArray:
-    span = int(values.max()) + 1
-    owners, distinct = np.divmod(np.unique(owner.astype(np.int64) * span + values), span)
-    offsets = np.searchsorted(owners, np.arange(n_owners + 1))
-    return pa.ListArray.from_arrays(offsets, distinct.astype(np.int32))
-
-
 def _predict_block(rows: pa.Table, weights: pa.Table, global_bias: float) -> pa.Table:
     matrix = to_matrix(weights["weights"])
-    own, other = (matrix[pc.index_in(rows[c], weights[c]).to_numpy()] for c in ("id", "partner"))
-    products = np.einsum("ij,ij->i", own[:, 1:], other[:, 1:], dtype=np.float64)
-    scores = products + own[:, 0] + other[:, 0] + global_bias
-    return rows.select(["rating", "held_out"]).append_column("score", pa.array(scores))
+    owners = pc.index_in(rows["id"], weights["id"]).to_numpy()
+
+    def predict(partners: pa.ChunkedArray, ratings: pa.ChunkedArray, held_out: bool) -> pa.Table:
+        own = matrix[np.repeat(owners, pc.list_value_length(partners).to_numpy())]
+        other = matrix[pc.index_in(pc.list_flatten(partners), weights["partner"]).to_numpy()]
+        products = np.einsum("ij,ij->i", own[:, 1:], other[:, 1:], dtype=np.float64)
+        return pa.table(
+            {
+                "rating": pc.list_flatten(ratings),
+                "held_out": np.full(len(own), held_out),
+                "score": products + own[:, 0] + other[:, 0] + global_bias,
+            }
+        )
+
+    train = predict(rows["partners"], rows["ratings"], held_out=False)
+    test = predict(rows["test_partners"], rows["test_ratings"], held_out=True)
+    return pa.concat_tables([train, test])

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.operators.joins import lookup
+from shelfwise.operators.joins import lookup, measured
 from shelfwise.operators.popularity import popularity_scores
 from shelfwise.operators.ranking import top_per_group
 from shelfwise.scratch import materialize
@@ -113,4 +113,4 @@ def quality_metrics(scored: DataFrame) -> DataFrame:
 def score_by_popularity(test: DataFrame, train: DataFrame) -> DataFrame:
     """The baseline to beat: a book's popularity among the train rows, or 0 if rarely rated."""
     scores = popularity_scores(train).selectExpr("isbn", "popularity_score AS score")
-    return lookup(test, scores, "isbn").fillna({"score": 0.0})
+    return lookup(test, measured(scores), "isbn").fillna({"score": 0.0})

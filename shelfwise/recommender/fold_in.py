@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from shelfwise.functions.ridge import Penalty
 from shelfwise.functions.vectors import length
 from shelfwise.operators.cleaning import explicit_ratings
-from shelfwise.operators.joins import lookup
+from shelfwise.operators.joins import HotKeys, lookup
 from shelfwise.recommender.blocks import ROWS_PER_BLOCK, RatingBlocks
 from shelfwise.recommender.model import FactorModel
-from shelfwise.scratch import materialize
+from shelfwise.scratch import checkpoint, materialize
+from shelfwise.session import in_session
 
 
 @dataclass(frozen=True)
@@ -33,21 +34,24 @@ def fold_in_users(
     Each reader's weights minimize their mean squared error plus ``penalty`` times the squared
     weights. All stored weights stay as they are.
     """
-    by_new_users = lookup(explicit_ratings(ratings), model.users, "user_id", "anti")
-    usable = materialize(lookup(by_new_users, model.books, "isbn", "semi"))
-    blocks = RatingBlocks(usable, rows_per_block=rows_per_block)
+    explicit = explicit_ratings(ratings)
+    hot = HotKeys(explicit)
+    by_new_users = lookup(explicit, model.users, "user_id", "anti", hot)
+    usable = materialize(lookup(by_new_users, model.books, "isbn", "semi", hot))
+    side = RatingBlocks(usable, rows_per_block=rows_per_block).side("user_id")
 
     stored = F.array_prepend("factors", F.col("bias")).cast("array<double>")
     books = model.books.select(F.col("isbn").alias("id"), stored.alias("weights"))
-    fitted = blocks.side("user_id").refit(
-        blocks.ids("isbn").join(books, "id"),
+    fitted = side.refit(
+        side.partner_routes().join(books, "id"),
         model.global_bias,
         Penalty(fixed=0.0, bias_per_rating=penalty, factor_per_rating=penalty),
         precision="double",
     )
     factors = f"slice(weights, 2, {model.n_factors}) AS factors"
-    new_users = materialize(
-        fitted.selectExpr("id AS user_id", "weights[0] AS bias", factors), ratings.sparkSession
+    new_users = in_session(
+        checkpoint(fitted.selectExpr("id AS user_id", "weights[0] AS bias", factors)),
+        ratings.sparkSession,
     )
 
     squared_error = F.pow(F.col("score") - F.col("rating"), 2)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.vectors import dot
-from shelfwise.operators.joins import lookup, stack
+from shelfwise.operators.joins import lookup_each, stack
 from shelfwise.session import run_together, small_table
 from shelfwise.sources.publishing import current_version, new_version
 from shelfwise.sources.schemas import TABLES
@@ -33,7 +33,7 @@ class FactorModel:
         books = self.books.selectExpr("isbn", "bias AS _book_bias", "factors AS _book_factors")
         user_bias, book_bias = F.col("_user_bias"), F.col("_book_bias")
         biases = F.lit(self.global_bias) + F.zeroifnull(user_bias) + F.zeroifnull(book_bias)
-        return lookup(lookup(pairs, users, "user_id"), books, "isbn").select(
+        return lookup_each(pairs, {"user_id": users, "isbn": books}).select(
             *pairs.columns,
             (biases + dot(F.col("_user_factors"), F.col("_book_factors"))).alias("score"),
             user_bias.isNotNull().alias("user_known"),

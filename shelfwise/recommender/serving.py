@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators.joins import lookup
 from shelfwise.operators.popularity import popular_unseen
 from shelfwise.recommender.model import FactorModel
-from shelfwise.recommender.retrieval import DEFAULT_TOP_N, recommend
+from shelfwise.recommender.retrieval import DEFAULT_TOP_N, Recommender
 from shelfwise.session import run_together
 
 
@@ -23,26 +23,25 @@ def from_unknown_users(requests: DataFrame, model: FactorModel) -> DataFrame:
     return lookup(requests, model.users, "user_id", "anti")
 
 
-def answer_requests(requests: DataFrame, model: FactorModel, seen: DataFrame) -> DataFrame:
+def answer_requests(requests: DataFrame, recommender: Recommender) -> DataFrame:
     """The model's ranked books for each of the distinct requests; none for unknown readers."""
-    return _share_out(requests, recommend(model, requests, seen))
+    return _share_out(requests, recommender.for_readers(requests))
 
 
 def answer_with_fallback(
-    requests: DataFrame, model: FactorModel, popularity: DataFrame, seen: DataFrame
+    requests: DataFrame, recommender: Recommender, popularity: DataFrame
 ) -> DataFrame:
-    """Answer known readers from the model and all others from ``popularity``, named in ``source``."""
+    """Answer known readers from the model and all others from ``popularity``; see ``source``."""
+    cold = from_unknown_users(requests, recommender.model)
     personal, popular = run_together(
         requests.sparkSession,
-        lambda: recommend(model, requests, seen),
-        lambda: popular_unseen(from_unknown_users(requests, model), popularity, seen),
+        lambda: recommender.for_readers(requests),
+        lambda: popular_unseen(cold, popularity, recommender.seen),
     )
-    lists = personal.withColumn("source", F.lit("model")).unionByName(
-        popular.withColumnRenamed("popularity_score", "score").withColumn(
-            "source", F.lit("popularity")
-        )
+    lists = personal.selectExpr("user_id", "'model' AS source", "rank", "isbn", "score").union(
+        popular.selectExpr("user_id", "'popularity'", "rank", "isbn", "popularity_score")
     )
-    return _share_out(requests, lists.select("user_id", "source", "rank", "isbn", "score"))
+    return _share_out(requests, lists)
 
 
 def _share_out(requests: DataFrame, lists: DataFrame) -> DataFrame:

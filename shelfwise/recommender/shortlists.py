@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.centres import fit_centres, nearest_centre
 from shelfwise.functions.vectors import to_matrix
-from shelfwise.operators.joins import lookup
+from shelfwise.operators.joins import lookup, measured
 from shelfwise.recommender.model import FactorModel
 from shelfwise.recommender.pools import best_in_pools
-from shelfwise.recommender.retrieval import DEFAULT_TOP_N, rank_found, recommend, recommend_all
-from shelfwise.scratch import materialize
+from shelfwise.recommender.retrieval import DEFAULT_TOP_N, Recommender, rank_found
+from shelfwise.scratch import checkpoint, materialize
+from shelfwise.session import run_together
 
 MOST_TASTES = 1024
 PILOT_READERS = 400
@@ -51,21 +52,22 @@ def recommend_from_shortlists(
     recall: float = 0.97,
     seed: int = 42,
 ) -> DataFrame:
-    """Like ``recommend_all``, but only about ``recall`` of the rows belong to the true top ``n``.
+    """Like ``Recommender.for_all``, but only about ``recall`` of the rows are in the true lists.
 
     Scores are exact and lists are full: a reader whose shortlist runs out gets the exact search.
     """
     seen = materialize(seen.select("user_id", "isbn"))
+    exact = Recommender(model, seen)
     wanted = model.users.select("user_id", F.lit(n).alias("top_n"))
     pilot = wanted.orderBy(F.xxhash64(F.lit(seed + 1), "user_id")).limit(PILOT_READERS)
     hits = (
-        recommend(model, pilot, seen)
+        exact.for_readers(pilot)
         .join(model.books, "isbn")
         .join(model.users.selectExpr("user_id", "factors AS reader_factors"), "user_id")
         .toArrow()
     )
     if not len(hits):
-        return recommend_all(model, seen, n)
+        return exact.for_all(n)
 
     tastes = _learn_tastes(model.users, seed)
     promises = tastes.promise(hits)[np.arange(len(hits)), tastes.of_readers(hits["reader_factors"])]
@@ -80,24 +82,25 @@ def recommend_from_shortlists(
             book, taste = np.nonzero(tastes.promise(batch) >= needed)
             yield pa.record_batch({"isbn": batch["isbn"].take(book), "pool": taste.astype("int32")})
 
-    users = materialize(
-        model.users.withColumns({"top_n": F.lit(n), "pool": taste_of("factors")})
+    users, listed = run_together(
+        seen.sparkSession,
+        lambda: checkpoint(model.users.withColumn("pool", taste_of("factors"))),
+        lambda: materialize(model.books.mapInArrow(shortlist, "isbn string, pool int")),
     )
-    listed = materialize(model.books.mapInArrow(shortlist, "isbn string, pool int"))
-    pairs = lookup(seen, users.select("user_id", "pool"), "user_id", "inner").distinct()
+    pairs = lookup(seen, measured(users.select("user_id", "pool")), "user_id", "inner").distinct()
     found = best_in_pools(
-        users,
+        users.withColumn("top_n", F.lit(n)),
         listed.join(model.books, "isbn"),
         pairs.join(listed, ["pool", "isbn"], "semi"),
         model.global_bias,
     )
-    lists = materialize(rank_found(found, n))
+    lists = materialize(rank_found(found, n).drop("top_n"))
 
     filled = lists.filter(F.col("rank") == n).select("user_id")
     unfilled = wanted.join(filled, "user_id", "anti")
     if unfilled.isEmpty():
         return lists
-    return lists.join(filled, "user_id", "semi").unionByName(recommend(model, unfilled, seen))
+    return lists.join(filled, "user_id", "semi").unionByName(exact.for_readers(unfilled))
 
 
 def _learn_tastes(users: DataFrame, seed: int) -> _Tastes:

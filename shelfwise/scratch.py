@@ -35,13 +35,13 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return join_path(shared_folder(spark), f"shelfwise-{label}-{uuid4().hex}")
 
 
-def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``df`` once into a Parquet table, and read it back in ``spark`` or its own session.
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into a Parquet table, and read it back.
 
     Later steps get a short lineage, column pruning and the table's true size for choosing joins.
     The table is removed when the application ends, or when an enclosing ``scratch_scope`` does.
     """
-    spark = spark or df.sparkSession
+    spark = df.sparkSession
     path = fresh_folder(spark, "scratch")
     df.write.parquet(path)
     scope = _scoped_tables.get()

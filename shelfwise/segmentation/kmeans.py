@@ -20,7 +20,7 @@ from shelfwise.segmentation.features import AXES, grid_cells
 Centres = Sequence[Sequence[float]] | np.ndarray
 
 MAX_ITERATIONS = 300
-_TOLERANCE = 1e-5
+_TOLERANCE = 1e-4
 _FIRST_WIDTH, _FINEST_WIDTH = 0.125, 1e-12
 # Quartering the width gives at most 64 times the cells, so the search can't skip this range.
 _FEWEST_CELLS, _MOST_CELLS = 128, 8192

@@ -8,6 +8,7 @@ from weakref import WeakKeyDictionary
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -55,6 +56,13 @@ def fixed_plan_session(spark: SparkSession) -> SparkSession:
     return _fixed_plan_sessions[spark]
 
 
+def in_session(df: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same table, to be planned and run by a sibling session."""
+    # A union belongs to its first input's session, and the optimizer drops that empty input.
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in df.schema]
+    return spark.range(1).select(columns).limit(0).union(df)
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
     """Submit independent jobs at once, so that one's last tasks overlap another's first."""
     inherit_properties = inheritable_thread_target(spark)

@@ -20,18 +20,18 @@ from shelfwise.streaming.sink import UpsertTable, start_batches
 
 @dataclass(frozen=True)
 class LiveTable:
-    """Upserts the rows of ``aggregate`` that each batch changes into ``table``.
+    """Upserts the rows that ``changes`` derives from each batch of ratings into ``table``.
 
-    Rows are never deleted, so a key that passes the aggregate's filter must go on passing it.
+    Rows are never deleted, so a key that once passes a filter in ``changes`` must go on passing it.
     """
 
     output_dir: str
     table: UpsertTable
-    aggregate: Callable[[DataFrame], DataFrame]
+    changes: Callable[[DataFrame], DataFrame]
 
     def start(self, ratings: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start on a stream of ratings, or continue where the last run stopped."""
-        changes = self.aggregate(ratings)
+        changes = self.changes(ratings)
         return start_batches(changes, self.table.write, self.output_dir, "update", interval)
 
 
@@ -50,20 +50,25 @@ def live_features(output_dir: str) -> LiveTable:
 
 
 def live_ratings(output_dir: str) -> LiveTable:
-    """Each reader's current rating of each book."""
+    """Each reader's rating of each book with the highest ``seq``, in whatever order rows come.
+
+    There are nearly as many pairs as ratings, so stream state would be a second copy of all data.
+    The versions of a pair are combined in the table instead.
+    """
     schema = "user_id bigint, isbn string, seq bigint, rating int, n_versions bigint"
-    table = UpsertTable(join_path(output_dir, "current_ratings"), schema, ["user_id", "isbn"])
-    return LiveTable(output_dir, table, latest_ratings)
-
-
-def latest_ratings(ratings: DataFrame) -> DataFrame:
-    """Per reader and book, the rating with the highest ``seq``, in whatever order rows come."""
-    return (
-        complete_ratings(ratings)
-        .groupBy("user_id", "isbn")
-        .agg(
-            F.max("seq").alias("seq"),
-            F.max_by("rating", "seq").alias("rating"),
-            F.count("*").alias("n_versions"),
-        )
+    path = join_path(output_dir, "current_ratings")
+    table = UpsertTable(path, schema, ["user_id", "isbn"], combine=_latest_version)
+    return LiveTable(output_dir, table, _as_versions)
+
+
+def _as_versions(ratings: DataFrame) -> DataFrame:
+    columns = ("user_id", "isbn", "seq", "rating", "1L AS n_versions")
+    return complete_ratings(ratings).selectExpr(*columns)
+
+
+def _latest_version(versions: DataFrame) -> DataFrame:
+    return versions.groupBy("user_id", "isbn").agg(
+        F.max("seq").alias("seq"),
+        F.max_by("rating", "seq").alias("rating"),
+        F.sum("n_versions").alias("n_versions"),
     )

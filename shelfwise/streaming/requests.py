@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.recommender.model import FactorModel
+from shelfwise.recommender.retrieval import Recommender
 from shelfwise.recommender.serving import answer_requests, distinct_requests, from_unknown_users
 from shelfwise.scratch import materialize
 from shelfwise.sources.schemas import TABLES
@@ -19,8 +20,7 @@ class RequestDesk:
     """
 
     def __init__(self, model: FactorModel, seen: DataFrame, output_dir: str):
-        self.model = model
-        self.seen = materialize(seen.select("user_id", "isbn"))
+        self.recommender = Recommender(model, materialize(seen.select("user_id", "isbn")))
         self.output_dir = output_dir
         self.answers = AppendTable(
             join_path(output_dir, "answers"),
@@ -37,5 +37,5 @@ class RequestDesk:
 
     def _answer(self, batch: DataFrame, batch_id: int) -> None:
         requests = materialize(batch)
-        self.answers.write(answer_requests(requests, self.model, self.seen), batch_id)
-        self.unknown_users.write(from_unknown_users(requests, self.model), batch_id)
+        self.answers.write(answer_requests(requests, self.recommender), batch_id)
+        self.unknown_users.write(from_unknown_users(requests, self.recommender.model), batch_id)

@@ -36,21 +36,24 @@ class AppendTable:
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A table with one row per ``key``, in which a later batch's row replaces an earlier one's.
+    """A table with one row per ``key``.
 
-    A batch publishes only its changed rows, so its cost doesn't grow with the table. Every
-    ``snapshot_every`` batches the whole table is written instead, which bounds what a read merges.
+    A later batch's row replaces an earlier one, unless ``combine`` is given: that aggregates the
+    rows of all batches to one per key. A batch publishes only its own rows, so its cost doesn't
+    grow with the table. Every ``snapshot_every`` batches the whole table is written instead, which
+    bounds what a read has to merge.
     """
 
     path: str
     schema: str
     key: Sequence[str]
+    combine: Callable[[DataFrame], DataFrame] | None = None
     snapshot_every: int = 32
 
     def write(self, changed: DataFrame, batch_id: int) -> None:
         path = _batch_path(self.path, batch_id)
         if batch_id % self.snapshot_every:
-            _publish(changed, path)
+            _publish(self._merge([changed]), path)
         else:
             earlier = self._parts(changed.sparkSession, before=posixpath.basename(path))
             _publish(self._merge([*earlier, changed]), path + _SNAPSHOT)
@@ -67,11 +70,13 @@ class UpsertTable:
         return [spark.read.schema(self.schema).parquet(folder) for folder in folders]
 
     def _merge(self, parts: list[DataFrame]) -> DataFrame:
+        if self.combine:
+            return self.combine(stack(parts))
         if len(parts) == 1:
             return parts[0]
         columns = parts[0].columns
-        versions = stack(part.withColumn("_age", F.lit(-i)) for i, part in enumerate(parts))
-        newest = [F.min_by(name, "_age").alias(name) for name in columns if name not in self.key]
+        versions = stack(part.withColumn("_part", F.lit(i)) for i, part in enumerate(parts))
+        newest = [F.max_by(name, "_part").alias(name) for name in columns if name not in self.key]
         return versions.groupBy(*self.key).agg(*newest).select(*columns)
 
 

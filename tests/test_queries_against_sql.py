@@ -92,3 +92,9 @@ STATEMENTS = {
 def test_query_matches_its_sql(spark, request, query, folder):
     data_dir = request.getfixturevalue(folder)
     assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+
+
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_query_matches_its_sql_when_nothing_is_small(spark, set_conf, awkward_dir, query):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert_matches_sql(query(spark, awkward_dir), STATEMENTS[query], awkward_dir)

@@ -9,7 +9,7 @@ from shelfwise.operators.indexing import MissingIdError
 from shelfwise.queries import scoring, scoring_sql
 from shelfwise.queries.inputs import read_core
 from shelfwise.recommender.model import FactorModel, read_model
-from shelfwise.recommender.retrieval import recommend, recommend_all, recommend_one
+from shelfwise.recommender.retrieval import Recommender
 from shelfwise.recommender.shortlists import recommend_from_shortlists
 from shelfwise.session import small_table
 from shelfwise.sources.schemas import TABLES
@@ -36,10 +36,11 @@ def random_weights(random, ids, n_factors):
 
 def test_one_readers_list_counts_biases_and_is_not_clipped(spark):
     books = [("a", 0, [2, 2]), ("b", 2, [0.5, 0.25]), ("c", -1, [1, 1])]
-    model, seen = model_of(spark, [(1, 0.5, [1, 2])], books), small_table(spark, [(1, "a")], PAIRS)
-    assert set(rows_of(recommend_one(model, 1, seen))) == {(1, 1, "b", 10.5), (1, 2, "c", 9.5)}
+    model = model_of(spark, [(1, 0.5, [1, 2])], books)
+    recommender = Recommender(model, small_table(spark, [(1, "a")], PAIRS))
+    assert set(rows_of(recommender.for_one(1))) == {(1, 1, "b", 10.5), (1, 2, "c", 9.5)}
     with pytest.raises(MissingIdError):
-        recommend_one(model, 2, seen)
+        recommender.for_one(2)
 
 
 @pytest.mark.parametrize("tile_side", [40, 1000])
@@ -57,17 +58,15 @@ def test_tiles_and_pruning_lose_nothing(spark, tile_side):
         for rank, (score, isbn) in enumerate(sorted(behind)[: wanted[user]], start=1):
             expected[user, rank, isbn, -score] += 1
 
-    lists = recommend(
-        model_of(spark, users, books),
-        small_table(spark, wanted.items(), "user_id bigint, top_n int"),
-        small_table(spark, [*seen, *seen], PAIRS),
-        tile_side,
-    )
+    model, pairs = model_of(spark, users, books), small_table(spark, [*seen, *seen], PAIRS)
+    readers = small_table(spark, wanted.items(), "user_id bigint, top_n int")
+    lists = Recommender(model, pairs, tile_side).for_readers(readers)
     assert rows_of(lists) == expected
 
 
 def test_pruning_is_exact_for_the_stored_model(spark, medium_dir):
-    lists = recommend_all(read_model(spark, medium_dir), read_core(spark, medium_dir), tile_side=200)
+    model, seen = read_model(spark, medium_dir), read_core(spark, medium_dir)
+    lists = Recommender(model, seen, tile_side=200).for_all()
     assert_matches_sql(lists, scoring_sql.BEST_UNSEEN_BOOKS, medium_dir)
 
 
@@ -97,4 +96,4 @@ def test_shortlists_adapt_to_a_model_without_structure(spark):
     all_but_the_blandest = [(0, isbn) for isbn, _, factors in books if any(factors)]
     seen = small_table(spark, all_but_the_blandest, PAIRS)
     lists = recommend_from_shortlists(model, seen)
-    assert_nearly_best(lists, frame(recommend_all(model, seen)), model, seen)
+    assert_nearly_best(lists, frame(Recommender(model, seen).for_all()), model, seen)

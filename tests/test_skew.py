@@ -5,25 +5,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.joins import lookup
-from shelfwise.operators.popularity import popularity_scores
 from shelfwise.operators.ranking import top_per_group
 from shelfwise.operators.splitting import holdout_split
 from shelfwise.operators.support import core_ratings
 from shelfwise.scratch import checkpoint
+from shelfwise.session import small_table
+from tests.comparing import assert_same_rows
 
 N_ROWS = 120_000
 
 
 @pytest.fixture
 def ratings(spark, set_conf) -> DataFrame:
-    """One hot reader and one hot book, with Spark's size thresholds scaled down to the data."""
+    """One hot reader and one hot book. Spark's own skew handling is off as well."""
     set_conf(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.shuffle.partitions": "40",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+            "spark.sql.adaptive.skewJoin.enabled": "false",
         }
     )
     rows = spark.range(N_ROWS, numPartitions=24).selectExpr(
@@ -46,21 +46,26 @@ def final_plan(df: DataFrame, capsys) -> str:
     return capsys.readouterr().out.split("== Initial Plan ==")[0]
 
 
-def test_a_lookup_in_an_aggregate_splits_the_hot_key(ratings):
-    counts = ratings.groupBy("isbn").count()
-    assert largest_task(ratings.join(counts, "isbn")) > N_ROWS / 3
-    assert largest_task(lookup(ratings, counts, "isbn")) < N_ROWS / 10
+@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
+@pytest.mark.parametrize("hot_isbn", ["0", "unlisted", None])
+def test_a_salted_lookup_equals_the_plain_join(spark, ratings, how, hot_isbn):
+    facts = ratings.replace({"0": hot_isbn}, subset=["isbn"])
+    listed = [(isbn, copy) for isbn in [None, *map(str, range(1000))] for copy in (1, 2)]
+    table = small_table(spark, listed, "isbn string, copy int")
+    salted = lookup(facts, table, "isbn", how)
+    assert_same_rows(salted.toArrow(), facts.join(table, "isbn", how)[salted.columns].toArrow())
+    assert largest_task(salted) < salted.count() / 10
 
 
-def test_the_support_filter_splits_both_hot_keys(ratings, capsys):
+def test_the_support_filter_splits_hot_keys(ratings):
+    assert largest_task(ratings.join(ratings.groupBy("isbn").count(), "isbn")) > N_ROWS / 3
     assert largest_task(core_ratings(ratings)) < N_ROWS / 10
-    assert final_plan(popularity_scores(core_ratings(ratings)), capsys).count("skew=true") == 2
 
 
 def test_a_top_list_is_cut_before_its_shuffle_even_after_a_join_on_its_key(ratings, capsys):
     joined = lookup(ratings, ratings.groupBy("user_id").count(), "user_id")
-    plan = final_plan(top_per_group(joined, "user_id", ["seq"], 5), capsys)
-    assert "skew=true" in plan and "5, Partial" in plan
+    assert largest_task(joined) < N_ROWS / 10
+    assert "5, Partial" in final_plan(top_per_group(joined, "user_id", ["seq"], 5), capsys)
 
 
 def test_the_holdout_sorts_a_hot_reader_in_slices(ratings):

@@ -1,6 +1,6 @@
 """Streams give the batch result whatever the batches, and survive a crash in mid-batch."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -44,11 +44,21 @@ def run_with_a_crash(spark, tmp_path, monkeypatch):
     return run
 
 
-@pytest.mark.parametrize("live_table", [live_popularity, live_features, live_ratings])
-def test_live_tables_equal_their_batch_result(spark, awkward_dir, tmp_path, run_with_a_crash, live_table):
+@pytest.mark.parametrize("live_table", [live_popularity, live_features])
+def test_stream_equals_batch(spark, awkward_dir, tmp_path, run_with_a_crash, live_table):
     ratings, job = read_table(spark, awkward_dir, "ratings"), live_table(str(tmp_path / "out"))
     run_with_a_crash(job, ratings, "ratings")
-    assert_same_rows(job.table.read(spark).toArrow(), job.aggregate(ratings).toArrow())
+    assert_same_rows(job.table.read(spark).toArrow(), job.changes(ratings).toArrow())
+
+
+def test_current_ratings_count_each_version_once(spark, awkward_dir, tmp_path, run_with_a_crash):
+    ratings, job = read_table(spark, awkward_dir, "ratings"), live_ratings(str(tmp_path / "out"))
+    run_with_a_crash(job, ratings, "ratings")
+    versions = defaultdict(list)
+    for seq, user, isbn, rating in ratings.dropna().collect():
+        versions[user, isbn].append((seq, rating))
+    expected = Counter((*pair, *max(rows), len(rows)) for pair, rows in versions.items())
+    assert rows_of(job.table.read(spark)) == expected
 
 
 def test_a_late_row_never_replaces_a_newer_rating(spark, ratings_from, tmp_path):

@@ -69,7 +69,8 @@ def test_hot_ids_are_split_without_changing_the_model(split, model):
     for key in ("user_id", "isbn"):
         side = RatingBlocks(split, rows_per_block=150).side(key)
         assert split.groupBy(key).count().agg(F.max("count")).first()[0] > 600
-        assert side.rows.groupBy("tile").count().agg(F.max("count")).first()[0] < 450
+        blocks = side.rows.groupBy("tile").agg(F.sum(F.size("ratings")).alias("n"))
+        assert blocks.agg(F.max("n")).first()[0] < 450
     in_shards = Trainer(split.repartition(3), is_test(), rows_per_block=150).fit(SHORT)
     assert scores(in_shards, split) == pytest.approx(scores(model, split), abs=1e-3)
 
