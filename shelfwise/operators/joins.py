@@ -63,8 +63,7 @@ def lookup_each(
         tables = {key: table.select(key) for key, table in tables.items()}
     salted = [key for key, table in tables.items() if not (is_small(table) or is_small(facts))]
     if salted and hot is None:
-        # Finding hot keys reads the facts once more, so they must be cheap to read.
-        facts = facts if _is_plain_scan(facts) else materialize(facts)
+        facts = _cheap_to_read(facts)
         hot = HotKeys(facts)
     for key, table in tables.items():
         columns = [*facts.columns, *(name for name in table.columns if name != key)]
@@ -75,6 +74,17 @@ def lookup_each(
     return facts
 
 
+def lookup_copies(facts: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """A left ``lookup`` in a table that may have hot keys of its own. For those, roles are swapped."""
+    table = table.dropna(subset=[key])
+    if is_small(table) or not len(pieces := HotKeys(table).pieces(key)):
+        return lookup(facts, table, key)
+    facts = _cheap_to_read(facts)
+    is_hot = F.col(key).isin(pieces["_hot"].to_pylist()).eqNullSafe(True)
+    usual = lookup(facts.filter(~is_hot), table.filter(~is_hot), key)
+    return usual.unionByName(lookup(table.filter(is_hot), facts.filter(is_hot), key, "inner"))
+
+
 def _salted_join(
     facts: DataFrame, table: DataFrame, key: str, how: str, pieces: pa.Table
 ) -> DataFrame:
@@ -96,15 +106,16 @@ def is_small(table: DataFrame) -> bool:
     return int(str(estimate)) <= settings.autoBroadcastJoinThreshold()
 
 
-def _is_plain_scan(df: DataFrame) -> bool:
+def _cheap_to_read(df: DataFrame) -> DataFrame:
+    """Materialize a table that is about to be read twice, unless it is only a filtered scan."""
     plan = df._jdf.queryExecution().optimizedPlan()
     while plan.nodeName() in ("Project", "Filter"):
         plan = plan.child()
-    return plan.children().isEmpty()
+    return df if plan.children().isEmpty() else materialize(df)
 
 
 def measured(table: DataFrame) -> DataFrame:
-    """Materialize a lookup table unless it is plainly small, so that its true size is known.
+    """Materialize a table unless it is plainly small: it is computed once and its size is known.
 
     Spark takes an aggregate to be as large as its input, and would shuffle the facts to join it.
     """

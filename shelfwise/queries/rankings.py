@@ -8,7 +8,7 @@ from shelfwise.operators.catalog import with_details
 from shelfwise.plans.recommender import publish_popular_books
 from shelfwise.queries.inputs import read_core, read_explicit
 from shelfwise.recommender.retrieval import DEFAULT_TOP_N
-from shelfwise.scratch import fresh_folder, materialize
+from shelfwise.scratch import fresh_folder, materialize, standing_folder
 from shelfwise.sources.csv_files import publish_report, read_report
 from shelfwise.sources.tables import read_table, table_path
 
@@ -34,7 +34,7 @@ def write_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all popularity scores with book details as CSV, and read the files back."""
     books = read_table(spark, data_dir, "books")
     report = with_details(popularity_scores(spark, data_dir), books, ["title", "author", "pub_year"])
-    path = fresh_folder(spark, "popularity-report")
+    path = standing_folder(spark, "popularity-report", data_dir)
     publish_report(report, path)
     return read_report(spark, path, report.schema)
 

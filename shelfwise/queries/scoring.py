@@ -12,7 +12,7 @@ from shelfwise.recommender import model as models
 from shelfwise.recommender.fold_in import fold_in_users
 from shelfwise.recommender.retrieval import Recommender
 from shelfwise.recommender.shortlists import recommend_from_shortlists
-from shelfwise.scratch import fresh_folder, materialize
+from shelfwise.scratch import fresh_folder, materialize, standing_folder
 from shelfwise.sources.csv_files import publish_report
 from shelfwise.sources.publishing import publish_table
 from shelfwise.sources.tables import read_table, spread
@@ -20,7 +20,7 @@ from shelfwise.sources.tables import read_table, spread
 
 def save_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the model, load it again and account for every weight of the loaded copy."""
-    path = fresh_folder(spark, "model")
+    path = standing_folder(spark, "model", data_dir)
     models.save_model(models.read_model(spark, data_dir), path)
     return models.load_model(spark, path).parameter_summary()
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.operators.joins import HotKeys, lookup
+from shelfwise.operators.joins import HotKeys, lookup, measured
 from shelfwise.scratch import materialize
 
 
@@ -42,7 +42,7 @@ def fit_biases(ratings: DataFrame, penalty: float = 5.0, tolerance: float = 1e-7
 
     def left_to_books(rows: DataFrame, value: Column) -> DataFrame:
         """Per book, the total of ``value`` that the best reader biases don't explain."""
-        readers = reader_biases(rows, value).drop("n_ratings")
+        readers = measured(reader_biases(rows, value).drop("n_ratings"))
         explained = lookup(rows, readers, "user_id", "inner", hot)
         left = F.sum(n * (value - F.col("bias")))
         return explained.groupBy("isbn").agg(F.sum(n).alias("n_ratings"), left.alias("left"))

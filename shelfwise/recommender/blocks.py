@@ -10,7 +10,9 @@ shard is reduced to its normal equations, which Spark adds up, so the solution i
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,13 @@ _SMALLEST_BLOCK = 4_000
 _PARTNER = {"user_id": "isbn", "isbn": "user_id"}
 
 
+class ModelShape(NamedTuple):
+    """How many weights an id has in one model, and what they cost."""
+
+    width: int
+    penalty: Penalty
+
+
 @dataclass(frozen=True)
 class Side:
     """The ratings in blocks by reader or by book.
@@ -52,15 +61,22 @@ class Side:
         return needed.groupBy("id").agg(F.collect_set("tile").alias("routes"))
 
     def refit(
-        self, partners: DataFrame, global_bias: float, penalty: Penalty, precision: str = "float"
+        self,
+        partners: DataFrame,
+        global_bias: float,
+        shapes: Sequence[ModelShape],
+        precision: str = "float",
     ) -> DataFrame:
-        """This side's best weights table, given that of the other side."""
+        """This side's best weights table, given that of the other side.
+
+        Several models share one scan and one shuffle by laying their weights end to end.
+        """
         delivered = partners.selectExpr("explode(routes) AS tile", "id", "weights")
         vector = f"array<{precision}>"
         solved = combine_tiles(
             self.rows.drop("test_partners", "test_ratings"),
             place_tiles(delivered, self.n_blocks),
-            lambda rows, weights: _solve_block(rows, weights, global_bias, penalty),
+            lambda rows, weights: _solve_block(rows, weights, global_bias, shapes),
             f"id {dict(self.rows.dtypes)['id']}, shards int, routes array<int>, "
             f"weights {vector}, equations array<double>",
         )
@@ -69,9 +85,7 @@ class Side:
 
         @F.arrow_udf("array<double>")
         def solve(equations: pa.Array) -> pa.Array:
-            flat = to_matrix(equations)
-            width = math.isqrt(flat.shape[1])
-            return to_vectors(solve_equations(flat.reshape(-1, width, width + 1), penalty))
+            return to_vectors(_solve_summed(to_matrix(equations), shapes))
 
         solved = checkpoint(solved)
         total = vector_to_array(Summarizer.sum(array_to_vector("equations")))
@@ -174,32 +188,48 @@ def _block(n_blocks: int, key: str, shard: Column) -> Column:
 
 
 def _solve_block(
-    rows: pa.Table, partners: pa.Table, global_bias: float, penalty: Penalty
+    rows: pa.Table, partners: pa.Table, global_bias: float, shapes: Sequence[ModelShape]
 ) -> pa.Table:
     """Weights for the block's whole ids, and normal equations for its shards of split ids."""
-    features = to_matrix(partners["weights"]).copy()
     picks = pc.index_in(pc.list_flatten(rows["partners"]), partners["id"]).to_numpy()
-    targets = pc.list_flatten(rows["ratings"]).to_numpy() - global_bias - features[picks, 0]
-    features[:, 0] = 1
-
-    sizes, is_shard = pc.list_value_length(rows["ratings"]).to_numpy(), rows["shards"].to_numpy() > 1
-    whole = np.repeat(~is_shard, sizes)
-    weights = solve_groups(features, picks[whole], targets[whole], sizes * ~is_shard, penalty)
-
-    ends, width = np.cumsum(sizes), features.shape[1]
-    shards = (slice(ends[i] - sizes[i], ends[i]) for i in np.flatnonzero(is_shard))
-    equations = [normal_equations(features[picks[shard]], targets[shard]) for shard in shards]
+    ratings = pc.list_flatten(rows["ratings"]).to_numpy()
+    sizes = pc.list_value_length(rows["ratings"]).to_numpy()
+    is_shard, ends = rows["shards"].to_numpy() > 1, np.cumsum(sizes)
+    whole, whole_sizes = np.repeat(~is_shard, sizes), np.where(is_shard, 0, sizes)
+    shards = [slice(ends[i] - sizes[i], ends[i]) for i in np.flatnonzero(is_shard)]
+
+    weights, equations = [], []
+    per_model = _cut_columns(to_matrix(partners["weights"]), [shape.width for shape in shapes])
+    for fixed, (width, penalty) in zip(per_model, shapes):
+        targets = ratings - global_bias - fixed[picks, 0]
+        features = np.hstack([np.ones_like(fixed[:, :1]), fixed[:, 1:]])
+        weights.append(solve_groups(features, picks[whole], targets[whole], whole_sizes, penalty))
+        sums = [normal_equations(features[picks[shard]], targets[shard]) for shard in shards]
+        equations.append(np.reshape(sums, (-1, width * (width + 1))))
     return pa.table(
         {
             "id": rows["id"],
             "shards": rows["shards"],
             "routes": rows["routes"].cast(pa.list_(pa.int32())),
-            "weights": to_vectors(weights),
-            "equations": to_vectors(np.reshape(equations, (-1, width * (width + 1))), is_shard),
+            "weights": to_vectors(np.hstack(weights)),
+            "equations": to_vectors(np.hstack(equations), is_shard),
         }
     )
 
 
+def _solve_summed(equations: np.ndarray, shapes: Sequence[ModelShape]) -> np.ndarray:
+    per_model = _cut_columns(equations, [width * (width + 1) for width, _ in shapes])
+    weights = [
+        solve_equations(flat.reshape(-1, width, width + 1), penalty)
+        for flat, (width, penalty) in zip(per_model, shapes)
+    ]
+    return np.hstack(weights)
+
+
+def _cut_columns(matrix: np.ndarray, widths: Sequence[int]) -> list[np.ndarray]:
+    return np.hsplit(matrix, np.cumsum(widths)[:-1])
+
+
 def _predict_block(rows: pa.Table, weights: pa.Table, global_bias: float) -> pa.Table:
     matrix = to_matrix(weights["weights"])
     owners = pc.index_in(rows["id"], weights["id"]).to_numpy()

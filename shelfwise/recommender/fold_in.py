@@ -9,7 +9,7 @@ from shelfwise.functions.ridge import Penalty
 from shelfwise.functions.vectors import length
 from shelfwise.operators.cleaning import explicit_ratings
 from shelfwise.operators.joins import HotKeys, lookup
-from shelfwise.recommender.blocks import ROWS_PER_BLOCK, RatingBlocks
+from shelfwise.recommender.blocks import ROWS_PER_BLOCK, ModelShape, RatingBlocks
 from shelfwise.recommender.model import FactorModel
 from shelfwise.scratch import checkpoint, materialize
 from shelfwise.session import in_session
@@ -42,10 +42,11 @@ def fold_in_users(
 
     stored = F.array_prepend("factors", F.col("bias")).cast("array<double>")
     books = model.books.select(F.col("isbn").alias("id"), stored.alias("weights"))
+    per_rating = Penalty(fixed=0.0, bias_per_rating=penalty, factor_per_rating=penalty)
     fitted = side.refit(
         side.partner_routes().join(books, "id"),
         model.global_bias,
-        Penalty(fixed=0.0, bias_per_rating=penalty, factor_per_rating=penalty),
+        [ModelShape(1 + model.n_factors, per_rating)],
         precision="double",
     )
     factors = f"slice(weights, 2, {model.n_factors}) AS factors"

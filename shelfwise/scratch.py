@@ -8,7 +8,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from uuid import uuid4
+from uuid import NAMESPACE_URL, uuid4, uuid5
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +35,12 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return join_path(shared_folder(spark), f"shelfwise-{label}-{uuid4().hex}")
 
 
+def standing_folder(spark: SparkSession, label: str, source: str) -> str:
+    """A path in the shared folder that this application reuses for results from ``source``."""
+    owner = uuid5(NAMESPACE_URL, f"{spark.sparkContext.applicationId}/{source}")
+    return join_path(shared_folder(spark), f"shelfwise-{label}-{owner.hex}")
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a Parquet table, and read it back.
 

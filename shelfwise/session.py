@@ -47,13 +47,13 @@ def fixed_plan_session(spark: SparkSession) -> SparkSession:
     read its large static input in place instead of shuffling it again in every iteration.
     """
     if spark not in _fixed_plan_sessions:
-        sibling = spark.newSession()
-        for key, value in spark.conf.getAll.items():
-            if sibling.conf.get(key, None) != value:
-                sibling.conf.set(key, value)
-        sibling.conf.set("spark.sql.adaptive.enabled", "false")
-        _fixed_plan_sessions[spark] = sibling
-    return _fixed_plan_sessions[spark]
+        _fixed_plan_sessions[spark] = spark.newSession()
+    sibling = _fixed_plan_sessions[spark]
+    wanted = {**spark.conf.getAll, "spark.sql.adaptive.enabled": "false"}
+    for key, value in wanted.items() - sibling.conf.getAll.items():
+        if sibling.conf.isModifiable(key) or not key.startswith("spark."):
+            sibling.conf.set(key, value)
+    return sibling
 
 
 def in_session(df: DataFrame, spark: SparkSession) -> DataFrame:

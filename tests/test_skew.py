@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.operators.joins import lookup
+from shelfwise.operators.joins import lookup, lookup_copies
 from shelfwise.operators.ranking import top_per_group
 from shelfwise.operators.splitting import holdout_split
 from shelfwise.operators.support import core_ratings
@@ -57,6 +57,13 @@ def test_a_salted_lookup_equals_the_plain_join(spark, ratings, how, hot_isbn):
     assert largest_task(salted) < salted.count() / 10
 
 
+def test_a_hot_key_in_the_looked_up_table_is_split_too(spark, ratings):
+    facts = small_table(spark, [("0",), ("0",), ("1",), ("unrated",), (None,)], "isbn string")
+    joined = lookup_copies(facts, ratings, "isbn")
+    assert_same_rows(joined.toArrow(), facts.join(ratings, "isbn", "left").toArrow())
+    assert largest_task(joined) < joined.count() / 4
+
+
 def test_the_support_filter_splits_hot_keys(ratings):
     assert largest_task(ratings.join(ratings.groupBy("isbn").count(), "isbn")) > N_ROWS / 3
     assert largest_task(core_ratings(ratings)) < N_ROWS / 10
