@@ -1,13 +1,13 @@
-"""Moving fixed-length vectors between Arrow columns and NumPy matrices."""
+"""Fixed-length vectors: as Arrow lists, as NumPy matrices and in column expressions."""
 
 from collections.abc import Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -30,23 +30,19 @@ def stack_columns(table: pa.Table | pa.RecordBatch, names: Sequence[str]) -> np.
     return np.column_stack([table[name].to_numpy() for name in names])
 
 
-def length(vector: Column | str) -> Column:
-    """Euclidean length, in double precision."""
-    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+def dot(left: str, right: str, size: int) -> Column:
+    """The dot product of two columns of ``size`` numbers, in double precision; 0 if one is null.
 
-
-def dot(left: Column, right: Column) -> Column:
-    """Dot product in double precision; 0 if either vector is null.
-
-    This runs once per rating. Spark interprets ``zip_with`` and ``aggregate`` element by element,
-    which for 100 factors takes twice as long as handing whole batches to NumPy.
+    This runs once per rating, so the terms are written out: Spark compiles those, whereas it
+    interprets ``zip_with`` and ``aggregate`` element by element, at several times the cost. The
+    ``forall`` keeps the sum out of its stage's one generated method, which would otherwise grow too
+    large for the JVM to optimize.
     """
-    complete = left.isNotNull() & right.isNotNull()
-    return F.arrow_udf(_dot, DoubleType())(F.when(complete, left), F.when(complete, right))
+    terms = (f"double({left}[{i}]) * {right}[{i}]" for i in range(size))
+    total = " + ".join(f"({' + '.join(group)})" for group in batched(terms, 10)) or "0D"
+    return F.expr(f"if(forall(array({left}, {right}), v -> v IS NOT NULL), {total}, 0D)")
 
 
-def _dot(left: pa.Array, right: pa.Array) -> pa.Array:
-    products = np.zeros(len(left))
-    complete = left.is_valid().to_numpy(zero_copy_only=False)
-    products[complete] = np.einsum("ij,ij->i", to_matrix(left), to_matrix(right), dtype=np.float64)
-    return pa.array(products)
+def length(vector: str, size: int) -> Column:
+    """The Euclidean length of a column of ``size`` numbers."""
+    return F.sqrt(dot(vector, vector, size))

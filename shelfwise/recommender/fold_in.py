@@ -66,7 +66,7 @@ def fold_in_users(
         "user_id",
         "n_ratings",
         (F.col("bias") + model.global_bias).alias("expected_rating"),
-        length("factors").alias("factor_norm"),
+        length("factors", model.n_factors).alias("factor_norm"),
         "fit_rmse",
     )
     added = new_users.withColumns({name: F.col(name).cast(to) for name, to in model.users.dtypes})

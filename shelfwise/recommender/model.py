@@ -35,7 +35,7 @@ class FactorModel:
         biases = F.lit(self.global_bias) + F.zeroifnull(user_bias) + F.zeroifnull(book_bias)
         return lookup_each(pairs, {"user_id": users, "isbn": books}).select(
             *pairs.columns,
-            (biases + dot(F.col("_user_factors"), F.col("_book_factors"))).alias("score"),
+            (biases + dot("_user_factors", "_book_factors", self.n_factors)).alias("score"),
             user_bias.isNotNull().alias("user_known"),
             book_bias.isNotNull().alias("book_known"),
         )

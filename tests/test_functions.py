@@ -62,7 +62,7 @@ def test_whole_numbers_are_exact(spark):
 def test_dot_product_is_zero_for_a_missing_vector(spark):
     rows = [(1, [1.0, 2.0], [3.0, 0.5]), (2, None, [1.0, 1.0]), (3, [1.0, 1.0], None)]
     table = small_table(spark, rows, "id int, a array<float>, b array<float>").coalesce(1)
-    assert dict(table.select("id", dot(F.col("a"), F.col("b"))).collect()) == {1: 4, 2: 0, 3: 0}
+    assert dict(table.select("id", dot("a", "b", 2)).collect()) == {1: 4, 2: 0, 3: 0}
 
 
 @pytest.mark.parametrize("penalty", [Penalty(3.0, 0.0, 0.1), Penalty(0.0, 0.1, 0.1)])
