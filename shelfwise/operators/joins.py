@@ -75,7 +75,7 @@ def lookup_each(
 
 
 def lookup_copies(facts: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """A left ``lookup`` in a table that may have hot keys of its own. For those, roles are swapped."""
+    """A left ``lookup`` in a table that may have hot keys of its own, for which the sides swap."""
     table = table.dropna(subset=[key])
     if is_small(table) or not len(pieces := HotKeys(table).pieces(key)):
         return lookup(facts, table, key)

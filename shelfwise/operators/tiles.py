@@ -15,7 +15,7 @@ _TASKS_PER_CORE = 4
 
 
 def count_blocks(spark: SparkSession, n_rows: int, largest: int, smallest: int) -> int:
-    """Enough blocks to keep each near ``largest`` rows at most, and to use all cores if worth it."""
+    """Blocks of at most ``largest`` rows on average; down to ``smallest`` to use every core."""
     cores = spark.sparkContext.defaultParallelism
     needed = math.ceil(n_rows / largest)
     if needed > cores:

@@ -22,7 +22,8 @@ def or_null(text: str) -> str:
 
 def decimal(text: str) -> str:
     value = f"try_cast({text} AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{_DECIMAL}') AND isfinite({value}) THEN {value} END"
+    is_decimal = f"regexp_full_match({text}, '{_DECIMAL}') AND isfinite({value})"
+    return f"CASE WHEN {is_decimal} THEN {value} END"
 
 
 def whole(text: str, integer_type: str = "BIGINT") -> str:

@@ -32,8 +32,8 @@ def popular_books_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all popularity scores with book details as CSV, and read the files back."""
-    books = read_table(spark, data_dir, "books")
-    report = with_details(popularity_scores(spark, data_dir), books, ["title", "author", "pub_year"])
+    scores, books = popularity_scores(spark, data_dir), read_table(spark, data_dir, "books")
+    report = with_details(scores, books, ["title", "author", "pub_year"])
     path = standing_folder(spark, "popularity-report", data_dir)
     publish_report(report, path)
     return read_report(spark, path, report.schema)

@@ -22,52 +22,71 @@ def fit_biases(ratings: DataFrame, penalty: float = 5.0, tolerance: float = 1e-7
     """Minimize the summed squared error plus ``penalty`` times the squared biases.
 
     The best reader biases follow directly from the book biases, which leaves one linear system in
-    the books. It is solved by preconditioned conjugate gradients; taking turns between the sides
-    would need many times more passes. In that system each diagonal entry outweighs the rest of its
-    row by ``penalty``, so no bias is further off than the largest residual divided by ``penalty``.
-    The passes end when that bound is below ``tolerance``.
+    the books. Every bias ends within ``tolerance`` of its value at the minimum.
     """
+    if penalty <= 0:
+        raise ValueError("Without a positive penalty the biases are not unique")
+    n, rating = F.col("n"), F.col("rating")
     pairs = materialize(
         ratings.groupBy("user_id", "isbn").agg(
-            F.count("*").alias("n"), F.avg("rating").alias("rating")
+            F.count("*").alias("n"), F.avg(rating).alias("rating")
         )
     )
-    hot = HotKeys(pairs)
-    n, rating = F.col("n"), F.col("rating")
     mean = pairs.agg(F.sum(n * rating) / F.sum(n)).first()[0] or 0.0
+    system = _BookSystem(pairs, HotKeys(pairs), penalty)
+    books = system.solve(rating - mean, tolerance)
+    rated = system.with_books(books.selectExpr("isbn", "bias AS book_bias"))
+    return BiasModel(system.reader_biases(rated, rating - mean - F.col("book_bias")), books, mean)
 
-    def reader_biases(rows: DataFrame, value: Column) -> DataFrame:
-        bias = F.sum(n * value) / (F.sum(n) + penalty)
-        return rows.groupBy("user_id").agg(F.sum(n).alias("n_ratings"), bias.alias("bias"))
-
-    def left_to_books(rows: DataFrame, value: Column) -> DataFrame:
-        """Per book, the total of ``value`` that the best reader biases don't explain."""
-        readers = measured(reader_biases(rows, value).drop("n_ratings"))
-        explained = lookup(rows, readers, "user_id", "inner", hot)
-        left = F.sum(n * (value - F.col("bias")))
-        return explained.groupBy("isbn").agg(F.sum(n).alias("n_ratings"), left.alias("left"))
-
-    residual, direction, effect = F.col("residual"), F.col("direction"), F.col("effect")
-    diagonal = F.col("n_ratings") + penalty
-    books = materialize(left_to_books(pairs, rating - mean)).selectExpr(
-        "isbn", "n_ratings", "0D AS bias", "left AS residual", "0D AS direction"
-    )
-    previous_size = float("inf")
-    while True:
-        size, largest = books.agg(F.sum(residual**2 / diagonal), F.max(F.abs(residual))).first()
-        if not (largest or 0.0) > tolerance * penalty:
-            break
-        books = books.withColumn("direction", residual / diagonal + direction * size / previous_size)
-        moved = lookup(pairs, books.select("isbn", "direction"), "isbn", "inner", hot)
-        left = left_to_books(moved, direction).drop("n_ratings")
-        books = books.join(left, "isbn").withColumn("effect", F.col("left") + penalty * direction)
-        books = materialize(books.drop("left"))
-        step = size / books.agg(F.sum(direction * effect)).first()[0]
-        books = books.withColumns(
-            {"bias": F.col("bias") + step * direction, "residual": residual - step * effect}
-        )
-        previous_size = size
 
-    rated = lookup(pairs, books.selectExpr("isbn", "bias AS book_bias"), "isbn", "inner", hot)
-    users = reader_biases(rated, rating - mean - F.col("book_bias"))
-    return BiasModel(users, books.select("isbn", "n_ratings", "bias"), mean)
+@dataclass(frozen=True)
+class _BookSystem:
+    """The equations for the book biases, over ``pairs`` of reader and book rated ``n`` times."""
+
+    pairs: DataFrame
+    hot: HotKeys
+    penalty: float
+
+    def with_books(self, books: DataFrame) -> DataFrame:
+        return lookup(self.pairs, books, "isbn", "inner", self.hot)
+
+    def reader_biases(self, rows: DataFrame, value: Column) -> DataFrame:
+        """The reader biases that best explain ``value``."""
+        bias = F.sum(F.col("n") * value) / (F.sum("n") + self.penalty)
+        return rows.groupBy("user_id").agg(F.sum("n").alias("n_ratings"), bias.alias("bias"))
+
+    def left_to_books(self, rows: DataFrame, value: Column) -> DataFrame:
+        """Per book, the total of ``value`` that is ``left`` after the best reader biases."""
+        readers = measured(self.reader_biases(rows, value).drop("n_ratings"))
+        left = F.sum(F.col("n") * (value - F.col("bias")))
+        per_book = lookup(rows, readers, "user_id", "inner", self.hot).groupBy("isbn")
+        return per_book.agg(F.sum("n").alias("n_ratings"), left.alias("left"))
+
+    def solve(self, target: Column, tolerance: float) -> DataFrame:
+        """Conjugate gradients, which need far fewer passes than taking turns between the sides.
+
+        Each diagonal entry of the system outweighs the rest of its row by the penalty, so no bias
+        is further off than the largest residual divided by the penalty.
+        """
+        residual, direction, effect = F.col("residual"), F.col("direction"), F.col("effect")
+        scaled = residual / (F.col("n_ratings") + self.penalty)
+        books = materialize(self.left_to_books(self.pairs, target)).selectExpr(
+            "isbn", "n_ratings", "0D AS bias", "left AS residual", "0D AS direction"
+        )
+        last_size = float("inf")
+        while True:
+            size, largest = books.agg(F.sum(residual * scaled), F.max(F.abs(residual))).first()
+            if not (largest or 0.0) > tolerance * self.penalty:
+                return books.select("isbn", "n_ratings", "bias")
+            books = books.withColumn("direction", scaled + direction * size / last_size)
+            left = self.left_to_books(self.with_books(books.select("isbn", "direction")), direction)
+            books = materialize(
+                books.join(left.drop("n_ratings"), "isbn")
+                .withColumn("effect", F.col("left") + self.penalty * direction)
+                .drop("left")
+            )
+            step = size / books.agg(F.sum(direction * effect)).first()[0]
+            books = books.withColumns(
+                {"bias": F.col("bias") + step * direction, "residual": residual - step * effect}
+            )
+            last_size = size

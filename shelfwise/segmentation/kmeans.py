@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,16 +25,20 @@ _TOLERANCE = 1e-4
 _FIRST_WIDTH, _FINEST_WIDTH = 0.125, 1e-12
 # Quartering the width gives at most 64 times the cells, so the search can't skip this range.
 _FEWEST_CELLS, _MOST_CELLS = 128, 8192
-_TOTALS = ("weight", "squares", *AXES)
+_SUMS = ("weight", "square", *AXES)
 
 
 @dataclass(frozen=True)
 class Clustering:
-    """Per cluster: its centre, its readers, and their summed squared distances to the centre."""
+    """Per cluster: its centre, its readers, and their summed squared distances to the centre.
+
+    The ``checksums`` of the members show whether any point has moved, without storing labels.
+    """
 
     centres: np.ndarray
     sizes: np.ndarray
     inertias: np.ndarray
+    checksums: np.ndarray
 
     @property
     def n_users(self) -> int:
@@ -48,7 +53,7 @@ def nearest(centres: Centres) -> Column:
     """A struct of the ``cluster`` nearest to a row's point, and the ``square`` of the distance."""
     options = []
     for number, centre in enumerate(centres):
-        offsets = [f"({axis} - {float(value)!r}D)" for axis, value in zip(AXES, centre, strict=True)]
+        offsets = [f"({axis} - {float(value)!r}D)" for axis, value in zip(AXES, centre)]
         square = " + ".join(f"{offset} * {offset}" for offset in offsets)
         options.append(f"struct({square} AS square, {number} AS cluster)")
     return F.expr(f"array_min(array({', '.join(options)}))")
@@ -101,7 +106,7 @@ def _grid_summary(points: DataFrame, most_clusters: int) -> pa.Table:
 def refine(
     points: DataFrame,
     starts: Sequence[Centres],
-    tolerance: float | None = None,
+    tolerance: float = 0.0,
     max_iterations: int = MAX_ITERATIONS,
 ) -> list[Clustering]:
     """Run Lloyd's iterations over the ``distinct_points`` from each set of centres.
@@ -111,59 +116,56 @@ def refine(
     """
     tagged = points.select(*AXES, "weight", F.xxhash64(*AXES).alias("tag"))
     moving = {fit: np.array(centres, dtype=float) for fit, centres in enumerate(starts)}
-    results, members = {}, {}
+    results: dict[int, Clustering] = {}
     for _ in range(max_iterations):
         if not moving:
             break
-        for fit, (totals, tags) in _cluster_totals(tagged, dict(moving)).items():
-            sizes, squares, offsets = totals[:, 0], totals[:, 1], totals[:, 2:]
-            moves = offsets / np.maximum(sizes, 1)[:, None]
-            inertias = np.maximum(squares - sizes * np.sum(moves**2, axis=1), 0.0)
-            moving[fit] = moving[fit] + moves
-            results[fit] = Clustering(moving[fit], sizes.astype(np.int64), inertias)
-            is_settled = tolerance is not None and np.sum(moves**2) < tolerance
-            if is_settled or np.array_equal(tags, members.get(fit)):
+        totals = _cluster_totals(tagged, moving)
+        for fit, centres in list(moving.items()):
+            before, after = results.get(fit), _moved(centres, totals.filter(pc.field("fit") == fit))
+            results[fit], moving[fit] = after, after.centres
+            is_same = before is not None and np.array_equal(before.checksums, after.checksums)
+            if is_same or np.sum((after.centres - centres) ** 2) < tolerance:
                 del moving[fit]
-            members[fit] = tags
     return [results[fit] for fit in range(len(starts))]
 
 
-def _cluster_totals(
-    tagged: DataFrame, fits: dict[int, np.ndarray]
-) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """Per fit and cluster: the ``_TOTALS`` of the offsets from the centre, and a checksum of the
-    members, which shows whether any point has changed cluster without storing assignments."""
+def _cluster_totals(tagged: DataFrame, fits: dict[int, np.ndarray]) -> pa.Table:
+    """One scan for all fits: per ``fit`` and ``cluster``, sums over the points nearest to it."""
 
     def partial_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = _zero_totals(fits)
         for batch in batches:
-            points, weights = stack_columns(batch, AXES), batch["weight"].to_numpy()
-            for fit, (sums, tags) in totals.items():
-                labels = nearest_centre(points, fits[fit])
-                offsets = points - fits[fit][labels]
-                values = np.column_stack([np.ones(len(points)), np.sum(offsets**2, axis=1), offsets])
-                sums += weighted_sums(values, weights, labels, len(sums))
-                np.bitwise_xor.at(tags, labels, batch["tag"].to_numpy())
-        sums, tags = (np.concatenate(parts) for parts in zip(*totals.values()))
-        yield pa.record_batch([np.arange(len(tags)), tags, *sums.T], ["slot", "tag", *_TOTALS])
-
-    schema = "slot bigint, tag bigint, " + ", ".join(f"{name} double" for name in _TOTALS)
-    combined = (
+            totals = (_totals_in_batch(batch, fit, centres) for fit, centres in fits.items())
+            yield from pa.concat_tables(totals).combine_chunks().to_batches()
+
+    schema = "fit bigint, cluster bigint, tag bigint, " + ", ".join(f"{s} double" for s in _SUMS)
+    return (
         tagged.mapInArrow(partial_totals, schema)
-        .groupBy("slot")
-        .agg(F.bit_xor("tag"), *map(F.sum, _TOTALS))
+        .groupBy("fit", "cluster")
+        .agg(F.bit_xor("tag").alias("tag"), *[F.sum(name).alias(name) for name in _SUMS])
+        .toArrow()
     )
-    slots = [(fit, cluster) for fit, centres in fits.items() for cluster in range(len(centres))]
-    totals = _zero_totals(fits)
-    for slot, tag, *values in combined.collect():
-        fit, cluster = slots[slot]
-        sums, tags = totals[fit]
-        sums[cluster], tags[cluster] = values, tag
-    return totals
-
-
-def _zero_totals(fits: dict[int, np.ndarray]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    return {
-        fit: (np.zeros((len(centres), len(_TOTALS))), np.zeros(len(centres), np.int64))
-        for fit, centres in fits.items()
-    }
+
+
+def _totals_in_batch(batch: pa.RecordBatch, fit: int, centres: np.ndarray) -> pa.Table:
+    """Each cluster's weight, and its points' weighted squared and plain offsets from the centre."""
+    points, k = stack_columns(batch, AXES), len(centres)
+    labels = nearest_centre(points, centres)
+    offsets = points - centres[labels]
+    values = np.column_stack([np.ones(len(points)), np.sum(offsets**2, axis=1), offsets])
+    sums = weighted_sums(values, batch["weight"].to_numpy(), labels, k)
+    tags = np.zeros(k, np.int64)
+    np.bitwise_xor.at(tags, labels, batch["tag"].to_numpy())
+    columns = [np.full(k, fit), np.arange(k), tags, *sums.T]
+    return pa.table(columns, ["fit", "cluster", "tag", *_SUMS])
+
+
+def _moved(centres: np.ndarray, totals: pa.Table) -> Clustering:
+    """The clustering after each centre has moved to its members' mean."""
+    sums, checksums = np.zeros((len(centres), len(_SUMS))), np.zeros(len(centres), np.int64)
+    clusters = totals["cluster"].to_numpy()
+    sums[clusters], checksums[clusters] = stack_columns(totals, _SUMS), totals["tag"].to_numpy()
+    sizes, squares, offsets = sums[:, 0], sums[:, 1], sums[:, 2:]
+    moves = offsets / np.maximum(sizes, 1)[:, None]
+    inertias = np.maximum(squares - sizes * np.sum(moves**2, axis=1), 0.0)
+    return Clustering(centres + moves, sizes.astype(np.int64), inertias, checksums)

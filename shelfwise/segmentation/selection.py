@@ -3,7 +3,6 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfwise.segmentation.kmeans import Clustering, nearest
 from shelfwise.segmentation.silhouette import estimated_silhouettes, exact_silhouettes

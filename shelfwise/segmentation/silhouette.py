@@ -7,7 +7,7 @@ clusterings from the same distances, and no pair of points ever becomes a row.
 
 import math
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.centres import squared_distances
 from shelfwise.functions.vectors import stack_columns, to_matrix, to_vectors
+from shelfwise.operators.joins import stack
 from shelfwise.operators.tiles import (
     block_of,
     combine_tiles,
@@ -46,8 +47,9 @@ def exact_silhouettes(
     """
     slots = _Slots(points, clusterings)
     targets = slots.points.withColumn("variance", F.lit(0.0))
-    sums = _distance_sums(slots.points, targets, slots.count, tile_side)
-    return slots.report(slots.mean_silhouettes(sums, [(0, 0)])[:, 0])
+    measured = _distance_sums(slots.points, targets, slots.count, tile_side)
+    (silhouettes,) = slots.means(measured, slots.silhouette(F.col("sums"), F.col("sums")))
+    return slots.report(silhouettes)
 
 
 def estimated_silhouettes(
@@ -60,68 +62,70 @@ def estimated_silhouettes(
     brackets every silhouette, and the grid is made finer until the brackets are narrow enough.
     """
     slots = _Slots(points, clusterings)
-    upper_slots = F.transform("slots", lambda slot: slot + slots.count)
+    # Each cell is a target twice: the first half of the sums gets the least distances, and the
+    # second half the greatest.
+    second_half = F.transform("slots", lambda slot: slot + slots.count)
+    least, most = (F.slice("sums", first, slots.count) for first in (1, 1 + slots.count))
+    worst, best = slots.silhouette(most, least), slots.silhouette(least, most)
     width = _FIRST_WIDTH
     while True:
         cells = materialize(grid_cells(slots.points, width, within=["slots"]))
-        bounds = cells.withColumn("variance", F.lit(0.0)).union(
-            cells.withColumn("slots", upper_slots)
-        )
-        sums = _distance_sums(slots.points, bounds, 2 * slots.count, TILE_SIDE)
-        low, high = slots.mean_silhouettes(sums, [(slots.count, 0), (0, slots.count)]).T
+        targets = [cells.withColumn("variance", F.lit(0.0)), cells.withColumn("slots", second_half)]
+        measured = _distance_sums(slots.points, stack(targets), 2 * slots.count, TILE_SIDE)
+        low, high = slots.means(measured, worst, best)
         if np.all(high - low <= 2 * tolerance) or cells.filter("n_points > 1").isEmpty():
             return slots.report((low + high) / 2)
         width /= 2
 
 
 class _Slots:
-    """Numbers the clusters of all clusterings consecutively, and labels the points with them."""
+    """Gives each cluster of each clustering a number, its *slot*, and each point its ``slots``."""
 
     def __init__(self, points: DataFrame, clusterings: Sequence[Centres]):
-        ks = [len(centres) for centres in clusterings]
-        self.count = sum(ks)
-        self.spans = list(zip(accumulate(ks, initial=0), ks))
-        labels = [nearest(c)["cluster"] + first for c, (first, _) in zip(clusterings, self.spans)]
+        bounds = list(accumulate(map(len, clusterings), initial=0))
+        self.count = bounds[-1]
+        self._spans = [range(*ends) for ends in pairwise(bounds)]
+        labels = [nearest(c)["cluster"] + first for c, first in zip(clusterings, bounds)]
         self.points = points.withColumn("slots", F.array(*labels).cast("array<int>"))
         members = self.points.select(F.explode("slots").alias("slot"), "weight")
         found = dict(members.groupBy("slot").sum("weight").collect())
-        self.sizes = np.array([found.get(slot, 0) for slot in range(self.count)], np.int64)
-
-    def mean_silhouettes(self, sums: DataFrame, shifts: Sequence[tuple[int, int]]) -> np.ndarray:
-        """One row per slot and one column per pair of shifts, which say where in ``sums`` to find
-        the distances to a point's own cluster and to the others."""
-        facts = [
-            (slot, [other for other in range(first, first + k) if other != slot and self.sizes[other]])
-            for first, k in self.spans
-            for slot in range(first, first + k)
+        self._sizes = np.array([found.get(slot, 0) for slot in range(self.count)], np.int64)
+
+    def silhouette(self, own_sums: Column, rival_sums: Column) -> Column:
+        """A point's silhouette in its ``slot``, from its summed distances to every slot."""
+        sizes, slot = F.lit(self._sizes), F.col("slot")
+        own = F.try_divide(own_sums[slot], sizes[slot] - 1)
+        rival = F.array_min(F.transform("rivals", lambda other: rival_sums[other] / sizes[other]))
+        return F.zeroifnull(F.try_divide(rival - own, F.greatest(own, rival)))
+
+    def means(self, points: DataFrame, *silhouettes: Column) -> np.ndarray:
+        """For each ``silhouette`` expression, its mean over the readers of every slot."""
+        rivals = [
+            (slot, [other for other in span if other != slot and self._sizes[other]])
+            for span in self._spans
+            for slot in span
         ]
-        rivals = small_table(sums.sparkSession, facts, "slot int, rivals array<int>")
-        sizes, slot, weight = F.lit(self.sizes), F.col("slot"), F.col("weight")
-
-        def mean_silhouette(own_shift: int, rival_shift: int) -> Column:
-            own = F.try_divide(F.col("sums")[slot + own_shift], sizes[slot] - 1)
-            to_rivals = F.transform("rivals", lambda r: F.col("sums")[r + rival_shift] / sizes[r])
-            rival = F.array_min(to_rivals)
-            silhouette = F.zeroifnull(F.try_divide(rival - own, F.greatest(own, rival)))
-            return F.sum(weight * silhouette) / F.sum(weight)
-
-        per_slot = sums.withColumn("slot", F.explode("slots")).join(F.broadcast(rivals), "slot")
-        means = np.zeros((self.count, len(shifts)))
-        for row in per_slot.groupBy(slot).agg(*[mean_silhouette(*s) for s in shifts]).collect():
-            means[row.slot] = row[1:]
+        rivals = small_table(points.sparkSession, rivals, "slot int, rivals array<int>")
+        members = points.withColumn("slot", F.explode("slots")).join(F.broadcast(rivals), "slot")
+        averages = [F.sum(F.col("weight") * value) / F.sum("weight") for value in silhouettes]
+        means = np.zeros((len(silhouettes), self.count))
+        for slot, *values in members.groupBy("slot").agg(*averages).collect():
+            means[:, slot] = values
         return means
 
     def report(self, silhouettes: np.ndarray) -> DataFrame:
         """The result table, from one silhouette per slot."""
         rows = []
-        for first, k in self.spans:
-            sizes, means = self.sizes[first : first + k], silhouettes[first : first + k]
-            for cluster in np.flatnonzero(sizes):
-                rows.append((k, cluster, sizes[cluster], means[cluster], sizes @ means / sizes.sum()))
+        for span in self._spans:
+            sizes, means = self._sizes[span], silhouettes[span]
+            overall = sizes @ means / max(sizes.sum(), 1)
+            rows += [(len(span), c, sizes[c], means[c], overall) for c in np.flatnonzero(sizes)]
         return small_table(self.points.sparkSession, rows, _RESULT)
 
 
-def _distance_sums(points: DataFrame, targets: DataFrame, n_slots: int, tile_side: int) -> DataFrame:
+def _distance_sums(
+    points: DataFrame, targets: DataFrame, n_slots: int, tile_side: int
+) -> DataFrame:
     """Add ``sums``: per slot, a point's weighted distances to the targets that have the slot."""
     rows = count_blocks(points.sparkSession, points.count(), tile_side, _FEWEST_POINTS)
     columns = max(1, math.ceil(targets.count() / tile_side))

@@ -19,7 +19,9 @@ class RatingIngest:
             join_path(output_dir, "ratings"),
             "line_id bigint, user_id bigint, isbn string, rating double",
         )
-        self.quarantine = AppendTable(join_path(output_dir, "quarantine"), f"{LINES}, status string")
+        self.quarantine = AppendTable(
+            join_path(output_dir, "quarantine"), f"{LINES}, status string"
+        )
 
     def start(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start on a stream of line-table rows, or continue where the last run stopped."""

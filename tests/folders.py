@@ -16,11 +16,12 @@ _USERS = [0, -5, 2**62, 2**62 + 1, *range(1, 45)]
 # The last two sort one way by code point and the other way in UTF-16.
 _BOOKS = ["", " 01", "01", "0x", "0X", "NULL", *map("{:010d}".format, range(30))]
 _BOOKS += [chr(0xFF5E), chr(0x1F4D6)]
-_TEXTS = [None, "", " ", "Plain", ' "Padded"\xa0', 'a,"b";c\\', '\\"', '""', "two\nlines", "cr\r\nlf"]
-_TEXTS += ["#hash", "café &amp; thé", "N/A", "x" * 5000]
+_TEXTS = [None, "", " ", "Plain", ' "Padded"\xa0', 'a,"b";c\\', '\\"', '""']
+_TEXTS += ["two\nlines", "cr\r\nlf", "#hash", "café &amp; thé", "N/A", "x" * 5000]
 _NUMBERS = ["007", "7.0", "+7", "1e1", ".5", "7.", "7d", "nan", "1e999", "", "NULL", " 9\t", "-0"]
 _NUMBERS += ["9223372036854775807", "9223372036854775808", "8,5", "8\x85"]
-_BROKEN = ["", " \t", "\xa0", "\x85", '"', '""', '"1";"2', '"1"x;"2";"3"', ";;", ",,", ";" * 7, "1;2;3;"]
+_BROKEN = ["", " \t", "\xa0", "\x85", '"', '""', '"1";"2', '"1"x;"2";"3"']
+_BROKEN += [";;", ",,", ";" * 7, "1;2;3;"]
 
 
 def write_folder(folder: Path, tables: dict[str, list[tuple]]) -> str:
@@ -39,15 +40,16 @@ def line_rows(files: dict[str, list[str]]) -> list[tuple]:
 
 
 def awkward_tables() -> dict[str, list[tuple]]:
-    """Nulls, repeats, ties and junk, with a reader and a book that each hold a third of the rows."""
+    """Nulls, repeats, ties and junk, with a reader and a book that each hold a third of it."""
     chance = random.Random(1)
     ratings = [(3 * seq - 100, *row) for seq, row in enumerate(_ratings(chance, 3000))]
     requests = [
         (request_id, chance.choice([None, HOT_USER, 999, *_USERS[::3]]), top_n)
         for request_id, top_n in enumerate([None, -1, 0, 1, 3, 10, 2**31 - 1] * 8)
     ]
+    years = [None, 0, 1999]
     books = [
-        (isbn, *chance.choices(_TEXTS, k=2), chance.choice([None, 0, 1999]), *chance.sample(_TEXTS, 4))
+        (isbn, *chance.choices(_TEXTS, k=2), chance.choice(years), *chance.sample(_TEXTS, 4))
         for isbn in chance.choices([None, HOT_BOOK, *_BOOKS], k=70)
     ]
     tables = {
@@ -94,7 +96,8 @@ def _weights(chance: random.Random, ids: list) -> list[tuple]:
 
 def _rating_lines(chance: random.Random) -> list[tuple]:
     files = {"only_header.csv": ["u,i,r"], "blank.csv": ["", " "]}
-    for name, template in [("B.csv", '"{}";"{}";"{}"'), ("a.csv", "{},{},{}"), ("c.csv", "{};{};{}")]:
+    templates = {"B.csv": '"{}";"{}";"{}"', "a.csv": "{},{},{}", "c.csv": "{};{};{}"}
+    for name, template in templates.items():
         rows = [row for row in _ratings(chance, 700) if (row[1] or "").isascii()]
         rows += [(chance.choice(_NUMBERS), HOT_BOOK, 8) for _ in range(40)]
         rows += [(HOT_USER, HOT_BOOK, number) for number in _NUMBERS if len(number) < 9]

@@ -34,7 +34,8 @@ def test_tidy_deletes_quotes_before_trimming(spark):
 
 def test_decimals(spark):
     expected = {"7": 7, "007": 7, "+7.0": 7, ".5": 0.5, "7.": 7, "-1E-2": -0.01, "1e-999": 0}
-    expected |= dict.fromkeys(["7d", "nan", "Infinity", "0x8", "", ".", "1e", "1e999", "7\x85", None])
+    expected |= dict.fromkeys(["7d", "nan", "Infinity", "0x8", "1e999"])
+    expected |= dict.fromkeys(["", ".", "1e", "7\x85", None])
     assert evaluate(spark, to_decimal, expected) == expected
 
 

@@ -35,7 +35,8 @@ def test_the_support_filter_runs_once_and_the_stable_one_to_the_end(ratings_from
 def test_the_stable_filter_unravels_a_long_chain(ratings_from):
     block = [(user, isbn, 5) for user in (100, 101) for isbn in ("0", "x")]
     chain = [(link, str(link + step), 5) for link in range(12) for step in (0, 1)]
-    assert rows_of(stable_core_ratings(ratings_from(block + chain), 2, 2).drop("seq")) == Counter(block)
+    stable = stable_core_ratings(ratings_from(block + chain), 2, 2)
+    assert rows_of(stable.drop("seq")) == Counter(block)
 
 
 def test_offsets_run_across_partitions(spark, set_conf):
@@ -86,7 +87,8 @@ def test_unknown_ids_stop_encoding_and_strict_coverage(ratings_from):
     known = ratings_from([(9, "c", 1), (4, "a", 1), (9, "c", 1), (9, "b", 1)])
     dictionaries = build_dictionaries(known)
     assert dict(dictionaries.books.collect()) == {"c": 0, "a": 1, "b": 2}
-    assert id_coverage(known, dictionaries.users, dictionaries.books, strict=True).first().is_complete
+    coverage = id_coverage(known, dictionaries.users, dictionaries.books, strict=True)
+    assert coverage.first().is_complete
 
     unknown = ratings_from([(9, "z", 1)])
     with pytest.raises(PySparkException, match="isbn has no index"):
@@ -126,13 +128,13 @@ def test_popular_lists_are_filled_from_further_down(spark, places_per_page):
     ranking = [f"{place:02d}" for place in range(40)]
     seen = {user: chance.sample(ranking, user) for user in range(41)} | {50: ranking[:33]}
     wanted = {user: chance.choice([0, 1, 10, 100]) for user in [None, 60, *range(1, 41)]} | {50: 5}
+    tied_in_threes = [(isbn, -(int(isbn) // 3)) for isbn in ranking]
+    pairs = [(user, isbn) for user in seen for isbn in [*seen[user], *seen[user], "unranked"]]
 
     lists = popularity.popular_unseen(
         small_table(spark, wanted.items(), "user_id bigint, top_n int"),
-        small_table(spark, [(b, -(int(b) // 3)) for b in ranking], "isbn string, popularity_score double"),
-        small_table(
-            spark, [(u, b) for u in seen for b in seen[u] * 2 + ["?"]], "user_id bigint, isbn string"
-        ),
+        small_table(spark, tied_in_threes, "isbn string, popularity_score double"),
+        small_table(spark, pairs, "user_id bigint, isbn string"),
         places_per_page,
     )
 

@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 
 from shelfwise import cli
+from shelfwise.operators.splitting import holdout_split
 from shelfwise.plans import catalog, preparation, recommender
 from shelfwise.queries import files_sql, rankings_sql
 from shelfwise.queries.inputs_sql import DELIVERED_CORE, PARSED_RATINGS
@@ -15,7 +16,6 @@ from shelfwise.sources.publishing import current_version, publish_table, read_pu
 from shelfwise.sources.tables import read_table, table_path
 from tests import brute_force
 from tests.comparing import assert_matches_sql, frame, rows_of, sql_frame
-from shelfwise.operators.splitting import holdout_split
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +33,8 @@ def delivery(small_dir, tmp_path_factory) -> dict[str, str]:
 
 def report(spark, output: Path, name: str) -> pd.DataFrame:
     folder = Path(current_version(spark, str(output / name)).removeprefix("file:"))
-    return pd.concat(pd.read_csv(part, dtype={"isbn": str}) for part in sorted(folder.glob("*.csv")))
+    parts = sorted(folder.glob("*.csv"))
+    return pd.concat(pd.read_csv(part, dtype={"isbn": str}) for part in parts)
 
 
 def test_text_files_give_the_same_results_as_line_tables(spark, small_dir, delivery, tmp_path):
@@ -73,13 +74,14 @@ def test_the_recommend_command(spark, delivery, tmp_path):
     rows = frame(load_model(spark, str(tmp_path / "model")).score(split))
     train, test = rows[rows.side == "train"], rows[rows.side == "test"]
     metrics = report(spark, tmp_path, "metrics").set_index("metric").value
-    assert list(metrics.index) == ["RMSE", "MAE", "Precision@5", "Recall@5", "Precision@10", "Recall@10"]
+    assert " ".join(metrics.index) == "RMSE MAE Precision@5 Recall@5 Precision@10 Recall@10"
     assert metrics["RMSE"] == pytest.approx(brute_force.clipped_rmse(test.score, test.rating))
     assert metrics["RMSE"] < 0.9 * brute_force.best_bias_rmse(train, test)
 
 
 def test_the_walkthrough_recommends_from_its_saved_model(spark, small_dir, delivery, tmp_path):
-    result = recommender.run_walkthrough(spark, delivery["books"], delivery["ratings"], str(tmp_path))
+    paths = delivery["books"], delivery["ratings"], str(tmp_path)
+    result = recommender.run_walkthrough(spark, *paths)
 
     core = sql_frame(f"WITH {DELIVERED_CORE} SELECT * FROM core", small_dir)
     user = core.groupby("user_id").size().idxmax()
@@ -88,14 +90,15 @@ def test_the_walkthrough_recommends_from_its_saved_model(spark, small_dir, deliv
     model = load_model(spark, str(tmp_path / "model"))
     scored = frame(model.score(small_table(spark, pairs, "user_id bigint, isbn string")))
     best, listed = scored.nlargest(10, "score"), frame(result).sort_values("rank")
-    assert rows_of(result.select("user_id", "n_seen", "n_candidates")) == {(user, len(seen), len(pairs)): 10}
+    counts = result.select("user_id", "n_seen", "n_candidates")
+    assert rows_of(counts) == {(user, len(seen), len(pairs)): 10}
     assert listed.isbn.tolist() == best.isbn.tolist()
     assert listed.score.tolist() == pytest.approx(best.score.tolist())
 
     assert report(spark, tmp_path, "recommendations").isbn.unique().tolist() == best.isbn.tolist()
     assert report(spark, tmp_path, "split_audit").total_rows.item() == len(core)
     assert report(spark, tmp_path, "reader_summary").user_id.item() == user
-    history, metrics = report(spark, tmp_path, "training_history"), report(spark, tmp_path, "metrics")
+    history, metrics = (report(spark, tmp_path, name) for name in ("training_history", "metrics"))
     assert history.epoch.tolist() == list(range(1, 21))
     assert history.test_rmse.iloc[-1] == pytest.approx(metrics.value.iloc[0])
 

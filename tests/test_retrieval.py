@@ -48,7 +48,8 @@ def test_tiles_and_pruning_lose_nothing(spark, tile_side):
     random = np.random.default_rng(0)
     users = random_weights(random, range(90), 3)
     books = random_weights(random, [f"b{i}" for i in range(300)], 3)
-    seen = {(u, b) for u, *_ in users for b, *_ in books if random.random() < [0, 0.3, 0.97, 1][u % 4]}
+    shares = [0, 0.3, 0.97, 1]
+    seen = {(u, b) for u, *_ in users for b, *_ in books if random.random() < shares[u % 4]}
     wanted = {user: [1, 5, 30][user % 3] for user, *_ in users}
 
     expected = Counter()

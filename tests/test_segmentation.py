@@ -91,7 +91,7 @@ def test_refining_follows_lloyds_iterations(spark, data_dir):
 def test_fresh_segments_are_as_tight_as_an_independent_fit(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     points = true_points(data_dir)
-    labels = frame(segments.segment_users(spark, data_dir)).sort_values("user_id").cluster.to_numpy()
+    labels = frame(segments.segment_users(spark, data_dir).orderBy("user_id")).cluster.to_numpy()
     means = np.array([points[labels == cluster].mean(axis=0) for cluster in range(4)])
     assert np.mean(brute_force.distances(points, means).argmin(axis=1) == labels) >= 0.995
     assert brute_force.inertia(points, labels) <= 1.02 * brute_force.best_inertia(points, 4)
@@ -145,13 +145,14 @@ def test_estimated_silhouettes_keep_their_tolerance(spark, request, folder):
     exact = sql_frame(segments_sql.SEGMENT_SILHOUETTES, data_dir).sort_values("cluster").to_numpy()
     points = distinct_points(segments.standardize_features(spark, data_dir))
     finer = estimated_silhouettes(points, [segments.STANDING_CENTRES], tolerance=1e-5).drop("k")
-    assert frame(segments.approx_silhouette(spark, data_dir)).to_numpy() == pytest.approx(exact, abs=0.01)
+    usual = segments.approx_silhouette(spark, data_dir)
+    assert frame(usual).to_numpy() == pytest.approx(exact, abs=0.01)
     assert frame(finer).to_numpy() == pytest.approx(exact, abs=1e-5)
 
 
 def test_one_count_at_the_elbow_is_chosen(spark, small_dir):
     counts = frame(segments.choose_cluster_count(spark, small_dir))
-    assert counts[counts.is_chosen].silhouette.tolist() == [counts[counts.at_elbow].silhouette.max()]
+    assert counts[counts.is_chosen].silhouette.item() == counts[counts.at_elbow].silhouette.max()
 
 
 @pytest.mark.parametrize(

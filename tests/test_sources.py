@@ -17,7 +17,7 @@ from tests.comparing import rows_of
 
 
 def all_texts(alphabet: str, longest: int) -> list[str]:
-    return ["".join(chars) for size in range(longest + 1) for chars in product(alphabet, repeat=size)]
+    return ["".join(chars) for n in range(longest + 1) for chars in product(alphabet, repeat=n)]
 
 
 def published_bytes(spark, path: str) -> bytes:

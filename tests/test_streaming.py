@@ -72,7 +72,12 @@ def test_a_late_row_never_replaces_a_newer_rating(spark, ratings_from, tmp_path)
 
 def test_each_line_is_accepted_or_quarantined_once(spark, lines_from, tmp_path, run_with_a_crash):
     # The broken lines are made up for the test.
-    rejected = {"1;a": "bad_field_count", "x;;y": "bad_user", "1;N/A;y": "bad_isbn", "1,a,7d": "bad_rating"}
+    rejected = {
+        "1;a": "bad_field_count",
+        "x;;y": "bad_user",
+        "1;N/A;y": "bad_isbn",
+        "1,a,7d": "bad_rating",
+    }
     lines = ["u;i;r", '"007";" a,b ";"1e1"', "7.0,c,-3", "7.0,c,-3", " ", *rejected]
     job = RatingIngest(str(tmp_path / "out"))
     run_with_a_crash(job, lines_from({"f": lines}), "rating_lines")

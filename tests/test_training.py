@@ -77,7 +77,8 @@ def test_hot_ids_are_split_without_changing_the_model(split, model):
 
 def test_held_out_ratings_teach_nothing(split, model):
     altered = split.withColumn("rating", F.when(is_test(), 1000).otherwise(F.col("rating")))
-    assert np.array_equal(scores(Trainer(altered, is_test()).fit(SHORT), split), scores(model, split))
+    refitted = Trainer(altered, is_test()).fit(SHORT)
+    assert np.array_equal(scores(refitted, split), scores(model, split))
 
 
 def test_an_id_without_train_rows_gets_zero_weights(ratings_from):
@@ -100,6 +101,14 @@ def test_history_describes_the_model_after_each_pass(split, trainer, rows_per_bl
     )
 
 
+def test_models_tuned_together_equal_models_fitted_alone(split, trainer):
+    trials = Trainer(split, is_test(), rows_per_block=150).tune([2, 4], [0.05, 0.2], SHORT)
+    for trial in trials.collect():
+        alone = trainer.fit(replace(SHORT, n_factors=trial.n_factors, penalty=trial.penalty))
+        errors = rating_errors(alone.score(split.filter(is_test()))).first()
+        assert trial.test_rmse == pytest.approx(errors.rmse, abs=1e-4)
+
+
 def test_training_resumes_from_the_last_complete_save(spark, split, trainer, model, tmp_path):
     path = str(tmp_path)
     fit_resumably(trainer, path, SHORT, stop_after=1)
@@ -128,9 +137,10 @@ def test_a_save_replaces_the_last_and_keeps_every_weight(spark, small_dir, model
 def test_the_bias_model_reaches_the_exact_minimum(spark, data_dir):
     core = sql_frame(preparation_sql.CORE_RATINGS, data_dir)
     mean, expected = core.rating.mean(), {}
-    for kind, ids, biases in zip(("user", "book"), (core.user_id, core.isbn), brute_force.biases(core, 5)):
-        for key, bias in biases.items():
-            expected[kind, str(key)] = pytest.approx(((ids == key).sum(), mean, mean + bias), abs=1e-7)
+    users, books = brute_force.biases(core, 5)
+    for kind, ids, biases in (("user", core.user_id, users), ("book", core.isbn, books)):
+        for key, n in ids.value_counts().items():
+            expected[kind, str(key)] = pytest.approx((n, mean, mean + biases[key]), abs=1e-7)
     fitted = training.fit_bias_model(spark, data_dir).collect()
     assert {(row.kind, row.id): row[2:] for row in fitted} == expected
 
@@ -157,7 +167,8 @@ def test_folded_in_readers_get_their_best_weights(spark, data_dir):
         y = rows.rating - stored.global_bias - x[:, 0]
         x[:, 0] = 1
         best = brute_force.ridge(x, y, np.full(x.shape[1], 0.1 * len(rows)))
-        fit = (stored.global_bias + best[0], np.linalg.norm(best[1:]), np.mean((x @ best - y) ** 2) ** 0.5)
+        rmse = np.sqrt(np.mean((x @ best - y) ** 2))
+        fit = (stored.global_bias + best[0], np.linalg.norm(best[1:]), rmse)
         expected[user] = pytest.approx((len(rows), *fit), abs=1e-9)
     report = scoring.fold_in_new_users(spark, data_dir).collect()
     assert {row.user_id: row[1:] for row in report} == expected
@@ -166,7 +177,8 @@ def test_folded_in_readers_get_their_best_weights(spark, data_dir):
 def test_folding_in_splits_hot_readers_and_keeps_stored_weights(spark, awkward_dir):
     stored, ratings = read_model(spark, awkward_dir), read_table(spark, awkward_dir, "ratings")
     stored = replace(stored, users=stored.users.filter("user_id > 10"))
-    whole, in_shards = fold_in_users(stored, ratings), fold_in_users(stored, ratings, rows_per_block=100)
+    whole = fold_in_users(stored, ratings)
+    in_shards = fold_in_users(stored, ratings, rows_per_block=100)
     pd.testing.assert_frame_equal(*(frame(f.report.orderBy("user_id")) for f in (whole, in_shards)))
     assert in_shards.model.users.dtypes == stored.users.dtypes
     assert in_shards.model.users.count() == stored.users.count() + whole.report.count()
@@ -176,7 +188,8 @@ def test_folding_in_splits_hot_readers_and_keeps_stored_weights(spark, awkward_d
 def test_the_listed_weights_fit_better_than_any_biases(spark, small_dir):
     core = sql_frame(preparation_sql.CORE_RATINGS, small_dir)
     listed = frame(training.fit_factor_model(spark, small_dir)).set_index(["kind", "id"])
-    users, books = listed.loc["user"].loc[core.user_id.astype(str)], listed.loc["book"].loc[core.isbn]
+    users = listed.loc["user"].loc[core.user_id.astype(str)]
+    books = listed.loc["book"].loc[core.isbn]
     products = np.stack(users.factors) * np.stack(books.factors)
     biases = listed.bias["global", "global"] + users.bias.to_numpy() + books.bias.to_numpy()
     assert len(listed) == core.user_id.nunique() + core.isbn.nunique() + 1
@@ -204,8 +217,9 @@ def test_the_history_improves_over_twenty_passes(spark, small_dir, small_holdout
 
 def test_tuning_marks_the_lowest_test_error(spark, small_dir, small_holdout):
     trials = frame(training.tune_factor_model(spark, small_dir))
-    assert trials.groupby("n_factors").penalty_level.agg(list).to_dict() == {10: [1, 2, 3], 100: [1, 2, 3]}
-    assert trials.groupby("n_factors").train_mse.is_monotonic_increasing.all()
+    by_size = trials.groupby("n_factors")
+    assert by_size.penalty_level.agg(list).to_dict() == {10: [1, 2, 3], 100: [1, 2, 3]}
+    assert by_size.train_mse.is_monotonic_increasing.all()
     assert trials[trials.is_best].test_rmse.tolist() == [trials.test_rmse.min()]
     assert trials.test_rmse.min() < 0.9 * brute_force.best_bias_rmse(*small_holdout)
 
@@ -214,14 +228,16 @@ def test_the_model_ranks_better_than_popularity(spark, small_dir, small_holdout)
     train, test = small_holdout
     per_book = train.groupby("isbn").rating.agg(["mean", "size"]).query("size >= 20")
     score = test.isbn.map(per_book["mean"] * np.log1p(per_book["size"])).fillna(0)
-    ranked = test.assign(behind=-score, liked=test.rating >= 7).sort_values(["behind", "isbn", "seq"])
-    lists = [liked for _, liked in ranked.groupby("user_id").liked if len(liked) >= 5 and liked.any()]
+    ranked = test.assign(behind=-score).sort_values(["behind", "isbn", "seq"])
+    lists = [ratings >= 7 for _, ratings in ranked.groupby("user_id").rating]
+    precisions = [liked.head(5).mean() for liked in lists if len(liked) >= 5 and liked.any()]
 
     result = frame(training.model_vs_popularity(spark, small_dir)).set_index(["model", "k"])
 
     baseline, factors = result.loc["popularity", 5], result.loc["factors", 5]
-    assert (baseline.test_rows, baseline.n_users, factors.n_users) == (len(test), len(lists), len(lists))
-    assert baseline.precision_at_k == pytest.approx(np.mean([liked.head(5).mean() for liked in lists]))
+    assert baseline.test_rows == len(test)
+    assert baseline.n_users == factors.n_users == len(precisions)
+    assert baseline.precision_at_k == pytest.approx(np.mean(precisions))
     assert factors.precision_at_k > baseline.precision_at_k
 
 
@@ -239,7 +255,8 @@ def test_every_trained_reader_gets_ten_unseen_books(spark, small_dir):
 def test_the_resumed_query_ends_like_an_unbroken_run(spark, small_dir):
     core = materialize(read_core(spark, small_dir))
     resumed = frame(training.resume_training(spark, small_dir)).sort_values("seq")
-    assert resumed.prediction.to_numpy() == pytest.approx(scores(Trainer(core).fit(), core), abs=1e-6)
+    unbroken = scores(Trainer(core).fit(), core)
+    assert resumed.prediction.to_numpy() == pytest.approx(unbroken, abs=1e-6)
     assert not np.allclose(resumed.prediction, resumed.prediction_at_stop, atol=1e-4)
 
 
