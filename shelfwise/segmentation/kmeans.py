@@ -14,7 +14,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.centres import fit_centres, nearest_centre, weighted_sums
+from shelfwise.functions.centres import (
+    fit_centres,
+    nearest_centre,
+    squared_distances,
+    weighted_sums,
+)
 from shelfwise.functions.vectors import stack_columns
 from shelfwise.segmentation.features import AXES, grid_cells
 
@@ -22,6 +27,7 @@ Centres = Sequence[Sequence[float]] | np.ndarray
 
 MAX_ITERATIONS = 300
 _TOLERANCE = 1e-4
+_TRIES_PER_START = 3
 _FIRST_WIDTH, _FINEST_WIDTH = 0.125, 1e-12
 # Quartering the width gives at most 64 times the cells, so the search can't skip this range.
 _FEWEST_CELLS, _MOST_CELLS = 128, 8192
@@ -72,21 +78,30 @@ def fit_kmeans(
     counts = list(counts)
     summary = _grid_summary(points, max(counts))
     cells, weights = stack_columns(summary, AXES), summary["weight"].to_numpy().astype(float)
-    seeds = {}
-    for k in (k for k in counts if k <= len(cells)):
-        for start in range(starts):
-            centres = fit_centres(cells, weights, k, np.random.default_rng([seed, k, start]))
-            # Sorting numbers the clusters in a repeatable way and merges starts that agree.
-            centres = centres[np.lexsort(centres.T[::-1])]
-            seeds[centres.tobytes()] = centres
+    seeds = [
+        _starting_centres(cells, weights, k, np.random.default_rng([seed, k, start]))
+        for k in counts
+        if k <= len(cells)
+        for start in range(starts)
+    ]
+    different = {centres.tobytes(): centres for centres in seeds}
 
     best: dict[int, Clustering] = {}
-    fits = refine(points, list(seeds.values()), _TOLERANCE)
+    fits = refine(points, list(different.values()), _TOLERANCE)
     for fit in sorted(fits, key=lambda fit: (len(fit.sizes), not fit.sizes.all(), fit.inertia)):
         best.setdefault(len(fit.sizes), fit)
     return best
 
 
+def _starting_centres(
+    cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> np.ndarray:
+    """The best of a few fits to the summary, sorted so that equal solutions look equal."""
+    tries = (fit_centres(cells, weights, k, random) for _ in range(_TRIES_PER_START))
+    centres = min(tries, key=lambda tried: squared_distances(tried, cells).min(axis=0) @ weights)
+    return centres[np.lexsort(centres.T[::-1])]
+
+
 def _grid_summary(points: DataFrame, most_clusters: int) -> pa.Table:
     """A summary with enough cells to seed from, and never more than a fixed number of them."""
     if most_clusters > _FEWEST_CELLS:

@@ -7,6 +7,7 @@ from shelfwise.recommender.model import FactorModel
 from shelfwise.recommender.retrieval import Recommender
 from shelfwise.recommender.serving import answer_requests, distinct_requests, from_unknown_users
 from shelfwise.scratch import materialize
+from shelfwise.session import in_session
 from shelfwise.sources.schemas import TABLES
 from shelfwise.storage import join_path
 from shelfwise.streaming.sink import AppendTable, start_batches
@@ -36,6 +37,7 @@ class RequestDesk:
         return start_batches(first_tries, self._answer, self.output_dir, "append", interval)
 
     def _answer(self, batch: DataFrame, batch_id: int) -> None:
-        requests = materialize(batch)
+        # The stream's own session has adaptive execution off.
+        requests = in_session(materialize(batch), self.recommender.seen.sparkSession)
         self.answers.write(answer_requests(requests, self.recommender), batch_id)
         self.unknown_users.write(from_unknown_users(requests, self.recommender.model), batch_id)
