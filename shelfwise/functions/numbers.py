@@ -1,5 +1,7 @@
 """Expressions for reading numbers from text and for binning them."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,6 +38,11 @@ def _significant_digits(number: Column) -> Column:
     return F.btrim(F.regexp_replace(number, r"[eE].*|[^0-9]", ""), F.lit("0"))
 
 
+def pick(values: Iterable[int], index: Column) -> Column:
+    """The entry at ``index``, from 0, of a short list of integers; null beyond its ends."""
+    return F.get(F.expr(f"array({', '.join(map(str, values))})").cast("array<bigint>"), index)
+
+
 def bin_range(low: Column, high: Column) -> tuple[Column, Column]:
     """The span that equal-width bins cover: the extremes, widened by 0.5 each if they are equal."""
     margin = F.when(low == high, 0.5).otherwise(0.0)

@@ -5,6 +5,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions.numbers import pick
 from shelfwise.operators.ranking import Ordering
 from shelfwise.scratch import checkpoint
 
@@ -23,7 +24,7 @@ def with_offset(
     ranged = checkpoint(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
     totals = dict(ranged.groupBy("_range").agg(F.sum(weight)).collect())
     starts = accumulate((totals.get(i, 0) for i in range(max(totals, default=0))), initial=0)
-    range_start = F.expr(f"array({', '.join(f'{start}L' for start in starts)})[_range]")
+    range_start = pick(starts, F.col("_range"))
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return ranged.withColumn(name, range_start + F.sum(weight).over(so_far) - weight).drop("_range")
 

@@ -1,5 +1,7 @@
 """Every query that SQL can state gives that statement's result, on ordinary, odd and no data."""
 
+import re
+
 import pytest
 
 from shelfwise.queries import (
@@ -95,6 +97,9 @@ def test_query_matches_its_sql(spark, request, query, folder):
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql_when_nothing_is_small(spark, set_conf, awkward_dir, query):
+def test_query_matches_its_sql_when_nothing_is_small(spark, set_conf, capsys, awkward_dir, query):
     set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    assert_matches_sql(query(spark, awkward_dir), STATEMENTS[query], awkward_dir)
+    result = query(spark, awkward_dir)
+    result.explain()
+    assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython", capsys.readouterr().out)
+    assert_matches_sql(result, STATEMENTS[query], awkward_dir)
