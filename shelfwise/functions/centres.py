@@ -13,7 +13,7 @@ def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 
 def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """The number of each point's nearest centre. Ties go to the lower number."""
+    """The number of each point's nearest centre."""
     return (np.sum(centres**2, axis=1) - points @ (2 * centres.T)).argmin(axis=1)
 
 

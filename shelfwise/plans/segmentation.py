@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.profiling import rating_distribution
 from shelfwise.plans.catalog import clean_book_files
-from shelfwise.plans.preparation import parse_rating_files, profile_inputs
+from shelfwise.plans.preparation import parse_rating_lines, profile_inputs
 from shelfwise.segmentation import selection
 from shelfwise.segmentation.features import AXES, FEATURES, distinct_points, reader_points
 from shelfwise.segmentation.kmeans import Clustering, assign, fit_kmeans, refine
 from shelfwise.segmentation.profiles import PERSONAS, cluster_profile, scatter_bins, with_personas
 from shelfwise.session import run_together, small_table
 from shelfwise.sources.csv_files import publish_report
+from shelfwise.sources.lines import read_lines
 from shelfwise.sources.publishing import publish_table
 from shelfwise.sources.schemas import RATING_FIELDS
 from shelfwise.storage import join_path
@@ -36,13 +37,13 @@ def run_segmentation(
     ``input_profile``, ``rating_distribution``, ``elbow_curve``, ``silhouette_curve`` and
     ``segment_scatter``.
     """
+    rating_lines, reader_lines = read_lines(spark, ratings_path), read_lines(spark, readers_path)
 
     def report(name: str, table: DataFrame) -> None:
         publish_report(table.repartition(1), join_path(output_dir, name))
 
     def segment() -> DataFrame:
-        parsed = parse_rating_files(spark, ratings_path)
-        ratings = parsed.filter(F.col("n_fields") <= len(RATING_FIELDS))
+        ratings = parse_rating_lines(rating_lines).filter(F.col("n_fields") <= len(RATING_FIELDS))
         readers = reader_points(ratings)
         points = distinct_points(readers)
         fits = fit_kmeans(points, selection.ELBOW_COUNTS)
@@ -60,7 +61,7 @@ def run_segmentation(
         spark,
         segment,
         lambda: clean_book_files(spark, books_path, output_dir),
-        lambda: report("input_profile", profile_inputs(spark, readers_path, ratings_path)),
+        lambda: report("input_profile", profile_inputs(reader_lines, rating_lines)),
     )[0]
 
 

@@ -83,7 +83,7 @@ def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def input_profile_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take a first look at every column of the reader and rating files."""
     paths = table_path(data_dir, "reader_lines"), table_path(data_dir, "rating_lines")
-    return preparation.profile_inputs(spark, *paths)
+    return preparation.profile_inputs(*[read_lines(spark, path) for path in paths])
 
 
 def preparation_funnel_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,8 +46,11 @@ def encode_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def id_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List which reader or book each dense index stands for."""
-    return build_dictionaries(materialize(read_core(spark, data_dir))).as_table()
+    """List which reader or book each dense index stands for, after checking that all decode."""
+    core = materialize(read_core(spark, data_dir))
+    dictionaries = build_dictionaries(core)
+    dictionaries.verify(core)
+    return dictionaries.as_table()
 
 
 def decode_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,12 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.centres import (
-    fit_centres,
-    nearest_centre,
-    squared_distances,
-    weighted_sums,
-)
+from shelfwise.functions.centres import fit_centres, squared_distances, weighted_sums
 from shelfwise.functions.vectors import stack_columns
 from shelfwise.segmentation.features import AXES, grid_cells
 
@@ -165,7 +160,9 @@ def _cluster_totals(tagged: DataFrame, fits: dict[int, np.ndarray]) -> pa.Table:
 def _totals_in_batch(batch: pa.RecordBatch, fit: int, centres: np.ndarray) -> pa.Table:
     """Each cluster's weight, and its points' weighted squared and plain offsets from the centre."""
     points, k = stack_columns(batch, AXES), len(centres)
-    labels = nearest_centre(points, centres)
+    # Term by term, as in ``nearest``: a matrix product would break exact ties by chance.
+    squares = sum((points[:, [axis]] - centres[:, axis]) ** 2 for axis in range(len(AXES)))
+    labels = squares.argmin(axis=1)
     offsets = points - centres[labels]
     values = np.column_stack([np.ones(len(points)), np.sum(offsets**2, axis=1), offsets])
     sums = weighted_sums(values, batch["weight"].to_numpy(), labels, k)

@@ -15,6 +15,9 @@ from shelfwise.storage import qualified_uri
 
 LATIN_1 = "ISO-8859-1"
 
+# At Spark's usual split size, this many splits hold over 100 TB.
+_MAX_BROADCAST_SPLITS = 1_000_000
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a delivery: Latin-1 text files, or their stored line table if named ``*.parquet``."""
@@ -44,8 +47,11 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     )
     splits = with_offset(splits, ["file_name", "split"], "split_start", weight=F.col("n_lines"))
     file_start = F.min("split_start").over(Window.partitionBy("file_name"))
+    splits = materialize(splits.withColumn("file_start", file_start))
+    if splits.count() <= _MAX_BROADCAST_SPLITS:
+        splits = F.broadcast(splits)
     line_id = F.col("split_start") + F.col("scan_id") - F.col("first_scan_id") + 1
-    return scanned.join(splits.withColumn("file_start", file_start), ["file_name", "split"]).select(
+    return scanned.join(splits, ["file_name", "split"]).select(
         line_id.alias("line_id"),
         "file_name",
         (line_id - F.col("file_start")).alias("line_no"),

@@ -58,3 +58,7 @@ def frame(result: DataFrame) -> pd.DataFrame:
 def rows_of(result: DataFrame) -> Counter:
     """The rows as a bag of tuples."""
     return Counter(map(tuple, result.collect()))
+
+
+def plan_of(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -97,6 +98,13 @@ def test_unknown_ids_stop_encoding_and_strict_coverage(ratings_from):
         id_coverage(unknown, dictionaries.users, dictionaries.books, strict=True)
 
 
+def test_a_dictionary_that_shares_an_index_fails_verification(ratings_from):
+    ratings = ratings_from([(1, "a", 1), (2, "b", 1)])
+    sound = build_dictionaries(ratings)
+    with pytest.raises(MissingIdError, match="2 ratings"):
+        replace(sound, books=sound.books.withColumn("item_idx", F.lit(0))).verify(ratings)
+
+
 def test_holdout_sizes(ratings_from):
     expected = {1: 1, 4: 1, 5: 1, 9: 1, 10: 2, 14: 2, 15: 3}
     split = splitting.holdout_split(ratings_from([(n, "a", 5) for n in expected for _ in range(n)]))

@@ -1,6 +1,8 @@
 """Every query that SQL can state gives that statement's result, on ordinary, odd and no data."""
 
 import re
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -18,7 +20,7 @@ from shelfwise.queries import (
     segments,
     segments_sql,
 )
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, plan_of
 
 STATEMENTS = {
     files.read_auto_dialect: files_sql.RATING_RECORDS,
@@ -88,18 +90,33 @@ STATEMENTS = {
     segments.segment_silhouette: segments_sql.SEGMENT_SILHOUETTES,
 }
 
+# A data folder and a broadcast threshold. Without broadcasts, small tables take the large paths.
+SETTINGS = {
+    "ordinary": ("small_dir", "10m"),
+    "awkward": ("awkward_dir", "10m"),
+    "unbroadcast": ("awkward_dir", "-1"),
+    "empty": ("empty_dir", "10m"),
+}
 
-@pytest.mark.parametrize("folder", ["small_dir", "awkward_dir", "empty_dir"])
-@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, request, query, folder):
+
+@pytest.fixture(scope="module", params=SETTINGS)
+def checks(spark, request) -> Iterator[dict[Callable, Future]]:
+    """Starts the check of every query. Their jobs are tiny, so several run at once."""
+    folder, threshold = SETTINGS[request.param]
     data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+
+    def check(query: Callable) -> None:
+        result = query(spark, data_dir)
+        assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython", plan_of(result))
+        assert_matches_sql(result, STATEMENTS[query], data_dir)
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {query: pool.submit(check, query) for query in STATEMENTS}
+    pool.shutdown(cancel_futures=True)
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql_when_nothing_is_small(spark, set_conf, capsys, awkward_dir, query):
-    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    result = query(spark, awkward_dir)
-    result.explain()
-    assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython", capsys.readouterr().out)
-    assert_matches_sql(result, STATEMENTS[query], awkward_dir)
+def test_query_matches_its_sql_without_a_cross_join(checks, query):
+    checks[query].result()

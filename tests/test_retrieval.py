@@ -65,6 +65,12 @@ def test_tiles_and_pruning_lose_nothing(spark, tile_side):
     assert rows_of(lists) == expected
 
 
+def test_equal_books_in_many_tiles_rank_by_isbn(spark):
+    model = model_of(spark, [(1, 0, [1])], [(f"{i:02d}", 0, [1]) for i in range(50)])
+    lists = Recommender(model, small_table(spark, [(1, "01")], PAIRS), tile_side=8).for_all(2)
+    assert set(rows_of(lists)) == {(1, 1, "00", 8), (1, 2, "02", 8)}
+
+
 def test_pruning_is_exact_for_the_stored_model(spark, medium_dir):
     model, seen = read_model(spark, medium_dir), read_core(spark, medium_dir)
     lists = Recommender(model, seen, tile_side=200).for_all()

@@ -10,7 +10,7 @@ from shelfwise.operators.splitting import holdout_split
 from shelfwise.operators.support import core_ratings
 from shelfwise.scratch import checkpoint
 from shelfwise.session import small_table
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, plan_of
 
 N_ROWS = 120_000
 
@@ -40,12 +40,6 @@ def largest_task(df: DataFrame) -> int:
     return rows.task.value_counts().max()
 
 
-def final_plan(df: DataFrame, capsys) -> str:
-    df.collect()
-    df.explain()
-    return capsys.readouterr().out.split("== Initial Plan ==")[0]
-
-
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 @pytest.mark.parametrize("hot_isbn", ["0", "unlisted", None])
 def test_a_salted_lookup_equals_the_plain_join(spark, ratings, how, hot_isbn):
@@ -69,10 +63,10 @@ def test_the_support_filter_splits_hot_keys(ratings):
     assert largest_task(core_ratings(ratings)) < N_ROWS / 10
 
 
-def test_a_top_list_is_cut_before_its_shuffle_even_after_a_join_on_its_key(ratings, capsys):
+def test_a_top_list_is_cut_before_its_shuffle_even_after_a_join_on_its_key(ratings):
     joined = lookup(ratings, ratings.groupBy("user_id").count(), "user_id")
     assert largest_task(joined) < N_ROWS / 10
-    assert "5, Partial" in final_plan(top_per_group(joined, "user_id", ["seq"], 5), capsys)
+    assert "5, Partial" in plan_of(top_per_group(joined, "user_id", ["seq"], 5))
 
 
 def test_the_holdout_sorts_a_hot_reader_in_slices(ratings):
