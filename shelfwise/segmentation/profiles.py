@@ -1,6 +1,6 @@
 """Describing segments. The input is readers with their features, z-scores and ``cluster``."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numbers import bin_number, bin_range
@@ -9,20 +9,30 @@ from shelfwise.operators.joins import lookup
 from shelfwise.operators.popularity import most_popular_first, popularity_scores
 from shelfwise.operators.ranking import top_per_group
 from shelfwise.segmentation.features import AXES, FEATURES
+from shelfwise.session import small_table
 
 # The busiest segment's name, then the names of the others by falling mean rating.
 PERSONAS = ("heavy", "generous", "mainstream", "harsh")
 
+_PROFILE = (
+    "cluster int, n_users bigint, size_rank int, mean_n_rated double, mean_avg_rating double, "
+    "mean_rating_std double, inertia double"
+)
+
 
 def cluster_profile(readers: DataFrame) -> DataFrame:
     """Each segment's size, mean features and summed squared distances to its own mean."""
-    profile = readers.groupBy("cluster").agg(
+    segments = readers.groupBy("cluster").agg(
         F.count("*").alias("n_users"),
-        *[F.avg(name).alias(f"mean_{name}") for name in FEATURES],
-        (F.count("*") * sum(F.var_pop(axis) for axis in AXES)).alias("inertia"),
+        *map(F.avg, FEATURES),
+        F.count("*") * sum(F.var_pop(axis) for axis in AXES),
     )
-    size_rank = F.row_number().over(Window.orderBy(F.desc("n_users"), "cluster"))
-    return profile.select("cluster", "n_users", size_rank.alias("size_rank"), *profile.columns[2:])
+    by_size = sorted(segments.collect(), key=lambda row: (-row.n_users, row.cluster))
+    rows = [
+        (cluster, n_users, size_rank, *figures)
+        for size_rank, (cluster, n_users, *figures) in enumerate(by_size, start=1)
+    ]
+    return small_table(readers.sparkSession, rows, _PROFILE)
 
 
 def with_personas(df: DataFrame, profile: DataFrame) -> DataFrame:

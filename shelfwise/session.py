@@ -27,6 +27,12 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_FIXED_PLAN_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    # Otherwise the shuffle files of every iteration stay on disk until a garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 _fixed_plan_sessions: WeakKeyDictionary = WeakKeyDictionary()
 
 
@@ -49,7 +55,7 @@ def fixed_plan_session(spark: SparkSession) -> SparkSession:
     if spark not in _fixed_plan_sessions:
         _fixed_plan_sessions[spark] = spark.newSession()
     sibling = _fixed_plan_sessions[spark]
-    wanted = {**spark.conf.getAll, "spark.sql.adaptive.enabled": "false"}
+    wanted = spark.conf.getAll | _FIXED_PLAN_SETTINGS
     for key, value in wanted.items() - sibling.conf.getAll.items():
         if sibling.conf.isModifiable(key) or not key.startswith("spark."):
             sibling.conf.set(key, value)
