@@ -45,10 +45,10 @@ def describe(values: DataFrame, names: Sequence[str]) -> DataFrame:
     value, count = F.col("value"), F.col("count")
     counts = values.groupBy("series", "value").count()
     placed = with_offset(counts, ["series", "value"], "offset", weight=count)
-    totals = placed.groupBy("series").agg(F.sum(count), F.sum(value * count)).orderBy("series")
+    totals = placed.groupBy("series").agg(F.sum(count), F.sum(value * count))
 
     known, start = [], 0
-    for series, n, total in totals.collect():
+    for series, n, total in sorted(totals.collect()):
         known.append((series, start, n, total / n))
         start += n
     spark = values.sparkSession

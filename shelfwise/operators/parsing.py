@@ -63,9 +63,9 @@ def quoted_records(
     return texts.withColumns({n: null_if_missing(F.col(n)) for n in names}).drop("fields")
 
 
-def book_records(lines: DataFrame) -> DataFrame:
+def book_records(lines: DataFrame, delimiter: str | None = ";") -> DataFrame:
     """Add the eight tidied text columns of a book, and keep the lines with an ISBN and a title."""
-    records = quoted_records(lines, BOOK_FIELDS, ";")
+    records = quoted_records(lines, BOOK_FIELDS, delimiter)
     return complete_books(
         _computed_once(records, **{n: null_if_missing(tidy(F.col(n))) for n in BOOK_FIELDS})
     )

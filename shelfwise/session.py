@@ -53,7 +53,7 @@ def fixed_plan_session(spark: SparkSession) -> SparkSession:
     read its large static input in place instead of shuffling it again in every iteration.
     """
     if spark not in _fixed_plan_sessions:
-        _fixed_plan_sessions[spark] = spark.newSession()
+        _fixed_plan_sessions.setdefault(spark, spark.newSession())
     sibling = _fixed_plan_sessions[spark]
     wanted = spark.conf.getAll | _FIXED_PLAN_SETTINGS
     for key, value in wanted.items() - sibling.conf.getAll.items():
