@@ -88,6 +88,11 @@ def test_an_id_without_train_rows_gets_zero_weights(ratings_from):
     assert (lone.score, lone.user_known, lone.book_known) == (6, True, True)
 
 
+def test_absurd_ratings_leave_predictions_finite(split):
+    spoiled = split.withColumn("rating", F.expr("if(seq < 200, 2147483647, rating)"))
+    assert np.isfinite(scores(Trainer(spoiled).fit(TrainingSettings(passes=5)), split)).all()
+
+
 @pytest.mark.parametrize("rows_per_block", [150, 100_000])
 def test_history_describes_the_model_after_each_pass(split, trainer, rows_per_block):
     _, history = Trainer(split, is_test(), rows_per_block).fit_with_history(SHORT)
