@@ -1,7 +1,8 @@
 """Intermediate results on shared storage, so that losing an executor never loses them.
 
 Everything goes below the folder named by ``spark.checkpoint.dir``. Only a local session may leave
-that unset, and then gets a temporary folder.
+that unset, and then gets a temporary folder. Each intermediate result is written to a new folder of
+its own, which is removed when the application ends or when an enclosing ``scratch_scope`` does.
 """
 
 import tempfile
@@ -45,29 +46,24 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a Parquet table, and read it back.
 
     Later steps get a short lineage, column pruning and the table's true size for choosing joins.
-    The table is removed when the application ends, or when an enclosing ``scratch_scope`` does.
     """
-    spark = df.sparkSession
-    path = fresh_folder(spark, "scratch")
+    path = fresh_folder(df.sparkSession, "scratch")
     df.write.parquet(path)
-    scope = _scoped_tables.get()
-    if scope is None:
-        file_system, location = hadoop_path(spark, path)
-        file_system.deleteOnExit(location)
-    else:
-        scope.append(path)
-    return spark.read.schema(df.schema).parquet(path)
+    _remove_later(df.sparkSession, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a reliable checkpoint, which keeps its partitions as they are."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    saved = df.checkpoint()
+    _remove_later(df.sparkSession, saved._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return saved
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables that this thread materializes inside the block when the block ends."""
+    """Remove the intermediate results that this thread writes in the block when it ends."""
     tables: list[str] = []
     token = _scoped_tables.set(tables)
     try:
@@ -77,3 +73,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         for path in tables:
             file_system, location = hadoop_path(spark, path)
             file_system.delete(location, True)
+
+
+def _remove_later(spark: SparkSession, just_written: str) -> None:
+    scope = _scoped_tables.get()
+    if scope is None:
+        file_system, location = hadoop_path(spark, just_written)
+        file_system.deleteOnExit(location)
+    else:
+        scope.append(just_written)

@@ -47,8 +47,8 @@ def exact_silhouettes(
     """
     slots = _Slots(points, clusterings)
     targets = slots.points.withColumn("variance", F.lit(0.0))
-    measured = _distance_sums(slots.points, targets, slots.count, tile_side)
-    (silhouettes,) = slots.means(measured, slots.silhouette(F.col("sums"), F.col("sums")))
+    with_sums = _distance_sums(slots.points, targets, slots.count, tile_side)
+    (silhouettes,) = slots.means(with_sums, slots.silhouette(F.col("sums"), F.col("sums")))
     return slots.report(silhouettes)
 
 
@@ -71,8 +71,8 @@ def estimated_silhouettes(
     while True:
         cells = materialize(grid_cells(slots.points, width, within=["slots"]))
         targets = [cells.withColumn("variance", F.lit(0.0)), cells.withColumn("slots", second_half)]
-        measured = _distance_sums(slots.points, stack(targets), 2 * slots.count, TILE_SIDE)
-        low, high = slots.means(measured, worst, best)
+        with_sums = _distance_sums(slots.points, stack(targets), 2 * slots.count, TILE_SIDE)
+        low, high = slots.means(with_sums, worst, best)
         if np.all(high - low <= 2 * tolerance) or cells.filter("n_points > 1").isEmpty():
             return slots.report((low + high) / 2)
         width /= 2

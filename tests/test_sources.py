@@ -8,7 +8,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from shelfwise.scratch import materialize, scratch_scope, shared_folder
+from shelfwise.scratch import checkpoint, materialize, scratch_scope, shared_folder
 from shelfwise.session import small_table
 from shelfwise.sources import csv_files
 from shelfwise.sources.lines import read_lines
@@ -80,16 +80,22 @@ def test_readers_see_only_the_last_complete_version(spark, tmp_path):
     assert read_published(spark, path).count() == 4
 
 
-def test_a_scratch_scope_removes_only_its_own_tables(spark):
-    outside = materialize(spark.range(3))
+@pytest.mark.parametrize("keep", [materialize, checkpoint])
+def test_a_scratch_scope_removes_only_its_own_tables(spark, keep):
+    outside = keep(spark.range(3))
     with scratch_scope(spark):
-        inside = Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path)
-        assert inside.exists()
-        assert inside.is_relative_to(urlparse(shared_folder(spark)).path)
-    assert not inside.exists()
+        inside = keep(spark.range(3))
+        assert inside.collect() == outside.collect()
+    with pytest.raises(Exception, match="FileNotFound|FILE_NOT_EXIST"):
+        inside.collect()
     assert outside.count() == 3
 
 
+def test_scratch_tables_lie_in_the_shared_folder(spark):
+    written = Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path)
+    assert written.is_relative_to(urlparse(shared_folder(spark)).path)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
