@@ -14,7 +14,7 @@ from shelfwise.session import run_together
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """Each request once despite retries, with the default ``top_n`` filled in. Works on streams."""
+    """Each request once despite retries, with the default ``top_n`` filled in."""
     return requests.dropDuplicates(["request_id"]).fillna({"top_n": DEFAULT_TOP_N})
 
 

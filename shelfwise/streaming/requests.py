@@ -1,11 +1,12 @@
 """Answering recommendation requests as they arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.recommender.model import FactorModel
-from shelfwise.recommender.retrieval import Recommender
-from shelfwise.recommender.serving import answer_requests, distinct_requests, from_unknown_users
+from shelfwise.recommender.retrieval import DEFAULT_TOP_N, Recommender
+from shelfwise.recommender.serving import answer_requests, from_unknown_users
 from shelfwise.scratch import materialize
 from shelfwise.session import in_session
 from shelfwise.sources.schemas import TABLES
@@ -33,11 +34,28 @@ class RequestDesk:
 
     def start(self, requests: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start on a stream of requests, or continue where the last run stopped."""
-        first_tries = distinct_requests(requests)
-        return start_batches(first_tries, self._answer, self.output_dir, "append", interval)
+        new_requests = _first_arrivals(requests)
+        return start_batches(new_requests, self._answer, self.output_dir, "update", interval)
 
     def _answer(self, batch: DataFrame, batch_id: int) -> None:
         # The stream's own session has adaptive execution off.
         requests = in_session(materialize(batch), self.recommender.seen.sparkSession)
         self.answers.write(answer_requests(requests, self.recommender), batch_id)
         self.unknown_users.write(from_unknown_users(requests, self.recommender.model), batch_id)
+
+
+def _first_arrivals(requests: DataFrame) -> DataFrame:
+    """In update mode: each request once, in the first batch that holds it.
+
+    ``dropDuplicates`` would send a storm of retries to one task, while an aggregation merges them
+    before the shuffle. A batch has one timestamp, which it keeps when replayed, so a request is new
+    as long as it has been seen under only one.
+    """
+    return (
+        requests.fillna({"top_n": DEFAULT_TOP_N})
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("request_id", "user_id", "top_n")
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .filter("is_new")
+        .drop("is_new")
+    )

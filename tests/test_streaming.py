@@ -95,6 +95,14 @@ def test_each_request_is_answered_or_reported_once(spark, awkward_dir, tmp_path,
     assert_matches_sql(desk.unknown_users.read(spark).select("request_id"), unknown, awkward_dir)
 
 
+def test_a_storm_of_retries_gets_one_answer(spark, awkward_dir, tmp_path, run_with_a_crash):
+    model, seen = read_model(spark, awkward_dir), read_core(spark, awkward_dir)
+    desk = RequestDesk(model, seen, str(tmp_path / "out"))
+    retries = spark.range(3000).selectExpr("1L AS request_id", "1000L AS user_id", "2 AS top_n")
+    run_with_a_crash(desk, retries, "rec_requests")
+    assert rows_of(desk.answers.read(spark).select("request_id", "rank")) == {(1, 1): 1, (1, 2): 1}
+
+
 def test_upserts_survive_snapshots_and_replays(spark, tmp_path):
     table = UpsertTable(str(tmp_path), "id int, value int", ["id"], snapshot_every=3)
     assert table.read(spark).isEmpty()
