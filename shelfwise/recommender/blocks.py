@@ -32,6 +32,8 @@ from shelfwise.session import fixed_plan_session, in_session
 # With 100 factors, the weights that one block needs come to 80 MB at most.
 ROWS_PER_BLOCK = 200_000
 _SMALLEST_BLOCK = 4_000
+# A shard comes on top of its block's other ids, so it takes only this share of a block.
+_SHARD_SHARE = 0.25
 _PARTNER = {"user_id": "isbn", "isbn": "user_id"}
 
 
@@ -135,14 +137,15 @@ class RatingBlocks:
         totals = totals.select("*", *busiest).first()
         self.train_mean: float = totals.mean or 0.0
         self.n_blocks = count_blocks(rows.sparkSession, totals.n, rows_per_block, _SMALLEST_BLOCK)
-        shard_rows = math.ceil(totals.n / self.n_blocks)
-        self._has_split_ids = {key: (totals[key] or 0) > shard_rows for key in _PARTNER}
+        self._has_split_ids = {key: (totals[key] or 0) > rows_per_block for key in _PARTNER}
 
         for key in _PARTNER:
             shards = F.lit(1)
             if self._has_split_ids[key]:
-                rows = lookup(rows, measured(counts[key].filter(F.col("count") > shard_rows)), key)
-                shards = F.coalesce(F.ceil(F.col("count") / shard_rows).cast("int"), shards)
+                oversized = counts[key].filter(F.col("count") > rows_per_block)
+                rows = lookup(rows, measured(oversized), key)
+                needed = F.ceil(F.col("count") / (rows_per_block * _SHARD_SHARE)).cast("int")
+                shards = F.least(F.coalesce(needed, shards), F.lit(self.n_blocks))
             block = _block(self.n_blocks, key, block_of(shards, "seq"))
             rows = rows.withColumns({f"{key}_shards": shards, f"{key}_block": block}).drop("count")
         self._placed = rows
