@@ -85,7 +85,7 @@ def test_a_scratch_scope_removes_only_its_own_tables(spark, keep):
     outside = keep(spark.range(3))
     with scratch_scope(spark):
         inside = keep(spark.range(3))
-        assert inside.collect() == outside.collect()
+        assert rows_of(inside) == rows_of(outside)
     with pytest.raises(Exception, match="FileNotFound|FILE_NOT_EXIST"):
         inside.collect()
     assert outside.count() == 3
