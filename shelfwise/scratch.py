@@ -6,7 +6,7 @@ its own, which is removed when the application ends or when an enclosing ``scrat
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import NAMESPACE_URL, uuid4, uuid5
@@ -36,6 +36,15 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return join_path(shared_folder(spark), f"shelfwise-{label}-{uuid4().hex}")
 
 
+def scratch_folder(spark: SparkSession, label: str = "scratch") -> str:
+    """A fresh folder that is removed with the other intermediate results."""
+    path = fresh_folder(spark, label)
+    file_system, location = hadoop_path(spark, path)
+    file_system.mkdirs(location)
+    _remove_later(spark, path)
+    return path
+
+
 def standing_folder(spark: SparkSession, label: str, source: str) -> str:
     """A path in the shared folder that this application reuses for results from ``source``."""
     owner = uuid5(NAMESPACE_URL, f"{spark.sparkContext.applicationId}/{source}")
@@ -47,10 +56,14 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Later steps get a short lineage, column pruning and the table's true size for choosing joins.
     """
-    path = fresh_folder(df.sparkSession, "scratch")
-    df.write.parquet(path)
-    _remove_later(df.sparkSession, path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _written(df, scratch_folder(df.sparkSession))
+
+
+def distill(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the table that ``build`` returns, and remove those it wrote on the way."""
+    path = scratch_folder(spark)
+    with scratch_scope(spark):
+        return _written(build(), path)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -75,6 +88,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             file_system.delete(location, True)
 
 
+def _written(df: DataFrame, empty_folder: str) -> DataFrame:
+    df.write.mode("append").parquet(empty_folder)
+    return df.sparkSession.read.schema(df.schema).parquet(empty_folder)
+
+
 def _remove_later(spark: SparkSession, just_written: str) -> None:
     scope = _scoped_tables.get()
     if scope is None:
