@@ -43,6 +43,24 @@ def run_heads(values: np.ndarray) -> np.ndarray:
     return heads
 
 
+def sort_order(keys: np.ndarray) -> np.ndarray:
+    """The stable order of non-negative integers.
+
+    Sorting keys with their positions in the low bits is several times faster than ``argsort``. Low
+    bits of the keys that don't fit are put right afterwards, when little is left out of order.
+    """
+    position_bits = len(keys).bit_length()
+    lost_bits = max(0, int(keys.max(initial=0)).bit_length() + position_bits - 64)
+    packed = keys.astype(np.uint64)
+    packed >>= lost_bits
+    packed <<= position_bits
+    packed |= np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    packed &= np.uint64(2**position_bits - 1)
+    order = packed.view(np.int64)
+    return order[np.argsort(keys[order], kind="stable")] if lost_bits else order
+
+
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut a list into runs whose sizes, but for the last item's, add up to less than ``limit``."""
     starts = np.flatnonzero(run_heads(offsets_of(sizes)[:-1] // limit)).tolist()

@@ -15,18 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.batches import offsets_of, run_heads, scramble
+from shelfwise.llm.batches import offsets_of, run_heads, scramble, sort_order
 from shelfwise.llm.frames import by_part
-from shelfwise.llm.parcels import (
-    PARCELS,
-    Columns,
-    deal,
-    order_by_part,
-    pack,
-    parcel_rows,
-    unpack,
-    unpack_all,
-)
+from shelfwise.llm.parcels import PARCELS, Columns, deal, pack, parcel_rows, unpack, unpack_all
 
 # Turns the columns of a block into other columns.
 Extract = Callable[[Columns], Columns]
@@ -48,7 +39,7 @@ def distinct_keys(keys: Columns) -> tuple[list[np.ndarray], np.ndarray]:
         if (int(packed.max(initial=0)) + 1) * radix > 2**64:
             packed = distinct_keys([packed])[1].astype(np.uint64)
         packed = packed * np.uint64(radix) + column.astype(np.uint64)
-    order = np.argsort(packed)
+    order = sort_order(packed)
     heads = run_heads(packed[order])
     places = np.empty(len(packed), np.int64)
     places[order] = np.cumsum(heads) - 1
@@ -112,7 +103,7 @@ def read_answers(keys: Columns, answers: pa.Table, parts: int, n_values: int) ->
     """The first ``n_values`` value columns for the keys that a block asked for; 0 if unknown."""
     distinct, places = distinct_keys(keys)
     destinations = part_of(distinct, parts)
-    asked = order_by_part(destinations)
+    asked = sort_order(destinations)
     if not len(answers):
         return list(np.zeros((n_values, len(places)), np.int64))
     has_answered = np.zeros(parts, dtype=bool)

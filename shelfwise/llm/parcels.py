@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
-from shelfwise.llm.batches import run_heads
+from shelfwise.llm.batches import run_heads, sort_order
 
 Columns = Sequence[np.ndarray]
 
@@ -66,14 +66,9 @@ def unpack_all(rows: pa.Table, with_senders: bool = False) -> list[np.ndarray]:
     return columns
 
 
-def order_by_part(parts: np.ndarray) -> np.ndarray:
-    """The stable order of records by destination."""
-    return np.argsort(parts.astype(np.min_scalar_type(parts.max(initial=0))), kind="stable")
-
-
 def split_by_part(parts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each destination in ascending order, with the positions of its records."""
-    order = order_by_part(parts)
+    order = sort_order(parts)
     heads = np.flatnonzero(run_heads(parts[order]))
     return zip(parts[order[heads]].tolist(), np.split(order, heads[1:]))
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm import batches, frames
 from shelfwise.llm.batches import offsets_of, owners, ranges, run_heads
 from shelfwise.llm.frames import attach, by_part, map_groups, settle, settle_from
-from shelfwise.llm.parcels import PARCELS, order_by_part, pack, unpack, unpack_all
+from shelfwise.llm.parcels import PARCELS, pack, unpack, unpack_all
 from shelfwise.llm.passages import LAST_DOC, Passages, shared_passages, substring_hashes
 from shelfwise.llm.suffix_array import SuffixArray
 
@@ -116,7 +116,7 @@ class _Index:
         return is_covered[ranges(self.offsets[self.kinds], n_windows)] | is_later_copy
 
     def occurrences(self) -> Iterator[pa.Table]:
-        by_kind, kind_offsets = order_by_part(self.kinds), offsets_of(self.copies)
+        by_kind, kind_offsets = batches.sort_order(self.kinds), offsets_of(self.copies)
         for starts, length in self.repeats():
             kinds = self.kind_at[starts]
             which = by_kind[ranges(kind_offsets[kinds], self.copies[kinds])]

@@ -19,7 +19,6 @@ from shelfwise.llm import batches
 from shelfwise.llm.batches import offsets_of, ranges
 from shelfwise.llm.fragments import Encoded, FragmentEncoder
 from shelfwise.llm.frames import text_or_empty
-from shelfwise.llm.parcels import order_by_part
 from shelfwise.llm.trie import DoubleArrayTrie, Matches
 
 MARKER = "▁"
@@ -113,7 +112,7 @@ class UnigramModel:
         best = np.full(first_nodes[-1], -np.inf)
         best[first_nodes[:-1]] = 0
         depths = edges.ends - offsets[owner]
-        order = order_by_part(depths)
+        order = batches.sort_order(depths)
         for start, stop in pairwise(offsets_of(np.bincount(depths)).tolist()):
             step = order[start:stop]
             np.maximum.at(best, heads[step], best[tails[step]] + scores[step])
