@@ -18,6 +18,7 @@ from shelfwise.llm import abuse_grammar as grammar
 from shelfwise.llm import batches, frames
 from shelfwise.llm.batches import Words, offsets_of, ranges, run_heads
 from shelfwise.llm.frames import attach, settle
+from shelfwise.llm.parcels import split_by_part
 from shelfwise.llm.transducers import Transducer
 from shelfwise.scratch import scratch_scope
 
@@ -36,6 +37,7 @@ MIN_EVIDENCE = 10.0
 PRIOR = (-4.0, 3.0, 0.5)
 _PRIOR_STRENGTH = 0.5
 _NEWTON_STEPS = 50
+_HITS = "entry bigint, example bigint, word bigint, toxic boolean"
 
 
 @dataclass(frozen=True)
@@ -76,7 +78,9 @@ class ToxicityModel:
         return 1 / (1 + F.exp(-sum(terms)))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
+) -> ToxicityModel:
     """Learn from the documents that have ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
     At most ``max_examples`` ids are used, chosen by hash, and equal texts count once. Null labels
@@ -85,7 +89,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXA
     model = ToxicityModel()
     with scratch_scope(docs.sparkSession):
         examples = _examples(docs, labels, max_examples)
-        model = replace(model, lexicon=_learn_insults(examples) | model.lexicon)
+        cues = {word: role for word, role in model.lexicon.items() if role != grammar.MILD_INSULT}
+        model = replace(model, lexicon=model.lexicon | _learn_insults(examples) | cues)
         return replace(model, coefficients=_calibrate(model, examples))
 
 
@@ -105,7 +110,8 @@ def _tokenize(texts: pa.Array) -> Words:
 
 def _entry_forms(words: pa.Array) -> Iterator[pa.Array]:
     """The lexicon entries that could cover each word, the most specific last. Null if too short."""
-    letters, star, nothing = pc.utf8_length(words), pa.scalar("*", words.type), pa.scalar("", words.type)
+    letters = pc.utf8_length(words)
+    star, nothing = pa.scalar("*", words.type), pa.scalar("", words.type)
     for n in STEM_LETTERS:
         stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, n), star, nothing)
         yield pc.if_else(pc.greater_equal(letters, n), stems, None)
@@ -115,7 +121,8 @@ def _entry_forms(words: pa.Array) -> Iterator[pa.Array]:
 def _look_up(words: pa.Array, values: Mapping[str, int]) -> Iterator[np.ndarray]:
     """For each form, the value of each word's entry, or -1."""
     entries, found = pa.array(list(values), words.type), np.array([*values.values(), -1])
-    return (found[pc.index_in(form, entries).fill_null(-1).to_numpy()] for form in _entry_forms(words))
+    for form in _entry_forms(words):
+        yield found[pc.index_in(form, entries).fill_null(-1).to_numpy()]
 
 
 def _match(lexicon: Mapping[str, int], transducer: Transducer, texts: pa.Array) -> pa.StructArray:
@@ -146,7 +153,9 @@ def _features(matches: Column) -> list[Column]:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    given = labels.select(F.col("doc_id").cast("long"), (F.col("toxic").cast("int") > 0).alias("toxic"))
+    given = labels.select(
+        F.col("doc_id").cast("long"), (F.col("toxic").cast("int") > 0).alias("toxic")
+    )
     is_toxic = F.bool_or("toxic").alias("toxic")
     chosen = settle(given.dropna().groupBy("doc_id").agg(is_toxic))
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(max(chosen.count(), 1)))
@@ -168,15 +177,14 @@ def _learn_insults(examples: DataFrame) -> dict[str, int]:
     numbers = {entry: number for number, entry in enumerate(candidates)}
     hits = (
         examples.withColumn("example", F.xxhash64("text"))
-        .mapInArrow(partial(_list_hits, numbers), "entry long, example long, word long, toxic boolean")
+        .mapInArrow(partial(_list_hits, numbers), _HITS)
         .toArrow()
-        .sort_by("entry")
     )
     entry, toxic = hits["entry"].to_numpy(), hits["toxic"].to_numpy()
     example, word = (np.unique(hits[name], return_inverse=True)[1] for name in ("example", "word"))
     n_insults, is_insult = np.zeros(len(hits), np.int64), np.zeros(len(hits), dtype=bool)
     insults = {}
-    for (name, share), rows in zip(candidates.items(), np.split(np.arange(len(hits)), np.flatnonzero(run_heads(entry))[1:])):
+    for (name, share), (_, rows) in zip(candidates.items(), split_by_part(entry), strict=True):
         new = rows[~is_insult[word[rows]]]
         unexplained = toxic[new[n_insults[example[new]] < 2]]
         if len(new) and 2 * unexplained.sum() >= len(unexplained):
@@ -187,24 +195,30 @@ def _learn_insults(examples: DataFrame) -> dict[str, int]:
 
 
 def _candidates(examples: DataFrame) -> dict[str, float]:
-    """The toxic share of the ``MAX_ENTRIES`` entries with most evidence, the purest first."""
+    """The toxic share of the ``MAX_ENTRIES`` entries with most evidence.
+
+    The purest come first, and of equally pure ones the narrowest: a word before its stems.
+    """
     usual = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
     if usual in (None, 0, 1):
         return {}
     counts = examples.mapInArrow(_count_entries, "entry string, n long, n_toxic long")
     n, n_toxic = F.sum("n"), F.sum("n_toxic")
-    n_clean = n - n_toxic
-    evidence = n_toxic * F.log(n_toxic / n / usual) + F.coalesce(
+    n_clean, share, purity = n - n_toxic, n_toxic / n, n_toxic / (n + 1)
+    evidence = n_toxic * F.log(share / usual) + F.coalesce(
         n_clean * F.log(n_clean / n / (1 - usual)), F.lit(0)
     )
     best = (
         counts.groupBy("entry")
-        .agg((n_toxic / n).alias("share"), (n_toxic / (n + 1)).alias("purity"), evidence.alias("evidence"))
+        .agg(share.alias("share"), purity.alias("purity"), evidence.alias("evidence"))
         .filter((F.col("share") >= max(MIN_SHARE, usual)) & (F.col("evidence") >= MIN_EVIDENCE))
         .orderBy(F.desc("evidence"), "entry")
         .limit(MAX_ENTRIES)
     )
-    return {row.entry: row.share for row in sorted(best.collect(), key=lambda row: -row.purity)}
+    ranked = sorted(
+        best.collect(), key=lambda row: (-row.purity, "*" in row.entry, -len(row.entry))
+    )
+    return {row.entry: row.share for row in ranked}
 
 
 def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -221,11 +235,14 @@ def _count_entries(examples: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for form in _entry_forms(words.distinct):
             entries = form.dictionary_encode(null_encoding="encode")
             rows, entry = _distinct_pairs(holders, entries.indices.to_numpy()[held])
-            n, n_toxic = (np.bincount(e, minlength=len(entries.dictionary)) for e in (entry, entry[toxic[rows]]))
-            yield pa.record_batch({"entry": entries.dictionary, "n": n, "n_toxic": n_toxic}).drop_null()
+            n = np.bincount(entry, minlength=len(entries.dictionary))
+            columns = [entries.dictionary, n, np.bincount(entry[toxic[rows]], minlength=len(n))]
+            yield pa.record_batch(columns, ["entry", "n", "n_toxic"]).drop_null()
 
 
-def _list_hits(numbers: Mapping[str, int], examples: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_hits(
+    numbers: Mapping[str, int], examples: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """One row per candidate entry, example and distinct word that the entry covers there."""
     for batch in batches.text_batches(examples):
         words = _tokenize(batch["text"])
