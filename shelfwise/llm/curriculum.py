@@ -30,10 +30,10 @@ def plan_mix(
     """Decide how often and when each document (``doc_id``, ``text``, ``source``) is trained on.
 
     ``schedules`` has one row per ``source``, whose ``weights`` are two or more non-negative numbers
-    at evenly spaced times, joined by straight lines. The sources share ``volume`` times the corpus's
-    words by their mean weights. No target exceeds ``max_epochs`` times its source's words; the excess
-    is shared again among the others. Documents are taken whole, so a source misses its target by
-    at most half a document.
+    at evenly spaced times, joined by straight lines. The sources share ``volume`` times the
+    corpus's words by their mean weights. No target exceeds ``max_epochs`` times its source's words;
+    the excess is shared again among the others. Documents are taken whole, so a source misses its
+    target by at most half a document.
 
     One row per document: the input row as ``doc``, its ``size`` in words, its source's
     ``source_size`` and ``target``, and the ``positions`` of its copies. Null is a source like any
@@ -90,7 +90,9 @@ def _integrated(schedules: DataFrame) -> DataFrame:
     given = F.col("weights").cast("array<double>")
     is_valid = (F.size(given) >= 2) & F.forall(given, lambda w: (w >= 0) & (w < float("inf")))
     problem = F.raise_error(F.lit("A schedule needs two or more finite, non-negative weights"))
-    checked = schedules.select(_source_key(), F.when(is_valid, given).otherwise(problem).alias("weights"))
+    checked = schedules.select(
+        _source_key(), F.when(is_valid, given).otherwise(problem).alias("weights")
+    )
 
     def area_up_to(weight: Column, knot: Column) -> Column:
         so_far = F.aggregate(F.slice("weights", 1, knot + 1), F.lit(0.0), lambda a, b: a + b)
@@ -100,7 +102,9 @@ def _integrated(schedules: DataFrame) -> DataFrame:
     return integrated.withColumn("weight", F.element_at("areas", -1) / (F.size("areas") - 1))
 
 
-def _targets(slices: DataFrame, schedules: DataFrame, volume: float, max_epochs: float) -> DataFrame:
+def _targets(
+    slices: DataFrame, schedules: DataFrame, volume: float, max_epochs: float
+) -> DataFrame:
     """Raise the words per unit of weight until the sources below their caps take up the rest."""
     sizes = slices.groupBy("slice.key").agg(F.sum("words").alias("source_size"))
     sources = settle(sizes.join(schedules, "key", "left").fillna({"weight": 0.0}))

@@ -77,7 +77,7 @@ def _fingerprints(docs: DataFrame) -> DataFrame:
 
 
 def _mask(key: Column) -> Column:
-    """One bit in each lane of a word, chosen by the key's low bits; its high bits are the address."""
+    """One bit in each lane of a word, chosen by the key's low bits."""
     places = (F.shiftright(key, 4 * i) % _LANE_BITS + _LANE_BITS * i for i in range(_LANES))
     bits = (F.call_function("shiftleft", F.lit(1).cast("long"), at.cast("int")) for at in places)
     return reduce(lambda left, right: left.bitwiseOR(right), bits)

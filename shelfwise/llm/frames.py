@@ -83,7 +83,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def part_count(spark: SparkSession, size: int, largest: int) -> int:
-    """Enough parts that they average at most ``largest``; smaller ones if that fills the cluster."""
+    """Enough parts to average at most ``largest``; smaller ones if that fills the cluster."""
     return max(1, ceil(size / largest), min(shuffle_partitions(spark), 16 * size // largest))
 
 

@@ -12,7 +12,7 @@ _WIDEST_SUBSTRING = 16
 
 
 def learn_projection(units: np.ndarray, bits: int, seed: int) -> np.ndarray:
-    """Directions whose signs code unit vectors, by iterative quantization (Gong and Lazebnik, 2011).
+    """Directions whose signs code vectors, by iterative quantization (Gong and Lazebnik, 2011).
 
     The principal axes are rotated until the vectors lie near the corners of a cube. More bits than
     dimensions take several rotations from different starts. Nothing is centred, so that Hamming
@@ -103,7 +103,8 @@ class Probe:
         self._is_met[rows[ranges(firsts, starts[buckets + 1] - firsts)]] = True
         new = np.flatnonzero(self._is_met != was_met)
         distances = np.bitwise_count(codes[new] ^ self._code).sum(axis=1, dtype=np.int64)
-        self._rows, self._distances = np.append(self._rows, new), np.append(self._distances, distances)
+        self._rows = np.append(self._rows, new)
+        self._distances = np.append(self._distances, distances)
         self._radius = radius
 
     def _shell(self, width: int, flips: int) -> np.ndarray:

@@ -89,7 +89,9 @@ class KatzModel:
         vocabulary, *orders = self.tables
         corpus = settle_from(docs.sparkSession, lambda: _with_ids(_hashed_blocks(docs), vocabulary))
         lanes = _lanes(corpus, vocabulary)
-        answers = [settle(ask(corpus, partial(_ngrams, t.width), t, lanes)) for t in reversed(orders)]
+        answers = [
+            settle(ask(corpus, partial(_ngrams, t.width), t, lanes)) for t in reversed(orders)
+        ]
         evaluate = partial(_score_block, self.estimator, added_count)
         return with_answers(corpus, answers[::-1], evaluate, _SCORES)
 
@@ -99,8 +101,8 @@ def fit_katz(
 ) -> KatzModel:
     """Count all n-grams of ``docs`` and publish the model at ``path``, by default a scratch folder.
 
-    ``min_counts`` has one entry per order. A rarer n-gram informs the discounts but is discounted to
-    nothing; the default is the customary trigram model without single trigrams. A model of no
+    ``min_counts`` has one entry per order. A rarer n-gram informs the discounts but is discounted
+    to nothing; the default is the customary trigram model without single trigrams. A model of no
     documents knows only the unknown word, and gives every text the score 0.
     """
     if min_counts[0] != 1 or list(min_counts) != sorted(min_counts):
@@ -233,7 +235,9 @@ def _merge_counts(min_count: int, received: pa.Table) -> pa.Table:
     *keys, counts = sum_by_key(keys, [counts])
     kept = np.flatnonzero(counts >= min_count)
     as_context = [np.zeros(len(kept), np.uint8), np.zeros(len(kept), np.float32)]
-    return _table_row(received, [*(column[kept] for column in (*keys, counts)), *as_context], counts)
+    return _table_row(
+        received, [*(column[kept] for column in (*keys, counts)), *as_context], counts
+    )
 
 
 def _table_row(received: pa.Table, records: Columns, counts: np.ndarray) -> pa.Table:
@@ -297,7 +301,9 @@ def _weigh_contexts(contexts: pa.Table, sums: pa.Table) -> pa.Table:
         return contexts
     *keys, counts, _, _ = unpack_all(contexts)
     received = unpack_all(sums.sort_by("sender"))
-    held, spared, covered = values_at(keys, sum_by_key(received[: len(keys)], received[len(keys) :]))
+    held, spared, covered = values_at(
+        keys, sum_by_key(received[: len(keys)], received[len(keys) :])
+    )
     left_over = counts - held + spared
     padding = (left_over == 0).astype(np.uint8)
     backoff = (left_over + padding) / (counts + padding) / (1 - covered)

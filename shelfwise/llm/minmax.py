@@ -37,7 +37,8 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.nd
     padded = np.insert(batches.hash_strings(words.distinct)[words.indexes], padding, 0)
     hashes = np.zeros(len(padded) - shingle_words + 1, np.uint64)
     for place in range(shingle_words):
-        hashes = (hashes ^ hashes >> 29) * np.uint64(0x9E3779B97F4A7C15) + padded[place:][: len(hashes)]
+        hashes = (hashes ^ hashes >> 29) * np.uint64(0x9E3779B97F4A7C15)
+        hashes += padded[place : place + len(hashes)]
     counts = np.maximum(n_words - shingle_words + 1, n_words > 0)
     starts = words.offsets[:-1] + shingle_words * np.arange(len(texts))
     shingles, offsets = scramble(hashes[ranges(starts, counts)]), offsets_of(counts)
@@ -48,7 +49,9 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.nd
     return shingles[is_new], offsets_of(is_new)[offsets]
 
 
-def signatures(shingles: np.ndarray, starts: np.ndarray, permutations: int, seed: int) -> np.ndarray:
+def signatures(
+    shingles: np.ndarray, starts: np.ndarray, permutations: int, seed: int
+) -> np.ndarray:
     """Per non-empty set: its minimum under each permutation, then its maximum under each.
 
     Either agrees between two sets with a probability equal to their Jaccard similarity. So one
@@ -76,7 +79,9 @@ def band_keys(shingles: np.ndarray, starts: np.ndarray, similarity: Similarity)
     return keys.view(np.int64)
 
 
-def link_sets(shingles: np.ndarray, offsets: np.ndarray, labels: np.ndarray, percent: int) -> np.ndarray:
+def link_sets(
+    shingles: np.ndarray, offsets: np.ndarray, labels: np.ndarray, percent: int
+) -> np.ndarray:
     """Give sets that are linked, directly or through others, the least of their ``labels``.
 
     Sets that have the same label already aren't compared, so a group of copies takes one sweep.

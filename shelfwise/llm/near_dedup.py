@@ -41,9 +41,9 @@ _SKETCHES = (
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id``, ``group_size``, ``kept``.
 
-    ``component_id`` is the smallest ``doc_id`` that links lead to (null last), and that row is kept;
-    of several rows with this id, one. A null text or one without words is linked with nothing.
-    ``row_key`` identifies the row for ``frames.without_losers``.
+    ``component_id`` is the smallest ``doc_id`` that links lead to (null last), and that row is
+    kept; of several rows with this id, one. A null text or one without words is linked with
+    nothing. ``row_key`` identifies the row for ``frames.without_losers``.
     """
     texts = docs.select(frames.row_key(), frames.text_or_empty().alias("text"))
     sketches = texts.mapInArrow(partial(_sketch, similarity), _SKETCHES)
@@ -66,7 +66,9 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows of ``docs`` that ``find_near_duplicates`` keeps, with all their columns."""
-    return frames.without_losers(docs, find_near_duplicates(docs, similarity).filter("group_size > 1"))
+    return frames.without_losers(
+        docs, find_near_duplicates(docs, similarity).filter("group_size > 1")
+    )
 
 
 def _sketch(similarity: Similarity, docs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,7 +85,9 @@ def _sketch(similarity: Similarity, docs: Iterator[pa.RecordBatch]) -> Iterator[
                 "row_key": batch["row_key"],
                 "n_shingles": sizes,
                 "digest": pa.array(digests, pa.binary()),
-                "buckets": batches.to_lists(keys.ravel(), batches.offsets_of(sizes > 0) * similarity.bands),
+                "buckets": batches.to_lists(
+                    keys.ravel(), batches.offsets_of(sizes > 0) * similarity.bands
+                ),
             }
         )
 
@@ -101,7 +105,9 @@ def _grouped_rows(texts: DataFrame, sketches: DataFrame, similarity: Similarity)
 
 def _confirmed_edges(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     candidates = settle_from(texts.sparkSession, partial(_candidates, nodes))
-    keys = settle(attach(nodes, candidates.select("node"), "node", "semi").select("row_key", "node"))
+    keys = settle(
+        attach(nodes, candidates.select("node"), "node", "semi").select("row_key", "node")
+    )
     node_texts = settle(attach(texts, keys, "row_key", "inner").select("node", "text").distinct())
 
     def link(places: DataFrame) -> DataFrame:
@@ -120,7 +126,9 @@ def _members(nodes: DataFrame) -> DataFrame:
 
 def _candidates(nodes: DataFrame) -> DataFrame:
     """The nodes that share ``buckets``, with their ``load`` and those buckets' total size."""
-    members = _members(nodes.select("node", "buckets", (F.col("n_shingles") + _NODE_LOAD).alias("load")))
+    members = _members(
+        nodes.select("node", "buckets", (F.col("n_shingles") + _NODE_LOAD).alias("load"))
+    )
     shared = settle(members.groupBy("bucket").count().filter("count > 1"))
     return (
         attach(members, shared, "bucket", "inner")
@@ -135,11 +143,17 @@ def _blocks_around_centres(candidates: DataFrame) -> DataFrame:
     best = members.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).alias("best"))
     homes = attach(members, settle(best), "bucket", "inner").groupBy("node", "load")
     homes = settle(homes.agg(F.max("best").node.alias("centre")))
-    blocks = settle(homes.groupBy("centre").agg(F.ceil(F.sum("load") / SMALL_BLOCK).alias("blocks")))
-    residents = attach(homes, blocks, "centre", "inner").withColumn("block", F.pmod("node", "blocks"))
-    guests = blocks.withColumns({"node": F.col("centre"), "block": _each_below("blocks")})
-    place = ["node", F.col("node").alias("label"), F.xxhash64("centre", "block").alias("task")]
-    return residents.select(*place, F.lit(False).alias("is_guest")).union(guests.select(*place, F.lit(True)))
+    blocks = settle(
+        homes.groupBy("centre").agg(F.ceil(F.sum("load") / SMALL_BLOCK).alias("blocks"))
+    )
+    residents = attach(homes, blocks, "centre", "inner").withColumns(
+        {"block": F.pmod("node", "blocks"), "is_guest": F.lit(False)}
+    )
+    guests = blocks.withColumns(
+        {"node": F.col("centre"), "block": _each_below(F.col("blocks")), "is_guest": F.lit(True)}
+    )
+    place = ["node", "node AS label", "xxhash64(centre, block) AS task", "is_guest"]
+    return residents.selectExpr(place).union(guests.selectExpr(place))
 
 
 def _tiles_of_open_buckets(rooted: DataFrame) -> DataFrame:
@@ -158,11 +172,14 @@ def _tiles_of_open_buckets(rooted: DataFrame) -> DataFrame:
 
     # The outsiders' blocks are numbered first. They meet all blocks; the others meet only them.
     is_outsider = F.col("root") != F.col("host")
-    grids = hosted.groupBy("host").agg(blocks(is_outsider).alias("outer"), blocks(~is_outsider).alias("inner"))
+    grids = hosted.groupBy("host").agg(
+        blocks(is_outsider).alias("outer"), blocks(~is_outsider).alias("inner")
+    )
     outer, inner = F.col("outer"), F.col("inner")
+    block = F.when(is_outsider, F.pmod("node", outer)).otherwise(outer + F.pmod("node", inner))
     placed = attach(hosted, settle(grids), "host", "inner").withColumns(
         {
-            "block": F.when(is_outsider, F.pmod("node", outer)).otherwise(outer + F.pmod("node", inner)),
+            "block": block,
             "other": _each_below(F.when(is_outsider, outer + inner).otherwise(outer)),
         }
     )
@@ -172,8 +189,8 @@ def _tiles_of_open_buckets(rooted: DataFrame) -> DataFrame:
     )
 
 
-def _each_below(count: Column | str) -> Column:
-    return F.explode(F.sequence(F.lit(0), (F.col(count) if isinstance(count, str) else count) - 1))
+def _each_below(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), count - 1))
 
 
 def _link_task(similarity: Similarity, task: pa.Table) -> pa.Table:

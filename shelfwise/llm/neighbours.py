@@ -1,9 +1,9 @@
 """Nearest neighbours by cosine, through multi-index hashing of learned binary codes.
 
-Vectors are dealt to bounded shards by id, so no cluster or repeated vector overloads one. Each shard
-has its own multi-index, and blocks of queries visit every shard. A query widens its Hamming radius
-until it has a few candidates. The k-th best cosine among them tells how far away the code of a
-better vector can plausibly be; all codes within that radius are retrieved and reranked as floats.
+Vectors are dealt to bounded shards by id, so no cluster or repeated vector overloads one. Each
+shard has its own multi-index, and blocks of queries visit every shard. A query widens its Hamming
+radius until it has a few candidates. The k-th best cosine among them tells how far away the code of
+a better vector can plausibly be; all codes within that radius are retrieved and reranked as floats.
 """
 
 from dataclasses import dataclass
@@ -42,14 +42,15 @@ class VectorIndex:
     def search(self, queries: DataFrame, k: int = 5, margin: float = 2.0) -> DataFrame:
         """Each query's ``k`` nearest found: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
 
-        ``score`` is the exact cosine, and ties go to the smaller id. A query never finds its own id.
-        The radius reaches ``margin`` standard deviations beyond the expected distance of the k-th
-        neighbour's code. Queries are screened like the vectors of ``build_index``.
+        ``score`` is the exact cosine, and ties go to the smaller id. A query never finds its own
+        id. The radius reaches ``margin`` standard deviations beyond the expected distance of the
+        k-th neighbour's code. Queries are screened like the vectors of ``build_index``.
         """
         spark, dimensions = queries.sparkSession, len(self.projection)
         asking = settle(_one_per_id(_usable(queries).filter(F.size("vector") == dimensions)))
         n_queries = asking.count()
-        busy = min(spark.sparkContext.defaultParallelism // self.n_shards, n_queries // _FEW_QUERIES)
+        cores = spark.sparkContext.defaultParallelism
+        busy = min(cores // self.n_shards, n_queries // _FEW_QUERIES)
         n_blocks = max(1, busy, ceil(n_queries * dimensions / COMPONENTS_PER_BLOCK))
         n_tiles = n_blocks * self.n_shards
 
@@ -71,7 +72,8 @@ def build_index(
     """Index every row (``vec_id``, ``embedding``). The codes are learned from ``max_sample`` rows.
 
     Rows take no part if the id is null or the vector is null, zero, holds a null or non-finite
-    component, or isn't of the most common length. Of several vectors with one id, the least is used.
+    component, or isn't of the most common length. Of several vectors with one id, the least is
+    used.
     """
     if bits <= 0 or bits % 64:
         raise ValueError("bits must be a multiple of 64")
@@ -130,10 +132,14 @@ class _Searcher:
         self.ids, vectors, codes, *tables = unpack_all(shard)
         self.vectors = vectors.reshape(len(self.ids), -1).astype(float)
         self.norms = _norms(self.vectors)
-        self.index = MultiIndex(codes.reshape(len(self.ids), -1), shard["width"][0].as_py(), *tables)
+        self.index = MultiIndex(
+            codes.reshape(len(self.ids), -1), shard["width"][0].as_py(), *tables
+        )
         self.k, self.margin = k, margin
 
-    def nearest(self, query_id: int, vector: np.ndarray, code: np.ndarray) -> tuple[np.ndarray, ...]:
+    def nearest(
+        self, query_id: int, vector: np.ndarray, code: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
         probe, bits, radius = Probe(self.index, code), 64 * len(code), 0
         while radius < bits and len(probe.within(radius)) <= _FIRST_CANDIDATES_PER_RESULT * self.k:
             radius += bits // _RADIUS_STEPS
@@ -145,9 +151,12 @@ class _Searcher:
                 ids, scores = self._rerank(query_id, vector, probe.within(plausible))
         return np.full(len(ids), query_id), ids, scores
 
-    def _rerank(self, query_id: int, vector: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _rerank(
+        self, query_id: int, vector: np.ndarray, rows: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
         """Sums row by row, not by matrix product, so that equal vectors tie exactly."""
         rows = rows[self.ids[rows] != query_id]
-        scores = (self.vectors[rows] * vector).sum(axis=1) / (self.norms[rows] * _norms(vector[None]))
+        products = (self.vectors[rows] * vector).sum(axis=1)
+        scores = products / (self.norms[rows] * _norms(vector[None]))
         best = np.lexsort((self.ids[rows], -scores))[: self.k]
         return self.ids[rows[best]], scores[best]

@@ -1,9 +1,9 @@
 """N-gram tables that are partitioned by hash, so that no task ever holds a whole one.
 
 A table has one row per ``part``, whose parcel holds key columns and then value columns. A corpus is
-a table of blocks: ``sender`` numbers a block, and its parcel holds a few megabytes' worth of tokens.
-Blocks count their n-grams before sending them, and ask for each distinct n-gram once. So the most
-frequent n-gram costs a part no more than one record per block.
+a table of blocks: ``sender`` numbers a block, and its parcel holds a few megabytes' worth of
+tokens. Blocks count their n-grams before sending them, and ask for each distinct n-gram once. So
+the most frequent n-gram costs a part no more than one record per block.
 """
 
 from collections.abc import Callable
@@ -24,7 +24,7 @@ Extract = Callable[[Columns], Columns]
 
 
 class Table(NamedTuple):
-    """The ``rows`` of a table with this many ``parts``, and keys that are ``width`` columns wide."""
+    """The ``rows`` of a table with this many ``parts``, and keys of ``width`` columns."""
 
     rows: DataFrame
     parts: int

@@ -35,7 +35,9 @@ def pack(columns: Columns) -> bytes:
         if is_sorted:
             values = np.diff(values, prepend=values.dtype.type(0))
         width = (int(values.max(initial=0)).bit_length() + 7) // 8
-        header.append(struct.pack(_HEADER, column.dtype.char.encode(), len(values), width, is_sorted))
+        header.append(
+            struct.pack(_HEADER, column.dtype.char.encode(), len(values), width, is_sorted)
+        )
         for plane in values.view(np.uint8).reshape(-1, column.itemsize).T[:width]:
             body.append(compressor.compress(np.ascontiguousarray(plane)))
             if is_long:
@@ -58,7 +60,7 @@ def unpack(parcel: bytes) -> list[np.ndarray]:
 
 
 def unpack_all(rows: pa.Table, with_senders: bool = False) -> list[np.ndarray]:
-    """The records of one or more parcel rows in order, and if asked each one's sender after them."""
+    """The records of one or more parcel rows in order; if asked, then their senders."""
     contents = [unpack(parcel) for parcel in rows["parcel"].to_pylist()]
     columns = [np.concatenate(pieces) for pieces in zip(*contents, strict=True)]
     if with_senders:

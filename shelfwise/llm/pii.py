@@ -46,7 +46,7 @@ def passes_luhn(match: Column) -> Column:
 
 
 def passes_mod_97(match: Column) -> Column:
-    """Whether an IBAN leaves remainder 1, with its first four characters last and A to Z as 10 to 35."""
+    """Whether an IBAN, rotated by four characters and with A to Z as 10 to 35, is 1 modulo 97."""
 
     def append(remainder: Column, character: Column) -> Column:
         value = F.conv(character, 36, 10).cast("int")
@@ -63,7 +63,9 @@ def passes_routing_check(match: Column) -> Column:
 
 
 def _has_byte_parts(match: Column) -> Column:
-    return F.forall(F.split(match, r"\."), lambda part: (part.try_cast("int") <= 255).eqNullSafe(True))
+    return F.forall(
+        F.split(match, r"\."), lambda part: (part.try_cast("int") <= 255).eqNullSafe(True)
+    )
 
 
 def _has_phone_length(match: Column) -> Column:
@@ -178,7 +180,9 @@ def _confirmed(text: Column, recognizer: Recognizer, priority: int) -> Column:
             )
 
         def spans(ends: Column) -> Column:
-            return F.transform(matches, lambda m, i: F.when(recognizer.is_valid(m), span(m, i, ends)))
+            return F.transform(
+                matches, lambda m, i: F.when(recognizer.is_valid(m), span(m, i, ends))
+            )
 
         strides = F.transform(matches, lambda match, i: F.length(gaps[i]) + F.length(match))
         return let(let(strides, _running_totals), spans)
@@ -204,7 +208,9 @@ def _running_totals(values: Column) -> Column:
 
     def add_shifted(sums: Column, step: Column) -> Column:
         back = F.call_function("shiftleft", F.lit(1), step)
-        return F.transform(sums, lambda value, i: value + F.coalesce(F.get(sums, i - back), F.lit(0)))
+        return F.transform(
+            sums, lambda value, i: value + F.coalesce(F.get(sums, i - back), F.lit(0))
+        )
 
     steps = F.sequence(F.lit(0), F.ceil(F.log2(F.size(values))).cast("int"))
     return F.aggregate(steps, values, add_shifted)

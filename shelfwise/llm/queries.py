@@ -78,7 +78,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: counts and a digest of the four base kinds, and all spans as text."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        return F.array_join(
+            F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ","
+        )
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
@@ -98,7 +100,9 @@ def piece_round_trip(docs: DataFrame) -> DataFrame:
     model = UnigramModel.load(tokenizer_file(PIECE_MODEL))
     decoded = decode_pieces(encode_pieces(ids_and_texts(docs), model), model, output="decoded")
     is_restored = (F.col("decoded") == F.col("text")).alias("round_trip")
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", is_restored)
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", is_restored
+    )
 
 
 def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +112,7 @@ def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its group of texts that are equal but for white space, and who stays."""
-    return find_duplicates(read_documents(spark, data_dir)).drop("row_key")
+    return find_duplicates(read_documents(spark, data_dir)).drop("compared", "row_key")
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

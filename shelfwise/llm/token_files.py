@@ -84,7 +84,7 @@ def write_token_files(
 def read_token_files(
     spark: SparkSession, path: str, start: int = 0, stop: int = 2**63 - 1
 ) -> DataFrame:
-    """The documents whose first id lies from ``start`` up to ``stop`` in the stream; by default all.
+    """The documents whose first id lies from ``start`` up to ``stop`` in the stream.
 
     Each has its ``doc_id``, ``start``, ``n_tokens`` and ``ids``, as little-endian unsigned 32-bit
     integers. Only the blocks that hold those documents are decoded.
@@ -151,7 +151,9 @@ def _word_cuts(data: np.ndarray) -> np.ndarray:
     return cuts
 
 
-def _decode_pages(start: int, stop: int, pages: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode_pages(
+    start: int, stop: int, pages: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for page in (batch[row : row + 1] for batch in pages for row in range(len(batch))):
         page_start = page["shard_start"][0].as_py() + page["offset"][0].as_py()
         offsets = batches.offsets_of(page["lengths"].flatten().to_numpy())

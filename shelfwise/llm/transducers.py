@@ -46,7 +46,9 @@ class Transducer(NamedTuple):
         def step(pair: tuple[int, int], symbol: Hashable) -> Iterable[Arc]:
             for first in self.arcs[pair[0]][symbol]:
                 for second in other.arcs[pair[1]][first.output]:
-                    yield Arc(second.output, (first.state, second.state), first.weight * second.weight)
+                    yield Arc(
+                        second.output, (first.state, second.state), first.weight * second.weight
+                    )
 
         def final_weight(pair: tuple[int, int]) -> float:
             return self.final_weights[pair[0]] * other.final_weights[pair[1]]

@@ -60,7 +60,7 @@ class DoubleArrayTrie(NamedTuple):
         return cls(*arrays)
 
     def find_all(self, data: np.ndarray, limits: np.ndarray) -> Matches:
-        """Every occurrence of a key, shortest first. One that starts at ``i`` ends by ``limits[i]``."""
+        """Every occurrence of a key, shortest first. One from byte ``i`` ends by ``limits[i]``."""
         starts = np.arange(len(data), dtype=np.int32)
         nodes = np.zeros(len(data), np.int32)
         found, length = [Matches(starts[:0], starts[:0], starts[:0])], 0

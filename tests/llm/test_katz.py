@@ -20,7 +20,7 @@ class PlainKatz:
     def __init__(self, texts, min_counts):
         self.order = len(min_counts)
         self.counts = Counter(
-            gram[-n:] for text in texts for gram in self.grams(text) for n in range(1, len(gram) + 1)
+            gram[i:] for text in texts for gram in self.grams(text) for i in range(len(gram))
         )
         self.totals, self.followers = Counter(), defaultdict(dict)
         census = Counter((len(gram), count) for gram, count in self.counts.items())
@@ -93,7 +93,7 @@ def test_every_distribution_of_the_definition_sums_to_one():
         assert sum(plain.p(context, word) for word in vocabulary) == pytest.approx(1, abs=1e-12)
 
 
-def test_a_published_four_gram_model_scores_a_larger_corpus(spark, docs_from, tmp_path, monkeypatch):
+def test_a_saved_four_gram_model_scores_a_larger_corpus(spark, docs_from, tmp_path, monkeypatch):
     monkeypatch.setattr(katz, "TOKENS_PER_PART", 300)
     rng = random.Random(2)
     training = [prose(rng, 25, 40) for _ in range(40)] + ["a b c d"] * 9

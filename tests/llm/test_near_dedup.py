@@ -65,7 +65,8 @@ def test_exactly_one_row_of_each_group_stays(docs_from):
     kept = near_dedup.drop_near_duplicates(docs)
     groups = {frozenset(group) for _, group in plain_groups(rows, 5)}
     assert kept.columns == docs.columns
-    assert Counter(row.doc_id for row in kept.collect()) == Counter(first_id(rows, g) for g in groups)
+    firsts = Counter(first_id(rows, group) for group in groups)
+    assert Counter(row.doc_id for row in kept.collect()) == firsts
 
 
 def test_min_max_estimates_are_unbiased_with_less_variance_than_minima():

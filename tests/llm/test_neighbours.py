@@ -55,7 +55,7 @@ def test_recall_and_exact_scores(spark, folder_of, monkeypatch, spread):
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_smaller_ids(spark, folder_of):
-    unusable = [None, [], [0, 0, 0], [1, None, 1], [1, float("nan"), 1], [float("inf"), 1, 1], [1, 2]]
+    unusable = [None, [], [0, 0, 0], [1, None, 1], [1, np.nan, 1], [np.inf, 1, 1], [1, 2]]
     rows = [(50 * i, vector) for i, vector in enumerate(unusable, start=1)]
     rows += [(i, [1, 2, 3]) for i in (0, 0, 9, 3, 3, None)] + [(4, [-1, -2, -3])]
     found = search(spark, folder_of, rows)

@@ -47,7 +47,9 @@ def plain_maximal_repeats(texts, min_length):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.text("ab\0", min_size=1, max_size=40), min_size=1, max_size=4), st.integers(1, 5))
+@given(
+    st.lists(st.text("ab\0", min_size=1, max_size=40), min_size=1, max_size=4), st.integers(1, 5)
+)
 def test_suffix_array_and_interval_scan(strings, min_length):
     texts = [string.encode() for string in (*strings, strings[0] * 2)]
     offsets = offsets_of(list(map(len, texts)))

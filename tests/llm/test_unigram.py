@@ -48,8 +48,9 @@ def test_the_trie_finds_every_occurrence_of_every_key(strings, text):
 
 def test_a_unigram_model_encodes_as_in_the_sentencepiece_library(docs_from, tmp_path):
     rng = random.Random(0)
-    spellings = {"".join(rng.choices("abé▁", k=rng.randint(1, 5))) for _ in range(150)} | {"▁", "zz"}
-    (tmp_path / "m").write_bytes(unigram_model_file({s: -rng.uniform(1, 9) for s in sorted(spellings)}))
+    spellings = {"".join(rng.choices("abé▁", k=rng.randint(1, 5))) for _ in range(150)}
+    pieces = {spelling: -rng.uniform(1, 9) for spelling in sorted(spellings | {"▁", "zz"})}
+    (tmp_path / "m").write_bytes(unigram_model_file(pieces))
     stored = SentencePieceProcessor(model_file=str(tmp_path / "m"))
     texts = ["".join(rng.choices("aabbé  z😀\n", k=rng.randrange(30))) for _ in range(300)]
     docs = docs_from([(0, text, "") for text in texts])
@@ -62,7 +63,8 @@ def test_a_unigram_model_encodes_as_in_the_sentencepiece_library(docs_from, tmp_
 def test_no_segmentation_scores_higher(docs_from, model):
     stored = SentencePieceProcessor(model_file=queries.tokenizer_file(queries.PIECE_MODEL))
     scores = {stored.id_to_piece(i): model.scores[i] for i in range(259, 32000)}
-    for row in encode_pieces(docs_from(ordinary_rows(30) + [(0, "The  end.", "")]), model).collect():
+    docs = docs_from(ordinary_rows(30) + [(0, "The  end.", "")])
+    for row in encode_pieces(docs, model).collect():
         text, best = "▁" + row.text.replace(" ", "▁"), [0.0]
         for end in range(1, len(text) + 1):
             starts = range(max(0, end - 16), end)
