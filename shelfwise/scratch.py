@@ -9,7 +9,8 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from uuid import NAMESPACE_URL, uuid4, uuid5
+from functools import wraps
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,39 +19,35 @@ from shelfwise.storage import hadoop_path, join_path
 _scoped_tables: ContextVar[list[str] | None] = ContextVar("scoped_tables", default=None)
 
 
+def configured_folder(spark: SparkSession) -> str | None:
+    """The setting ``spark.checkpoint.dir``, which only a session on one machine may lack."""
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder and spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+    return folder
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can read and write."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = configured_folder(spark) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="shelfwise-")
+        _remove_at_exit(spark, folder)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
 
 
-def fresh_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used before."""
-    return join_path(shared_folder(spark), f"shelfwise-{label}-{uuid4().hex}")
-
-
 def scratch_folder(spark: SparkSession, label: str = "scratch") -> str:
-    """A fresh folder that is removed with the other intermediate results."""
-    path = fresh_folder(spark, label)
+    """Make an empty folder that is removed with the other intermediate results."""
+    path = join_path(shared_folder(spark), f"shelfwise-{label}-{uuid4().hex}")
     file_system, location = hadoop_path(spark, path)
     file_system.mkdirs(location)
     _remove_later(spark, path)
     return path
 
 
-def standing_folder(spark: SparkSession, label: str, source: str) -> str:
-    """A path in the shared folder that this application reuses for results from ``source``."""
-    owner = uuid5(NAMESPACE_URL, f"{spark.sparkContext.applicationId}/{source}")
-    return join_path(shared_folder(spark), f"shelfwise-{label}-{owner.hex}")
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a Parquet table, and read it back.
 
@@ -76,16 +73,57 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the intermediate results that this thread writes in the block when it ends."""
+    """Remove the intermediate results that are written in the block when it ends."""
     tables: list[str] = []
+    try:
+        with _listed_in(tables):
+            yield
+    finally:
+        _remove(spark, tables)
+
+
+def frees_scratch[**P, R](job: Callable[P, R]) -> Callable[P, R]:
+    """Run a job, whose first argument is the session, in a ``scratch_scope``.
+
+    What the job returns must not depend on intermediate results: it is published or local.
+    """
+
+    @wraps(job)
+    def scoped(spark: SparkSession, *args, **kwargs) -> R:
+        with scratch_scope(spark):
+            return job(spark, *args, **kwargs)
+
+    return scoped
+
+
+class Generations:
+    """The intermediate results of a loop whose steps each read only those of the step before."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._previous: list[str] = []
+
+    @contextmanager
+    def step(self) -> Iterator[None]:
+        """Keep what the block writes, and then remove what the previous block wrote."""
+        tables: list[str] = []
+        try:
+            with _listed_in(tables):
+                yield
+        finally:
+            for path in tables:
+                _remove_later(self._spark, path)
+        _remove(self._spark, self._previous)
+        self._previous = tables
+
+
+@contextmanager
+def _listed_in(tables: list[str]) -> Iterator[None]:
     token = _scoped_tables.set(tables)
     try:
         yield
     finally:
         _scoped_tables.reset(token)
-        for path in tables:
-            file_system, location = hadoop_path(spark, path)
-            file_system.delete(location, True)
 
 
 def _written(df: DataFrame, empty_folder: str) -> DataFrame:
@@ -93,10 +131,20 @@ def _written(df: DataFrame, empty_folder: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(empty_folder)
 
 
-def _remove_later(spark: SparkSession, just_written: str) -> None:
+def _remove_later(spark: SparkSession, just_made: str) -> None:
     scope = _scoped_tables.get()
     if scope is None:
-        file_system, location = hadoop_path(spark, just_written)
-        file_system.deleteOnExit(location)
+        _remove_at_exit(spark, just_made)
     else:
-        scope.append(just_written)
+        scope.append(just_made)
+
+
+def _remove_at_exit(spark: SparkSession, just_made: str) -> None:
+    file_system, location = hadoop_path(spark, just_made)
+    file_system.deleteOnExit(location)
+
+
+def _remove(spark: SparkSession, own_tables: list[str]) -> None:
+    for path in own_tables:
+        file_system, location = hadoop_path(spark, path)
+        file_system.delete(location, True)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -73,7 +74,7 @@ def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
     """Submit independent jobs at once, so that one's last tasks overlap another's first."""
     inherit_properties = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        futures = [pool.submit(inherit_properties(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, inherit_properties(job)) for job in jobs]
         return [future.result() for future in futures]
 
 

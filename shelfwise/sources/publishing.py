@@ -49,10 +49,10 @@ def current_version(spark: SparkSession, path: str) -> str:
     raise FileNotFoundError(f"Nothing has been published at {path}")
 
 
-def publish_table(df: DataFrame, path: str) -> DataFrame:
-    """Publish ``df`` as Parquet and return the written table."""
+def publish_table(df: DataFrame, path: str, *split_by: str) -> DataFrame:
+    """Publish ``df`` as Parquet and return it. Each value of ``split_by`` gets its own folder."""
     with new_version(df.sparkSession, path) as folder:
-        df.write.parquet(folder)
+        df.write.partitionBy(*split_by).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

@@ -15,11 +15,19 @@ def hadoop_path(spark: SparkSession, path: str):
     return location.getFileSystem(configuration), location
 
 
-def qualified_uri(spark: SparkSession, path: str) -> str:
-    """``path`` as the absolute, escaped URI that Spark reports in file metadata."""
+def enclosing_folder(spark: SparkSession, path: str) -> str:
+    """The folder that ``path`` is or lies in, as an absolute path without scheme or host."""
     file_system, location = hadoop_path(spark, path)
-    _, absolute = hadoop_path(spark, file_system.makeQualified(location).toString())
-    return absolute.toUri().toString()
+    location = file_system.makeQualified(location)
+    while not location.isRoot() and not file_system.isDirectory(location):
+        location = location.getParent()
+    return location.toUri().getPath()
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """The total size of the files below ``path``."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.getContentSummary(location).getLength()
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
