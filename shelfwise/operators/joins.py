@@ -17,10 +17,14 @@ _PIECES_PER_PARTITION = 2
 
 
 class HotKeys:
-    """The keys of a table that would overload a task, found when first asked for and then kept."""
+    """The keys of a table that would overload a task, found when first asked for and then kept.
 
-    def __init__(self, rows: DataFrame):
+    ``counts`` may give, by column, a table of its values and their rows; that saves a scan.
+    """
+
+    def __init__(self, rows: DataFrame, counts: Mapping[str, DataFrame] | None = None):
         self._rows = rows
+        self._counts = counts or {}
         self._found: dict[str, pa.Table] = {}
 
     def pieces(self, key: str) -> pa.Table:
@@ -31,9 +35,12 @@ class HotKeys:
         if key not in self._found:
             partitions = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
             most = partitions * _PIECES_PER_PARTITION
-            inspected = self._rows.select(F.col(key).alias("_hot")).sample(_INSPECTED_SHARE, seed=0)
-            counts = inspected.rollup("_hot").agg(
-                F.grouping("_hot").alias("is_total"), F.count("*").alias("n")
+            sampled = self._rows.select(key, F.lit(1)).sample(_INSPECTED_SHARE, seed=0)
+            inspected = self._counts.get(key, sampled).toDF("_hot", "n")
+            # The cast makes a struct's fields nullable, which Arrow needs for the total's null key.
+            value = F.col("_hot").cast(inspected.dtypes[0][1])
+            counts = inspected.withColumn("_hot", value).rollup("_hot").agg(
+                F.grouping("_hot").alias("is_total"), F.sum("n").alias("n")
             )
             total_first = counts.orderBy(F.desc("is_total"), F.desc("n")).limit(most).toArrow()
             n = total_first["n"].to_numpy()

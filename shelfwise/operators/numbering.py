@@ -1,32 +1,60 @@
 """Numbering rows in order without sending a whole table or group through one task."""
 
+from collections.abc import Iterator
+from functools import partial
 from itertools import accumulate
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numbers import pick
+from shelfwise.operators.joins import lookup, measured
 from shelfwise.operators.ranking import Ordering
 from shelfwise.scratch import checkpoint
 
 ROWS_PER_SLICE = 100_000
 
+# Spark's increasing ids count the rows of a partition in their low bits.
+_IDS_PER_PARTITION = 1 << 33
+
 
 def with_offset(
     df: DataFrame, order: Ordering, name: str, weight: Column | None = None
 ) -> DataFrame:
     """Add the number of rows before each row, or their total ``weight``. ``order`` has no ties.
 
-    Rows are cut into ranges, and each range adds the totals of those before it (one number per
-    range). The ranges are checkpointed because Spark samples their bounds anew on every run.
+    Rows are shuffled once, into sorted ranges. Each range numbers its own rows and adds the totals
+    of those before it. The ranges are checkpointed because Spark samples their bounds on every run.
     """
-    weight = F.lit(1) if weight is None else weight
-    ranged = checkpoint(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    totals = dict(ranged.groupBy("_range").agg(F.sum(weight)).collect())
+    ranges = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    own = F.lit(1) if weight is None else weight
+    ranges = ranges.withColumns({"_range": F.spark_partition_id(), name: own.cast("long")})
+    if weight is None:
+        ranges = ranges.withColumn(name, F.monotonically_increasing_id() % _IDS_PER_PARTITION + 1)
+    else:
+        ranges = ranges.mapInArrow(partial(_running_totals, name), ranges.schema)
+    ranges = checkpoint(ranges)
+    totals = dict(ranges.groupBy("_range").max(name).collect())
     starts = accumulate((totals.get(i, 0) for i in range(max(totals, default=0))), initial=0)
-    range_start = pick(starts, F.col("_range"))
-    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return ranged.withColumn(name, range_start + F.sum(weight).over(so_far) - weight).drop("_range")
+    return ranges.withColumn(name, pick(starts, F.col("_range")) + F.col(name) - own).drop("_range")
+
+
+def _running_totals(name: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    so_far = 0
+    for batch in batches:
+        totals = pc.cumulative_sum(batch[name], start=so_far)
+        yield batch.set_column(batch.column_names.index(name), name, totals)
+        so_far = totals[-1]
+
+
+def with_rank_in_group(df: DataFrame, group: str, order: Ordering) -> DataFrame:
+    """Add a ``rank`` from 1 within each non-null group, however many ranges a group spans."""
+    placed = with_offset(df, [group, *order], "_place")
+    firsts = measured(placed.groupBy(group).agg(F.min("_place").alias("_first")))
+    rank = (F.col("_place") - F.col("_first") + 1).cast("int").alias("rank")
+    return lookup(placed, firsts, group, "inner").select(*df.columns, rank)
 
 
 def with_position_in_group(

@@ -13,6 +13,7 @@ from shelfwise.scratch import materialize
 from shelfwise.session import small_table
 
 MIN_SUPPORT = 10
+_WORTH_REWRITING = 0.75
 
 
 def core_ratings(
@@ -24,10 +25,10 @@ def core_ratings(
     """
     explicit = explicit_ratings(ratings)
     frequent = {
-        key: measured(rating_counts(explicit, key).filter(F.col("n_ratings") >= fewest).select(key))
+        key: measured(rating_counts(explicit, key).filter(F.col("n_ratings") >= fewest))
         for key, fewest in (("user_id", min_user), ("isbn", min_book))
     }
-    return lookup_each(explicit, frequent, "semi")
+    return lookup_each(explicit, frequent, "semi", HotKeys(explicit, frequent))
 
 
 def stable_core_ratings(
@@ -36,23 +37,31 @@ def stable_core_ratings(
     """The largest set of explicit ratings in which every reader and book meets its threshold.
 
     Books are counted among the surviving readers and readers among the surviving books, until no
-    reader drops out. Both lists only shrink, and only they are rewritten, never the ratings.
+    reader drops out. Both lists only shrink. The pairs are rewritten whenever a quarter has gone.
     """
     explicit = explicit_ratings(ratings)
     pairs = materialize(explicit.groupBy("user_id", "isbn").count())
-    hot = HotKeys(pairs)
 
     def supported(rows: DataFrame, key: str, minimum: int) -> DataFrame:
         totals = rows.groupBy(key).agg(F.sum("count").alias("total"))
-        return totals.filter(F.col("total") >= minimum).select(key)
-
-    users = materialize(supported(pairs, "user_id", min_user))
-    n_users, n_before = users.count(), None
-    while n_users != n_before:
-        books = measured(supported(lookup(pairs, users, "user_id", "semi", hot), "isbn", min_book))
-        rated = lookup(pairs, books, "isbn", "semi", hot)
-        users = materialize(supported(rated, "user_id", min_user))
-        n_users, n_before = users.count(), n_users
+        return materialize(totals.filter(F.col("total") >= minimum))
+
+    def among(rows: DataFrame, survivors: dict[str, DataFrame]) -> DataFrame:
+        return lookup_each(rows, survivors, "semi", hot)
+
+    def n_ratings(survivors: DataFrame) -> int:
+        return survivors.agg(F.sum("total")).first()[0] or 0
+
+    hot, users = HotKeys(pairs), supported(pairs, "user_id", min_user)
+    n_stored = pairs.agg(F.sum("count")).first()[0] or 0
+    n_left, n_before = n_ratings(users), None
+    while n_left != n_before:
+        books = supported(among(pairs, {"user_id": users}), "isbn", min_book)
+        users = supported(among(pairs, {"isbn": books}), "user_id", min_user)
+        n_left, n_before = n_ratings(users), n_left
+        if n_left < _WORTH_REWRITING * n_stored:
+            pairs = materialize(among(pairs, {"user_id": users, "isbn": books}))
+            hot, n_stored = HotKeys(pairs), n_left
     return lookup_each(explicit, {"user_id": users, "isbn": books}, "semi")
 
 
