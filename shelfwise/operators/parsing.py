@@ -23,7 +23,12 @@ PACKED_LAYOUTS = {"ratings": RATING_FIELDS, "books": BOOK_FIELDS}
 
 
 def with_delimiter(lines: DataFrame, max_broadcast_files: int = MAX_BROADCAST_FILES) -> DataFrame:
-    """Add each file's ``delimiter``: a comma if its first line holds one, else a semicolon."""
+    """Add each file's ``delimiter``: a comma if its first line holds one, else a semicolon.
+
+    Lines that have the column already keep it, so a job can look for the headers just once.
+    """
+    if "delimiter" in lines.columns:
+        return lines
     is_comma_header = (F.col("line_no") == 1) & F.col("line_text").contains(",")
     comma_files = lines.filter(is_comma_header).select("file_name", F.lit(",").alias("delimiter"))
     # Spark can't tell how few lines are headers, and would shuffle every line to find out.

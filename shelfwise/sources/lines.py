@@ -4,19 +4,23 @@ A line table has the columns ``line_id`` (unique), ``file_name``, ``line_no`` (f
 ``line_text``. All parsing starts from one, so a file of any size is shared among many tasks.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import posixpath
+import warnings
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators.numbering import with_offset
 from shelfwise.scratch import materialize
 from shelfwise.sources.schemas import LINES
 from shelfwise.sources.tables import spread
-from shelfwise.storage import qualified_uri
+from shelfwise.storage import enclosing_folder, join_path, matching_paths
 
 LATIN_1 = "ISO-8859-1"
 
 # At Spark's usual split size, this many splits hold over 100 TB.
 _MAX_BROADCAST_SPLITS = 1_000_000
+_FEWEST_SPLITS = "spark.sql.files.minPartitionNum"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -29,31 +33,49 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     """Decode and number the lines of a Latin-1 file, folder or glob.
 
-    Only CR and LF end a line. Files in a folder are named relative to it. Each file split numbers
-    its own lines and adds the sizes of the splits before it, so the numbers don't depend on where
-    Spark cuts the files.
+    Only CR and LF end a line. Files are named relative to the folder that ``path`` is or lies in.
+    A first scan only counts the lines of each file split. The lines are then read from the files
+    themselves and add the sizes of the splits before theirs, so their numbers don't depend on where
+    Spark cuts the files. Both scans must cut alike; reading fails if they don't.
     """
-    folder = F.lit(qualified_uri(spark, path) + "/")
-    scanned = materialize(
-        spark.read.text(path).select(
-            F.replace(F.col("_metadata.file_path"), folder).alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("scan_id"),
-            F.decode(F.col("value").cast("binary"), LATIN_1).alias("line_text"),
-        )
-    )
-    splits = scanned.groupBy("file_name", "split").agg(
-        F.count("*").alias("n_lines"), F.min("scan_id").alias("first_scan_id")
+    _warn_of_skipped_files(spark, path)
+    # Left unset, this follows the number of executors, which may change between the scans.
+    if spark.conf.get(_FEWEST_SPLITS, None) is None:
+        spark.conf.set(_FEWEST_SPLITS, spark.sparkContext.defaultParallelism)
+    split = ["file_path", "file_block_start", "file_block_length"]
+    scanned = spark.read.text(path).select(
+        *(f"_metadata.{name}" for name in split),
+        F.monotonically_increasing_id().alias("scan_id"),
+        F.decode(F.col("value").cast("binary"), LATIN_1).alias("line_text"),
     )
-    splits = with_offset(splits, ["file_name", "split"], "split_start", weight=F.col("n_lines"))
-    file_start = F.min("split_start").over(Window.partitionBy("file_name"))
+    sizes = scanned.groupBy(split).agg(F.count("*").alias("n"), F.min("scan_id").alias("first_id"))
+    named = materialize(sizes.withColumn("file_name", _name_within(enclosing_folder(spark, path))))
+    splits = with_offset(named, ["file_name", "file_block_start"], "start", weight=F.col("n"))
+    file_start = F.min("start").over(Window.partitionBy("file_name"))
     splits = materialize(splits.withColumn("file_start", file_start))
     if splits.count() <= _MAX_BROADCAST_SPLITS:
         splits = F.broadcast(splits)
-    line_id = F.col("split_start") + F.col("scan_id") - F.col("first_scan_id") + 1
-    return scanned.join(splits, ["file_name", "split"]).select(
+
+    place = F.col("scan_id") - F.col("first_id") + 1
+    changed = F.raise_error(F.lit(f"The files or splits of {path} changed while it was read"))
+    line_id = F.when(place.between(1, F.col("n")), F.col("start") + place).otherwise(changed)
+    return scanned.join(splits, split, "left").select(
         line_id.alias("line_id"),
         "file_name",
         (line_id - F.col("file_start")).alias("line_no"),
         "line_text",
     )
+
+
+def _name_within(folder: str) -> Column:
+    """The unescaped part of the URI ``file_path`` that follows ``folder``."""
+    escaped = F.regexp_replace("file_path", "^[^:/]+:(//[^/]*)?", "")
+    absolute = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    return F.substr(absolute, F.lit(len(folder.rstrip("/")) + 2))
+
+
+def _warn_of_skipped_files(spark: SparkSession, path: str) -> None:
+    listed = matching_paths(spark, path) + matching_paths(spark, join_path(path, "_*"))
+    names = {name for name in map(posixpath.basename, listed) if name.startswith("_")}
+    if skipped := sorted(names - {"_SUCCESS"}):
+        warnings.warn(f"Spark skips names that start with '_'; rename {skipped}", stacklevel=3)

@@ -41,6 +41,28 @@ def test_text_files_are_decoded_and_numbered_however_they_are_split(
     assert rows_of(read_lines(spark, str(folder))) == Counter(expected)
 
 
+@pytest.mark.parametrize("pattern, count", [("", 4), ("*.csv", 4), ("a b.csv", 1)])
+def test_files_keep_their_plain_names_in_code_point_order(spark, tmp_path, pattern, count):
+    names, folder = ["a b.csv", "a!.csv", "a+%20.csv", "é.csv"], tmp_path / "läte 100%"
+    folder.mkdir()
+    for name in names:
+        (folder / name).write_text("x")
+    lines = read_lines(spark, str(folder / pattern))
+    expected = [(i + 1, name, 1, "x") for i, name in enumerate(names[:count])]
+    assert sorted(lines.collect()) == expected
+    assert any(path.endswith(".csv") for path in lines.inputFiles())
+
+
+def test_skipped_files_and_changed_splits_are_reported(spark, set_conf, tmp_path):
+    for name in ("a.csv", "_b.csv"):
+        (tmp_path / name).write_text("line\n" * 200)
+    with pytest.warns(UserWarning, match="_b.csv"):
+        lines = read_lines(spark, str(tmp_path))
+    set_conf({"spark.sql.files.maxPartitionBytes": "300"})
+    with pytest.raises(Exception, match="changed while it was read"):
+        lines.collect()
+
+
 def test_any_text_survives_a_report(spark, tmp_path):
     texts = [*all_texts('",\\ \n\r#\0é', 4), "007", "NULL", None]
     report = small_table(spark, [(t, 0.1 + 0.2, t) for t in texts], "a string, x double, b string")
