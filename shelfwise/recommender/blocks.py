@@ -9,7 +9,7 @@ An id with more ratings than a block should hold is split into shards in differe
 shard is reduced to its normal equations, which Spark adds up, so the solution is still exact.
 """
 
-import math
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.ridge import Penalty, normal_equations, solve_equations, solve_groups
@@ -29,14 +29,27 @@ from shelfwise.operators.tiles import block_of, combine_tiles, count_blocks, pla
 from shelfwise.scratch import checkpoint
 from shelfwise.session import fixed_plan_session, in_session
 
-# With 100 factors, the weights that one block needs come to 80 MB at most.
-ROWS_PER_BLOCK = 200_000
+# With 100 factors, solving a block takes up to this much memory per rating.
+_BYTES_PER_RATING = 1_300
+_LEAST_ROWS_PER_BLOCK = 200_000
+# A split id is needed in most blocks, so its routes are spread over rows of this length.
+ROUTES_PER_ROW = 1024
 _SMALLEST_BLOCK = 4_000
 # A shard comes on top of its block's other ids, so it takes only this share of a block.
 _SHARD_SHARE = 0.25
 _PARTNER = {"user_id": "isbn", "isbn": "user_id"}
 
 
+def default_block_rows(spark: SparkSession) -> int:
+    """As many ratings as fit a quarter of a task's memory: larger blocks share more vectors."""
+    memory = spark.conf.get("spark.executor.pyspark.memory", None)
+    memory = memory or spark.conf.get("spark.executor.memory", "1g")
+    number, unit = re.match(r"(\d+)([kmgt]?)", memory.lower()).groups()
+    executor_bytes = int(number) << 10 * (1 + "kmgt".index(unit or "m"))
+    cores = spark.conf.get("spark.executor.cores", None) or spark.sparkContext.defaultParallelism
+    return max(_LEAST_ROWS_PER_BLOCK, executor_bytes // (4 * int(cores) * _BYTES_PER_RATING))
+
+
 class ModelShape(NamedTuple):
     """How many weights an id has in one model, and what they cost."""
 
@@ -50,7 +63,8 @@ class Side:
 
     ``rows`` has a row per id and block (``tile``), with lists of its train and test ratings there.
     A *weights table* has one row per ``id`` with its ``weights`` (bias, then factors), its number
-    of ``shards``, and its ``routes``: the other side's blocks that hold its ratings.
+    of ``shards``, and its ``routes``: the other side's blocks that hold its ratings. The routes of
+    a split id are carried by further rows with the same weights and 0 ``shards``.
     """
 
     rows: DataFrame
@@ -60,7 +74,7 @@ class Side:
     def partner_routes(self) -> DataFrame:
         """``id`` and ``routes`` of the other side, to start its weights table from."""
         needed = self.rows.selectExpr("tile", "explode(concat(partners, test_partners)) AS id")
-        return needed.groupBy("id").agg(F.collect_set("tile").alias("routes"))
+        return _route_lists(needed)
 
     def refit(
         self,
@@ -87,14 +101,15 @@ class Side:
 
         @F.arrow_udf("array<double>")
         def solve(equations: pa.Array) -> pa.Array:
-            return to_vectors(_solve_summed(to_matrix(equations), shapes))
+            return to_vectors(_solve_summed(to_matrix(equations), shapes, precision))
 
         solved = checkpoint(solved)
         total = vector_to_array(Summarizer.sum(array_to_vector("equations")))
         summed = solved.filter("shards > 1").groupBy("id").agg(total.alias("equations"))
         merged = summed.select("id", solve("equations").cast(vector).alias("weights"))
         whole = solved.filter("shards = 1").drop("equations")
-        return whole.unionByName(self.split_ids.join(merged.hint("merge"), "id"))
+        carriers = self.split_ids.join(merged.hint("merge"), "id")
+        return whole.unionByName(carriers.repartition("id", "routes"))
 
     def predict(self, own: DataFrame, partners: DataFrame, global_bias: float) -> DataFrame:
         """``rating``, ``held_out`` and ``score`` of every rating, without moving the ratings."""
@@ -103,7 +118,7 @@ class Side:
             lambda shard: _block(self.n_blocks, "id", shard),
         )
         weights = [
-            own.select(F.explode(homes).alias("tile"), "id", "weights"),
+            own.filter("shards > 0").select(F.explode(homes).alias("tile"), "id", "weights"),
             partners.selectExpr("explode(routes) AS tile", "id AS partner", "weights"),
         ]
         return combine_tiles(
@@ -125,8 +140,9 @@ class RatingBlocks:
         self,
         ratings: DataFrame,
         held_out: Column | None = None,
-        rows_per_block: int = ROWS_PER_BLOCK,
+        rows_per_block: int | None = None,
     ):
+        rows_per_block = rows_per_block or default_block_rows(ratings.sparkSession)
         held_out = F.lit(False) if held_out is None else held_out
         rating = F.col("rating").cast("double")
         rows = ratings.select("seq", *_PARTNER, rating.alias("rating"), held_out.alias("held_out"))
@@ -180,11 +196,20 @@ class RatingBlocks:
         )
         if not self._has_split_ids[key]:
             return Side(blocked, None, self.n_blocks)
-        shard_routes = blocked.filter("shards > 1").withColumn("route", F.explode("routes"))
-        split_ids = shard_routes.groupBy("id", "shards").agg(F.collect_set("route").alias("routes"))
+        shards = blocked.filter("shards > 1")
+        carriers = _route_lists(shards.selectExpr("id", "explode(routes) AS tile"))
+        split_ids = shards.selectExpr("id", "shards", "array() AS routes").distinct()
+        split_ids = split_ids.unionByName(carriers.withColumn("shards", F.lit(0)))
         return Side(blocked, checkpoint(split_ids), self.n_blocks)
 
 
+def _route_lists(needed: DataFrame) -> DataFrame:
+    """The tiles that need each ``id``, as ``routes`` in rows of bounded length."""
+    stretch = F.floor(F.col("tile") / ROUTES_PER_ROW)
+    routes = F.sort_array(F.collect_set("tile")).alias("routes")
+    return needed.groupBy("id", stretch).agg(routes).select("id", "routes")
+
+
 def _block(n_blocks: int, key: str, shard: Column) -> Column:
     """An id's shards lie in consecutive blocks."""
     return (block_of(n_blocks, key) + shard) % n_blocks
@@ -220,10 +245,13 @@ def _solve_block(
     )
 
 
-def _solve_summed(equations: np.ndarray, shapes: Sequence[ModelShape]) -> np.ndarray:
+def _solve_summed(
+    equations: np.ndarray, shapes: Sequence[ModelShape], precision: str
+) -> np.ndarray:
+    stored_as = np.float32 if precision == "float" else np.float64
     per_model = _cut_columns(equations, [width * (width + 1) for width, _ in shapes])
     weights = [
-        solve_equations(flat.reshape(-1, width, width + 1), penalty)
+        solve_equations(flat.reshape(-1, width, width + 1), penalty, stored_as)
         for flat, (width, penalty) in zip(per_model, shapes)
     ]
     return np.hstack(weights)

@@ -17,8 +17,9 @@ CUTOFFS = (5, 10)
 
 
 def _clipped_error() -> Column:
+    """Spark orders NaN above all numbers, which would clip it to the highest rating."""
     clipped = F.least(F.greatest("score", F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))
-    return clipped - F.col("rating")
+    return F.when(F.isnan("score"), F.col("score")).otherwise(clipped) - F.col("rating")
 
 
 def rating_errors(scored: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from shelfwise.functions.ridge import Penalty
 from shelfwise.functions.vectors import length
 from shelfwise.operators.cleaning import explicit_ratings
 from shelfwise.operators.joins import HotKeys, lookup
-from shelfwise.recommender.blocks import ROWS_PER_BLOCK, ModelShape, RatingBlocks
+from shelfwise.recommender.blocks import ModelShape, RatingBlocks
 from shelfwise.recommender.model import FactorModel
 from shelfwise.scratch import checkpoint, materialize
 from shelfwise.session import in_session
@@ -27,7 +27,7 @@ def fold_in_users(
     model: FactorModel,
     ratings: DataFrame,
     penalty: float = 0.1,
-    rows_per_block: int = ROWS_PER_BLOCK,
+    rows_per_block: int | None = None,
 ) -> FoldIn:
     """Fit the unknown readers to their explicit ratings of known books.
 
@@ -48,7 +48,7 @@ def fold_in_users(
         model.global_bias,
         [ModelShape(1 + model.n_factors, per_rating)],
         precision="double",
-    )
+    ).filter("shards > 0")
     factors = f"slice(weights, 2, {model.n_factors}) AS factors"
     new_users = in_session(
         checkpoint(fitted.selectExpr("id AS user_id", "weights[0] AS bias", factors)),

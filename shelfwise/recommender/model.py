@@ -1,16 +1,20 @@
 """The factor model, how it predicts, and how it is stored."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.functions.vectors import dot
-from shelfwise.operators.joins import lookup_each, stack
+from shelfwise.operators.joins import stack
+from shelfwise.recommender.pair_scores import score_pairs
 from shelfwise.session import run_together, small_table
 from shelfwise.sources.publishing import current_version, new_version
 from shelfwise.sources.schemas import TABLES
 from shelfwise.sources.tables import read_table, table_path
+from shelfwise.storage import matching_paths
+
+_NOT_FINITE = "The model has weights that are not finite; a rating may be too large to learn from"
 
 
 @dataclass(frozen=True)
@@ -27,18 +31,13 @@ class FactorModel:
     n_factors: int
     name: str = "factor_model"
 
+    def __post_init__(self):
+        if not math.isfinite(self.global_bias):
+            raise ValueError(_NOT_FINITE)
+
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add the unclipped ``score``, ``user_known`` and ``book_known``. Unknown terms are 0."""
-        users = self.users.selectExpr("user_id", "bias AS _user_bias", "factors AS _user_factors")
-        books = self.books.selectExpr("isbn", "bias AS _book_bias", "factors AS _book_factors")
-        user_bias, book_bias = F.col("_user_bias"), F.col("_book_bias")
-        biases = F.lit(self.global_bias) + F.zeroifnull(user_bias) + F.zeroifnull(book_bias)
-        return lookup_each(pairs, {"user_id": users, "isbn": books}).select(
-            *pairs.columns,
-            (biases + dot("_user_factors", "_book_factors", self.n_factors)).alias("score"),
-            user_bias.isNotNull().alias("user_known"),
-            book_bias.isNotNull().alias("book_known"),
-        )
+        return score_pairs(pairs, self.users, self.books, self.global_bias, self.n_factors)
 
     def parameter_summary(self) -> DataFrame:
         """Count, sum of squares and extremes of each of the model's five kinds of weight."""
@@ -63,6 +62,13 @@ class FactorModel:
         )
 
 
+def require_finite(weights: DataFrame) -> DataFrame:
+    """The same readers or books, in a table that fails to compute if a weight is not finite."""
+    values = F.array_prepend("factors", F.col("bias"))
+    is_finite = F.greatest(F.array_max(values), -F.array_min(values)) < math.inf
+    return weights.filter(F.isnull(F.assert_true(is_finite, _NOT_FINITE)))
+
+
 def read_model(spark: SparkSession, folder: str) -> FactorModel:
     """Read the ``user_factors``, ``book_factors`` and ``model_info`` tables of a folder."""
     info = read_table(spark, folder, "model_info").first()
@@ -82,8 +88,8 @@ def write_model(model: FactorModel, folder: str) -> None:
     info_table = small_table(spark, info, TABLES["model_info"])
     run_together(
         spark,
-        lambda: model.users.write.parquet(table_path(folder, "user_factors")),
-        lambda: model.books.write.parquet(table_path(folder, "book_factors")),
+        lambda: require_finite(model.users).write.parquet(table_path(folder, "user_factors")),
+        lambda: require_finite(model.books).write.parquet(table_path(folder, "book_factors")),
         lambda: info_table.write.parquet(table_path(folder, "model_info")),
     )
 
@@ -95,5 +101,6 @@ def save_model(model: FactorModel, path: str) -> None:
 
 
 def load_model(spark: SparkSession, path: str) -> FactorModel:
-    """Load the last complete save."""
-    return read_model(spark, current_version(spark, path))
+    """Load the last complete save, or the three tables if ``path`` itself holds them."""
+    is_plain = matching_paths(spark, table_path(path, "model_info"))
+    return read_model(spark, path if is_plain else current_version(spark, path))
