@@ -6,10 +6,11 @@ A reader's list is computed once, however often they ask, and each request takes
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.operators.joins import lookup
+from shelfwise.operators.joins import lookup, measured
 from shelfwise.operators.popularity import popular_unseen
 from shelfwise.recommender.model import FactorModel
 from shelfwise.recommender.retrieval import DEFAULT_TOP_N, Recommender
+from shelfwise.scratch import materialize
 from shelfwise.session import run_together
 
 
@@ -45,8 +46,14 @@ def answer_with_fallback(
 
 
 def _share_out(requests: DataFrame, lists: DataFrame) -> DataFrame:
+    """Each request becomes the ranks that it will get, so work follows the output's size."""
     # Wrapped in a struct, a null reader matches the list made for null readers.
-    asker = F.struct("user_id")
-    lists = lists.withColumn("asker", asker).drop("user_id")
-    answers = lookup(requests.withColumn("asker", asker), lists, "asker", "inner")
-    return answers.filter("rank <= top_n").drop("asker", "top_n")
+    asker, place = F.struct("user_id").alias("asker"), F.struct("user_id", "rank").alias("place")
+    lists = materialize(lists)
+    lengths = measured(lists.groupBy(asker).agg(F.max("rank").alias("length")))
+    sized = lookup(requests.filter("top_n > 0").select("*", asker), lengths, "asker", "inner")
+    ranks = F.explode(F.sequence(F.lit(1), F.least("top_n", "length"))).alias("rank")
+    wanted = materialize(sized.select("*", ranks).drop("asker", "top_n", "length"))
+    entries = lists.select(place, "*").drop("user_id", "rank")
+    columns = dict.fromkeys([*requests.drop("top_n").columns, *lists.columns])
+    return lookup(wanted.select("*", place), entries, "place", "inner").select(*columns)
