@@ -2,6 +2,8 @@
 
 import numpy as np
 
+_DISTANCES_AT_ONCE = 1 << 22
+
 
 def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     """One row per point and one column per other point, by a single matrix product."""
@@ -14,7 +16,9 @@ def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The number of each point's nearest centre."""
-    return (np.sum(centres**2, axis=1) - points @ (2 * centres.T)).argmin(axis=1)
+    squares, doubled = np.sum(centres**2, axis=1), 2 * centres.T
+    groups = np.array_split(points, 1 + len(points) * len(centres) // _DISTANCES_AT_ONCE)
+    return np.concatenate([(squares - some @ doubled).argmin(axis=1) for some in groups])
 
 
 def weighted_sums(

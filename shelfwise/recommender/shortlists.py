@@ -1,48 +1,56 @@
 """Nearly the best unseen books for every reader, from a shortlist per taste.
 
-A reader's ranking depends only on the direction of (1, factors), so readers are grouped by that
+A reader's ranking depends only on the direction of (1, factors), so all readers are grouped by that
 direction into *tastes*. A book's *promise* for a taste is its score at the taste's centre plus an
-allowance for how much readers differ from their centre. Each reader is scored against the promising
-books of one taste. The promise that a book needs is not guessed: it is read off the exact lists of
-a pilot group, so shortlists grow by themselves when the model has little structure.
+allowance for how much readers differ from their centre. Each reader is scored against the most
+promising books of one taste. The shortlists are then tripled until that hardly changes the readers'
+lists any more, so they grow by themselves when the model has little structure.
 """
 
 import math
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.centres import fit_centres, nearest_centre
-from shelfwise.functions.vectors import to_matrix
+from shelfwise.functions.centres import nearest_centre, weighted_sums
+from shelfwise.functions.vectors import to_matrix, to_vectors
 from shelfwise.operators.joins import lookup, measured
+from shelfwise.operators.tiles import block_of, place_tiles
 from shelfwise.recommender.model import FactorModel
 from shelfwise.recommender.pools import best_in_pools
 from shelfwise.recommender.retrieval import DEFAULT_TOP_N, Recommender, rank_found
 from shelfwise.scratch import checkpoint, materialize
-from shelfwise.session import run_together
 
-MOST_TASTES = 1024
-PILOT_READERS = 400
-_READERS_PER_CENTRE = 16
 _DEVIATIONS_ALLOWED = 2.0
+_LLOYD_STEPS = 3
+_GROWTH = 3
+_BOOKS_PER_BLOCK = 4096
+_TASTES_AT_ONCE = 256
 
 
 class _Tastes(NamedTuple):
     centres: np.ndarray
     scatter: np.ndarray
 
-    def of_readers(self, factors: pa.Array) -> np.ndarray:
-        return nearest_centre(_directions(factors), self.centres).astype(np.int32)
-
-    def promise(self, books: pa.Table | pa.RecordBatch) -> np.ndarray:
-        """One row per book and one column per taste."""
+    def band(self, start: float, stop: float, books: pa.Table) -> pa.Table:
+        """The books that lie between two shares of a random block, by promise for each ``pool``."""
+        books = books.drop("tile").sort_by("isbn")
         vectors = np.column_stack([books["bias"].to_numpy(), to_matrix(books["factors"])])
         variance = np.maximum(np.einsum("ij,ij->i", vectors @ self.scatter, vectors), 0)
-        return vectors @ self.centres.T + _DEVIATIONS_ALLOWED * np.sqrt(variance)[:, None]
+        allowance = _DEVIATIONS_ALLOWED * np.sqrt(variance)
+        places = slice(math.ceil(start * len(books)), math.ceil(stop * len(books)))
+        groups = np.array_split(self.centres, 1 + len(self.centres) // _TASTES_AT_ONCE)
+        ranked = (np.argsort(-allowance - some @ vectors.T, kind="stable") for some in groups)
+        chosen = np.vstack([order[:, places].copy() for order in ranked])
+        pools = np.arange(len(chosen), dtype=np.int32).repeat(chosen.shape[1])
+        return books.take(chosen.ravel()).append_column("pool", pa.array(pools))
 
 
 def recommend_from_shortlists(
@@ -54,64 +62,76 @@ def recommend_from_shortlists(
 ) -> DataFrame:
     """Like ``Recommender.for_all``, but only about ``recall`` of the rows are in the true lists.
 
+    The search ends once the last tripling has left that share of all readers' rows as they were.
     Scores are exact and lists are full: a reader whose shortlist runs out gets the exact search.
     """
     seen = materialize(seen.select("user_id", "isbn"))
-    exact = Recommender(model, seen)
-    wanted = model.users.select("user_id", F.lit(n).alias("top_n"))
-    pilot = wanted.orderBy(F.xxhash64(F.lit(seed + 1), "user_id")).limit(PILOT_READERS)
-    hits = (
-        exact.for_readers(pilot)
-        .join(model.books, "isbn")
-        .join(model.users.selectExpr("user_id", "factors AS reader_factors"), "user_id")
-        .toArrow()
-    )
-    if not len(hits):
-        return exact.for_all(n)
-
-    tastes = _learn_tastes(model.users, seed)
-    promises = tastes.promise(hits)[np.arange(len(hits)), tastes.of_readers(hits["reader_factors"])]
-    needed = np.quantile(promises, 1 - recall, method="lower") - 1e-9
+    n_users, n_books = model.users.count(), model.books.count()
+    if not n_users or not n_books:
+        return Recommender(model, seen).for_all(n)
+    tastes = _learn_tastes(model.users, math.ceil(math.sqrt(n_users) / 2), seed)
 
     @F.arrow_udf("int")
     def taste_of(factors: pa.Array) -> pa.Array:
-        return pa.array(tastes.of_readers(factors))
-
-    def shortlist(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            book, taste = np.nonzero(tastes.promise(batch) >= needed)
-            yield pa.record_batch({"isbn": batch["isbn"].take(book), "pool": taste.astype("int32")})
-
-    users, listed = run_together(
-        seen.sparkSession,
-        lambda: checkpoint(model.users.withColumn("pool", taste_of("factors"))),
-        lambda: materialize(model.books.mapInArrow(shortlist, "isbn string, pool int")),
-    )
-    pairs = lookup(seen, measured(users.select("user_id", "pool")), "user_id", "inner").distinct()
-    found = best_in_pools(
-        users.withColumn("top_n", F.lit(n)),
-        listed.join(model.books, "isbn"),
-        pairs.join(listed, ["pool", "isbn"], "semi"),
-        model.global_bias,
-    )
-    lists = materialize(rank_found(found, n).drop("top_n"))
+        return pa.array(nearest_centre(_directions(factors), tastes.centres), pa.int32())
+
+    users = checkpoint(model.users.withColumns({"pool": taste_of("factors"), "top_n": F.lit(n)}))
+    pools = measured(users.select("user_id", "pool"))
+    pairs = materialize(lookup(seen, pools, "user_id", "inner").distinct())
+    n_blocks = math.ceil(n_books / _BOOKS_PER_BLOCK)
+    blocks = place_tiles(model.books.withColumn("tile", block_of(n_blocks, "isbn")), n_blocks)
+
+    def search(start: float, stop: float) -> DataFrame:
+        shortlisted = blocks.groupBy("tile").applyInArrow(
+            lambda books: tastes.band(start, stop, books), f"{model.books.schema.toDDL()}, pool int"
+        )
+        return best_in_pools(users, checkpoint(shortlisted), pairs, model.global_bias)
+
+    share = min(1.0, math.sqrt(n / n_books))
+    lists = materialize(rank_found(search(0, share), n))
+    while share < 1:
+        before, found = lists, search(share, share * _GROWTH)
+        lists = materialize(rank_found(before.drop("rank").unionByName(found), n))
+        share *= _GROWTH
+        if lists.join(before, ["user_id", "isbn"], "semi").count() >= recall * lists.count():
+            break
 
     filled = lists.filter(F.col("rank") == n).select("user_id")
-    unfilled = wanted.join(filled, "user_id", "anti")
-    if unfilled.isEmpty():
-        return lists
-    return lists.join(filled, "user_id", "semi").unionByName(exact.for_readers(unfilled))
-
-
-def _learn_tastes(users: DataFrame, seed: int) -> _Tastes:
-    """Cluster the directions of a bounded, seeded draw of readers."""
-    n_tastes = min(MOST_TASTES, math.ceil(math.sqrt(users.count()) / 2))
-    draw = users.orderBy(F.xxhash64(F.lit(seed), "user_id")).limit(n_tastes * _READERS_PER_CENTRE)
-    directions = _directions(draw.select("factors").toArrow()["factors"])
-    weights, random = np.ones(len(directions)), np.random.default_rng(seed)
-    centres = fit_centres(directions, weights, n_tastes, random, max_iterations=15)
-    offsets = directions - centres[nearest_centre(directions, centres)]
-    return _Tastes(centres, offsets.T @ offsets / len(offsets))
+    unfilled = users.select("user_id", "top_n").join(filled, "user_id", "anti")
+    if share >= 1 or unfilled.isEmpty():
+        return lists.drop("top_n")
+    exact = Recommender(model, seen).for_readers(unfilled)
+    return lists.drop("top_n").join(filled, "user_id", "semi").unionByName(exact)
+
+
+def _learn_tastes(users: DataFrame, n_tastes: int, seed: int) -> _Tastes:
+    """Lloyd's iterations over all readers, from one reader per taste that a hash picks."""
+    lot = F.xxhash64(F.lit(seed), "user_id")
+    taste = F.pmod(lot, F.lit(n_tastes)).alias("taste")
+    firsts = users.groupBy(taste).agg(F.min_by("factors", lot))
+    centres = _directions(firsts.toArrow().sort_by("taste")[1])
+    for _ in range(_LLOYD_STEPS):
+        parts = users.select("factors").mapInArrow(
+            partial(_sums, centres), "row int, sums array<double>"
+        )
+        total = vector_to_array(Summarizer.sum(array_to_vector("sums")))
+        totals = parts.groupBy("row").agg(total).toArrow().sort_by("row")
+        sums, is_scatter = to_matrix(totals[1]), totals["row"].to_numpy() < 0
+        means = sums[:, 1:] / sums[:, :1]
+        centres, scatter = means[~is_scatter], means[is_scatter]
+    return _Tastes(centres, scatter)
+
+
+def _sums(centres: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts followed by sums: per taste of its directions, and in negative rows of the scatter."""
+    for batch in batches:
+        directions = _directions(batch["factors"])
+        tastes, labels = np.unique(nearest_centre(directions, centres), return_inverse=True)
+        offsets, width = directions - centres[tastes[labels]], centres.shape[1]
+        counts = np.append(np.full(width, len(batch)), np.bincount(labels))
+        sums = np.vstack([offsets.T @ offsets, weighted_sums(directions, 1, labels, len(tastes))])
+        rows = np.append(np.arange(-width, 0), tastes).astype(np.int32)
+        yield pa.record_batch({"row": rows, "sums": to_vectors(np.column_stack([counts, sums]))})
 
 
 def _directions(factors: pa.Array | pa.ChunkedArray) -> np.ndarray:
