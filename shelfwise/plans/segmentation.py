@@ -1,16 +1,20 @@
 """The whole segmentation, from delivered files to labelled readers."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.operators.parsing import with_delimiter
 from shelfwise.operators.profiling import rating_distribution
 from shelfwise.plans.catalog import clean_book_files
 from shelfwise.plans.preparation import parse_rating_lines, profile_inputs
+from shelfwise.scratch import frees_scratch, scratch_scope
 from shelfwise.segmentation import selection
 from shelfwise.segmentation.features import AXES, FEATURES, distinct_points, reader_points
-from shelfwise.segmentation.kmeans import Clustering, assign, fit_kmeans, refine
+from shelfwise.segmentation.kmeans import Centres, Clustering, assign, fit_kmeans, refine
+from shelfwise.segmentation.migration import migration
 from shelfwise.segmentation.profiles import PERSONAS, cluster_profile, scatter_bins, with_personas
 from shelfwise.session import run_together
 from shelfwise.sources.csv_files import publish_report
@@ -21,39 +25,46 @@ from shelfwise.storage import join_path
 
 N_SEGMENTS = len(PERSONAS)
 
-# Exact silhouettes of this many distinct points take a few core-hours.
-MOST_EXACT_POINTS = 1_000_000
-
 # The fit whose labels are published is settled further than those that are only compared.
 _LABEL_TOLERANCE = 1e-6
 
 
+@frees_scratch
 def run_segmentation(
-    spark: SparkSession, books_path: str, ratings_path: str, readers_path: str, output_dir: str
+    spark: SparkSession,
+    books_path: str,
+    ratings_path: str,
+    readers_path: str,
+    output_dir: str,
+    exact_silhouettes: bool = True,
 ) -> DataFrame:
     """Check and profile a delivery, and return its active readers labelled with four segments.
 
     Publishes what ``clean_book_files`` and ``segment_readers`` do, and the reports
     ``input_profile``, ``rating_distribution``, ``elbow_curve``, ``silhouette_curve`` and
-    ``segment_scatter``.
+    ``segment_scatter``. Exact silhouettes take time quadratic in the distinct points; without
+    ``exact_silhouettes`` they are estimated in linear time, and their column says so.
     """
-    rating_lines, reader_lines = read_lines(spark, ratings_path), read_lines(spark, readers_path)
+    rating_lines = with_delimiter(read_lines(spark, ratings_path))
+    reader_lines = read_lines(spark, readers_path)
 
     def report(name: str, table: DataFrame) -> None:
         publish_report(table.repartition(1), join_path(output_dir, name))
 
     def segment() -> DataFrame:
-        ratings = parse_rating_lines(rating_lines).filter(F.col("n_fields") <= len(RATING_FIELDS))
+        ratings = _readable_ratings(rating_lines)
         readers = reader_points(ratings)
         points = distinct_points(readers)
         fits = fit_kmeans(points, selection.ELBOW_COUNTS)
         labelled = _label(readers, points, fits)
+        compared = {k: fit for k, fit in fits.items() if k in selection.SILHOUETTE_COUNTS}
+        silhouettes = partial(selection.silhouette_curve, points, compared, exact_silhouettes)
         return run_together(
             spark,
             lambda: _publish_segments(labelled, output_dir),
             lambda: report("rating_distribution", rating_distribution(ratings)),
             lambda: report("elbow_curve", selection.inertia_curve(spark, fits)),
-            lambda: report("silhouette_curve", _affordable_silhouettes(points, fits)),
+            lambda: report("silhouette_curve", silhouettes()),
             lambda: report("segment_scatter", scatter_bins(labelled)),
         )[0]
 
@@ -70,10 +81,31 @@ def segment_readers(ratings: DataFrame, output_dir: str) -> DataFrame:
 
     Publishes the table ``segments`` and the report ``segment_profile``.
     """
-    readers = reader_points(ratings)
-    points = distinct_points(readers)
-    fits = fit_kmeans(points, [N_SEGMENTS]) or fit_kmeans(points, range(2, N_SEGMENTS))
-    return _publish_segments(_label(readers, points, fits), output_dir)
+    with scratch_scope(ratings.sparkSession):
+        readers = reader_points(ratings)
+        points = distinct_points(readers)
+        fits = fit_kmeans(points, [N_SEGMENTS]) or fit_kmeans(points, range(2, N_SEGMENTS))
+        return _publish_segments(_label(readers, points, fits), output_dir)
+
+
+@frees_scratch
+def track_migration(
+    spark: SparkSession, ratings: DataFrame, delivery_path: str, centres: Centres, output_dir: str
+) -> DataFrame:
+    """Place readers in existing segments before and after a delivery, on the earlier scale.
+
+    Publishes and returns the table ``migration``, and publishes the report ``segment_moves``.
+    """
+    delivered = _readable_ratings(read_lines(spark, delivery_path))
+    placed = migration(ratings, delivered, centres)
+    moves = publish_table(placed, join_path(output_dir, "migration"))
+    counts = moves.groupBy("cluster_before", "cluster_after").agg(F.count("*").alias("n_users"))
+    publish_report(counts.repartition(1), join_path(output_dir, "segment_moves"))
+    return moves
+
+
+def _readable_ratings(lines: DataFrame) -> DataFrame:
+    return parse_rating_lines(lines).filter(F.col("n_fields") <= len(RATING_FIELDS))
 
 
 def _label(readers: DataFrame, points: DataFrame, fits: Mapping[int, Clustering]) -> DataFrame:
@@ -84,12 +116,6 @@ def _label(readers: DataFrame, points: DataFrame, fits: Mapping[int, Clustering]
     return assign(readers, settled.centres)
 
 
-def _affordable_silhouettes(points: DataFrame, fits: Mapping[int, Clustering]) -> DataFrame:
-    compared = {k: fit for k, fit in fits.items() if k in selection.SILHOUETTE_COUNTS}
-    exact = points.count() <= MOST_EXACT_POINTS
-    return selection.silhouette_curve(points, compared, exact).withColumn("is_exact", F.lit(exact))
-
-
 def _publish_segments(labelled: DataFrame, output_dir: str) -> DataFrame:
     profile = cluster_profile(labelled)
     named = with_personas(profile, profile).coalesce(1)

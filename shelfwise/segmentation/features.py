@@ -40,9 +40,14 @@ def eligible_readers(features: DataFrame, min_rated: int = MIN_RATED) -> DataFra
 def standardize(features: DataFrame) -> DataFrame:
     """Add each feature's z-score by the population deviation; 0 if the feature is constant."""
     features = materialize(features)
+    return features.withColumns(z_scores(features))
+
+
+def z_scores(features: DataFrame) -> dict[str, Column]:
+    """By axis, the expression that puts a feature on the scale of these readers."""
     moments = features.agg(*[F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES])
     scores = (_z_score(name, *moment) for name, moment in zip(FEATURES, moments.first()))
-    return features.withColumns(dict(zip(AXES, scores)))
+    return dict(zip(AXES, scores))
 
 
 def _z_score(name: str, mean: float | None, deviation: float | None) -> Column:

@@ -2,7 +2,8 @@
 
 Choosing the number of segments takes 9 counts times 10 starts. MLlib would scan the points for
 every iteration of each of those 90 fits. Here all fits advance together in one scan per iteration,
-and they start from centres found on a small grid summary, so that few iterations are left.
+and they start from centres fitted to a few hundred weighted candidates, so
+that few iterations are left.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -16,16 +17,14 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.centres import fit_centres, squared_distances, weighted_sums
 from shelfwise.functions.vectors import stack_columns
-from shelfwise.segmentation.features import AXES, grid_cells
+from shelfwise.segmentation.features import AXES
+from shelfwise.segmentation.seeding import squares_by_axis, weighted_candidates
 
 Centres = Sequence[Sequence[float]] | np.ndarray
 
 MAX_ITERATIONS = 300
 _TOLERANCE = 1e-4
 _TRIES_PER_START = 3
-_FIRST_WIDTH, _FINEST_WIDTH = 0.125, 1e-12
-# Quartering the width gives at most 64 times the cells, so the search can't skip this range.
-_FEWEST_CELLS, _MOST_CELLS = 128, 8192
 _SUMS = ("weight", "square", *AXES)
 
 
@@ -71,13 +70,12 @@ def fit_kmeans(
 ) -> dict[int, Clustering]:
     """The best of ``starts`` fits for each cluster count that the ``distinct_points`` allow."""
     counts = list(counts)
-    summary = _grid_summary(points, max(counts))
-    cells, weights = stack_columns(summary, AXES), summary["weight"].to_numpy().astype(float)
+    candidates = weighted_candidates(points, max(counts), starts, seed)
     seeds = [
         _starting_centres(cells, weights, k, np.random.default_rng([seed, k, start]))
         for k in counts
+        for start, (cells, weights) in enumerate(candidates)
         if k <= len(cells)
-        for start in range(starts)
     ]
     different = {centres.tobytes(): centres for centres in seeds}
 
@@ -91,28 +89,12 @@ def fit_kmeans(
 def _starting_centres(
     cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
 ) -> np.ndarray:
-    """The best of a few fits to the summary, sorted so that equal solutions look equal."""
+    """The best of a few fits to the candidates, sorted so that equal solutions look equal."""
     tries = (fit_centres(cells, weights, k, random) for _ in range(_TRIES_PER_START))
     centres = min(tries, key=lambda tried: squared_distances(tried, cells).min(axis=0) @ weights)
     return centres[np.lexsort(centres.T[::-1])]
 
 
-def _grid_summary(points: DataFrame, most_clusters: int) -> pa.Table:
-    """A summary with enough cells to seed from, and never more than a fixed number of them."""
-    if most_clusters > _FEWEST_CELLS:
-        raise ValueError(f"At most {_FEWEST_CELLS} segments are supported")
-    width = _FIRST_WIDTH
-    while True:
-        cells = grid_cells(points, width).limit(_MOST_CELLS + 1).toArrow()
-        can_be_finer = width > _FINEST_WIDTH and (cells["n_points"].to_numpy() > 1).any()
-        if len(cells) > _MOST_CELLS:
-            width *= 2
-        elif len(cells) < _FEWEST_CELLS and can_be_finer:
-            width /= 4
-        else:
-            return cells.sort_by([(axis, "ascending") for axis in AXES])
-
-
 def refine(
     points: DataFrame,
     starts: Sequence[Centres],
@@ -160,9 +142,7 @@ def _cluster_totals(tagged: DataFrame, fits: dict[int, np.ndarray]) -> pa.Table:
 def _totals_in_batch(batch: pa.RecordBatch, fit: int, centres: np.ndarray) -> pa.Table:
     """Each cluster's weight, and its points' weighted squared and plain offsets from the centre."""
     points, k = stack_columns(batch, AXES), len(centres)
-    # Term by term, as in ``nearest``: a matrix product would break exact ties by chance.
-    squares = sum((points[:, [axis]] - centres[:, axis]) ** 2 for axis in range(len(AXES)))
-    labels = squares.argmin(axis=1)
+    labels = squares_by_axis(points, centres).argmin(axis=1)
     offsets = points - centres[labels]
     values = np.column_stack([np.ones(len(points)), np.sum(offsets**2, axis=1), offsets])
     sums = weighted_sums(values, batch["weight"].to_numpy(), labels, k)

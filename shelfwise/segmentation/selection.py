@@ -24,12 +24,16 @@ def inertia_curve(spark: SparkSession, fits: Mapping[int, Clustering]) -> DataFr
 def silhouette_curve(
     points: DataFrame, fits: Mapping[int, Clustering], exact: bool = True
 ) -> DataFrame:
-    """The error and the mean silhouette for each ``k``; estimated to 0.01 unless ``exact``."""
+    """The error and the mean ``silhouette`` for each ``k``.
+
+    Unless ``exact``, the last column is an ``estimated_silhouette``, which is within 0.01.
+    """
     measure = exact_silhouettes if exact else estimated_silhouettes
     clusters = measure(points, [fit.centres for fit in fits.values()]).collect() if fits else []
     overall = {row.k: row.overall for row in clusters}
     rows = [(k, fit.n_users, fit.inertia, overall[k]) for k, fit in fits.items()]
-    schema = "k int, n_users bigint, inertia double, silhouette double"
+    name = "silhouette" if exact else "estimated_silhouette"
+    schema = f"k int, n_users bigint, inertia double, {name} double"
     return small_table(points.sparkSession, rows, schema)
 
 
@@ -45,7 +49,7 @@ def choose_count(curve: DataFrame) -> DataFrame:
     ``sag`` is how far the error lies below the straight line between the curve's ends, as a share
     of the whole fall. Elbows are rarely sharp, so the silhouette decides among the deepest points.
     """
-    points = sorted(curve.collect())
+    points, silhouette = sorted(curve.collect()), curve.columns[-1]
     sags = [0.0] * len(points)
     if len(points) > 2 and points[0].inertia > points[-1].inertia:
         first, last = points[0], points[-1]
@@ -55,7 +59,7 @@ def choose_count(curve: DataFrame) -> DataFrame:
             for point in points
         ]
     elbow = [point for point, sag in zip(points, sags) if sag >= _ELBOW_SHARE * max(sags)]
-    chosen = max(elbow, key=lambda point: point.silhouette, default=None)
+    chosen = max(elbow, key=lambda point: point[silhouette], default=None)
     return small_table(
         curve.sparkSession,
         [(*point, sag, point in elbow, point is chosen) for point, sag in zip(points, sags)],

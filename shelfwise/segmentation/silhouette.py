@@ -7,7 +7,7 @@ clusterings from the same distances, and no pair of points ever becomes a row.
 
 import math
 from collections.abc import Sequence
-from itertools import accumulate, pairwise
+from itertools import accumulate, combinations_with_replacement, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,9 @@ TILE_SIDE = 65_536
 _FEWEST_POINTS = 512
 _DISTANCES_AT_ONCE = 1 << 18
 _FIRST_WIDTH = 0.125
+_OWN = (*AXES, "weight", "slots")
+_WITH_SUMS = "".join(f"{axis} double, " for axis in AXES)
+_WITH_SUMS += "weight bigint, slots array<int>, sums array<double>"
 _RESULT = "k int, cluster int, n_users bigint, silhouette double, overall double"
 
 
@@ -46,8 +49,7 @@ def exact_silhouettes(
     ``distinct_points``; beyond some millions of them, use ``estimated_silhouettes``.
     """
     slots = _Slots(points, clusterings)
-    targets = slots.points.withColumn("variance", F.lit(0.0))
-    with_sums = _distance_sums(slots.points, targets, slots.count, tile_side)
+    with_sums = _mutual_distance_sums(slots.points, slots.count, tile_side)
     (silhouettes,) = slots.means(with_sums, slots.silhouette(F.col("sums"), F.col("sums")))
     return slots.report(silhouettes)
 
@@ -123,6 +125,23 @@ class _Slots:
         return small_table(self.points.sparkSession, rows, _RESULT)
 
 
+def _mutual_distance_sums(points: DataFrame, n_slots: int, tile_side: int) -> DataFrame:
+    """``_distance_sums`` to the points themselves. Two blocks meet once, and both get sums."""
+    n_points, cores = points.count(), points.sparkSession.sparkContext.defaultParallelism
+    to_fill_cores = min(math.isqrt(2 * cores), n_points // _FEWEST_POINTS)
+    n = max(1, math.ceil(n_points / tile_side), to_fill_cores)
+    block, other = block_of(n, *AXES), F.col("other")
+    row, column = F.greatest(block, other), F.least(block, other)
+    tile = (row * (row + 1) / 2 + column).cast("int")
+    met = points.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1))))
+    lower, higher = (
+        place_tiles(met.filter(side).select(tile.alias("tile"), *_OWN), n * (n + 1) // 2)
+        for side in (block <= other, block > other)
+    )
+    sums = combine_tiles(lower, higher, lambda a, b: _sums_both_ways(a, b, n_slots), _WITH_SUMS)
+    return sums if n == 1 else _added_up(sums, n_slots)
+
+
 def _distance_sums(
     points: DataFrame, targets: DataFrame, n_slots: int, tile_side: int
 ) -> DataFrame:
@@ -131,31 +150,59 @@ def _distance_sums(
     columns = max(1, math.ceil(targets.count() / tile_side))
     across = F.explode(tiles_in_row(block_of(rows, *AXES), columns)).alias("tile")
     down = F.explode(tiles_in_column(block_of(columns, *AXES), rows, columns)).alias("tile")
-    own = [*AXES, "weight", "slots"]
-    partial_sums = combine_tiles(
-        place_tiles(points.select(across, *own), rows * columns),
-        place_tiles(targets.select(down, *own, "variance"), rows * columns),
-        lambda left, right: _sums_in_tile(left.select(own), right, n_slots),
-        "".join(f"{axis} double, " for axis in AXES)
-        + "weight bigint, slots array<int>, sums array<double>",
+    sums = combine_tiles(
+        place_tiles(points.select(across, *_OWN), rows * columns),
+        place_tiles(targets.select(down, *_OWN, "variance"), rows * columns),
+        lambda left, right: _sums_one_way(left, right, n_slots),
+        _WITH_SUMS,
     )
-    if columns == 1:
-        return partial_sums
+    return sums if columns == 1 else _added_up(sums, n_slots)
+
+
+def _added_up(partial_sums: DataFrame, n_slots: int) -> DataFrame:
     totals = F.array(*[F.sum(F.col("sums")[slot]) for slot in range(n_slots)])
-    return partial_sums.groupBy(*own).agg(totals.alias("sums"))
+    return partial_sums.groupBy(*_OWN).agg(totals.alias("sums"))
+
+
+def _slot_weights(points: pa.Table, n_slots: int) -> np.ndarray:
+    weights = np.zeros((len(points), n_slots))
+    np.put_along_axis(weights, to_matrix(points["slots"]), stack_columns(points, ["weight"]), 1)
+    return weights
 
 
-def _sums_in_tile(points: pa.Table, targets: pa.Table, n_slots: int) -> pa.Table:
+def _strips(start: int, stop: int) -> list[slice]:
+    side = math.isqrt(_DISTANCES_AT_ONCE)
+    return [slice(first, min(first + side, stop)) for first in range(start, stop, side)]
+
+
+def _distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    squares = squared_distances(points, others)
+    return np.sqrt(squares, out=squares)
+
+
+def _sums_one_way(points: pa.Table, targets: pa.Table, n_slots: int) -> pa.Table:
     # A fourth coordinate, 0 for the points, adds each target's variance to its squared distances.
     origins = np.column_stack([stack_columns(points, AXES), np.zeros(len(points))])
     ends = np.column_stack([stack_columns(targets, AXES), np.sqrt(targets["variance"].to_numpy())])
-    weights = np.zeros((len(ends), n_slots))
-    np.put_along_axis(weights, to_matrix(targets["slots"]), stack_columns(targets, ["weight"]), 1)
-
-    sums = np.zeros((len(origins), n_slots))
-    side = math.isqrt(_DISTANCES_AT_ONCE)
-    for i in range(0, len(origins), side):
-        for j in range(0, len(ends), side):
-            squares = squared_distances(origins[i : i + side], ends[j : j + side])
-            sums[i : i + side] += np.sqrt(squares, out=squares) @ weights[j : j + side]
-    return points.append_column("sums", to_vectors(sums))
+    weights, sums = _slot_weights(targets, n_slots), np.zeros((len(origins), n_slots))
+    for i, j in product(_strips(0, len(origins)), _strips(0, len(ends))):
+        sums[i] += _distances(origins[i], ends[j]) @ weights[j]
+    return points.select(_OWN).append_column("sums", to_vectors(sums))
+
+
+def _sums_both_ways(lower: pa.Table, higher: pa.Table, n_slots: int) -> pa.Table:
+    """The sums between two blocks, or within one if its tile lies on the triangle's diagonal."""
+    both = pa.concat_tables([lower, higher])
+    tile = both["tile"][0].as_py()
+    if math.isqrt(8 * tile + 9) ** 2 == 8 * tile + 9:
+        meetings = combinations_with_replacement(_strips(0, len(lower)), 2)
+    else:
+        meetings = product(_strips(0, len(lower)), _strips(len(lower), len(both)))
+    points, weights = stack_columns(both, AXES), _slot_weights(both, n_slots)
+    sums = np.zeros_like(weights)
+    for i, j in meetings:
+        distances = _distances(points[i], points[j])
+        sums[i] += distances @ weights[j]
+        if i != j:
+            sums[j] += distances.T @ weights[i]
+    return both.select(_OWN).append_column("sums", to_vectors(sums))
