@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfwise.operators.joins import stack
 from shelfwise.scratch import scratch_scope
 from shelfwise.session import small_table
 from shelfwise.sources.publishing import current_versions, new_version
-from shelfwise.storage import join_path
+from shelfwise.storage import folder_bytes, join_path
 
 _SNAPSHOT = "-snapshot"
 
@@ -40,8 +39,9 @@ class UpsertTable:
 
     A later batch's row replaces an earlier one, unless ``combine`` is given: that aggregates the
     rows of all batches to one per key. A batch publishes only its own rows, so its cost doesn't
-    grow with the table. Every ``snapshot_every`` batches the whole table is written instead, which
-    bounds what a read has to merge.
+    grow with the table. Every ``snapshot_every`` batches the changes are weighed, and if they have
+    outgrown the last snapshot, the whole table is written instead. That bounds what a read has to
+    merge, and keeps all snapshots together within twice the size of all changes.
     """
 
     path: str
@@ -51,32 +51,41 @@ class UpsertTable:
     snapshot_every: int = 32
 
     def write(self, changed: DataFrame, batch_id: int) -> None:
-        path = _batch_path(self.path, batch_id)
-        if batch_id % self.snapshot_every:
-            _publish(self._merge([changed]), path)
-        else:
-            earlier = self._parts(changed.sparkSession, before=posixpath.basename(path))
-            _publish(self._merge([*earlier, changed]), path + _SNAPSHOT)
+        spark, path = changed.sparkSession, _batch_path(self.path, batch_id)
+        if batch_id % self.snapshot_every == 0:
+            earlier = self._folders(spark, before=posixpath.basename(path))
+            sizes = [folder_bytes(spark, folder) for folder in earlier]
+            if sizes and sum(sizes[1:]) >= sizes[0]:
+                latest = changed.withColumn("_batch", F.lit(batch_id))
+                rows = self._versions(spark, earlier).unionByName(latest, allowMissingColumns=True)
+                _publish(self._merge(rows), path + _SNAPSHOT)
+                return
+        _publish(self.combine(changed) if self.combine else changed, path)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._merge(self._parts(spark) or [small_table(spark, [], self.schema)])
+        folders = self._folders(spark)
+        if not folders:
+            return small_table(spark, [], self.schema)
+        return self._merge(self._versions(spark, folders))
 
-    def _parts(self, spark: SparkSession, before: str | None = None) -> list[DataFrame]:
-        """The last snapshot and the batches after it, oldest first."""
+    def _folders(self, spark: SparkSession, before: str | None = None) -> list[str]:
+        """The last snapshot, or else the first batch, and the batches after it."""
         folders: list[str] = []
         for path, folder in current_versions(spark, join_path(self.path, "batch-*")).items():
             if before is None or posixpath.basename(path) < before:
-                folders = [folder] if path.endswith(_SNAPSHOT) else [*folders, folder]
-        return [spark.read.schema(self.schema).parquet(folder) for folder in folders]
+                folders = [] if path.endswith(_SNAPSHOT) else folders
+                folders.append(folder)
+        return folders
+
+    def _versions(self, spark: SparkSession, folders: list[str]) -> DataFrame:
+        batch = F.regexp_extract("_metadata.file_path", r".*/batch-(\d+)", 1).cast("long")
+        return spark.read.schema(self.schema).parquet(*folders).withColumn("_batch", batch)
 
-    def _merge(self, parts: list[DataFrame]) -> DataFrame:
+    def _merge(self, versions: DataFrame) -> DataFrame:
         if self.combine:
-            return self.combine(stack(parts))
-        if len(parts) == 1:
-            return parts[0]
-        columns = parts[0].columns
-        versions = stack(part.withColumn("_part", F.lit(i)) for i, part in enumerate(parts))
-        newest = [F.max_by(name, "_part").alias(name) for name in columns if name not in self.key]
+            return self.combine(versions.drop("_batch"))
+        columns = versions.drop("_batch").columns
+        newest = [F.max_by(name, "_batch").alias(name) for name in columns if name not in self.key]
         return versions.groupBy(*self.key).agg(*newest).select(*columns)
 
 
