@@ -6,9 +6,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.plans.recommender import run_recommender, run_walkthrough
+from shelfwise.operators.parsing import valid_ratings
+from shelfwise.plans.catalog import read_catalog
+from shelfwise.plans.preparation import parse_rating_files
+from shelfwise.plans.recommender import recommend_to_reader, run_recommender, run_walkthrough
+from shelfwise.plans.retraining import retrain_on_delivery
 from shelfwise.plans.segmentation import run_segmentation
 from shelfwise.queries import files, preparation, profiling, rankings, scoring, segments, training
+from shelfwise.recommender.retrieval import DEFAULT_TOP_N
 from shelfwise.recommender.training import DEFAULT_SETTINGS, TrainingSettings
 from shelfwise.session import build_session
 from shelfwise.sources.publishing import publish_table
@@ -16,6 +21,8 @@ from shelfwise.sources.tables import stream_table
 from shelfwise.streaming.aggregates import live_features, live_popularity, live_ratings
 from shelfwise.streaming.ingest import RatingIngest
 
+BOOK_DELIMITERS = {"semicolon": ";", "comma": ",", "detect": None}
+
 # Each stream's job, and the table whose rows arrive in its inbox.
 STREAMS = {
     "ingest": (RatingIngest, "rating_lines"),
@@ -49,6 +56,8 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         for path in paths:
             subparser.add_argument(f"--{path}", required=True, metavar="PATH")
+        if "books" in paths and name != "segment":
+            subparser.add_argument("--book-delimiter", choices=BOOK_DELIMITERS, default="semicolon")
         return subparser
 
     recommend = command("recommend", _recommend, "books", "ratings", "output")
@@ -56,7 +65,12 @@ def _parser() -> argparse.ArgumentParser:
     recommend.add_argument("--factors", type=int, default=DEFAULT_SETTINGS.n_factors)
     recommend.add_argument("--passes", type=int, default=DEFAULT_SETTINGS.passes)
     recommend.add_argument("--penalty", type=float, default=DEFAULT_SETTINGS.penalty)
-    command("segment", _segment, "books", "ratings", "readers", "output")
+    suggest = command("suggest", _suggest, "model", "books", "ratings", "output")
+    suggest.add_argument("--user", type=int, required=True)
+    suggest.add_argument("--top", type=int, default=DEFAULT_TOP_N)
+    command("retrain", _retrain, "data", "books", "ratings", "output")
+    segment = command("segment", _segment, "books", "ratings", "readers", "output")
+    segment.add_argument("--estimate-silhouettes", action="store_true", help="in linear time")
     stream = command("stream", _stream, "inbox", "output")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--interval", help="such as '1 minute'; without it, stop when caught up")
@@ -72,12 +86,29 @@ def _recommend(args: argparse.Namespace) -> None:
     """Train, evaluate and save the recommender."""
     job = run_walkthrough if args.walkthrough else run_recommender
     settings = TrainingSettings(args.factors, args.passes, args.penalty)
-    job(build_session(), args.books, args.ratings, args.output, settings).show()
+    delimiter = BOOK_DELIMITERS[args.book_delimiter]
+    job(build_session(), args.books, args.ratings, args.output, settings, delimiter).show()
+
+
+def _suggest(args: argparse.Namespace) -> None:
+    """List one reader's best unseen books from a saved model."""
+    spark = build_session()
+    ratings = valid_ratings(parse_rating_files(spark, args.ratings))
+    books = read_catalog(spark, args.books, BOOK_DELIMITERS[args.book_delimiter])
+    best = recommend_to_reader(args.model, ratings, books, args.user, args.output, args.top)
+    best.orderBy("rank").show()
+
+
+def _retrain(args: argparse.Namespace) -> None:
+    """Add a delivery to a data folder's ratings, retrain, and keep the better model."""
+    paths, delimiter = (args.data, args.books, args.ratings), BOOK_DELIMITERS[args.book_delimiter]
+    retrain_on_delivery(build_session(), *paths, args.output, book_delimiter=delimiter).show()
 
 
 def _segment(args: argparse.Namespace) -> None:
     """Label the active readers with four segments."""
-    run_segmentation(build_session(), args.books, args.ratings, args.readers, args.output).show()
+    paths = args.books, args.ratings, args.readers, args.output
+    run_segmentation(build_session(), *paths, not args.estimate_silhouettes).show()
 
 
 def _stream(args: argparse.Namespace) -> None:

@@ -1,6 +1,6 @@
 """Ready-made queries over a data folder. Each takes ``(spark, data_dir)`` and returns a DataFrame.
 
-A query that publishes something does so in its own folder below ``spark.checkpoint.dir``; call the
-job in ``shelfwise.plans`` to choose the place. Beside each module, ``<module>_sql`` states the same
+A query that publishes something does so at its ``outputs.output_path``; call the job in
+``shelfwise.plans`` to choose another place. Beside each module, ``<module>_sql`` states the same
 results in DuckDB SQL wherever SQL can, and the tests hold the two against each other.
 """

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators import parsing, validation
 from shelfwise.operators.joins import stack
 from shelfwise.plans import catalog, preparation
-from shelfwise.scratch import fresh_folder
+from shelfwise.queries.outputs import output_path
 from shelfwise.sources.lines import read_lines
 from shelfwise.sources.publishing import publish_table
 from shelfwise.sources.schemas import BOOK_FIELDS, RATING_FIELDS, READER_FIELDS
@@ -64,18 +64,19 @@ def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_load_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the book files into a clean, typed catalogue table."""
     books_path = table_path(data_dir, "book_lines")
-    return catalog.load_catalog(spark, books_path, fresh_folder(spark, "catalog"))
+    return catalog.load_catalog(spark, books_path, output_path(spark, data_dir, "catalog_load_run"))
 
 
 def books_file_cleanup_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the book files with only their eight-field lines, and read the result back."""
     books_path = table_path(data_dir, "book_lines")
-    return catalog.clean_book_files(spark, books_path, fresh_folder(spark, "clean-books"))
+    output_dir = output_path(spark, data_dir, "books_file_cleanup_run")
+    return catalog.clean_book_files(spark, books_path, output_dir)
 
 
 def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the book files into a published copy of the stored catalogue."""
-    catalog_path = fresh_folder(spark, "catalog")
+    catalog_path = output_path(spark, data_dir, "catalog_upsert")
     publish_table(read_table(spark, data_dir, "books"), catalog_path)
     return catalog.merge_delivery(spark, table_path(data_dir, "book_lines"), catalog_path)
 
@@ -95,10 +96,12 @@ def preparation_funnel_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_table_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the rating files into a clean, filtered and densely indexed training table."""
     ratings_path = table_path(data_dir, "rating_lines")
-    return preparation.build_training_table(spark, ratings_path, fresh_folder(spark, "training"))
+    output_dir = output_path(spark, data_dir, "training_table_run")
+    return preparation.build_training_table(spark, ratings_path, output_dir)
 
 
 def exploration_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bin the rating files' core ratings, reader activity, book activity and book means."""
     ratings_path = table_path(data_dir, "rating_lines")
-    return preparation.explore_ratings(spark, ratings_path, fresh_folder(spark, "exploration"))
+    output_dir = output_path(spark, data_dir, "exploration_run")
+    return preparation.explore_ratings(spark, ratings_path, output_dir)

@@ -7,11 +7,10 @@ from shelfwise.operators.catalog import with_details
 from shelfwise.operators.indexing import build_dictionaries
 from shelfwise.operators.support import stable_core_ratings
 from shelfwise.queries.inputs import read_core, read_explicit
-from shelfwise.scratch import fresh_folder, materialize
-from shelfwise.session import run_together
+from shelfwise.queries.outputs import output_path
+from shelfwise.scratch import materialize
 from shelfwise.sources.publishing import publish_table
 from shelfwise.sources.tables import read_table
-from shelfwise.storage import join_path
 
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,15 +68,9 @@ def enrich_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a fifth of each reader's core ratings as test and the rest as train; return both."""
-    split = materialize(splitting.holdout_split(materialize(read_core(spark, data_dir))))
-    train, test = splitting.separate_sides(split)
-    output_dir = fresh_folder(spark, "holdout")
-    published = run_together(
-        spark,
-        lambda: publish_table(train, join_path(output_dir, "train")),
-        lambda: publish_table(test, join_path(output_dir, "test")),
-    )
-    return splitting.recombine_sides(*published)
+    split = splitting.holdout_split(materialize(read_core(spark, data_dir)))
+    path = output_path(spark, data_dir, "holdout_split")
+    return splitting.recombine_sides(*splitting.separate_sides(publish_table(split, path, "side")))
 
 
 def split_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,9 @@ from shelfwise.operators import popularity, readers
 from shelfwise.operators.catalog import with_details
 from shelfwise.plans.recommender import publish_popular_books
 from shelfwise.queries.inputs import read_core, read_explicit
+from shelfwise.queries.outputs import output_path
 from shelfwise.recommender.retrieval import DEFAULT_TOP_N
-from shelfwise.scratch import fresh_folder, materialize, standing_folder
+from shelfwise.scratch import materialize
 from shelfwise.sources.csv_files import publish_report, read_report
 from shelfwise.sources.tables import read_table, table_path
 
@@ -27,14 +28,14 @@ def popular_books(spark: SparkSession, data_dir: str) -> DataFrame:
 def popular_books_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the 20 most popular books of the delivered files."""
     paths = table_path(data_dir, "book_lines"), table_path(data_dir, "rating_lines")
-    return publish_popular_books(spark, *paths, fresh_folder(spark, "popular-books"))
+    return publish_popular_books(spark, *paths, output_path(spark, data_dir, "popular_books_run"))
 
 
 def write_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all popularity scores with book details as CSV, and read the files back."""
     scores, books = popularity_scores(spark, data_dir), read_table(spark, data_dir, "books")
     report = with_details(scores, books, ["title", "author", "pub_year"])
-    path = standing_folder(spark, "popularity-report", data_dir)
+    path = output_path(spark, data_dir, "write_report_csv")
     publish_report(report, path)
     return read_report(spark, path, report.schema)
 

@@ -1,18 +1,23 @@
 """Queries that use the data folder's stored model."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.operators.catalog import with_details
 from shelfwise.operators.cleaning import identified_ratings
 from shelfwise.operators.indexing import id_coverage
 from shelfwise.operators.popularity import popularity_scores
+from shelfwise.operators.profiling import rating_counts
+from shelfwise.plans.recommender import recommend_to_reader
 from shelfwise.queries.inputs import read_core, read_explicit
-from shelfwise.recommender import evaluation, serving
+from shelfwise.queries.outputs import output_path
+from shelfwise.recommender import evaluation, serving, similarity
 from shelfwise.recommender import model as models
+from shelfwise.recommender.backtest import backtest
 from shelfwise.recommender.fold_in import fold_in_users
 from shelfwise.recommender.retrieval import Recommender
 from shelfwise.recommender.shortlists import recommend_from_shortlists
-from shelfwise.scratch import fresh_folder, materialize, standing_folder
+from shelfwise.scratch import materialize
 from shelfwise.sources.csv_files import publish_report
 from shelfwise.sources.publishing import publish_table
 from shelfwise.sources.tables import read_table, spread
@@ -20,7 +25,7 @@ from shelfwise.sources.tables import read_table, spread
 
 def save_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the model, load it again and account for every weight of the loaded copy."""
-    path = standing_folder(spark, "model", data_dir)
+    path = output_path(spark, data_dir, "save_model")
     models.save_model(models.read_model(spark, data_dir), path)
     return models.load_model(spark, path).parameter_summary()
 
@@ -56,15 +61,39 @@ def precision_recall_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
 def metrics_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the model's six quality metrics on the core ratings."""
     metrics = evaluation.quality_metrics(_scored_core(spark, data_dir))
-    publish_report(metrics, fresh_folder(spark, "metrics"))
+    publish_report(metrics, output_path(spark, data_dir, "metrics_report"))
     return metrics
 
 
+def backtest_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure whether the model or popularity finds the books that readers went on to like."""
+    return backtest(models.read_model(spark, data_dir), materialize(read_core(spark, data_dir)))
+
+
+def similar_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ten books most like each book that the model knows."""
+    return similarity.similar_books(read_table(spark, data_dir, "book_factors"))
+
+
+def recommend_for_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the model's most active reader their ten best unseen books, in detail."""
+    ratings, books = read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "books")
+    model = models.read_model(spark, data_dir)
+    counts = rating_counts(read_core(spark, data_dir), "user_id")
+    known = model.users.select("user_id").join(counts, "user_id", "left")
+    reader = known.orderBy(F.desc_nulls_last("n_ratings"), "user_id").first()
+    if reader is None:
+        return with_details(Recommender(model, ratings).for_all(), books)
+    output_dir = output_path(spark, data_dir, "recommend_for_user")
+    return recommend_to_reader(data_dir, ratings, books, reader.user_id, output_dir)
+
+
 def recommend_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each request with its best unseen books in detail, and report unknown readers."""
     model = models.read_model(spark, data_dir)
     requests = serving.distinct_requests(read_table(spark, data_dir, "rec_requests"))
-    publish_table(serving.from_unknown_users(requests, model), fresh_folder(spark, "unknown-users"))
+    unknown = serving.from_unknown_users(requests, model)
+    publish_table(unknown, output_path(spark, data_dir, "recommend_for_requests"))
     answers = serving.answer_requests(requests, Recommender(model, read_core(spark, data_dir)))
     return with_details(answers, read_table(spark, data_dir, "books"))
 
@@ -93,7 +122,7 @@ def fold_in_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the readers that the model lacks, save it with them added, and report on their fit."""
     ratings = read_table(spark, data_dir, "ratings")
     folded = fold_in_users(models.read_model(spark, data_dir), ratings)
-    models.save_model(folded.model, fresh_folder(spark, "model"))
+    models.save_model(folded.model, output_path(spark, data_dir, "fold_in_new_users"))
     return folded.report
 
 

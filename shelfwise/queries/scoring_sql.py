@@ -89,6 +89,8 @@ ANSWERS = f"""
     WITH {CORE}, {_unseen_ranked("core")}, {_REQUESTS}
     SELECT request_id, unseen.* FROM requests JOIN unseen USING (user_id) WHERE rank <= top_n"""
 
+UNKNOWN_READERS_REQUESTS = f"WITH {_REQUESTS} FROM requests ANTI JOIN user_factors USING (user_id)"
+
 ANSWERS_WITH_DETAILS = f"""
     WITH answers AS ({ANSWERS}), {TITLED}
     SELECT answers.*, title, author, pub_year, publisher
@@ -105,3 +107,56 @@ ANSWERS_WITH_FALLBACK = f"""
     FROM (SELECT * FROM cold, popularity) ANTI JOIN explicit USING (user_id, isbn)
     WINDOW by_request AS (PARTITION BY request_id ORDER BY popularity_score DESC, isbn)
     QUALIFY rank <= top_n"""
+
+MOST_ACTIVE_READERS_BOOKS = f"""
+    WITH {CORE}, {_unseen_ranked("core")}, {TITLED},
+    reader AS (
+        SELECT user_id FROM user_factors LEFT JOIN core USING (user_id)
+        GROUP BY user_id ORDER BY count(seq) DESC, user_id LIMIT 1)
+    SELECT unseen.*, title, author, pub_year, publisher
+    FROM unseen SEMI JOIN reader USING (user_id) LEFT JOIN titled USING (isbn) WHERE rank <= 10"""
+
+MOST_SIMILAR_BOOKS = """
+    WITH vectors AS (
+        SELECT isbn, factors::DOUBLE[] AS v, sqrt(list_dot_product(v, v)) AS norm
+        FROM book_factors WHERE norm > 0),
+    pairs AS (
+        SELECT a.isbn, b.isbn AS similar_isbn,
+               list_dot_product(a.v, b.v) / (a.norm * b.norm) AS similarity
+        FROM vectors a JOIN vectors b ON a.isbn <> b.isbn)
+    SELECT isbn, (row_number() OVER by_book)::INTEGER AS rank, similar_isbn, similarity FROM pairs
+    WINDOW by_book AS (PARTITION BY isbn ORDER BY similarity DESC, similar_isbn)
+    QUALIFY rank <= 10"""
+
+BACKTEST_QUALITY = f"""
+    WITH {CORE},
+    split AS (
+        SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY seq DESC)
+                  <= greatest(1, count(*) OVER (PARTITION BY user_id) // 5) AS hidden
+        FROM core),
+    history AS (FROM split WHERE NOT hidden),
+    targets AS (
+        SELECT DISTINCT user_id, isbn, true AS is_hit
+        FROM split ANTI JOIN history USING (user_id, isbn) SEMI JOIN user_factors USING (user_id)
+        WHERE hidden AND rating >= 7),
+    graded AS (SELECT user_id, count(*) AS n_targets FROM targets GROUP BY user_id),
+    popular AS (
+        SELECT isbn, avg(rating) * ln(1 + count(*)) AS score
+        FROM history GROUP BY isbn HAVING count(*) >= 20),
+    {_unseen_ranked("history")},
+    lists AS (
+        SELECT 'model' AS recommender, user_id, isbn, rank FROM unseen
+        UNION ALL
+        SELECT 'popularity', user_id, isbn,
+               row_number() OVER (PARTITION BY user_id ORDER BY score DESC, isbn)
+        FROM (FROM graded, popular) ANTI JOIN history USING (user_id, isbn)),
+    cutoffs AS (SELECT unnest([5, 10]) AS k, (SELECT count(*) FROM graded) AS n_users),
+    listed AS (
+        SELECT recommender, k, isbn, is_hit, n_targets
+        FROM lists JOIN graded USING (user_id) LEFT JOIN targets USING (user_id, isbn)
+        JOIN cutoffs ON rank <= k)
+    SELECT recommender, k, n_users, count(DISTINCT isbn) AS n_books,
+           count(is_hit) / k / greatest(n_users, 1) AS precision_at_k,
+           coalesce(sum(1 / n_targets) FILTER (is_hit), 0) / greatest(n_users, 1) AS recall_at_k
+    FROM (SELECT unnest(['model', 'popularity']) AS recommender, * FROM cutoffs)
+    LEFT JOIN listed USING (recommender, k) GROUP BY recommender, k, n_users"""

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.plans.segmentation import run_segmentation, segment_readers
-from shelfwise.scratch import fresh_folder
+from shelfwise.plans.segmentation import run_segmentation, segment_readers, track_migration
+from shelfwise.queries.outputs import output_path
 from shelfwise.segmentation import profiles, selection
 from shelfwise.segmentation.features import distinct_points, reader_features, reader_points
 from shelfwise.segmentation.kmeans import assign, fit_kmeans, refine
@@ -20,7 +20,14 @@ STANDING_CENTRES = ((-0.5, -1.0, 0.0), (-0.5, 0.0, 0.0), (-0.5, 1.0, 0.0), (1.5,
 def segmentation_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from delivered files to four named segments, publishing the evidence for them."""
     paths = [table_path(data_dir, name) for name in ("book_lines", "rating_lines", "reader_lines")]
-    return run_segmentation(spark, *paths, fresh_folder(spark, "segmentation"))
+    return run_segmentation(spark, *paths, output_path(spark, data_dir, "segmentation_run"))
+
+
+def segment_migration_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which standing segment each reader is in before and after the delivered ratings."""
+    ratings, delivery = read_table(spark, data_dir, "ratings"), table_path(data_dir, "rating_lines")
+    output_dir = output_path(spark, data_dir, "segment_migration_run")
+    return track_migration(spark, ratings, delivery, STANDING_CENTRES, output_dir)
 
 
 def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +91,8 @@ def refine_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the eligible readers afresh into four named segments."""
-    return segment_readers(read_table(spark, data_dir, "ratings"), fresh_folder(spark, "segments"))
+    ratings = read_table(spark, data_dir, "ratings")
+    return segment_readers(ratings, output_path(spark, data_dir, "segment_users"))
 
 
 def elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,12 +106,13 @@ def silhouette_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     readers = standardize_features(spark, data_dir)
     points = distinct_points(readers)
     fits = fit_kmeans(points, selection.SILHOUETTE_COUNTS)
-    publish_table(selection.labels_by_count(readers, fits), fresh_folder(spark, "labels"))
+    labels = selection.labels_by_count(readers, fits)
+    publish_table(labels, output_path(spark, data_dir, "silhouette_curve"))
     return selection.silhouette_curve(points, fits)
 
 
 def choose_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick the number of segments: the best separated of the counts at the error curve's elbow."""
+    """Pick, of the counts at the error curve's elbow, that with the best estimated silhouette."""
     points = _points(spark, data_dir)
     fits = fit_kmeans(points, selection.ELBOW_COUNTS)
     return selection.choose_count(selection.silhouette_curve(points, fits, exact=False))

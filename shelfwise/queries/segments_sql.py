@@ -1,6 +1,6 @@
 """The results of the segment queries, stated in DuckDB SQL by brute force."""
 
-from shelfwise.queries.inputs_sql import ELIGIBLE, bin_of, span_of
+from shelfwise.queries.inputs_sql import ELIGIBLE, PARSED_RATINGS, bin_of, span_of
 
 
 def _z_score(feature: str) -> str:
@@ -81,3 +81,26 @@ SEGMENT_SILHOUETTES = f"""
     SELECT cluster, count(*) AS n_users, avg(s) AS silhouette,
            (SELECT avg(s) FROM per_user) AS overall
     FROM per_user GROUP BY cluster"""
+
+
+def _old_z_score(feature: str) -> str:
+    mean, deviation = (f"(SELECT {f}({feature}) FROM eligible)" for f in ("avg", "stddev_pop"))
+    return f"if({deviation} < 1e-12, 0, ({feature} - {mean}) / {deviation})"
+
+
+SEGMENT_MOVES = f"""
+    WITH {_MEMBERS}, {PARSED_RATINGS},
+    later AS (
+        SELECT user_id, count(line_id) AS n_delivered, count(isbn) AS n_rated,
+               avg(rating) AS avg_rating, coalesce(stddev_samp(rating), 0) AS rating_std
+        FROM (FROM ratings UNION ALL BY NAME FROM parsed WHERE n_fields <= 3)
+        WHERE user_id IS NOT NULL AND EXISTS (FROM eligible)
+        GROUP BY user_id HAVING n_rated >= 5 AND avg_rating IS NOT NULL),
+    distances AS (
+        SELECT user_id, n_delivered, cluster AS cluster_after,
+               ({_old_z_score("n_rated")} - x) ** 2 + ({_old_z_score("avg_rating")} - y) ** 2
+               + ({_old_z_score("rating_std")} - z) ** 2 AS square
+        FROM later, centres)
+    SELECT user_id, n_delivered, cluster AS cluster_before, cluster_after
+    FROM distances LEFT JOIN members USING (user_id)
+    QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY square, cluster_after) = 1"""

@@ -26,6 +26,19 @@ def clipped_rmse(predictions: pd.Series, ratings: pd.Series) -> float:
     return float(np.sqrt(np.mean((predictions.clip(1, 10) - ratings) ** 2)))
 
 
+def quality_metrics(test: pd.DataFrame) -> list[float]:
+    """RMSE, MAE, and precision and recall at 5 and at 10, of scored rows."""
+    errors = test.score.clip(1, 10) - test.rating
+    metrics = [clipped_rmse(test.score, test.rating), errors.abs().mean()]
+    ranked = test.sort_values(["score", "isbn", "seq"], ascending=[False, True, True])
+    for k in (5, 10):
+        lists = [ratings >= 7 for _, ratings in ranked.groupby("user_id").rating]
+        counted = [liked for liked in lists if len(liked) >= k and liked.any()]
+        metrics.append(np.mean([liked.head(k).mean() for liked in counted] or 0))
+        metrics.append(np.mean([liked.head(k).sum() / liked.sum() for liked in counted] or 0))
+    return metrics
+
+
 def best_bias_rmse(train: pd.DataFrame, test: pd.DataFrame) -> float:
     """The test error of biases alone, under whichever penalty suits the test rows best."""
     return min(

@@ -1,6 +1,7 @@
 """Holding Spark results against DuckDB."""
 
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -8,6 +9,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from shelfwise.sources.publishing import current_version
 from shelfwise.sources.schemas import TABLES
 from shelfwise.sources.tables import table_path
 
@@ -62,3 +64,26 @@ def rows_of(result: DataFrame) -> Counter:
 
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def report(spark, output: Path | str, name: str = "") -> pd.DataFrame:
+    """The current version of a published report, read without Spark."""
+    folder = Path(current_version(spark, str(Path(output, name))).removeprefix("file:"))
+    parts = sorted(folder.glob("*.csv"))
+    return pd.concat(pd.read_csv(part, dtype={"isbn": str}) for part in parts)
+
+
+def shuffled_bytes(result: DataFrame) -> int:
+    """Compute the result, and add up what the shuffles of its own plan wrote."""
+
+    def written(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        own, children = node.metrics().get("shuffleBytesWritten"), node.children()
+        below = sum(written(children.apply(i)) for i in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    result.toArrow()
+    return written(result._jdf.queryExecution().executedPlan())

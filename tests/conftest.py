@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwise.queries.outputs import OUTPUT_SETTING
 from shelfwise.session import build_session, small_table
 from shelfwise.sources.schemas import LINES, TABLES
 from tests import folders
@@ -12,11 +13,12 @@ pytest.register_assert_rewrite("tests.comparing")
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
+        OUTPUT_SETTING: str(tmp_path_factory.mktemp("results")),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

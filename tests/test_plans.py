@@ -1,21 +1,30 @@
 """The end-to-end jobs, run on real Latin-1 files."""
 
+import shutil
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 import pytest
 
 from shelfwise import cli
+from shelfwise.operators.indexing import MissingIdError
 from shelfwise.operators.splitting import holdout_split
 from shelfwise.plans import catalog, preparation, recommender
-from shelfwise.queries import files_sql, rankings_sql
-from shelfwise.queries.inputs_sql import DELIVERED_CORE, PARSED_RATINGS
-from shelfwise.recommender.model import load_model
+from shelfwise.queries import files_sql, rankings_sql, scoring, scoring_sql, training
+from shelfwise.queries.inputs_sql import DELIVERED_CORE, PARSED_RATINGS, core_of
+from shelfwise.queries.outputs import output_path
+from shelfwise.recommender.model import load_model, read_model
+from shelfwise.recommender.training import TrainingSettings
+from shelfwise.scratch import shared_folder
+from shelfwise.segmentation.features import FEATURES, distinct_points, standardize
+from shelfwise.segmentation.kmeans import fit_kmeans
 from shelfwise.session import small_table
+from shelfwise.sources.csv_files import read_report
 from shelfwise.sources.publishing import current_version, publish_table, read_published
 from shelfwise.sources.tables import read_table, table_path
 from tests import brute_force
-from tests.comparing import assert_matches_sql, frame, rows_of, sql_frame
+from tests.comparing import assert_matches_sql, frame, report, rows_of, sql_frame
 
 
 @pytest.fixture(scope="module")
@@ -31,12 +40,6 @@ def delivery(small_dir, tmp_path_factory) -> dict[str, str]:
     return paths
 
 
-def report(spark, output: Path, name: str) -> pd.DataFrame:
-    folder = Path(current_version(spark, str(output / name)).removeprefix("file:"))
-    parts = sorted(folder.glob("*.csv"))
-    return pd.concat(pd.read_csv(part, dtype={"isbn": str}) for part in parts)
-
-
 def test_text_files_give_the_same_results_as_line_tables(spark, small_dir, delivery, tmp_path):
     books, ratings, output = delivery["books"], delivery["ratings"], str(tmp_path)
     results = {
@@ -62,8 +65,11 @@ def test_merging_a_delivery_twice_changes_nothing(spark, small_dir, delivery, tm
     assert twice.filter("outcome = 'inserted'").isEmpty()
 
 
-def test_the_recommend_command(spark, delivery, tmp_path):
-    paths = ["--books", delivery["books"], "--ratings", delivery["ratings"]]
+def test_the_recommend_and_suggest_commands(spark, small_dir, delivery, tmp_path, tmp_path_factory):
+    books = tmp_path_factory.mktemp("comma-in-header")
+    for file in Path(delivery["books"]).iterdir():
+        (books / file.name).write_bytes(b"id, or " + file.read_bytes())
+    paths = ["--books", str(books), "--ratings", delivery["ratings"]]
     cli.main(["recommend", *paths, "--output", str(tmp_path)])
 
     assert {path.name for path in tmp_path.iterdir()} == {
@@ -75,9 +81,97 @@ def test_the_recommend_command(spark, delivery, tmp_path):
     train, test = rows[rows.side == "train"], rows[rows.side == "test"]
     metrics = report(spark, tmp_path, "metrics").set_index("metric").value
     assert " ".join(metrics.index) == "RMSE MAE Precision@5 Recall@5 Precision@10 Recall@10"
-    assert metrics["RMSE"] == pytest.approx(brute_force.clipped_rmse(test.score, test.rating))
+    assert metrics.tolist() == pytest.approx(brute_force.quality_metrics(test))
     assert metrics["RMSE"] < 0.9 * brute_force.best_bias_rmse(train, test)
 
+    def titles(listed: pd.DataFrame) -> list[list]:
+        return sorted(listed[["rank", "isbn", "title"]].fillna("").to_numpy().tolist())
+
+    popular = sql_frame(rankings_sql.DELIVERED_POPULAR_BOOKS, small_dir)
+    assert titles(report(spark, tmp_path, "popular_books")) == titles(popular)
+
+    user = rows.groupby("user_id").size().idxmax()
+    unseen = [(user, isbn) for isbn in set(rows.isbn) - set(rows[rows.user_id == user].isbn)]
+    candidates = small_table(spark, unseen, "user_id bigint, isbn string")
+    best = frame(load_model(spark, str(tmp_path / "model")).score(candidates)).nlargest(10, "score")
+    listed = report(spark, tmp_path, "recommendations")
+    assert listed.isbn.unique().tolist() == best.isbn.tolist() and listed.title.notna().any()
+
+    suggest = ["suggest", *paths, f"--model={tmp_path / 'model'}", f"--output={tmp_path / 'one'}"]
+    cli.main([*suggest, f"--user={user}"])
+    assert titles(report(spark, tmp_path / "one", "recommendations")) == titles(listed)
+    assert report(spark, tmp_path / "one", "candidate_counts").n_candidates.item() == len(unseen)
+    with pytest.raises(MissingIdError, match="-12345"):
+        cli.main([*suggest, "--user=-12345"])
+
+
+def test_book_files_may_be_separated_by_commas(spark, tmp_path):
+    (tmp_path / "books.csv").write_text('isbn,title\n007,"One, two; three"\n')
+    for delimiter in (",", None):
+        books = catalog.load_catalog(spark, str(tmp_path / "books.csv"), str(tmp_path), delimiter)
+        assert books.first()[:2] == ("007", "One, two; three")
+
+
+def test_a_huge_rating_gives_finite_lists_or_an_error(spark, small_dir, delivery, tmp_path):
+    core = sql_frame(f"WITH {DELIVERED_CORE} SELECT * FROM core ORDER BY line_id", small_dir)
+
+    def run(job, rating: str):
+        ratings = shutil.copytree(delivery["ratings"], tmp_path / rating / "ratings")
+        lines = [f"{user};{isbn};{rating}" for user, isbn in zip(core.user_id[:3], core.isbn)]
+        (ratings / "huge.csv").write_text("\n".join(["header", *lines]))
+        paths = delivery["books"], str(ratings), str(tmp_path / rating)
+        return frame(job(spark, *paths, TrainingSettings(passes=3)))
+
+    listed = run(recommender.run_walkthrough, "1e30")
+    assert len(listed) == 10 and np.isfinite(listed.score).all()
+    with pytest.raises(Exception, match="not finite"):
+        run(recommender.run_recommender, "1e41")
+    assert not (tmp_path / "1e41" / "model").exists()
+
+
+def test_retraining_promotes_the_better_model(spark, small_dir):
+    result = training.retrain_on_delivery_run(spark, small_dir)
+    combined = """(
+        SELECT 'loaded' AS source, seq AS row_id, user_id, isbn, rating::DOUBLE AS rating
+        FROM ratings UNION ALL SELECT 'delivered', line_id, user_id, isbn, rating FROM valid)"""
+    core = f"WITH {PARSED_RATINGS}, {core_of(combined)} SELECT * FROM core"
+    assert_matches_sql(result.select(result.columns[:5]), core, small_dir)
+
+    rows, output = frame(result), output_path(spark, small_dir, "retrain_on_delivery_run")
+    train, test = rows[rows.side == "train"], rows[rows.side == "test"]
+    assert test.groupby("user_id").size().equals((rows.groupby("user_id").size() // 5).clip(1))
+    old, new = (brute_force.clipped_rmse(test[n], test.rating) for n in ("old_score", "new_score"))
+    assert new < min(old, brute_force.best_bias_rmse(train, test)) and rows.promoted.all()
+    assert report(spark, output, "model_errors").rmse.tolist() == pytest.approx([old, new])
+    models = {"old": read_model(spark, small_dir), "new": load_model(spark, f"{output}/model")}
+    for name, model in models.items():
+        assert model.score(result).filter(f"abs(score - {name}_score) > 1e-9").isEmpty()
+    merged = read_published(spark, f"{output}/catalog")
+    assert_matches_sql(merged, files_sql.MERGED_CATALOG, small_dir)
+
+
+def test_queries_publish_at_stable_paths_where_a_rerun_becomes_current(spark, small_dir):
+    path, versions = output_path(spark, small_dir, "metrics_report"), []
+    assert spark.sparkContext.applicationId not in path
+    for session in (spark, spark.newSession()):
+        metrics = scoring.metrics_report(session, small_dir)
+        versions.append(current_version(spark, path))
+    assert versions[0] < versions[1]
+    assert rows_of(read_report(spark, path, metrics.schema)) == rows_of(metrics)
+
+
+def test_requests_of_unknown_readers_are_reported(spark, small_dir):
+    scoring.recommend_for_requests(spark, small_dir)
+    reported = read_published(spark, output_path(spark, small_dir, "recommend_for_requests"))
+    assert_matches_sql(reported, scoring_sql.UNKNOWN_READERS_REQUESTS, small_dir)
+
+
+def test_a_job_frees_its_intermediate_tables(spark, delivery, tmp_path):
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.glob("**/*part-*"))
+    preparation.build_training_table(spark, delivery["ratings"], str(tmp_path))
+    assert set(shared.glob("**/*part-*")) <= before
+
 
 def test_the_walkthrough_recommends_from_its_saved_model(spark, small_dir, delivery, tmp_path):
     paths = delivery["books"], delivery["ratings"], str(tmp_path)
@@ -118,10 +212,19 @@ def test_the_segment_command(spark, small_dir, delivery, tmp_path):
     sizes = report(spark, tmp_path, "segment_profile").set_index("persona").n_users.to_dict()
     assert sizes == dict(labelled.groupBy("persona").count().collect()) and len(sizes) == 4
     assert report(spark, tmp_path, "segment_scatter").n_users.sum() == labelled.count()
-    assert report(spark, tmp_path, "elbow_curve").k.tolist() == list(range(2, 11))
-    assert report(spark, tmp_path, "silhouette_curve").k.tolist() == list(range(2, 7))
     assert len(report(spark, tmp_path, "input_profile")) == 6
 
+    elbow, curve = (report(spark, tmp_path, f"{name}_curve") for name in ("elbow", "silhouette"))
+    assert (elbow.k.tolist(), curve.k.tolist()) == (list(range(2, 11)), list(range(2, 7)))
+    values = sql_frame(features, small_dir)[list(FEATURES)].to_numpy(float)
+    points = (values - values.mean(axis=0)) / values.std(axis=0)
+    independent = [brute_force.best_inertia(points, k) for k in elbow.k]
+    assert elbow.inertia.tolist() == pytest.approx(independent, rel=0.05)
+    fits = fit_kmeans(distinct_points(standardize(labelled)), range(2, 11))
+    for k, silhouette in zip(curve.k, curve.silhouette):
+        labels = brute_force.distances(points, fits[k].centres).argmin(axis=1)
+        assert silhouette == pytest.approx(brute_force.silhouettes(points, labels).mean(), abs=1e-7)
+
 
 def test_the_query_and_list_commands(spark, small_dir, tmp_path, capsys):
     cli.main(["list"])

@@ -88,6 +88,10 @@ STATEMENTS = {
     segments.cluster_scatter: segments_sql.SCATTER_BINS,
     segments.segment_favourites: segments_sql.SEGMENT_FAVOURITES,
     segments.segment_silhouette: segments_sql.SEGMENT_SILHOUETTES,
+    segments.segment_migration_run: segments_sql.SEGMENT_MOVES,
+    scoring.recommend_for_user: scoring_sql.MOST_ACTIVE_READERS_BOOKS,
+    scoring.similar_books: scoring_sql.MOST_SIMILAR_BOOKS,
+    scoring.backtest_recommendations: scoring_sql.BACKTEST_QUALITY,
 }
 
 # A data folder and a broadcast threshold. Without broadcasts, small tables take the large paths.

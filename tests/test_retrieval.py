@@ -11,6 +11,7 @@ from shelfwise.queries.inputs import read_core
 from shelfwise.recommender.model import FactorModel, read_model
 from shelfwise.recommender.retrieval import Recommender
 from shelfwise.recommender.shortlists import recommend_from_shortlists
+from shelfwise.recommender.similarity import similar_books
 from shelfwise.session import small_table
 from shelfwise.sources.schemas import TABLES
 from tests.comparing import assert_matches_sql, frame, rows_of, sql_frame
@@ -77,6 +78,11 @@ def test_pruning_is_exact_for_the_stored_model(spark, medium_dir):
     assert_matches_sql(lists, scoring_sql.BEST_UNSEEN_BOOKS, medium_dir)
 
 
+def test_similar_books_are_exact_across_tiles(spark, awkward_dir):
+    lists = similar_books(read_model(spark, awkward_dir).books, tile_side=7)
+    assert_matches_sql(lists, scoring_sql.MOST_SIMILAR_BOOKS, awkward_dir)
+
+
 def assert_nearly_best(lists, exact, model, seen):
     found = frame(model.score(lists.withColumnRenamed("score", "listed")))
     assert found.groupby("user_id").isbn.nunique().equals(exact.groupby("user_id").size())

@@ -7,11 +7,13 @@ import pytest
 
 from shelfwise.plans.segmentation import segment_readers
 from shelfwise.queries import segments, segments_sql
+from shelfwise.queries.outputs import output_path
 from shelfwise.segmentation import selection
 from shelfwise.segmentation.features import AXES, distinct_points, reader_points
 from shelfwise.segmentation.kmeans import assign, fit_kmeans, refine
 from shelfwise.segmentation.silhouette import estimated_silhouettes, exact_silhouettes
 from shelfwise.session import small_table
+from shelfwise.sources.publishing import read_published
 from tests import brute_force
 from tests.comparing import assert_matches_sql, frame, rows_of, sql_frame
 
@@ -70,6 +72,12 @@ def test_close_points_still_fill_every_cluster(spark):
     assert {k: fit.sizes.tolist() for k, fit in fits.items()} == {4: [1, 1, 1, 1]}
 
 
+def test_seeding_does_not_depend_on_how_the_points_are_partitioned(spark, medium_dir):
+    points = distinct_points(segments.standardize_features(spark, medium_dir))
+    one, many = (fit_kmeans(points.repartition(n), [7], starts=2)[7] for n in (1, 5))
+    assert many.centres == pytest.approx(one.centres)
+
+
 def test_ties_go_to_the_lower_centre_and_an_empty_centre_stays(spark):
     centres = [(1, 0, 0), (-1, 0, 0)]
     assert assign(on_a_line(spark, 0), centres).first().cluster == 0
@@ -107,10 +115,9 @@ def test_the_elbow_curve_matches_independent_fits(spark, data_dir):
 
 
 def test_the_silhouette_curve_is_exact_for_its_labels(spark, data_dir):
-    readers = segments.standardize_features(spark, data_dir)
-    fits = fit_kmeans(distinct_points(readers), selection.SILHOUETTE_COUNTS)
-    labelled = frame(selection.labels_by_count(readers, fits)).sort_values("user_id")
     points, curve = true_points(data_dir), segments.silhouette_curve(spark, data_dir).collect()
+    published = read_published(spark, output_path(spark, data_dir, "silhouette_curve"))
+    labelled = frame(published).sort_values("user_id")
     assert [row.k for row in curve] == [2, 3, 4, 5, 6]
     for row in curve:
         labels = labelled[f"cluster_of_{row.k}"].to_numpy()
@@ -152,7 +159,8 @@ def test_estimated_silhouettes_keep_their_tolerance(spark, request, folder):
 
 def test_one_count_at_the_elbow_is_chosen(spark, small_dir):
     counts = frame(segments.choose_cluster_count(spark, small_dir))
-    assert counts[counts.is_chosen].silhouette.item() == counts[counts.at_elbow].silhouette.max()
+    separation = counts.estimated_silhouette
+    assert separation[counts.is_chosen].item() == separation[counts.at_elbow].max()
 
 
 @pytest.mark.parametrize(

@@ -5,12 +5,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.joins import lookup, lookup_copies
+from shelfwise.operators.popularity import popular_books
 from shelfwise.operators.ranking import top_per_group
 from shelfwise.operators.splitting import holdout_split
 from shelfwise.operators.support import core_ratings
-from shelfwise.scratch import checkpoint
+from shelfwise.recommender.model import FactorModel
+from shelfwise.recommender.retrieval import Recommender
+from shelfwise.recommender.serving import answer_requests
+from shelfwise.scratch import checkpoint, materialize
 from shelfwise.session import small_table
-from tests.comparing import assert_same_rows, plan_of
+from tests.comparing import assert_same_rows, plan_of, shuffled_bytes
 
 N_ROWS = 120_000
 
@@ -71,3 +75,45 @@ def test_a_top_list_is_cut_before_its_shuffle_even_after_a_join_on_its_key(ratin
 
 def test_the_holdout_sorts_a_hot_reader_in_slices(ratings):
     assert largest_task(holdout_split(ratings, rows_per_slice=1000)) < N_ROWS / 10
+
+
+def random_model(spark, n_users: int, n_books: int, n_factors: int) -> FactorModel:
+    factors = f"transform(sequence(1, {n_factors}), i -> float(hash(id, i) / 2e9)) AS factors"
+    users, books = (
+        materialize(spark.range(n).selectExpr(key, "float(hash(id) / 2e9) AS bias", factors))
+        for n, key in ((n_users, "id AS user_id"), (n_books, "string(id) AS isbn"))
+    )
+    return FactorModel(users, books, 5.0, n_factors)
+
+
+def test_scoring_shuffles_vectors_per_block_and_not_per_rating(spark, ratings, set_conf):
+    model = random_model(spark, 3900, 1900, 100)
+    in_blocks = model.score(ratings)
+    carrying = ratings.join(model.users, "user_id").join(model.books.select("isbn"), "isbn")
+    assert shuffled_bytes(in_blocks) < shuffled_bytes(carrying) / 2
+    assert largest_task(in_blocks) < N_ROWS * 1.5 / spark.sparkContext.defaultParallelism + 8000
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    assert_same_rows(in_blocks.toArrow(), model.score(ratings).toArrow())
+
+
+def test_one_long_request_does_not_multiply_a_readers_short_ones(spark, ratings):
+    model = random_model(spark, 2, 6000, 2)
+    requests = spark.range(100_000, numPartitions=8).selectExpr(
+        "id AS request_id", "1L AS user_id", "if(id = 0, 5000, 2) AS top_n"
+    )
+    answers = answer_requests(requests, Recommender(model, ratings.limit(0)))
+    assert "top_n" not in plan_of(answers)
+    assert answers.count() == 204_998 and largest_task(answers) < 204_998 / 4
+
+    everything = model.score(model.books.select(F.lit(1).cast("long").alias("user_id"), "isbn"))
+    best = everything.orderBy(F.desc("score")).take(5000)
+    listed = answers.filter("request_id = 0").orderBy("rank").select("rank", "isbn").collect()
+    assert listed == [(rank, row.isbn) for rank, row in enumerate(best, start=1)]
+
+
+def test_labelling_a_top_list_does_not_shuffle_the_catalogue(spark, ratings):
+    details = "md5(string(id)) AS title", "'author' AS author", "2000 AS pub_year"
+    books = materialize(spark.range(200_000).selectExpr("string(id) AS isbn", *details))
+    best = popular_books(ratings, books)
+    assert not set(best.inputFiles()) & set(books.inputFiles())
+    assert shuffled_bytes(best) < 20_000 and best.dropna().count() == 20

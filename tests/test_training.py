@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators.splitting import holdout_split, is_test
 from shelfwise.queries import preparation_sql, rankings_sql, scoring, training
 from shelfwise.queries.inputs import read_core
+from shelfwise.queries.outputs import output_path
 from shelfwise.recommender.biases import fit_biases
 from shelfwise.recommender.blocks import RatingBlocks
 from shelfwise.recommender.evaluation import rating_errors
@@ -75,6 +76,21 @@ def test_hot_ids_are_split_without_changing_the_model(split, model):
     assert scores(in_shards, split) == pytest.approx(scores(model, split), abs=1e-3)
 
 
+def test_a_hot_ids_routes_are_spread_over_short_rows(split, model, monkeypatch):
+    monkeypatch.setattr("shelfwise.recommender.blocks.ROUTES_PER_ROW", 4)
+    carriers = RatingBlocks(split, rows_per_block=150).side("isbn").split_ids
+    assert carriers.agg(F.max(F.size("routes"))).first()[0] == 4
+    fitted = Trainer(split, is_test(), rows_per_block=150).fit(SHORT)
+    assert scores(fitted, split) == pytest.approx(scores(model, split), abs=1e-3)
+
+
+def test_weights_that_are_not_finite_are_neither_saved_nor_clipped(split, model, tmp_path):
+    broken = replace(model, users=model.users.withColumn("bias", F.lit(np.nan).cast("float")))
+    assert np.isnan(rating_errors(broken.score(split)).first().rmse)
+    with pytest.raises(Exception, match="not finite"):
+        save_model(broken, str(tmp_path))
+
+
 def test_held_out_ratings_teach_nothing(split, model):
     altered = split.withColumn("rating", F.when(is_test(), 1000).otherwise(F.col("rating")))
     refitted = Trainer(altered, is_test()).fit(SHORT)
@@ -177,6 +193,11 @@ def test_folded_in_readers_get_their_best_weights(spark, data_dir):
         expected[user] = pytest.approx((len(rows), *fit), abs=1e-9)
     report = scoring.fold_in_new_users(spark, data_dir).collect()
     assert {row.user_id: row[1:] for row in report} == expected
+    saved = load_model(spark, output_path(spark, data_dir, "fold_in_new_users"))
+    biases = dict(saved.users.select("user_id", "bias").collect())
+    assert len(biases) == stored.users.count() + len(report)
+    for row in report:
+        assert saved.global_bias + biases[row.user_id] == pytest.approx(row.expected_rating)
 
 
 def test_folding_in_splits_hot_readers_and_keeps_stored_weights(spark, awkward_dir):
@@ -256,6 +277,16 @@ def test_every_trained_reader_gets_ten_unseen_books(spark, small_dir):
     assert by_user.n_candidates.max().to_dict() == counts.to_dict()
     assert by_user.score.is_monotonic_decreasing.all()
 
+    saved = load_model(spark, f"{output_path(spark, small_dir, 'train_and_recommend_all')}/model")
+    users, books = weights(saved.users, "user_id"), weights(saved.books, "isbn")
+    for user, listed in by_user:
+        own, unseen = users[user], books.keys() - set(core[core.user_id == user].isbn)
+        scored = {
+            b: saved.global_bias + own[0] + books[b][0] + own[1:] @ books[b][1:] for b in unseen
+        }
+        assert listed.score.tolist() == pytest.approx(listed.isbn.map(scored).tolist())
+        assert listed.score.tolist() == pytest.approx(sorted(scored.values(), reverse=True)[:10])
+
 
 def test_the_resumed_query_ends_like_an_unbroken_run(spark, small_dir):
     core = materialize(read_core(spark, small_dir))
@@ -275,6 +306,7 @@ def test_the_resumed_query_ends_like_an_unbroken_run(spark, small_dir):
         (training.model_vs_popularity, 4),
         (training.tune_factor_model, 6),
         (training.resume_training, 0),
+        (training.retrain_on_delivery_run, 0),
         (training.train_and_recommend_all, 0),
         (scoring.fold_in_new_users, 0),
     ],
