@@ -7,11 +7,12 @@ whatever language, and how much matched weight makes a text toxic. Only the text
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfwise.llm import abuse_grammar as grammar
@@ -24,6 +25,8 @@ from shelfwise.scratch import scratch_scope
 
 MAX_EXAMPLES = 200_000
 MAX_ENTRIES = 5_000
+# The lexicon is pruned on a share of the examples that holds about this many uses of its entries.
+MAX_USES = 1_000_000
 # A lexicon entry is a word, or so many of a word's first letters followed by a star.
 STEM_LETTERS = (4, 5, 6, 7)
 
@@ -174,17 +177,17 @@ def _learn_insults(examples: DataFrame) -> dict[str, int]:
     candidates = _candidates(examples)
     if not candidates:
         return {}
-    numbers = {entry: number for number, entry in enumerate(candidates)}
-    hits = (
-        examples.withColumn("example", F.xxhash64("text"))
-        .mapInArrow(partial(_list_hits, numbers), _HITS)
-        .toArrow()
-    )
+    numbers = {candidate.entry: number for number, candidate in enumerate(candidates)}
+    one_in = ceil(sum(candidate.n for candidate in candidates) / MAX_USES)
+    named = examples.withColumn("example", F.xxhash64("text"))
+    drawn = named.filter(F.col("example") % one_in == 0)
+    hits = drawn.mapInArrow(partial(_list_hits, numbers), _HITS).toArrow()
     entry, toxic = hits["entry"].to_numpy(), hits["toxic"].to_numpy()
     example, word = (np.unique(hits[name], return_inverse=True)[1] for name in ("example", "word"))
     n_insults, is_insult = np.zeros(len(hits), np.int64), np.zeros(len(hits), dtype=bool)
     insults = {}
-    for (name, share), (_, rows) in zip(candidates.items(), split_by_part(entry), strict=True):
+    for number, rows in split_by_part(entry):
+        name, share = candidates[number].entry, candidates[number].share
         new = rows[~is_insult[word[rows]]]
         unexplained = toxic[new[n_insults[example[new]] < 2]]
         if len(new) and 2 * unexplained.sum() >= len(unexplained):
@@ -194,8 +197,8 @@ def _learn_insults(examples: DataFrame) -> dict[str, int]:
     return insults
 
 
-def _candidates(examples: DataFrame) -> dict[str, float]:
-    """The toxic share of the ``MAX_ENTRIES`` entries with most evidence.
+def _candidates(examples: DataFrame) -> list[Row]:
+    """The ``MAX_ENTRIES`` entries with most evidence, their ``n`` examples and toxic ``share``.
 
     The purest come first, and of equally pure ones the narrowest: a word before its stems.
     """
@@ -204,21 +207,22 @@ def _candidates(examples: DataFrame) -> dict[str, float]:
         return {}
     counts = examples.mapInArrow(_count_entries, "entry string, n long, n_toxic long")
     n, n_toxic = F.sum("n"), F.sum("n_toxic")
-    n_clean, share, purity = n - n_toxic, n_toxic / n, n_toxic / (n + 1)
+    n_clean, share = n - n_toxic, n_toxic / n
     evidence = n_toxic * F.log(share / usual) + F.coalesce(
         n_clean * F.log(n_clean / n / (1 - usual)), F.lit(0)
     )
     best = (
         counts.groupBy("entry")
-        .agg(share.alias("share"), purity.alias("purity"), evidence.alias("evidence"))
+        .agg(share.alias("share"), n.alias("n"), evidence.alias("evidence"))
         .filter((F.col("share") >= max(MIN_SHARE, usual)) & (F.col("evidence") >= MIN_EVIDENCE))
         .orderBy(F.desc("evidence"), "entry")
         .limit(MAX_ENTRIES)
     )
-    ranked = sorted(
-        best.collect(), key=lambda row: (-row.purity, "*" in row.entry, -len(row.entry))
-    )
-    return {row.entry: row.share for row in ranked}
+
+    def precedence(row: Row) -> tuple:
+        return -row.share * row.n / (row.n + 1), "*" in row.entry, -len(row.entry)
+
+    return sorted(best.collect(), key=precedence)
 
 
 def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
