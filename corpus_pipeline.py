@@ -1,4 +1,4 @@
-"""From raw documents to token ids in training order: filter, deduplicate, mix and encode.
+"""From raw documents to a training mix of token ids: filter, deduplicate, mix and encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All
 but the last return the documents' own columns. Null and empty texts pass the toxicity stage, shrink
@@ -14,6 +14,7 @@ from shelfwise.llm.curriculum import training_order
 from shelfwise.llm.exact_dedup import drop_duplicates
 from shelfwise.llm.frames import settle_from
 from shelfwise.llm.near_dedup import drop_near_duplicates
+from shelfwise.scratch import Generations
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,8 +52,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, writing each result to the shared folder."""
-    docs = queries.read_documents(spark, sf_dir)
+    """Apply the stages to the folder's documents, each one's table replacing the one before."""
+    docs, generations = queries.read_documents(spark, sf_dir), Generations(spark)
     for _, stage in STAGES:
-        docs = settle_from(spark, partial(stage, spark, docs, sf_dir))
+        with generations.step():
+            docs = settle_from(spark, partial(stage, spark, docs, sf_dir))
     return docs
