@@ -96,7 +96,8 @@ def test_scoring_shuffles_vectors_per_block_and_not_per_rating(spark, ratings, s
     assert_same_rows(in_blocks.toArrow(), model.score(ratings).toArrow())
 
 
-def test_one_long_request_does_not_multiply_a_readers_short_ones(spark, ratings):
+def test_one_long_request_does_not_multiply_a_readers_short_ones(spark, ratings, set_conf):
+    set_conf({"spark.sql.files.minPartitionNum": "16"})
     model = random_model(spark, 2, 6000, 2)
     requests = spark.range(100_000, numPartitions=8).selectExpr(
         "id AS request_id", "1L AS user_id", "if(id = 0, 5000, 2) AS top_n"
