@@ -1,12 +1,16 @@
 """The biases-only model: how generous each reader is, and how good each book."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.operators.joins import HotKeys, lookup, measured
-from shelfwise.scratch import materialize
+from shelfwise.functions.ridge import Penalty
+from shelfwise.operators.profiling import rating_counts
+from shelfwise.recommender.blocks import ModelShape, RatingBlocks
+from shelfwise.scratch import Generations, checkpoint, materialize
+from shelfwise.session import in_session, run_together
 
 
 @dataclass(frozen=True)
@@ -18,7 +22,12 @@ class BiasModel:
     global_mean: float
 
 
-def fit_biases(ratings: DataFrame, penalty: float = 5.0, tolerance: float = 1e-7) -> BiasModel:
+def fit_biases(
+    ratings: DataFrame,
+    penalty: float = 5.0,
+    tolerance: float = 1e-7,
+    rows_per_block: int | None = None,
+) -> BiasModel:
     """Minimize the summed squared error plus ``penalty`` times the squared biases.
 
     The best reader biases follow directly from the book biases, which leaves one linear system in
@@ -26,67 +35,70 @@ def fit_biases(ratings: DataFrame, penalty: float = 5.0, tolerance: float = 1e-7
     """
     if penalty <= 0:
         raise ValueError("Without a positive penalty the biases are not unique")
-    n, rating = F.col("n"), F.col("rating")
-    pairs = materialize(
-        ratings.groupBy("user_id", "isbn").agg(
-            F.count("*").alias("n"), F.avg(rating).alias("rating")
-        )
+    ratings = materialize(ratings.select("seq", "user_id", "isbn", "rating"))
+    system = _BookSystem(ratings, penalty, rows_per_block)
+    books = system.solve(rating_counts(ratings, "isbn").toDF("id", "n_ratings"), tolerance)
+    users = _biases(system.best_users(books, F.col("bias"))).toDF("user_id", "bias")
+    return BiasModel(
+        rating_counts(ratings, "user_id").join(checkpoint(users), "user_id"),
+        in_session(books.selectExpr("id AS isbn", "n_ratings", "bias"), ratings.sparkSession),
+        system.mean,
     )
-    mean = pairs.agg(F.sum(n * rating) / F.sum(n)).first()[0] or 0.0
-    system = _BookSystem(pairs, HotKeys(pairs), penalty)
-    books = system.solve(rating - mean, tolerance)
-    rated = system.with_books(books.selectExpr("isbn", "bias AS book_bias"))
-    return BiasModel(system.reader_biases(rated, rating - mean - F.col("book_bias")), books, mean)
 
 
-@dataclass(frozen=True)
-class _BookSystem:
-    """The equations for the book biases, over ``pairs`` of reader and book rated ``n`` times."""
+def _biases(weights: DataFrame) -> DataFrame:
+    return weights.filter("shards > 0").selectExpr("id", "weights[0] AS best")
 
-    pairs: DataFrame
-    hot: HotKeys
-    penalty: float
 
-    def with_books(self, books: DataFrame) -> DataFrame:
-        return lookup(self.pairs, books, "isbn", "inner", self.hot)
+class _BookSystem:
+    """The equations for the book biases. The ratings lie in blocks; only biases are shuffled."""
 
-    def reader_biases(self, rows: DataFrame, value: Column) -> DataFrame:
-        """The reader biases that best explain ``value``."""
-        bias = F.sum(F.col("n") * value) / (F.sum("n") + self.penalty)
-        return rows.groupBy("user_id").agg(F.sum("n").alias("n_ratings"), bias.alias("bias"))
+    def __init__(self, ratings: DataFrame, penalty: float, rows_per_block: int | None):
+        blocks = RatingBlocks(ratings, rows_per_block=rows_per_block)
+        self.mean, self._penalty = blocks.train_mean, penalty
+        self._users, self._books = run_together(
+            ratings.sparkSession, partial(blocks.side, "user_id"), partial(blocks.side, "isbn")
+        )
+        self._routes = checkpoint(self._users.partner_routes())
+        self._shapes = [ModelShape(1, Penalty(penalty, bias_per_rating=0, factor_per_rating=0))]
+
+    def best_users(self, books: DataFrame, bias: Column) -> DataFrame:
+        """The readers' weights table that goes best with these book biases."""
+        given = self._routes.join(books.select("id", F.array(bias).alias("weights")), "id")
+        return self._users.refit(given, self.mean, self._shapes, "double")
 
-    def left_to_books(self, rows: DataFrame, value: Column) -> DataFrame:
-        """Per book, the total of ``value`` that is ``left`` after the best reader biases."""
-        readers = measured(self.reader_biases(rows, value).drop("n_ratings"))
-        left = F.sum(F.col("n") * (value - F.col("bias")))
-        per_book = lookup(rows, readers, "user_id", "inner", self.hot).groupBy("isbn")
-        return per_book.agg(F.sum("n").alias("n_ratings"), left.alias("left"))
+    def _after_one_pass(self, books: DataFrame, bias: Column) -> DataFrame:
+        """Add each book's ``best`` bias once the readers have adjusted to the given ones."""
+        users = self.best_users(books, bias)
+        refitted = self._books.refit(users, self.mean, self._shapes, "double")
+        return materialize(_biases(refitted).join(books, "id"))
 
-    def solve(self, target: Column, tolerance: float) -> DataFrame:
+    def solve(self, counts: DataFrame, tolerance: float) -> DataFrame:
         """Conjugate gradients, which need far fewer passes than taking turns between the sides.
 
-        Each diagonal entry of the system outweighs the rest of its row by the penalty, so no bias
-        is further off than the largest residual divided by the penalty.
+        A pass is an affine map, so the system's product with a direction follows from the pass's
+        results at the direction and at zero. Each diagonal entry outweighs the rest of its row by
+        the penalty, so no bias is further off than the largest residual divided by the penalty.
         """
-        residual, direction, effect = F.col("residual"), F.col("direction"), F.col("effect")
-        scaled = residual / (F.col("n_ratings") + self.penalty)
-        books = materialize(self.left_to_books(self.pairs, target)).selectExpr(
-            "isbn", "n_ratings", "0D AS bias", "left AS residual", "0D AS direction"
+        residual, direction = F.col("residual"), F.col("direction")
+        diagonal = F.col("n_ratings") + self._penalty
+        effect = diagonal * (direction - (F.col("best") - F.col("at_zero")))
+        books = self._after_one_pass(counts, F.lit(0.0)).withColumnRenamed("best", "at_zero")
+        books = books.withColumns(
+            {"bias": F.lit(0.0), "residual": diagonal * F.col("at_zero"), "direction": F.lit(0.0)}
         )
-        last_size = float("inf")
+        generations, last_size = Generations(counts.sparkSession), float("inf")
         while True:
-            size, largest = books.agg(F.sum(residual * scaled), F.max(F.abs(residual))).first()
-            if not (largest or 0.0) > tolerance * self.penalty:
-                return books.select("isbn", "n_ratings", "bias")
-            books = books.withColumn("direction", scaled + direction * size / last_size)
-            left = self.left_to_books(self.with_books(books.select("isbn", "direction")), direction)
-            books = materialize(
-                books.join(left.drop("n_ratings"), "isbn")
-                .withColumn("effect", F.col("left") + self.penalty * direction)
-                .drop("left")
+            size, largest = books.agg(F.sum(residual**2 / diagonal), F.max(F.abs(residual))).first()
+            if not (largest or 0.0) > tolerance * self._penalty:
+                return books
+            books = books.withColumn(
+                "direction", residual / diagonal + direction * size / last_size
             )
+            with generations.step():
+                books = self._after_one_pass(books, direction)
             step = size / books.agg(F.sum(direction * effect)).first()[0]
             books = books.withColumns(
                 {"bias": F.col("bias") + step * direction, "residual": residual - step * effect}
-            )
+            ).drop("best")
             last_size = size

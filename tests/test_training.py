@@ -166,11 +166,13 @@ def test_the_bias_model_reaches_the_exact_minimum(spark, data_dir):
     assert {(row.kind, row.id): row[2:] for row in fitted} == expected
 
 
-def test_biases_converge_in_dense_separate_communities(ratings_from):
+@pytest.mark.parametrize("rows_per_block", [None, 3000])
+def test_biases_converge_in_dense_separate_communities(ratings_from, rows_per_block):
     rows = [(1, "a", 9), (1, "b", 10), (2, "c", 2), (3, "c", 5), (4, "d", 6)] * 2000
     ratings = ratings_from(rows)
     users, _ = brute_force.biases(frame(ratings), 5)
-    fitted = dict(fit_biases(ratings).users.select("user_id", "bias").collect())
+    model = fit_biases(ratings, rows_per_block=rows_per_block)
+    fitted = dict(model.users.select("user_id", "bias").collect())
     assert fitted == pytest.approx(users.to_dict(), abs=1e-7)
 
 
