@@ -20,11 +20,13 @@ _scoped_tables: ContextVar[list[str] | None] = ContextVar("scoped_tables", defau
 
 
 def configured_folder(spark: SparkSession) -> str | None:
-    """The setting ``spark.checkpoint.dir``, which only a session on one machine may lack."""
+    """The checkpoint folder that the user chose. Only a session on one machine may lack one."""
     folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder and spark.sparkContext.master.partition("[")[0] != "local":
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    return folder
+    if folder or spark.sparkContext.master.partition("[")[0] == "local":
+        return folder
+    if folder := spark.sparkContext.getCheckpointDir():
+        return folder
+    raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
 
 
 def shared_folder(spark: SparkSession) -> str:
