@@ -33,7 +33,7 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, folder_of):
     assert given - clean == {100: 1}
     assert clean - distinct == {101: 1, 9001: 1, 9002: 1, 9005: 1, None: 2}
     assert distinct - unlike == {102: 1}
-    assert set(mixed) < set(unlike) and max(mixed.values()) == 2
+    assert set(mixed) < set(unlike) and max(mixed[i] / unlike[i] for i in unlike) == 2
     assert encoded == mixed and tables[-1].filter("NOT round_trip").isEmpty()
 
 
