@@ -50,7 +50,7 @@ def find_duplicates(docs: DataFrame, words_per_broadcast: int = WORDS_PER_BROADC
     )
     repeated = settle(_bits_set_twice(hashed, n_rows))
     step = ceil(2**_KEY_BITS / max(1, ceil(repeated.count() / words_per_broadcast)))
-    verdicts = []
+    outcomes = []
     for low in range(0, 2**_KEY_BITS, step):
         keys = (low, low + step - 1)
         words = (key >> (_KEY_BITS - address_bits) for key in keys)
@@ -58,9 +58,9 @@ def find_duplicates(docs: DataFrame, words_per_broadcast: int = WORDS_PER_BROADC
             hashed.filter(F.col("key").between(*keys)),
             repeated.filter(F.col("word").between(*words)),
         )
-        # Writing each range's verdicts keeps only one broadcast alive at a time.
-        verdicts.append(judged if step == 2**_KEY_BITS else settle(judged))
-    return stack(verdicts)
+        # Writing each range's outcomes keeps only one broadcast alive at a time.
+        outcomes.append(judged if step == 2**_KEY_BITS else settle(judged))
+    return stack(outcomes)
 
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:

@@ -106,10 +106,10 @@ def without_losers(docs: DataFrame, contested: DataFrame) -> DataFrame:
 
     Rows with equal id and text share a key. If one of them is kept and others aren't, one stays.
     """
-    verdicts = contested.groupBy("row_key").agg(
+    outcomes = contested.groupBy("row_key").agg(
         F.bool_or("kept").alias("one_stays"), F.bool_and("kept").alias("all_stay")
     )
-    losers = settle(verdicts.filter(~F.col("all_stay")))
+    losers = settle(outcomes.filter(~F.col("all_stay")))
     keyed = docs.select(F.struct("*").alias("doc"), row_key())
     staying = attach(keyed, losers, "row_key", "anti")
     repeated = losers.filter("one_stays")

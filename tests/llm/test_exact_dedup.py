@@ -26,8 +26,8 @@ def test_groups_match_their_sql(spark, folder_of, rows):
 
 def test_a_filter_too_large_for_one_broadcast_is_probed_in_ranges(spark, folder_of):
     folder = folder_of(ROWS)
-    verdicts = find_duplicates(queries.read_documents(spark, folder), words_per_broadcast=2)
-    assert rows_of(verdicts.drop("compared", "row_key")) == stated(folder)
+    outcomes = find_duplicates(queries.read_documents(spark, folder), words_per_broadcast=2)
+    assert rows_of(outcomes.drop("compared", "row_key")) == stated(folder)
 
 
 def test_hardly_any_unique_row_is_shuffled(spark):
