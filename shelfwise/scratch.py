@@ -129,7 +129,8 @@ def _listed_in(tables: list[str]) -> Iterator[None]:
 
 
 def _written(df: DataFrame, empty_folder: str) -> DataFrame:
-    df.write.mode("append").parquet(empty_folder)
+    unmarked = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    unmarked.mode("append").parquet(empty_folder)
     return df.sparkSession.read.schema(df.schema).parquet(empty_folder)
 
 

@@ -2,8 +2,8 @@
 
 Choosing the number of segments takes 9 counts times 10 starts. MLlib would scan the points for
 every iteration of each of those 90 fits. Here all fits advance together in one scan per iteration,
-and they start from centres fitted to a few hundred weighted candidates, so
-that few iterations are left.
+and they start from centres fitted to a few hundred weighted candidates, so that few iterations are
+left.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.centres import fit_centres, squared_distances, weighted_sums
 from shelfwise.functions.vectors import stack_columns
 from shelfwise.segmentation.features import AXES
-from shelfwise.segmentation.seeding import squares_by_axis, weighted_candidates
+from shelfwise.segmentation.seeding import weighted_candidates
 
 Centres = Sequence[Sequence[float]] | np.ndarray
 
@@ -70,12 +70,12 @@ def fit_kmeans(
 ) -> dict[int, Clustering]:
     """The best of ``starts`` fits for each cluster count that the ``distinct_points`` allow."""
     counts = list(counts)
-    candidates = weighted_candidates(points, max(counts), starts, seed)
+    cells, weights = weighted_candidates(points, max(counts), seed)
     seeds = [
         _starting_centres(cells, weights, k, np.random.default_rng([seed, k, start]))
         for k in counts
-        for start, (cells, weights) in enumerate(candidates)
         if k <= len(cells)
+        for start in range(starts)
     ]
     different = {centres.tobytes(): centres for centres in seeds}
 
@@ -142,7 +142,9 @@ def _cluster_totals(tagged: DataFrame, fits: dict[int, np.ndarray]) -> pa.Table:
 def _totals_in_batch(batch: pa.RecordBatch, fit: int, centres: np.ndarray) -> pa.Table:
     """Each cluster's weight, and its points' weighted squared and plain offsets from the centre."""
     points, k = stack_columns(batch, AXES), len(centres)
-    labels = squares_by_axis(points, centres).argmin(axis=1)
+    # Term by term, as in ``nearest``: a matrix product would break exact ties by chance.
+    squares = sum((points[:, [axis]] - centres[:, axis]) ** 2 for axis in range(len(AXES)))
+    labels = squares.argmin(axis=1)
     offsets = points - centres[labels]
     values = np.column_stack([np.ones(len(points)), np.sum(offsets**2, axis=1), offsets])
     sums = weighted_sums(values, batch["weight"].to_numpy(), labels, k)

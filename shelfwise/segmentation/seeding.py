@@ -1,8 +1,8 @@
-"""Candidate centres by k-means|| (Bahmani et al., 2012), for many starts in the same few scans.
+"""Candidate centres by k-means|| (Bahmani et al., 2012), shared by all counts and starts.
 
-Each scan draws some points for every start, with odds of their weight times their squared distance
-to the start's candidates so far. A last scan weighs each candidate by the readers nearest to it.
-The draws depend only on the points and the seed, and are made the same way at every size.
+Each scan draws some points, with odds of their weight times their squared distance to the
+candidates so far. A last scan weighs each candidate by the readers nearest to it. The draws depend
+only on the points and the seed, and are made the same way at every size.
 """
 
 from collections.abc import Iterator
@@ -10,78 +10,53 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.centres import weighted_sums
+from shelfwise.functions.centres import nearest_centre, weighted_sums
 from shelfwise.functions.vectors import stack_columns
-from shelfwise.operators.ranking import top_per_group
 from shelfwise.segmentation.features import AXES
 
-_SCANS = 3
-_DRAWS_PER_CLUSTER = 8
-_POINT = ", ".join(f"{axis} double" for axis in AXES)
-_ENTRANTS = f"start bigint, time double, {_POINT}"
-_CELLS = f"start bigint, cell bigint, weight double, {_POINT}"
+_SCANS = 2
+_DRAWS_PER_CLUSTER = 50
+_CELLS = "cell bigint, weight double, " + ", ".join(f"{axis} double" for axis in AXES)
 
 
 def weighted_candidates(
-    points: DataFrame, most_clusters: int, starts: int, seed: int
-) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each start: the mean of the points nearest to each candidate, and their weight."""
-    uniform = "(shiftrightunsigned(xxhash64({}, {}, {}), 11) + 1) / pow(2, 53) AS luck_{}"
-    lucks = (uniform.format(seed, start, ", ".join(AXES), start) for start in range(starts))
-    lucky, n_draws = points.selectExpr(*AXES, "weight", *lucks), _DRAWS_PER_CLUSTER * most_clusters
-    candidates = [np.empty((0, len(AXES)))] * starts
-    for _ in range(_SCANS):
-        entrants = lucky.mapInArrow(partial(_race, candidates, n_draws), _ENTRANTS)
-        winners = top_per_group(entrants, "start", ["time", *AXES], n_draws).toArrow()
-        drawn = (stack_columns(own, AXES) for own in _by_start(winners, "rank", starts))
-        candidates = [np.vstack(pair) for pair in zip(candidates, drawn, strict=True)]
+    points: DataFrame, most_clusters: int, seed: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each candidate, the mean of the points nearest to it, and their weight."""
+    candidates = np.empty((0, len(AXES)))
+    for scan in range(_SCANS):
+        # The first points to arrive after exponential waits are a draw in proportion to their odds.
+        luck = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(scan), *AXES), 11) + 1) / 2**53
+        wait = F.try_divide(-F.log(luck), F.col("weight") * _squared_distance(candidates))
+        waiting = points.select(wait.alias("wait"), *AXES).orderBy(F.asc_nulls_last("wait"), *AXES)
+        first = waiting.take(_DRAWS_PER_CLUSTER * most_clusters)
+        candidates = np.vstack([candidates, *(row[1:] for row in first if row.wait is not None)])
 
-    cells = points.mapInArrow(partial(_cells, candidates), _CELLS)
-    means = (F.sum(axis) / F.sum("weight") for axis in AXES)
-    totals = cells.groupBy("start", "cell").agg(F.sum("weight"), *means).toDF(*cells.columns)
-    return [
-        (stack_columns(own, AXES), own["weight"].to_numpy())
-        for own in _by_start(totals.toArrow(), "cell", starts)
-    ]
+    cells = points.mapInArrow(partial(_cell_sums, candidates), _CELLS).groupBy("cell")
+    means = [(F.sum(axis) / F.sum("weight")).alias(axis) for axis in AXES]
+    totals = cells.agg(F.sum("weight").alias("weight"), *means).toArrow().sort_by("cell")
+    return stack_columns(totals, AXES), totals["weight"].to_numpy()
 
 
-def squares_by_axis(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Squared distances term by term; a matrix product would break exact ties by chance."""
-    return sum((points[:, [axis]] - centres[:, axis]) ** 2 for axis in range(len(AXES)))
+def _squared_distance(candidates: np.ndarray) -> Column:
+    """From a row's point to its nearest candidate; the same for all while there is none."""
 
+    @F.arrow_udf("double")
+    def measure(*axes: pa.Array) -> pa.Array:
+        points = np.column_stack(axes)
+        offsets = points - candidates[nearest_centre(points, candidates)]
+        return pa.array(np.sum(offsets**2, axis=1))
 
-def _by_start(table: pa.Table, order: str, starts: int) -> Iterator[pa.Table]:
-    return (table.filter(pc.field("start") == start).sort_by(order) for start in range(starts))
+    return measure(*AXES) if len(candidates) else F.lit(1)
 
 
-def _race(
-    candidates: list[np.ndarray], n_draws: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """The first points to arrive after exponential waits are a draw in proportion to their odds."""
+def _cell_sums(centres: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        points, weights = stack_columns(batch, AXES), batch["weight"].to_numpy()
-        for start, chosen in enumerate(candidates):
-            odds = weights * squares_by_axis(points, chosen).min(axis=1) if len(chosen) else weights
-            running = np.flatnonzero(odds > 0)
-            times = -np.log(batch[f"luck_{start}"].to_numpy()[running]) / odds[running]
-            first = np.argsort(times)[:n_draws]
-            columns = [np.full(len(first), start), times[first], *points[running[first]].T]
-            yield pa.record_batch(columns, ["start", "time", *AXES])
-
-
-def _cells(
-    candidates: list[np.ndarray], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        points, weights = stack_columns(batch, AXES), batch["weight"].to_numpy()
+        points = stack_columns(batch, AXES)
+        cells, labels = np.unique(nearest_centre(points, centres), return_inverse=True)
         values = np.column_stack([np.ones(len(points)), points])
-        for start, chosen in enumerate(candidates):
-            nearest = squares_by_axis(points, chosen).argmin(axis=1)
-            cells, labels = np.unique(nearest, return_inverse=True)
-            sums = weighted_sums(values, weights, labels, len(cells))
-            columns = [np.full(len(cells), start), cells, *sums.T]
-            yield pa.record_batch(columns, ["start", "cell", "weight", *AXES])
+        sums = weighted_sums(values, batch["weight"].to_numpy(), labels, len(cells))
+        yield pa.record_batch([cells, *sums.T], ["cell", "weight", *AXES])
