@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.llm import queries
 from shelfwise.llm.curriculum import training_order
 from shelfwise.llm.exact_dedup import drop_duplicates
-from shelfwise.llm.frames import settle_from
+from shelfwise.llm.frames import settle_from, use_small_batches
 from shelfwise.llm.near_dedup import drop_near_duplicates
 from shelfwise.scratch import Generations
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model learned from the folder's labels finds toxic."""
+    use_small_batches(spark)
     return queries.toxicity_model(docs, sf_dir).drop_toxic(docs)
 
 
@@ -29,6 +30,7 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of the texts that are linked by 80% of their five-word shingles."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -39,6 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every copy as SentencePiece ids, and check that they decode to its text."""
+    use_small_batches(spark)
     return queries.piece_round_trip(docs)
 
 

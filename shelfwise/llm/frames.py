@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.llm.batches import BATCH_BYTES
 from shelfwise.operators.joins import lookup
 from shelfwise.scratch import distill
 
@@ -16,6 +17,16 @@ WHITE_SPACE = r"\x20\x09-\x0D"
 BROADCAST_ROWS = 500_000
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand Python a few megabytes at a time, unless the user chose a size.
+
+    Texts fill Spark's default of 64 MB, of which the JVM and the worker each hold several copies.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, BATCH_BYTES)
 
 
 def text_or_empty() -> Column:

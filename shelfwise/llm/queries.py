@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm import pii
 from shelfwise.llm.curriculum import plan_mix
 from shelfwise.llm.exact_dedup import find_duplicates
-from shelfwise.llm.frames import ids_and_texts, in_first_fold
+from shelfwise.llm.frames import in_first_fold, use_small_batches
 from shelfwise.llm.katz import fit_katz
 from shelfwise.llm.minmax import Similarity
 from shelfwise.llm.near_dedup import find_near_duplicates
@@ -20,7 +20,7 @@ from shelfwise.llm.neighbours import build_index
 from shelfwise.llm.repeats import remove_repeats
 from shelfwise.llm.token_files import read_token_files, write_token_files
 from shelfwise.llm.toxicity import ToxicityModel, fit_toxicity
-from shelfwise.llm.unigram import UnigramModel, decode_pieces, encode_pieces
+from shelfwise.llm.unigram import UnigramModel, encode_and_decode
 from shelfwise.operators.numbering import with_offset
 from shelfwise.scratch import scratch_folder
 from shelfwise.sources.tables import table_path
@@ -41,7 +41,8 @@ MAX_EPOCHS = 2.0
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The data folder's documents, with whatever columns they have."""
+    """The data folder's documents, with whatever columns they have. Sets the batch size."""
+    use_small_batches(spark)
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
@@ -98,7 +99,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trip(docs: DataFrame) -> DataFrame:
     """Per row: ``doc_id``, its piece ``ids``, their number, and whether they decode to the text."""
     model = UnigramModel.load(tokenizer_file(PIECE_MODEL))
-    decoded = decode_pieces(encode_pieces(ids_and_texts(docs), model), model, output="decoded")
+    decoded = encode_and_decode(docs, model)
     is_restored = (F.col("decoded") == F.col("text")).alias("round_trip")
     return decoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", is_restored

@@ -11,14 +11,14 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from shelfwise.llm import batches
 from shelfwise.llm.batches import offsets_of, ranges
 from shelfwise.llm.fragments import Encoded, FragmentEncoder
-from shelfwise.llm.frames import text_or_empty
+from shelfwise.llm.frames import ids_and_texts, text_or_empty
 from shelfwise.llm.trie import DoubleArrayTrie, Matches
 
 MARKER = "▁"
@@ -147,9 +147,7 @@ def encode_pieces(docs: DataFrame, model: UnigramModel, output: str = "ids") ->
             encoded = (encoder(texts[rows]) for rows in batches.text_slices(texts))
             yield pa.concat_arrays([batches.to_lists(*ids) for ids in encoded])
 
-    text = F.make_valid_utf8(text_or_empty())
-    spaced = F.when(text == "", text).otherwise(F.concat(F.lit(" "), text))
-    return docs.withColumn(output, encode(spaced))
+    return docs.withColumn(output, encode(_with_leading_space(text_or_empty())))
 
 
 def decode_pieces(
@@ -162,12 +160,41 @@ def decode_pieces(
     """
 
     @F.arrow_udf("binary")
-    def spell(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in columns:
-            sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
-            slices = batches.bounded_slices(sizes, _LATTICE_BYTES)
-            spelled = [model.spell(*batches.from_lists(lists[rows])) for rows in slices]
-            yield pa.concat_arrays(spelled).cast(pa.binary())
-
-    spaced = F.make_valid_utf8(spell(ids).cast("string"))
-    return encoded.withColumn(output, F.substr(spaced, 1 + spaced.startswith(" ").cast("int")))
+    def spell(lists: pa.Array) -> pa.Array:
+        return _spell_all(model, lists)
+
+    return encoded.withColumn(output, _as_text(spell(ids)))
+
+
+def encode_and_decode(docs: DataFrame, model: UnigramModel) -> DataFrame:
+    """Per document: ``doc_id``, ``text``, its piece ``ids``, and the text ``decoded`` from those.
+
+    This is ``encode_pieces`` and then ``decode_pieces``, in one Python worker instead of two.
+    """
+
+    def both_ways(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = FragmentEncoder(model.may_cut_before, model.segment)
+        for batch in batches.text_batches(rows):
+            ids = batches.to_lists(*encoder(batch["spaced"]))
+            encoded = batch.drop_columns("spaced").append_column("ids", ids)
+            yield encoded.append_column("decoded", _spell_all(model, ids))
+
+    texts = ids_and_texts(docs).withColumn("spaced", _with_leading_space(F.col("text")))
+    coded = texts.mapInArrow(both_ways, "doc_id long, text string, ids array<int>, decoded binary")
+    return coded.withColumn("decoded", _as_text(F.col("decoded")))
+
+
+def _spell_all(model: UnigramModel, lists: pa.Array) -> pa.Array:
+    sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
+    slices = batches.bounded_slices(sizes, _LATTICE_BYTES)
+    spelled = [model.spell(*batches.from_lists(lists[rows])) for rows in slices]
+    return pa.concat_arrays(spelled).cast(pa.binary())
+
+
+def _with_leading_space(text: Column) -> Column:
+    return F.when(text == "", text).otherwise(F.concat(F.lit(" "), F.make_valid_utf8(text)))
+
+
+def _as_text(spelled: Column) -> Column:
+    first = 1 + spelled.cast("string").startswith(" ").cast("int")
+    return F.make_valid_utf8(F.substr(spelled, first).cast("string"))

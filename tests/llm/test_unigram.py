@@ -13,6 +13,7 @@ from shelfwise.llm import queries
 from shelfwise.llm.trie import DoubleArrayTrie
 from shelfwise.llm.unigram import UnigramModel, decode_pieces, encode_pieces
 from shelfwise.session import small_table
+from tests.comparing import rows_of
 from tests.llm.corpora import odd_rows, ordinary_rows
 
 
@@ -80,6 +81,12 @@ def test_odd_rows_come_back_exactly(spark, folder_of):
     assert [row.ids for row in found if row.doc_id in (9001, 9002)] == [[], []]
 
 
+def test_encoding_and_decoding_apart_keep_the_other_columns(docs_from, model):
+    docs = docs_from(odd_rows())
+    decoded = decode_pieces(encode_pieces(docs, model), model)
+    assert rows_of(decoded.drop("ids")) == rows_of(docs.drop("ids").fillna({"text": ""}))
+
+
 def test_decoding_skips_what_it_does_not_know(spark, model):
     lists = [None, [], [1, 3 + 0x41, None, -5, 10**6, 2], [3 + 0xC3]]
     decoded = decode_pieces(small_table(spark, enumerate(lists), "n int, ids array<int>"), model)
