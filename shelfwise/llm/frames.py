@@ -99,8 +99,13 @@ def part_count(spark: SparkSession, size: int, largest: int) -> int:
 
 
 def by_part(df: DataFrame, parts: int, column: str = "part") -> GroupedData:
-    """Group by a column of numbers below ``parts``, giving each number a task of its own."""
-    return df.repartitionById(parts, column).groupBy(column)
+    """Group by a column of numbers below ``parts``, dealing those evenly to the tasks."""
+    return deal_parts(df, parts, column).groupBy(column)
+
+
+def deal_parts(df: DataFrame, parts: int, column: str = "part") -> DataFrame:
+    """Shuffle by part number. Hashing so few keys would give some tasks several and others none."""
+    return df.repartitionById(min(parts, shuffle_partitions(df.sparkSession)), column)
 
 
 def map_groups(groups: GroupedData, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:

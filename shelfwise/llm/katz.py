@@ -19,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import batches, frames
@@ -27,6 +27,7 @@ from shelfwise.llm.frames import by_part, map_groups, settle, settle_from, total
 from shelfwise.llm.ngram_tables import (
     Table,
     ask,
+    distinct_keys,
     part_of,
     read_answers,
     send,
@@ -36,11 +37,13 @@ from shelfwise.llm.ngram_tables import (
 )
 from shelfwise.llm.parcels import PARCELS, Columns, deal, pack, unpack_all
 from shelfwise.operators.joins import stack
-from shelfwise.scratch import scratch_folder, scratch_scope
+from shelfwise.scratch import Generations, scratch_folder, scratch_scope
 from shelfwise.sources.publishing import current_version, new_version
 
 # Counts up to this are discounted; higher ones are taken as reliable.
 DISCOUNTED_UP_TO = 5
+# The customary trigram model, without the trigrams that occur once.
+MIN_COUNTS = (1, 1, 2)
 TOKENS_PER_PART = 1_000_000
 
 # Order 0 is the vocabulary: word hash to id. The others map ids to count, padding and log backoff.
@@ -86,37 +89,33 @@ class KatzModel:
         ``score`` is the model's. ``unigram_score`` is a yardstick: each token alone, with
         ``added_count`` added to every word's count. A null or empty text is just the end token.
         """
-        vocabulary, *orders = self.tables
-        corpus = settle_from(docs.sparkSession, lambda: _with_ids(_hashed_blocks(docs), vocabulary))
-        lanes = _lanes(corpus, vocabulary)
-        answers = [
-            settle(ask(corpus, partial(_ngrams, t.width), t, lanes)) for t in reversed(orders)
-        ]
-        evaluate = partial(_score_block, self.estimator, added_count)
-        return with_answers(corpus, answers[::-1], evaluate, _SCORES)
+        number = partial(_with_ids, vocabulary=self.tables[0])
+        corpus = settle_from(docs.sparkSession, lambda: number(_hashed_blocks(docs, F.lit(False))))
+        return _score_corpus(self, corpus, added_count)
 
 
 def fit_katz(
-    docs: DataFrame, min_counts: Sequence[int] = (1, 1, 2), path: str | None = None
+    docs: DataFrame, min_counts: Sequence[int] = MIN_COUNTS, path: str | None = None
 ) -> KatzModel:
     """Count all n-grams of ``docs`` and publish the model at ``path``, by default a scratch folder.
 
     ``min_counts`` has one entry per order. A rarer n-gram informs the discounts but is discounted
-    to nothing; the default is the customary trigram model without single trigrams. A model of no
-    documents knows only the unknown word, and gives every text the score 0.
+    to nothing. A model of no documents knows only the unknown word, and scores every text 0.
     """
-    if min_counts[0] != 1 or list(min_counts) != sorted(min_counts):
-        raise ValueError("min_counts must start at 1 and never fall")
-    spark = docs.sparkSession
-    path = path or scratch_folder(spark, "language-model")
-    with scratch_scope(spark), new_version(spark, path) as folder:
-        tables = _count_orders(docs, min_counts)
-        estimator = _estimator(_labelled(tables), len(min_counts))
-        for order in range(1, len(min_counts)):
-            weighted = settle_from(spark, partial(_with_backoff, tables, order, estimator))
-            tables[order] = tables[order]._replace(rows=weighted)
-        _labelled(tables).write.partitionBy("order").parquet(folder)
-    return load_katz(spark, path)
+    return _fit(*_numbered_corpus(docs, F.lit(True)), min_counts, path)
+
+
+def fit_and_score(
+    docs: DataFrame,
+    is_training: Column,
+    min_counts: Sequence[int] = MIN_COUNTS,
+    path: str | None = None,
+    added_count: float = 0.1,
+) -> tuple[KatzModel, DataFrame]:
+    """``fit_katz`` on the rows that are ``is_training``, and all rows' scores, from one scan."""
+    corpus, vocabulary = _numbered_corpus(docs, is_training)
+    model = _fit(corpus, vocabulary, min_counts, path)
+    return model, _score_corpus(model, corpus, added_count)
 
 
 def load_katz(spark: SparkSession, path: str) -> KatzModel:
@@ -144,9 +143,11 @@ def good_turing_discounts(census: Sequence[int]) -> np.ndarray:
     return np.concatenate([[1], np.where((ratios > 0) & (ratios < 1), ratios, 1), [1]])
 
 
-def _hashed_blocks(docs: DataFrame) -> DataFrame:
-    """Blocks of: tokens per document, tokens as indexes, and the hashes that those index."""
-    blocks = frames.ids_and_texts(docs).mapInArrow(_tokenize, _BLOCKS)
+def _hashed_blocks(docs: DataFrame, is_training: Column) -> DataFrame:
+    """Blocks of: tokens per document, which train, tokens as indexes, and the hashes they index."""
+    trains = is_training.eqNullSafe(True).alias("trains")
+    texts = docs.select(F.col("doc_id").cast("long"), frames.text_or_empty().alias("text"), trains)
+    blocks = texts.mapInArrow(_tokenize, _BLOCKS)
     return settle(blocks.withColumn("sender", F.monotonically_increasing_id()))
 
 
@@ -156,26 +157,22 @@ def _tokenize(docs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end_token = pa.array([""], words.distinct.type)
         hashes = batches.hash_strings(pa.concat_arrays([end_token, words.distinct]))
         tokens = np.insert(words.indexes + 1, words.offsets[1:], 0)
-        yield pa.record_batch(
-            {
-                "doc_ids": batches.to_lists(batch["doc_id"], np.array([0, len(batch)])),
-                "n_tokens": [len(tokens)],
-                "parcel": [pack([np.diff(words.offsets) + 1, tokens, hashes])],
-            }
-        )
+        parcel = pack([np.diff(words.offsets) + 1, np.asarray(batch["trains"]), tokens, hashes])
+        doc_ids = batches.to_lists(batch["doc_id"], np.array([0, len(batch)]))
+        yield pa.record_batch({"doc_ids": doc_ids, "n_tokens": [len(tokens)], "parcel": [parcel]})
 
 
 def _with_ids(hashed: DataFrame, vocabulary: Table) -> DataFrame:
-    """Blocks of: tokens per document, and tokens as ids. An unknown word has id 0."""
+    """Blocks of: tokens per document, which train, and tokens as ids. An unknown word has id 0."""
     parts = vocabulary.parts
 
     def renumber(block: pa.Table, answers: list[pa.Table]) -> pa.Table:
-        lengths, tokens, hashes = unpack_all(block)
+        lengths, trains, tokens, hashes = unpack_all(block)
         (ids,) = read_answers([hashes], answers[0], parts, 1)
-        parcel = pa.array([pack([lengths, ids[tokens]])])
+        parcel = pa.array([pack([lengths, trains, ids[tokens]])])
         return block.select(["sender", "doc_ids", "n_tokens"]).append_column("parcel", parcel)
 
-    answers = ask(hashed, lambda block: block[2:], vocabulary, _lanes(hashed, vocabulary))
+    answers = ask(hashed, lambda block: block[3:], vocabulary, _lanes(hashed, vocabulary))
     return with_answers(hashed, [answers], renumber, f"sender bigint, {_BLOCKS}")
 
 
@@ -183,51 +180,71 @@ def _lanes(blocks: DataFrame, table: Table) -> int:
     return max(1, ceil(total(blocks, "n_tokens") / (1.5 * TOKENS_PER_PART * table.parts)))
 
 
-def _has_ngram(order: int, lengths: np.ndarray) -> np.ndarray:
-    """Whether each token has enough tokens before it, counting one for the start of its text."""
-    return batches.ranges(np.zeros_like(lengths), lengths) >= order - 2
-
-
 def _ngrams(order: int, block: Columns) -> list[np.ndarray]:
-    lengths, ids = block
-    ends = np.flatnonzero(_has_ngram(order, lengths))
-    return [ids[ends - back] for back in reversed(range(order))]
-
-
-def _count_orders(docs: DataFrame, min_counts: Sequence[int]) -> list[Table]:
-    spark = docs.sparkSession
-    words_folder = scratch_folder(spark)
-    tables = []
-
-    def numbered_corpus() -> DataFrame:
-        hashed = _hashed_blocks(docs)
+    """The n-gram that ends at each token. What lies before a text's start token is unknown."""
+    lengths, _, ids = block
+    starts, columns = batches.offsets_of(lengths)[:-1], [ids]
+    for back in range(1, order):
+        columns.insert(0, np.roll(columns[0], 1))
+        if back > 1:
+            columns[0][starts] = 0
+    return columns
+
+
+def _numbered_corpus(docs: DataFrame, is_training: Column) -> tuple[DataFrame, Table]:
+    """The documents as blocks of ids, and the vocabulary of those that train."""
+    spark, generations = docs.sparkSession, Generations(docs.sparkSession)
+    with generations.step():
+        hashed = _hashed_blocks(docs, is_training)
+    with generations.step():
         parts = frames.part_count(spark, total(hashed, "n_tokens"), TOKENS_PER_PART)
-        counts = send(hashed, lambda block: [block[2], np.bincount(block[1])], parts, 1)
-        words = map_groups(by_part(counts, parts), partial(_number_words, parts), _TABLES)
-        words.write.mode("append").parquet(words_folder)
-        tables.append(Table(spark.read.schema(_TABLES).parquet(words_folder), parts, 1))
-        return _with_ids(hashed, tables[0])
+        counts = by_part(send(hashed, _count_words, parts, 1), parts)
+        words = settle(map_groups(counts, partial(_number_words, parts), _TABLES))
+        vocabulary = Table(words, parts, 1)
+        corpus = settle(_with_ids(hashed, vocabulary))
+    return corpus, vocabulary
 
-    corpus = settle_from(spark, numbered_corpus)
-    parts = tables[0].parts
-    for order, min_count in enumerate(min_counts, start=1):
-        counts = send(corpus, partial(_count_block, order), parts, order)
-        merged = map_groups(by_part(counts, parts), partial(_merge_counts, min_count), _TABLES)
-        tables.append(Table(settle(merged), parts, order))
-    return tables
+
+def _count_words(block: Columns) -> list[np.ndarray]:
+    lengths, trains, tokens, hashes = block
+    counts = np.bincount(tokens[trains.repeat(lengths)], minlength=len(hashes))
+    return [hashes[counts > 0], counts[counts > 0]]
 
 
 def _number_words(parts: int, received: pa.Table) -> pa.Table:
     """Parts take turns with the ids, most frequent word first: small ids pack into fewer bytes."""
     hashes, counts = unpack_all(received)
     hashes, counts = sum_by_key([hashes], [counts])
-    ranks = np.argsort(np.argsort(-counts, kind="stable"))
-    return _table_row(received, [hashes, 1 + ranks * parts + received["part"][0].as_py()], counts)
+    ids = 1 + np.argsort(np.argsort(-counts, kind="stable")) * parts + received["part"][0].as_py()
+    return _table_row(received, [hashes, ids.astype(np.min_scalar_type(-ids.max() - 1))], counts)
+
+
+def _fit(
+    corpus: DataFrame, vocabulary: Table, min_counts: Sequence[int], path: str | None
+) -> KatzModel:
+    if min_counts[0] != 1 or list(min_counts) != sorted(min_counts):
+        raise ValueError("min_counts must start at 1 and never fall")
+    spark, tables, parts = corpus.sparkSession, [vocabulary], vocabulary.parts
+    path = path or scratch_folder(spark, "language-model")
+    with scratch_scope(spark), new_version(spark, path) as folder:
+        for order, min_count in enumerate(min_counts, start=1):
+            counts = by_part(send(corpus, partial(_count_ngrams, order), parts, order), parts)
+            merged = map_groups(counts, partial(_merge_counts, min_count), _TABLES)
+            tables.append(Table(settle(merged), parts, order))
+        estimator = _estimator(_labelled(tables), len(min_counts))
+        for order in range(1, len(min_counts)):
+            weighted = settle(_with_backoff(tables, order, estimator))
+            tables[order] = tables[order]._replace(rows=weighted)
+        _labelled(tables).write.partitionBy("order").parquet(folder)
+    return load_katz(spark, path)
 
 
-def _count_block(order: int, block: Columns) -> list[np.ndarray]:
+def _count_ngrams(order: int, block: Columns) -> list[np.ndarray]:
+    lengths, trains, _ = block
     keys = _ngrams(order, block)
-    return sum_by_key(keys, [np.ones(len(keys[0]), np.int64)])
+    is_counted = trains.repeat(lengths) & (keys[0] > 0)
+    distinct, places = distinct_keys([column[is_counted] for column in keys])
+    return [*distinct, np.bincount(places)]
 
 
 def _merge_counts(min_count: int, received: pa.Table) -> pa.Table:
@@ -311,32 +328,36 @@ def _weigh_contexts(contexts: pa.Table, sums: pa.Table) -> pa.Table:
     return contexts.set_column(contexts.column_names.index("parcel"), "parcel", pa.array([parcel]))
 
 
+def _score_corpus(model: KatzModel, corpus: DataFrame, added_count: float) -> DataFrame:
+    lanes, longest_first = _lanes(corpus, model.tables[0]), model.tables[:0:-1]
+    answers = [settle(ask(corpus, partial(_ngrams, t.width), t, lanes)) for t in longest_first]
+    evaluate = partial(_score_block, model.estimator, added_count)
+    return with_answers(corpus, answers[::-1], evaluate, _SCORES)
+
+
 def _score_block(
     estimator: Estimator, added_count: float, row: pa.Table, answers: list[pa.Table]
 ) -> pa.Table:
-    lengths, ids = block = unpack_all(row)
+    lengths, _, ids = block = unpack_all(row)
     # For each order: count, padding and log backoff weight of the n-gram that ends at each token.
-    entries = {}
-    for order, received in enumerate(answers, start=1):
-        entries[order] = np.zeros((3, len(ids)))
-        found = read_answers(_ngrams(order, block), received, estimator.parts, 3)
-        tokens = np.flatnonzero(_has_ngram(order, lengths))
-        for field, values in zip(entries[order], found):
-            field[tokens] = values
+    entries = {
+        order: read_answers(_ngrams(order, block), received, estimator.parts, 3)
+        for order, received in enumerate(answers, start=1)
+    }
 
     def log_probability(order: int, tokens: np.ndarray) -> np.ndarray:
         if order == 0:
             return np.log10(estimator.unknown_probability)
-        counts = entries[order][0][tokens].astype(np.int64)
-        is_seen = counts > 0
-        seen, unseen = tokens[is_seen], tokens[~is_seen]
+        counts = entries[order][0][tokens]
+        seen, unseen = np.flatnonzero(counts > 0), np.flatnonzero(counts == 0)
         totals, backoff = estimator.root_total, 0
         if order > 1:
             context_counts, padding, log_backoff = entries[order - 1]
-            totals, backoff = context_counts[seen - 1] + padding[seen - 1], log_backoff[unseen - 1]
+            totals = (context_counts + padding)[tokens[seen] - 1]
+            backoff = log_backoff[tokens[unseen] - 1]
         result = np.empty(len(tokens))
-        result[is_seen] = np.log10(estimator.discounted(order, counts[is_seen]) / totals)
-        result[~is_seen] = backoff + log_probability(order - 1, unseen)
+        result[seen] = np.log10(estimator.discounted(order, counts[seen]) / totals)
+        result[unseen] = backoff + log_probability(order - 1, tokens[unseen])
         return result
 
     word_counts, starts = entries[1][0], batches.offsets_of(lengths)[:-1]

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm.batches import offsets_of, run_heads, scramble, sort_order
 from shelfwise.llm.frames import by_part
 from shelfwise.llm.parcels import PARCELS, Columns, deal, pack, parcel_rows, unpack, unpack_all
+from shelfwise.operators.joins import stack
 
 # Turns the columns of a block into other columns.
 Extract = Callable[[Columns], Columns]
@@ -37,13 +38,14 @@ def distinct_keys(keys: Columns) -> tuple[list[np.ndarray], np.ndarray]:
     for column in keys[1:]:
         radix = int(column.max(initial=0)) + 1
         if (int(packed.max(initial=0)) + 1) * radix > 2**64:
-            packed = distinct_keys([packed])[1].astype(np.uint64)
-        packed = packed * np.uint64(radix) + column.astype(np.uint64)
+            packed = distinct_keys([packed])[1].view(np.uint64)
+        packed *= np.uint64(radix)
+        packed += column.astype(np.uint64)
     order = sort_order(packed)
     heads = run_heads(packed[order])
     places = np.empty(len(packed), np.int64)
-    places[order] = np.cumsum(heads) - 1
-    firsts = order[heads]
+    places[order] = heads.astype(np.int64).cumsum() - 1
+    firsts = order[np.flatnonzero(heads)]
     return [column[firsts] for column in keys], places
 
 
@@ -121,10 +123,7 @@ def with_answers(
     blocks: DataFrame, answers: list[DataFrame], finish: Callable, schema: str
 ) -> DataFrame:
     """Call ``finish(block's row, its answers from each table)`` for every block."""
-    numbered = [df.withColumn("table", F.lit(number)) for number, df in enumerate(answers)]
-    received = numbered[0]
-    for more in numbered[1:]:
-        received = received.union(more)
+    received = stack(df.withColumn("table", F.lit(number)) for number, df in enumerate(answers))
     groups = blocks.groupBy("sender").cogroup(received.groupBy("sender"))
     return groups.applyInArrow(partial(_finish, finish, len(answers)), schema)
 

@@ -64,7 +64,8 @@ def shared_passages(docs: DataFrame, length: int) -> tuple[DataFrame, int]:
     size = frames.total(docs, F.octet_length("text"))
     parts = part_count(docs.sparkSession, size, CHUNK_BYTES)
     chunk = F.pmod(F.xxhash64("doc", "text_hash", "start"), F.lit(parts)).cast("int")
-    chunks = _segments(docs, length).withColumn("part", chunk).repartitionById(parts, "part").distinct()
+    segments = _segments(docs, length).withColumn("part", chunk)
+    chunks = frames.deal_parts(segments, parts).distinct()
     anchors = map_groups(chunks.groupBy("part"), partial(_count_anchors, length, parts), PARCELS)
     repeated = by_part(anchors, parts).applyInArrow(_find_first_places, PARCELS)
     informed = chunks.groupBy("part").cogroup(by_part(repeated, parts))

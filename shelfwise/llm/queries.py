@@ -13,7 +13,7 @@ from shelfwise.llm import pii
 from shelfwise.llm.curriculum import plan_mix
 from shelfwise.llm.exact_dedup import find_duplicates
 from shelfwise.llm.frames import in_first_fold, use_small_batches
-from shelfwise.llm.katz import fit_katz
+from shelfwise.llm.katz import fit_and_score
 from shelfwise.llm.minmax import Similarity
 from shelfwise.llm.near_dedup import find_near_duplicates
 from shelfwise.llm.neighbours import build_index
@@ -54,8 +54,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text's log10 probability under a Katz trigram model of nine tenths of the documents."""
     docs, held_out = read_documents(spark, data_dir), in_first_fold(LANGUAGE_MODEL_FOLDS)
-    model = fit_katz(docs.filter(~held_out))
-    return model.score(docs).select(
+    model, scores = fit_and_score(docs, ~held_out)
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
