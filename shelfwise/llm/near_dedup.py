@@ -3,9 +3,11 @@
 Any two texts that share a bucket end up compared or known to be connected, yet no pairs are listed:
 
 1. Texts with equal sets become one node.
-2. Each node is compared, in small blocks, with the most central node that it shares a bucket with
+2. Of the nodes that share a bucket, those with too many shingles of their own to be linked with
+   any other leave. This empties the hot buckets that a common passage makes, in linear time.
+3. Each node is compared, in small blocks, with the most central node that it shares a bucket with
    and with the others that chose that one. This settles groups of near copies in linear time.
-3. Buckets that still hold unconnected nodes are finished exactly, in bounded tiles. Nodes of the
+4. Buckets that still hold unconnected nodes are finished exactly, in bounded tiles. Nodes of the
    largest group among them are compared only with the outsiders, not with each other.
 
 Tasks emit one edge per node, and the edges' connected components are the groups.
@@ -25,13 +27,14 @@ from shelfwise.llm import batches, frames
 from shelfwise.llm.components import connected_components
 from shelfwise.llm.frames import attach, map_groups, settle, settle_from
 from shelfwise.llm.minmax import Similarity, band_keys, link_sets, shingle_sets
+from shelfwise.llm.own_shingles import count_own_shingles
 
 # A node's load is its shingles plus a fixed share. Blocks are small while there are few of them.
 SMALL_BLOCK = 100_000
 LARGE_BLOCK = 1_500_000
 
 _NODE_LOAD = 1000
-_FEW_BLOCKS = 6
+_FEW_BLOCKS = 16
 _SKETCHES = (
     "row_key struct<doc_id: bigint, text_hash: bigint>, n_shingles bigint, digest binary, "
     "buckets array<bigint>"
@@ -105,10 +108,10 @@ def _grouped_rows(texts: DataFrame, sketches: DataFrame, similarity: Similarity)
 
 def _confirmed_edges(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     candidates = settle_from(texts.sparkSession, partial(_candidates, nodes))
-    keys = settle(
-        attach(nodes, candidates.select("node"), "node", "semi").select("row_key", "node")
-    )
-    node_texts = settle(attach(texts, keys, "row_key", "inner").select("node", "text").distinct())
+    keys = attach(nodes, candidates.select("node"), "node", "semi").select("row_key", "node")
+    node_texts = attach(texts, settle(keys), "row_key", "inner").select("node", "text")
+    node_texts = settle(node_texts.distinct())
+    candidates = settle(_linkable(candidates, node_texts, similarity))
 
     def link(places: DataFrame) -> DataFrame:
         places = settle(places)
@@ -126,9 +129,8 @@ def _members(nodes: DataFrame) -> DataFrame:
 
 def _candidates(nodes: DataFrame) -> DataFrame:
     """The nodes that share ``buckets``, with their ``load`` and those buckets' total size."""
-    members = _members(
-        nodes.select("node", "buckets", (F.col("n_shingles") + _NODE_LOAD).alias("load"))
-    )
+    load = (F.col("n_shingles") + _NODE_LOAD).alias("load")
+    members = _members(nodes.select("node", "buckets", load))
     shared = settle(members.groupBy("bucket").count().filter("count > 1"))
     return (
         attach(members, shared, "bucket", "inner")
@@ -137,15 +139,23 @@ def _candidates(nodes: DataFrame) -> DataFrame:
     )
 
 
+def _linkable(candidates: DataFrame, node_texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The candidates that share enough shingles with all the others together."""
+    load = frames.total(candidates, "load")
+    own = settle(count_own_shingles(node_texts, similarity.shingle_words, load))
+    size = F.col("load") - _NODE_LOAD
+    is_linkable = 100 * (size - F.zeroifnull("own")) >= similarity.percent * size
+    return attach(candidates, own, "node").filter(is_linkable).drop("own")
+
+
 def _blocks_around_centres(candidates: DataFrame) -> DataFrame:
     """Put each node in one block of its centre, and the centre, as a guest, in all its blocks."""
     members = _members(candidates)
     best = members.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).alias("best"))
     homes = attach(members, settle(best), "bucket", "inner").groupBy("node", "load")
     homes = settle(homes.agg(F.max("best").node.alias("centre")))
-    blocks = settle(
-        homes.groupBy("centre").agg(F.ceil(F.sum("load") / SMALL_BLOCK).alias("blocks"))
-    )
+    n_blocks = F.ceil(F.sum("load") / SMALL_BLOCK).alias("blocks")
+    blocks = settle(homes.groupBy("centre").agg(n_blocks))
     residents = attach(homes, blocks, "centre", "inner").withColumns(
         {"block": F.pmod("node", "blocks"), "is_guest": F.lit(False)}
     )

@@ -8,6 +8,7 @@ import pytest
 from shelfwise.llm import frames, near_dedup, queries
 from shelfwise.llm.components import connected_components
 from shelfwise.llm.minmax import signatures
+from shelfwise.llm.own_shingles import count_own_shingles
 from shelfwise.session import small_table
 from tests.llm.corpora import edited, odd_rows, ordinary_rows, prose, words_of
 
@@ -69,6 +70,12 @@ def test_exactly_one_row_of_each_group_stays(docs_from):
     assert Counter(row.doc_id for row in kept.collect()) == firsts
 
 
+def test_shingles_that_no_other_text_has_are_counted(spark):
+    texts = [(1, "a b c d"), (2, "b c d e"), (-3, "d e d e x"), (4, "c d")]
+    nodes = small_table(spark, texts, "node bigint, text string").repartition(2)
+    assert dict(count_own_shingles(nodes, 2, 10**7).collect()) == {1: 1, -3: 2}
+
+
 def test_min_max_estimates_are_unbiased_with_less_variance_than_minima():
     rng, estimates = np.random.default_rng(0), []
     for seed in range(1500):
