@@ -43,8 +43,8 @@ def run_heads(values: np.ndarray) -> np.ndarray:
     return heads
 
 
-def sort_order(keys: np.ndarray) -> np.ndarray:
-    """The stable order of non-negative integers.
+def sort_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Non-negative integers in ascending order, and the stable order that puts them so.
 
     Sorting keys with their positions in the low bits is several times faster than ``argsort``. Low
     bits of the keys that don't fit are put right afterwards, when little is left out of order.
@@ -56,9 +56,18 @@ def sort_order(keys: np.ndarray) -> np.ndarray:
     packed <<= position_bits
     packed |= np.arange(len(keys), dtype=np.uint64)
     packed.sort()
-    packed &= np.uint64(2**position_bits - 1)
-    order = packed.view(np.int64)
-    return order[np.argsort(keys[order], kind="stable")] if lost_bits else order
+    order = (packed & np.uint64(2**position_bits - 1)).view(np.int64)
+    if not lost_bits:
+        packed >>= position_bits
+        return packed, order
+    nearly_sorted = keys[order]
+    correction = np.argsort(nearly_sorted, kind="stable")
+    return nearly_sorted[correction], order[correction]
+
+
+def sort_order(keys: np.ndarray) -> np.ndarray:
+    """The stable order of non-negative integers."""
+    return sort_with_order(keys)[1]
 
 
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:

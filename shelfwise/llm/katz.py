@@ -8,7 +8,7 @@ every distribution sums to 1. What the single words spare is the probability of
 context that has spared nothing counts as seen once more, so that no text is impossible.
 
 Tokens are the words of a text, with A to Z in lower case, and then an end token, which is also the
-context of a text's first word. Words are told apart by a 64-bit hash.
+context of a text's first word. Words and n-grams are looked up by 64-bit hashes.
 """
 
 from collections.abc import Iterator, Sequence
@@ -340,10 +340,10 @@ def _score_block(
 ) -> pa.Table:
     lengths, _, ids = block = unpack_all(row)
     # For each order: count, padding and log backoff weight of the n-gram that ends at each token.
-    entries = {
-        order: read_answers(_ngrams(order, block), received, estimator.parts, 3)
-        for order, received in enumerate(answers, start=1)
-    }
+    entries = {}
+    for order, received in enumerate(answers, start=1):
+        n_values = 3 if order < len(answers) else 1
+        entries[order] = read_answers(_ngrams(order, block), received, estimator.parts, n_values)
 
     def log_probability(order: int, tokens: np.ndarray) -> np.ndarray:
         if order == 0:

@@ -12,14 +12,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.batches import offsets_of, run_heads, scramble, sort_order
+from shelfwise.llm.batches import offsets_of, run_heads, sort_order, sort_with_order
 from shelfwise.llm.frames import by_part
 from shelfwise.llm.parcels import PARCELS, Columns, deal, pack, parcel_rows, unpack, unpack_all
 from shelfwise.operators.joins import stack
 
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+
 # Turns the columns of a block into other columns.
 Extract = Callable[[Columns], Columns]
 
@@ -33,28 +36,43 @@ class Table(NamedTuple):
 
 
 def distinct_keys(keys: Columns) -> tuple[list[np.ndarray], np.ndarray]:
-    """The distinct keys in ascending order, and each given key's place among them."""
+    """The distinct keys in ascending order, and each given key's place among them.
+
+    Keys are sorted as single numbers. If they are too wide, their leading columns are ranked first.
+    """
+    widths = [int(column.max(initial=0)).bit_length() for column in keys]
+    if sum(widths) > 64:
+        prefixes, ranks = distinct_keys(keys[:-1])
+        (ranks, lasts), places = distinct_keys([ranks, keys[-1]])
+        return [*(column[ranks] for column in prefixes), lasts], places
+
     packed = keys[0].astype(np.uint64)
+    for column, width in zip(keys[1:], widths[1:]):
+        packed <<= width
+        np.bitwise_or(packed, column, out=packed, dtype=np.uint64, casting="unsafe")
+    packed, order = sort_with_order(packed)
+    heads = run_heads(packed)
+    places = np.empty(len(packed), np.int32)
+    places[order] = heads.astype(np.int32).cumsum(dtype=np.int32) - 1
+
+    packed, distinct = packed[np.flatnonzero(heads)], []
+    for column, width in zip(keys[::-1], widths[::-1]):
+        distinct.insert(0, (packed & np.uint64(2**width - 1)).astype(column.dtype))
+        packed >>= width
+    return distinct, places
+
+
+def _fingerprints(keys: Columns) -> np.ndarray:
+    mixed = keys[0].astype(np.uint64) * _GOLDEN_RATIO
     for column in keys[1:]:
-        radix = int(column.max(initial=0)) + 1
-        if (int(packed.max(initial=0)) + 1) * radix > 2**64:
-            packed = distinct_keys([packed])[1].view(np.uint64)
-        packed *= np.uint64(radix)
-        packed += column.astype(np.uint64)
-    order = sort_order(packed)
-    heads = run_heads(packed[order])
-    places = np.empty(len(packed), np.int64)
-    places[order] = heads.astype(np.int64).cumsum() - 1
-    firsts = order[np.flatnonzero(heads)]
-    return [column[firsts] for column in keys], places
+        np.bitwise_xor(mixed, column, out=mixed, dtype=np.uint64, casting="unsafe")
+        mixed *= _GOLDEN_RATIO
+    return mixed
 
 
 def part_of(keys: Columns, parts: int) -> np.ndarray:
     """The part that holds each key."""
-    mixed = np.zeros(len(keys[0]), np.uint64)
-    for column in keys:
-        mixed = mixed * np.uint64(0x9E3779B97F4A7C15) + column.astype(np.uint64)
-    return (scramble(mixed) >> 32) * np.uint64(parts) >> 32
+    return (_fingerprints(keys) >> 32) * np.uint64(parts) >> 32
 
 
 def sum_by_key(keys: Columns, amounts: Columns) -> list[np.ndarray]:
@@ -65,12 +83,8 @@ def sum_by_key(keys: Columns, amounts: Columns) -> list[np.ndarray]:
 
 def values_at(keys: Columns, records: Columns) -> list[np.ndarray]:
     """The value columns of ``records`` for each key; 0 where there is no such record."""
-    own_keys, values = records[: len(keys)], records[len(keys) :]
-    distinct, places = distinct_keys([np.concatenate(pair) for pair in zip(own_keys, keys)])
-    n_records = len(own_keys[0])
-    record = np.full(len(distinct[0]), n_records)
-    record[places[:n_records]] = np.arange(n_records)
-    found = record[places[n_records:]]
+    held, values = pa.array(_fingerprints(records[: len(keys)])), records[len(keys) :]
+    found = pc.index_in(_fingerprints(keys), held).fill_null(-1).to_numpy()
     return [np.append(column, column.dtype.type(0))[found] for column in values]
 
 
