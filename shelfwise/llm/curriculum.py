@@ -6,6 +6,7 @@ time. Each source's documents are lined up in a seeded order, epoch after epoch.
 running integral at a copy's place in that line gives the time at which it is due: its position.
 """
 
+from collections.abc import Sequence
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm import frames
 from shelfwise.llm.frames import attach, let, settle
+from shelfwise.operators.numbering import with_offset
 
 # Most documents that are lined up in one task. The order doesn't depend on it.
 DOCS_PER_SLICE = 100_000
@@ -26,6 +28,7 @@ def plan_mix(
     volume: float = 1.0,
     max_epochs: float = 2.0,
     seed: int = 0,
+    carry: Sequence[str] = ("*",),
 ) -> DataFrame:
     """Decide how often and when each document (``doc_id``, ``text``, ``source``) is trained on.
 
@@ -35,25 +38,24 @@ def plan_mix(
     the excess is shared again among the others. Documents are taken whole, so a source misses its
     target by at most half a document.
 
-    One row per document: the input row as ``doc``, its ``size`` in words, its source's
+    One row per document: the columns to ``carry`` as ``doc``, its ``size`` in words, its source's
     ``source_size`` and ``target``, and the ``positions`` of its copies. Null is a source like any
     other. Texts without words, and sources without a schedule, are never taken.
     """
     size = F.regexp_count(frames.text_or_empty(), F.lit(f"[^{frames.WHITE_SPACE}]+")).cast("long")
     lot = F.xxhash64(F.lit(seed), frames.row_key())
     sized = docs.select(
-        F.struct("*").alias("doc"), _source_key(), size.alias("size"), lot.alias("lot")
+        F.struct(*carry).alias("doc"), _source_key(), size.alias("size"), lot.alias("lot")
     )
     sliced = _with_slices(sized)
     slices = settle(sliced.groupBy("slice").agg(F.sum("size").alias("words")))
+    slices = with_offset(slices, ["slice"], "offset", weight=F.col("words"))
     targets = _targets(slices, _integrated(schedules), volume, max_epochs)
+    starts = attach(slices.withColumn("key", F.col("slice.key")), targets, "key", "inner")
+    starts = settle(starts.withColumn("start", F.col("offset") - F.col("source_offset")))
 
-    earlier_slices = _before(Window.partitionBy("key").orderBy("slice.number"), "words")
-    starts = slices.withColumn("key", F.col("slice.key")).withColumn("start", earlier_slices)
-    starts = settle(attach(starts, targets, "key", "inner").drop("key", "words"))
-    lined_up = sliced.withColumn(
-        "in_slice", _before(Window.partitionBy("slice").orderBy("lot"), "size")
-    )
+    so_far = Window.partitionBy("slice").orderBy("lot").rowsBetween(Window.unboundedPreceding, 0)
+    lined_up = sliced.withColumn("in_slice", F.sum("size").over(so_far) - F.col("size"))
     placed = attach(lined_up, starts, "slice", "inner")
     middle = F.col("start") + F.col("in_slice") + F.col("size") / 2
     return placed.select("doc", "size", "source_size", "target", _positions(middle))
@@ -70,10 +72,6 @@ def _source_key() -> Column:
     return F.struct(F.col("source").cast("string").alias("source")).alias("key")
 
 
-def _before(ordered: Window, amount: str) -> Column:
-    return F.sum(amount).over(ordered.rowsBetween(Window.unboundedPreceding, 0)) - F.col(amount)
-
-
 def _with_slices(sized: DataFrame) -> DataFrame:
     """Cut each source's line into ranges of lots, so that a hot source is shared among tasks."""
     counts = settle(sized.groupBy("key").count())
@@ -106,7 +104,9 @@ def _targets(
     slices: DataFrame, schedules: DataFrame, volume: float, max_epochs: float
 ) -> DataFrame:
     """Raise the words per unit of weight until the sources below their caps take up the rest."""
-    sizes = slices.groupBy("slice.key").agg(F.sum("words").alias("source_size"))
+    sizes = slices.groupBy("slice.key").agg(
+        F.sum("words").alias("source_size"), F.min("offset").alias("source_offset")
+    )
     sources = settle(sizes.join(schedules, "key", "left").fillna({"weight": 0.0}))
     wanted = volume * frames.total(sources, "source_size")
     cap, weight = max_epochs * F.col("source_size"), F.col("weight")

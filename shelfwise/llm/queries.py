@@ -5,6 +5,7 @@ looked for in the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -155,17 +156,18 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out, "score", predicted, "n_clauses", "weight")
 
 
-def rotating_mix(docs: DataFrame) -> DataFrame:
+def rotating_mix(docs: DataFrame, carry: Sequence[str] = ("*",)) -> DataFrame:
     """The plan of a mix in which the sources, by code point and null last, take ``SCHEDULES``."""
     sources = with_offset(docs.select("source").distinct(), [F.asc_nulls_last("source")], "place")
     weights = F.array(*(F.lit(list(schedule)) for schedule in SCHEDULES))
     turn = (F.col("place") % len(SCHEDULES)).cast("int")
-    return plan_mix(docs, sources.withColumn("weights", weights[turn]), MIX_VOLUME, MAX_EPOCHS)
+    schedules = sources.withColumn("weights", weights[turn])
+    return plan_mix(docs, schedules, MIX_VOLUME, MAX_EPOCHS, carry=carry)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words the mix takes and when, in order of first position."""
     taken = (F.col("size") * F.size("positions")).alias("taken")
-    plan = rotating_mix(read_documents(spark, data_dir))
+    plan = rotating_mix(read_documents(spark, data_dir), carry=["doc_id"])
     report = plan.select("doc.doc_id", "size", "source_size", "target", taken, "positions")
     return report.orderBy(F.get("positions", 0).asc_nulls_last(), "doc_id")
