@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,36 +32,44 @@ LAST_DOC = 2**63 - 1
 
 _GROUP_BITS = 20
 _HASH_BITS = 40
-_CACHE_BYTES = 64 << 10
+_CACHE_BYTES = 24 << 10
+_FACTORS = scramble(np.arange(1, 65)) | np.uint64(1)
 
 
 class Passages(NamedTuple):
-    """Pieces of documents: whose they are, where they start, and their bytes end to end."""
+    """Pieces of documents: whose they are, where they start, and their bytes end to end.
+
+    Passages on different ``shelves`` of a part share no window, and can be indexed apart.
+    """
 
     docs: np.ndarray
     text_hashes: np.ndarray
-    starts: np.ndarray
+    shelves: np.ndarray
     salted: np.ndarray
+    starts: np.ndarray
     lengths: np.ndarray
     data: np.ndarray
 
     def cut(self, which: np.ndarray, skips: np.ndarray, lengths: np.ndarray) -> "Passages":
         """From each passage in ``which``, a number of bytes after skipping some."""
         data = self.data[ranges(offsets_of(self.lengths)[which] + skips, lengths)]
-        owners = self.docs[which], self.text_hashes[which]
-        return Passages(*owners, self.starts[which] + skips, self.salted[which], lengths, data)
-
-    def deal(self, parts: np.ndarray) -> pa.Table:
-        """Parcel rows that take each passage to its part."""
+        labels = (
+            column[which] for column in (self.docs, self.text_hashes, self.shelves, self.salted)
+        )
+        return Passages(*labels, self.starts[which] + skips, lengths, data)
+
+    def deal(self, groups: np.ndarray, parts: int) -> pa.Table:
+        """Parcel rows that take passages with equal hashes in ``groups`` to the same shelf."""
+        shelved = self._replace(shelves=(groups >> 56).astype(np.uint8))
         offsets, parcels = offsets_of(self.lengths), {}
-        for part, rows in split_by_part(parts):
+        for part, rows in split_by_part(groups % np.uint64(parts)):
             data = self.data[ranges(offsets[rows], self.lengths[rows])]
-            parcels[part] = pack([*(column[rows] for column in self[:-1]), data])
+            parcels[part] = pack([*(column[rows] for column in shelved[:-1]), data])
         return parcel_rows(list(parcels), [0] * len(parcels), list(parcels.values()))
 
 
 def shared_passages(docs: DataFrame, length: int) -> tuple[DataFrame, int]:
-    """Parcel rows of ``Passages`` that hold every repeated window once, and their number of parts."""
+    """Parcel rows of ``Passages`` that hold each repeated window once, and the number of parts."""
     size = frames.total(docs, F.octet_length("text"))
     parts = part_count(docs.sparkSession, size, CHUNK_BYTES)
     chunk = F.pmod(F.xxhash64("doc", "text_hash", "start"), F.lit(parts)).cast("int")
@@ -73,13 +82,14 @@ def shared_passages(docs: DataFrame, length: int) -> tuple[DataFrame, int]:
 
 
 def substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """A hash of the ``length`` bytes from each position that has as many. Its high bits are best."""
+    """A hash of the ``length`` bytes from each position that has as many."""
     hashes, covered = data.astype(np.uint64), 1
     while covered < length:
         step = min(covered, length - covered)
-        factor = scramble(np.array([covered]))[0] | np.uint64(1)
-        hashes, covered = hashes[:-step] * factor + hashes[step:], covered + step
-    return hashes * np.uint64(0x9E3779B97F4A7C15)
+        longer = hashes[:-step] * _FACTORS[covered.bit_length()]
+        longer += hashes[step:]
+        hashes, covered = longer, covered + step
+    return hashes * _FACTORS[0]
 
 
 def _segments(docs: DataFrame, length: int) -> DataFrame:
@@ -87,7 +97,9 @@ def _segments(docs: DataFrame, length: int) -> DataFrame:
     text = F.col("text").cast("binary")
     starts = F.sequence(F.lit(0), F.length(text) - length, F.lit(SEGMENT_BYTES))
     size = F.lit(SEGMENT_BYTES + length - 1)
-    pieces = frames.let(text, lambda data: F.transform(starts, lambda at: F.substr(data, at + 1, size)))
+    pieces = frames.let(
+        text, lambda data: F.transform(starts, lambda at: F.substr(data, at + 1, size))
+    )
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_DOC)).alias("doc")
     cut = docs.filter(F.octet_length("text") >= length).select(
         doc, F.xxhash64("text").alias("text_hash"), pieces.alias("pieces")
@@ -125,14 +137,14 @@ def _anchor(chunk: pa.Table, length: int) -> _Anchored:
         heads = np.flatnonzero(is_head)
         inside = np.flatnonzero(heads < stops[np.searchsorted(firsts, heads, "right") - 1])
         runs.append((bounds[0] + heads[inside], np.diff(heads)[inside], least[heads[inside]]))
-    owners = (chunk[key].to_numpy() for key in keys)
-    segments = Passages(*owners, np.zeros(len(chunk), np.uint8), sizes, data)
+    *owners, starts = (chunk[key].to_numpy() for key in keys)
+    segments = Passages(*owners, *np.zeros((2, len(chunk)), np.uint8), starts, sizes, data)
     return _Anchored(segments, *map(np.concatenate, zip(*runs, strict=True)))
 
 
 def _groups(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order that sorts the values, and the offsets of the runs of equal ones in it."""
-    order = np.argsort(values)
+    order = batches.sort_order(values)
     return order, np.append(np.flatnonzero(run_heads(values[order])), len(values))
 
 
@@ -153,7 +165,7 @@ def _count_anchors(length: int, parts: int, chunk: pa.Table) -> pa.Table:
 
 
 def _find_first_places(received: pa.Table) -> pa.Table:
-    """Tell each chunk, for its repeated anchors: position there, first place anywhere, occurrences."""
+    """Tell chunks of their repeated anchors: position there, first place anywhere, occurrences."""
     hashes, positions, counts, chunks = unpack_all(received, with_senders=True)
     order, offsets = _groups(hashes)
     group = batches.owners(offsets)
@@ -172,9 +184,8 @@ def _cut_out(
     segments, positions, n_windows, anchors = _anchor(chunk, length)
     told, first_places, totals = unpack_all(repeated)
     known = anchors[np.searchsorted(positions, told)]
-    order = np.argsort(known)
-    record = order[np.minimum(np.searchsorted(known[order], anchors), len(known) - 1)]
-    runs = np.flatnonzero(known[record] == anchors)
+    record = pc.index_in(anchors, pa.array(known)).fill_null(-1).to_numpy()
+    runs = np.flatnonzero(record >= 0)
     positions, n_windows, record = positions[runs], n_windows[runs], record[runs]
 
     # Occurrences are rounded up to a power of 16, so that neighbouring anchors mostly agree.
@@ -192,4 +203,4 @@ def _cut_out(
     sizes = np.add.reduceat(n_windows, heads) + length - 1
     passages = segments.cut(which, positions[heads] - offsets[which], sizes)
     passages = passages._replace(salted=(salts[heads] > 1).astype(np.uint8))
-    return passages.deal(groups[heads] % np.uint64(parts))
+    return passages.deal(groups[heads], parts)

@@ -24,6 +24,8 @@ from shelfwise.llm.suffix_array import SuffixArray
 
 MIN_LENGTH = 50
 
+# Sorting suffixes is random access, which is several times faster within the processor's cache.
+_INDEX_BYTES = 48 << 10
 _FOUND = pa.schema(
     [(name, pa.int64()) for name in ("doc", "text_hash", "start", "end", "repeat_id")]
     + [("undecided", pa.binary())]
@@ -55,7 +57,9 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     cut = attach(texts, runs, "row_key", size=frames.total(runs, F.size("removed")))
     cut = cut.withColumn("removed", F.coalesce("removed", F.array()))
     n_bytes = F.length("text").cast("long").alias("n_bytes")
-    return cut.select("row_key.doc_id", n_bytes, "removed", _outside(F.col("text"), F.col("removed")))
+    return cut.select(
+        "row_key.doc_id", n_bytes, "removed", _outside(F.col("text"), F.col("removed"))
+    )
 
 
 def _doc_id() -> Column:
@@ -65,8 +69,8 @@ def _doc_id() -> Column:
 def _scan(docs: DataFrame, min_length: int, list_groups: bool) -> DataFrame:
     """The occurrences of all maximal repeats, or else only the spans of those in later documents.
 
-    Salted text meets only some of its copies. Each task therefore passes on the windows for which it
-    saw no earlier document, and those meet by their own hash in a second, much smaller scan.
+    Salted text meets only some of its copies. Each task therefore passes on the windows for which
+    it saw no earlier document, and those meet by their own hash in a second, much smaller scan.
     """
     passages, parts = shared_passages(docs, min_length)
     scan = partial(_scan_part, min_length, list_groups)
@@ -94,15 +98,17 @@ class _Index:
         self.copies = np.bincount(self.kinds)
 
     def repeats(self) -> Iterator[_Repeat]:
-        """The tree's left-diverse intervals, and then the leaves that stand for several passages."""
+        """The tree's left-diverse intervals, then the leaves that stand for several passages."""
         suffixes = SuffixArray.build(self.data, self.offsets)
         for first, stop, length in suffixes.maximal_repeats(self.min_length):
             yield _Repeat(suffixes.starts[first:stop], length)
         for kind in np.flatnonzero(self.copies > 1):
-            yield _Repeat(self.offsets[kind : kind + 1], self.offsets[kind + 1] - self.offsets[kind])
+            yield _Repeat(
+                self.offsets[kind : kind + 1], self.offsets[kind + 1] - self.offsets[kind]
+            )
 
     def has_earlier_copy(self) -> np.ndarray:
-        """For each window of each passage, whether it is in a repeat that an earlier document has."""
+        """For each passage's windows, whether they are in a repeat that an earlier document has."""
         earliest = np.full(len(self.copies), LAST_DOC)
         np.minimum.at(earliest, self.kinds, self.passages.docs)
         doc_at, reach = earliest[self.kind_at], np.zeros(len(self.data), np.int64)
@@ -127,6 +133,25 @@ class _Index:
 
 def _scan_part(min_length: int, list_groups: bool, received: pa.Table) -> pa.Table:
     passages = Passages(*unpack_all(received))
+    order = batches.sort_order(passages.shelves)
+    bounds = offsets_of(np.bincount(passages.shelves))
+    sizes = batches.sequence_sums(passages.lengths[order], bounds)
+    found, undecided = [], []
+    for shelves in batches.bounded_slices(sizes, _INDEX_BYTES):
+        which = order[bounds[shelves.start] : bounds[shelves.stop]]
+        spans, rest = _scan_shelves(
+            passages.cut(which, 0, passages.lengths[which]), min_length, list_groups
+        )
+        found += spans
+        undecided += [rest] if len(rest.docs) else []
+    parcels = [{"undecided": pack(list(map(np.concatenate, zip(*undecided))))}] if undecided else []
+    return pa.concat_tables([*found, pa.Table.from_pylist(parcels, _FOUND)]).combine_chunks()
+
+
+def _scan_shelves(
+    passages: Passages, min_length: int, list_groups: bool
+) -> tuple[list[pa.Table], Passages]:
+    """The spans that were found, and the runs of salted windows that are still undecided."""
     index = _Index(passages, min_length)
     is_copy = index.has_earlier_copy()
 
@@ -142,9 +167,7 @@ def _scan_part(min_length: int, list_groups: bool, received: pa.Table) -> pa.Tab
     else:
         found = [_spans(passages, *(column[is_copy[heads]] for column in runs))]
     is_undecided = ~is_copy[heads] & (passages.salted[which] > 0)
-    rest = [passages.cut(*(column[is_undecided] for column in runs))] if is_undecided.any() else []
-    undecided = pa.Table.from_pylist([{"undecided": pack(some)} for some in rest], _FOUND)
-    return pa.concat_tables([*found, undecided]).combine_chunks()
+    return found, passages.cut(*(column[is_undecided] for column in runs))
 
 
 def _spans(
@@ -165,7 +188,7 @@ def _deal_windows(
         hashes = substring_hashes(runs.data, length)[offsets_of(runs.lengths)[which] + skips]
         unsalted = runs._replace(salted=np.zeros_like(runs.salted))
         windows = unsalted.cut(which, skips, np.full(len(which), length))
-        yield from windows.deal(batches.scramble(hashes) % np.uint64(parts)).to_batches()
+        yield from windows.deal(batches.scramble(hashes), parts).to_batches()
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
@@ -175,7 +198,9 @@ def _merge_spans(spans: DataFrame) -> DataFrame:
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opened = spans.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
     numbered = opened.withColumn("run", F.count_if("opens").over(in_order))
-    runs = numbered.groupBy(*document, "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    runs = numbered.groupBy(*document, "run").agg(
+        F.min("start").alias("start"), F.max("end").alias("end")
+    )
     removed = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed")
     listed = runs.groupBy(*document).agg(removed)
     return listed.select(F.struct(_doc_id(), "text_hash").alias("row_key"), "removed")

@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from shelfwise.llm.batches import owners, run_heads
+from shelfwise.llm.batches import owners, run_heads, sort_order
 
 _SYMBOL_BITS = 9
 
@@ -38,19 +38,22 @@ class SuffixArray(NamedTuple):
             following = np.roll(names[n], -n) * np.append(remaining > n, False)
             names[2 * n] = names[n] << (_SYMBOL_BITS * n) | following
 
-        starts, is_head, rank = positions.copy(), np.empty(len(data), bool), np.zeros(len(data) + 1, np.int32)
-        tied, keys, n, agreeing = positions, names[4][:-1], 4, {1: positions[1:], 2: positions[1:]}
+        # ``agreeing[n]`` lists the places whose suffix may share n bytes with the one before it.
+        agreeing = {1: positions[1:], 2: positions[1:]}
+        starts, rank = positions.copy(), np.zeros(len(data) + 1, np.int32)
+        tied, suffixes, keys, n = positions, positions, names[4][:-1], 4
         while len(tied):
-            order = np.argsort(keys)
-            starts[tied] = suffixes = starts[tied][order]
-            is_head[tied] = heads = run_heads(keys[order])
-            rank[suffixes] = np.maximum.accumulate(tied * heads)
-            names[n], agreeing[n] = rank.copy(), tied[~heads].astype(np.int32)
+            order = sort_order(keys)
+            starts[tied] = suffixes = suffixes[order]
+            heads = run_heads(keys[order])
+            rank[suffixes] = ranks = np.maximum.accumulate(tied * heads)
+            names[n], agreeing[n] = rank.copy(), tied[np.flatnonzero(~heads)]
             still = np.flatnonzero(~(heads & np.append(heads[1:], True)))
             tied, suffixes = tied[still], suffixes[still]
-            later = rank[np.minimum(suffixes + n, len(data))] + len(offsets)
-            later = np.where(remaining[suffixes] > n, later, passage[suffixes])
-            keys, n = rank[suffixes].astype(np.int64) << 32 | later, 2 * n
+            later = rank.take(suffixes + n, mode="clip") + len(offsets)
+            ended = np.flatnonzero(remaining[suffixes] <= n)
+            later[ended] = passage[suffixes[ended]]
+            keys, n = ranks[still] * (len(data) + len(offsets)) + later, 2 * n
 
         lengths = remaining[starts]
         common, most = np.zeros(len(data), np.int64), np.minimum(lengths, np.roll(lengths, 1))
