@@ -1,14 +1,16 @@
 """Nearest neighbours by cosine, through multi-index hashing of learned binary codes.
 
 Vectors are dealt to bounded shards by id, so no cluster or repeated vector overloads one. Each
-shard has its own multi-index, and blocks of queries visit every shard. A query widens its Hamming
-radius until it has a few candidates. The k-th best cosine among them tells how far away the code of
-a better vector can plausibly be; all codes within that radius are retrieved and reranked as floats.
+shard has its own multi-index, and blocks of queries visit every shelf of a few shards. In a shelf's
+first shard, a query widens its Hamming radius until it has a few candidates. From then on its k-th
+best cosine tells how far away the code of a better vector can plausibly be. All codes within that
+radius are retrieved and reranked as floats, so the radius shrinks from shard to shard.
 """
 
 from dataclasses import dataclass
 from functools import partial
 from math import acos, ceil, pi, sqrt
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +22,11 @@ from shelfwise.llm.frames import by_part, map_groups, settle
 from shelfwise.llm.hamming import MultiIndex, Probe, binary_codes, learn_projection
 from shelfwise.llm.parcels import pack, unpack_all
 from shelfwise.operators.ranking import top_per_group
+from shelfwise.operators.tiles import block_of, tiles_in_column, tiles_in_row
 
 COMPONENTS_PER_SHARD = 1 << 20
-COMPONENTS_PER_BLOCK = 1 << 20
+COMPONENTS_PER_BLOCK = 1 << 22
+SHARDS_PER_SHELF = 8
 
 _FIRST_CANDIDATES_PER_RESULT = 4
 _RADIUS_STEPS = 16
@@ -50,13 +54,13 @@ class VectorIndex:
         asking = settle(_one_per_id(_usable(queries).filter(F.size("vector") == dimensions)))
         n_queries = asking.count()
         cores = spark.sparkContext.defaultParallelism
-        busy = min(cores // self.n_shards, n_queries // _FEW_QUERIES)
+        n_shelves = ceil(self.n_shards / SHARDS_PER_SHELF)
+        busy = min(ceil(cores / n_shelves), n_queries // _FEW_QUERIES)
         n_blocks = max(1, busy, ceil(n_queries * dimensions / COMPONENTS_PER_BLOCK))
-        n_tiles = n_blocks * self.n_shards
+        n_tiles = n_blocks * n_shelves
 
-        block = F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(n_blocks)).cast("int")
-        visits = F.sequence(block * self.n_shards, (block + 1) * self.n_shards - 1)
-        visited = F.sequence(F.col("part"), F.lit(n_tiles - 1), F.lit(self.n_shards))
+        visits = tiles_in_row(block_of(n_blocks, "vec_id", F.lit(1)), n_shelves)
+        visited = tiles_in_column(F.col("part") % n_shelves, n_blocks, n_shelves)
         blocks = by_part(asking.withColumn("tile", F.explode(visits)), n_tiles, "tile")
         shards = by_part(self.shards.withColumn("tile", F.explode(visited)), n_tiles, "tile")
         found = blocks.cogroup(shards).applyInArrow(
@@ -88,7 +92,7 @@ def build_index(
     projection = learn_projection(sample / _norms(sample)[:, None], bits, seed)
 
     n_shards = max(1, ceil(n_rows * dimensions / COMPONENTS_PER_SHARD))
-    dealt = vectors.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(n_shards)).cast("int"))
+    dealt = vectors.withColumn("part", block_of(n_shards, "vec_id"))
     distinct = _one_per_id(dealt.repartitionById(n_shards, "part"), "part")
     shards = map_groups(distinct.groupBy("part"), partial(_index_shard, projection), _SHARDS)
     return VectorIndex(settle(shards), n_shards, projection)
@@ -115,16 +119,34 @@ def _index_shard(projection: np.ndarray, rows: pa.Table) -> pa.Table:
     return pa.table({"part": rows["part"][:1], "width": [width], "parcel": [parcel]})
 
 
+class _Query(NamedTuple):
+    vec_id: int
+    vector: np.ndarray
+    code: np.ndarray
+
+
+class _Nearest(NamedTuple):
+    """A query's best vectors so far, nearest first."""
+
+    ids: np.ndarray
+    scores: np.ndarray
+
+
+_NOTHING = _Nearest(np.zeros(0, np.int64), np.zeros(0))
+
+
 def _search_tile(
-    projection: np.ndarray, k: int, margin: float, queries: pa.Table, shard: pa.Table
+    projection: np.ndarray, k: int, margin: float, block: pa.Table, shelf: pa.Table
 ) -> pa.Table:
-    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-    if len(queries) and len(shard):
-        searcher = _Searcher(shard, k, margin)
-        vectors = to_matrix(queries["vector"]).astype(float)
-        codes = binary_codes(vectors, projection)
-        found += map(searcher.nearest, queries["vec_id"].to_numpy(), vectors, codes)
-    return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
+    query_ids = block["vec_id"].to_numpy()
+    vectors = to_matrix(block["vector"]).astype(float).reshape(-1, len(projection))
+    queries = list(map(_Query, query_ids, vectors, binary_codes(vectors, projection)))
+    lists = [_NOTHING] * len(queries)
+    for row in np.argsort(shelf["part"].to_numpy()):
+        lists = list(map(_Searcher(shelf.slice(row, 1), k, margin).improve, queries, lists))
+    asked = query_ids.repeat([len(nearest.ids) for nearest in lists])
+    found = map(np.concatenate, zip(_NOTHING, *lists))
+    return pa.table([asked, *found], ["query_id", "vec_id", "score"])
 
 
 class _Searcher:
@@ -137,26 +159,26 @@ class _Searcher:
         )
         self.k, self.margin = k, margin
 
-    def nearest(
-        self, query_id: int, vector: np.ndarray, code: np.ndarray
-    ) -> tuple[np.ndarray, ...]:
-        probe, bits, radius = Probe(self.index, code), 64 * len(code), 0
-        while radius < bits and len(probe.within(radius)) <= _FIRST_CANDIDATES_PER_RESULT * self.k:
-            radius += bits // _RADIUS_STEPS
-        ids, scores = self._rerank(query_id, vector, probe.within(radius))
-        if len(ids):
-            share = acos(max(-1.0, min(1.0, scores[-1]))) / pi
+    def improve(self, query: _Query, earlier: _Nearest) -> _Nearest:
+        """The best of this shard's vectors and those found in ``earlier`` shards."""
+        probe, bits, radius, best = Probe(self.index, query.code), 64 * len(query.code), -1, earlier
+        if len(earlier.ids) < self.k:
+            radius, enough = 0, _FIRST_CANDIDATES_PER_RESULT * self.k
+            while radius < bits and len(probe.within(radius)) <= enough:
+                radius += bits // _RADIUS_STEPS
+            best = self._rerank(query, probe.within(radius), earlier)
+        if len(best.ids):
+            share = acos(max(-1.0, min(1.0, best.scores[-1]))) / pi
             plausible = ceil(bits * share + self.margin * sqrt(bits * share * (1 - share)))
             if plausible > radius:
-                ids, scores = self._rerank(query_id, vector, probe.within(plausible))
-        return np.full(len(ids), query_id), ids, scores
+                best = self._rerank(query, probe.within(plausible), earlier)
+        return best
 
-    def _rerank(
-        self, query_id: int, vector: np.ndarray, rows: np.ndarray
-    ) -> tuple[np.ndarray, ...]:
+    def _rerank(self, query: _Query, rows: np.ndarray, earlier: _Nearest) -> _Nearest:
         """Sums row by row, not by matrix product, so that equal vectors tie exactly."""
-        rows = rows[self.ids[rows] != query_id]
-        products = (self.vectors[rows] * vector).sum(axis=1)
-        scores = products / (self.norms[rows] * _norms(vector[None]))
-        best = np.lexsort((self.ids[rows], -scores))[: self.k]
-        return self.ids[rows[best]], scores[best]
+        rows = rows[self.ids[rows] != query.vec_id]
+        products = (self.vectors[rows] * query.vector).sum(axis=1)
+        cosines = products / (self.norms[rows] * _norms(query.vector[None]))
+        ids, scores = np.append(earlier.ids, self.ids[rows]), np.append(earlier.scores, cosines)
+        best = np.lexsort((ids, -scores))[: self.k]
+        return _Nearest(ids[best], scores[best])

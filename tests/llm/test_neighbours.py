@@ -37,8 +37,9 @@ def test_the_learned_rotation_quantizes_better_than_a_random_one():
 
 
 @pytest.mark.parametrize("spread", [0, 3])
-def test_recall_and_exact_scores(spark, folder_of, monkeypatch, spread):
-    monkeypatch.setattr(neighbours, "COMPONENTS_PER_SHARD", 64 * 2000)
+@pytest.mark.parametrize("shard_size", [250, 2000])
+def test_recall_and_exact_scores(spark, folder_of, monkeypatch, spread, shard_size):
+    monkeypatch.setattr(neighbours, "COMPONENTS_PER_SHARD", 64 * shard_size)
     monkeypatch.setattr(neighbours, "COMPONENTS_PER_BLOCK", 64 * 60)
     rng = np.random.default_rng(2)
     centres = spread * rng.normal(size=(20, 64))[rng.integers(0, 20, 5000)]
@@ -63,7 +64,9 @@ def test_odd_vectors_take_no_part_and_ties_go_to_smaller_ids(spark, folder_of):
     assert found[0] == [(3, pytest.approx(1)), (9, pytest.approx(1)), (4, pytest.approx(-1))]
 
 
-def test_a_vector_that_is_a_third_of_the_table(spark, folder_of):
+@pytest.mark.parametrize("shard_size", [2, 50, 1000])
+def test_a_vector_that_is_a_third_of_the_table(spark, folder_of, monkeypatch, shard_size):
+    monkeypatch.setattr(neighbours, "COMPONENTS_PER_SHARD", 16 * shard_size)
     vectors = np.random.default_rng(3).normal(size=(900, 16))
     vectors[::3] = vectors[0]
     found = search(spark, folder_of, list(enumerate(vectors.tolist())))
