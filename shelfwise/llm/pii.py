@@ -87,6 +87,19 @@ def _checksum(digits: Column, term: Callable[[Column, Column], Column]) -> Colum
 
 _PHONE_CONTEXT = "phone|tel|telephone|mobile|cell|call|fax"
 
+# Countries whose IBAN ends in a full group of four, by their groups after the check digits. Only
+# that number tells the last group from a short word or number that follows, such as "BIC".
+_IBAN_GROUPS = {
+    3: "BE",
+    4: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    5: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    6: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+    7: "LC",
+}
+_FULL_GROUPS = "|".join(
+    rf"(?<=(?:{countries})..)(?:\x20[A-Z0-9]{{4}}){{{n}}}" for n, countries in _IBAN_GROUPS.items()
+)
+
 # These are reported whatever their context: even with the penalty they reach MIN_SCORE.
 BASE_RECOGNIZERS = (
     Recognizer(
@@ -119,7 +132,8 @@ RECOGNIZERS = (
     Recognizer(
         "iban",
         r"[A-Z](?<![A-Za-z0-9].)[A-Z][0-9]{2}"
-        r"(?:[A-Z0-9]{11,30}|(?:\x20[A-Z0-9]{4}){2,7}(?:\x20[A-Z0-9]{1,3})?)(?![A-Za-z0-9])",
+        rf"(?:{_FULL_GROUPS}|"
+        r"[A-Z0-9]{11,30}|(?:\x20[A-Z0-9]{4}){2,7}(?:\x20[A-Z0-9]{1,3})?)(?![A-Za-z0-9])",
         passes_mod_97,
         85,
         "iban|account|bank|transfer",

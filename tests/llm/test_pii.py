@@ -63,6 +63,9 @@ def test_checksums_confirm_and_context_scores(docs_from):
         "😀 GB82 WEST 1234 5698 7654 32.": [("iban", "GB82 WEST 1234 5698 7654 32", 0.85)],
         "IBAN: DE89370400440532013000": [("iban", "DE89370400440532013000", 1.0)],
         "IBAN: DE88370400440532013000": [],
+        "BE68 5390 0754 7034 BIC": [("iban", "BE68 5390 0754 7034", 0.85)],
+        "AT61 1904 3002 3457 3201 EURO": [("iban", "AT61 1904 3002 3457 3201", 0.85)],
+        "BE69 5390 0754 7034 BIC": [],
         "my Card is 4111-1111-1111-1111": [("card", "4111-1111-1111-1111", 1.0)],
         "4111-1111-1111-1112 is my card": [],
         "version 1.2.3.4": [("ip", "1.2.3.4", 0.4)],
