@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.llm import queries
-from shelfwise.llm.curriculum import training_order
+from shelfwise.llm.curriculum import training_order, with_training_step
 from shelfwise.llm.exact_dedup import drop_duplicates
 from shelfwise.llm.frames import settle_from, use_small_batches
 from shelfwise.llm.near_dedup import drop_near_duplicates
@@ -40,9 +40,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every copy as SentencePiece ids, and check that they decode to its text."""
+    """Give every copy its ``step`` in training and its piece ids, and check that those decode."""
     use_small_batches(spark)
-    return queries.piece_round_trip(docs)
+    return queries.piece_round_trip(with_training_step(docs), carry=["step"])
 
 
 STAGES = [

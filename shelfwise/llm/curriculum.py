@@ -9,6 +9,7 @@ running integral at a copy's place in that line gives the time at which it is du
 from collections.abc import Sequence
 from math import ceil
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -67,6 +68,30 @@ def training_order(plan: DataFrame) -> DataFrame:
     return copies.orderBy("position", "doc.source", "doc.doc_id").select("doc.*")
 
 
+def with_training_step(stored: DataFrame, output: str = "step") -> DataFrame:
+    """Add or replace ``output``: each row's place, from 0, in a ``training_order`` read back.
+
+    A scan packs Parquet files by size and so loses their order. A row's place is therefore its
+    index in its file, plus the rows in the files of earlier tasks. No document is shuffled. A table
+    that isn't read from files is stored first.
+    """
+    try:
+        origin = stored.metadataColumn("_metadata")
+    except AnalysisException:
+        stored = settle(stored)
+        origin = stored.metadataColumn("_metadata")
+    located = stored.select(
+        F.struct(stored["*"]).alias("doc"),
+        origin["file_path"].alias("file"),
+        origin["row_index"].alias("index"),
+    )
+    task = F.regexp_extract("file", r"/part-(\d+)[^/]*$", 1).try_cast("long")
+    files = with_offset(located.groupBy("file").count(), [task, "file"], "start", F.col("count"))
+    placed = attach(located, settle(files), "file", "inner")
+    step = F.col("start") + F.col("index")
+    return placed.select(F.col("doc").withField(output, step).alias("doc")).select("doc.*")
+
+
 def _source_key() -> Column:
     """Wrapped in a struct, a null source joins with itself."""
     return F.struct(F.col("source").cast("string").alias("source")).alias("key")

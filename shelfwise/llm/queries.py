@@ -97,13 +97,13 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def piece_round_trip(docs: DataFrame) -> DataFrame:
+def piece_round_trip(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Per row: ``doc_id``, its piece ``ids``, their number, and whether they decode to the text."""
     model = UnigramModel.load(tokenizer_file(PIECE_MODEL))
-    decoded = encode_and_decode(docs, model)
+    decoded = encode_and_decode(docs, model, carry)
     is_restored = (F.col("decoded") == F.col("text")).alias("round_trip")
     return decoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", is_restored
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", is_restored, *carry
     )
 
 

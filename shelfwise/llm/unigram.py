@@ -18,7 +18,7 @@ from sentencepiece import SentencePieceProcessor
 from shelfwise.llm import batches
 from shelfwise.llm.batches import offsets_of, ranges
 from shelfwise.llm.fragments import Encoded, FragmentEncoder
-from shelfwise.llm.frames import ids_and_texts, text_or_empty
+from shelfwise.llm.frames import text_or_empty
 from shelfwise.llm.trie import DoubleArrayTrie, Matches
 
 MARKER = "▁"
@@ -166,10 +166,11 @@ def decode_pieces(
     return encoded.withColumn(output, _as_text(spell(ids)))
 
 
-def encode_and_decode(docs: DataFrame, model: UnigramModel) -> DataFrame:
+def encode_and_decode(docs: DataFrame, model: UnigramModel, carry: Sequence[str] = ()) -> DataFrame:
     """Per document: ``doc_id``, ``text``, its piece ``ids``, and the text ``decoded`` from those.
 
-    This is ``encode_pieces`` and then ``decode_pieces``, in one Python worker instead of two.
+    This is ``encode_pieces`` and then ``decode_pieces``, in one Python worker instead of two. The
+    columns to ``carry`` are passed through.
     """
 
     def both_ways(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,8 +180,9 @@ def encode_and_decode(docs: DataFrame, model: UnigramModel) -> DataFrame:
             encoded = batch.drop_columns("spaced").append_column("ids", ids)
             yield encoded.append_column("decoded", _spell_all(model, ids))
 
-    texts = ids_and_texts(docs).withColumn("spaced", _with_leading_space(F.col("text")))
-    coded = texts.mapInArrow(both_ways, "doc_id long, text string, ids array<int>, decoded binary")
+    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"), *carry)
+    spaced = texts.withColumn("spaced", _with_leading_space(F.col("text")))
+    coded = spaced.mapInArrow(both_ways, f"{texts.schema.toDDL()}, ids array<int>, decoded binary")
     return coded.withColumn("decoded", _as_text(F.col("decoded")))
 
 

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from shelfwise.llm import curriculum, queries
-from shelfwise.llm.curriculum import plan_mix, training_order
+from shelfwise.llm.curriculum import plan_mix, training_order, with_training_step
 from shelfwise.session import small_table
 from tests.llm.corpora import odd_rows, ordinary_rows, words_of
 
@@ -72,3 +72,14 @@ def test_a_negative_weight_is_refused(spark, docs_from):
 
 def test_empty_table(spark, folder_of):
     assert queries.source_mix(spark, folder_of([])).collect() == []
+
+
+def test_steps_follow_the_stored_order_however_files_are_packed(spark, tmp_path):
+    # Later files are larger, so a scan reads them first.
+    rows = spark.range(0, 6000, numPartitions=12).filter("id % 500 < id / 12")
+    rows = rows.selectExpr("id AS doc_id", "'old' AS step", "1 AS _metadata", "2 AS file")
+    rows.write.parquet(str(tmp_path / "mix"))
+    expected = [(row.doc_id, step, 1, 2) for step, row in enumerate(rows.collect())]
+
+    for table in (spark.read.parquet(str(tmp_path / "mix")), rows):
+        assert sorted(with_training_step(table).collect()) == expected

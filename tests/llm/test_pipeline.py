@@ -35,6 +35,9 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, folder_of):
     assert distinct - unlike == {102: 1}
     assert set(mixed) < set(unlike) and max(mixed[i] / unlike[i] for i in unlike) == 2
     assert encoded == mixed and tables[-1].filter("NOT round_trip").isEmpty()
+    planned = corpus_pipeline.mix_sources(spark, tables[3], folder).collect()
+    trained = tables[-1].orderBy("step").select("step", "doc_id").collect()
+    assert trained == [(step, row.doc_id) for step, row in enumerate(planned)]
 
 
 def test_an_empty_corpus(spark, folder_of):
