@@ -26,7 +26,7 @@ from shelfwise.storage import join_path
 N_SEGMENTS = len(PERSONAS)
 
 # The fit whose labels are published is settled further than those that are only compared.
-_LABEL_TOLERANCE = 1e-6
+_LABEL_TOLERANCE = 2e-7
 
 
 @frees_scratch
@@ -51,21 +51,26 @@ def run_segmentation(
     def report(name: str, table: DataFrame) -> None:
         publish_report(table.repartition(1), join_path(output_dir, name))
 
+    def publish_labels(labelled: DataFrame) -> DataFrame:
+        return run_together(
+            spark,
+            lambda: _publish_segments(labelled, output_dir),
+            lambda: report("segment_scatter", scatter_bins(labelled)),
+        )[0]
+
     def segment() -> DataFrame:
         ratings = _readable_ratings(rating_lines)
         readers = reader_points(ratings)
         points = distinct_points(readers)
         fits = fit_kmeans(points, selection.ELBOW_COUNTS)
-        labelled = _label(readers, points, fits)
         compared = {k: fit for k, fit in fits.items() if k in selection.SILHOUETTE_COUNTS}
         silhouettes = partial(selection.silhouette_curve, points, compared, exact_silhouettes)
         return run_together(
             spark,
-            lambda: _publish_segments(labelled, output_dir),
+            lambda: publish_labels(_label(readers, points, fits)),
             lambda: report("rating_distribution", rating_distribution(ratings)),
             lambda: report("elbow_curve", selection.inertia_curve(spark, fits)),
             lambda: report("silhouette_curve", silhouettes()),
-            lambda: report("segment_scatter", scatter_bins(labelled)),
         )[0]
 
     return run_together(

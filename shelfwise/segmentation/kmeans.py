@@ -103,8 +103,8 @@ def refine(
 ) -> list[Clustering]:
     """Run Lloyd's iterations over the ``distinct_points`` from each set of centres.
 
-    A fit ends when no point changes cluster, or when the squared moves of its centres add up to
-    less than ``tolerance``. A centre without members stays where it is.
+    A fit ends when no point changes cluster, or when moving its centres gains less than the share
+    ``tolerance`` of its inertia. A centre without members stays where it is.
     """
     tagged = points.select(*AXES, "weight", F.xxhash64(*AXES).alias("tag"))
     moving = {fit: np.array(centres, dtype=float) for fit, centres in enumerate(starts)}
@@ -117,7 +117,8 @@ def refine(
             before, after = results.get(fit), _moved(centres, totals.filter(pc.field("fit") == fit))
             results[fit], moving[fit] = after, after.centres
             is_same = before is not None and np.array_equal(before.checksums, after.checksums)
-            if is_same or np.sum((after.centres - centres) ** 2) < tolerance:
+            gain = after.sizes @ np.sum((after.centres - centres) ** 2, axis=1)
+            if is_same or gain < tolerance * after.inertia:
                 del moving[fit]
     return [results[fit] for fit in range(len(starts))]
 
