@@ -5,7 +5,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.vectors import dot, to_matrix
@@ -31,7 +31,7 @@ def score_pairs(
     sides = {"user_id": users, "isbn": books}
     small = {key: is_small(table) for key, table in sides.items()}
     if not any(small.values()):
-        return _score_in_blocks(pairs, sides, global_bias)
+        return _score_in_blocks(pairs, users, books, global_bias)
     renamed = {
         key: sides[key].selectExpr(key, f"bias AS _{key}_bias", f"factors AS _{key}_factors")
         for key in sorted(sides, key=small.get)
@@ -46,33 +46,44 @@ def score_pairs(
     )
 
 
-def _score_in_blocks(pairs: DataFrame, sides: dict[str, DataFrame], bias: float) -> DataFrame:
-    placed, n_blocks = _in_blocks_by_reader(pairs)
-    vectors = stack(
-        lookup(placed.select("tile", key).distinct(), table[[key, "bias", "factors"]], key, "inner")
-        for key, table in sides.items()
-    )
+def _score_in_blocks(
+    pairs: DataFrame, users: DataFrame, books: DataFrame, global_bias: float
+) -> DataFrame:
+    """A reader's blocks follow from their id, so only the books' vectors need a join."""
+    spark = pairs.sparkSession
+    numbered = materialize(pairs.withColumn("_row", F.monotonically_increasing_id()))
+    n_pairs = numbered.count()
+    # Readers without pairs take room in the blocks too.
+    n_rows = max(n_pairs, users.count())
+    n_blocks = count_blocks(spark, n_rows, default_block_rows(spark), _SMALLEST_BLOCK)
+    busy = _busy_readers(numbered, n_pairs, n_blocks)
+    shards = F.coalesce("_shards", F.lit(1))
+
+    def in_blocks(df: DataFrame, shard: Column) -> DataFrame:
+        marked = df.join(F.broadcast(busy), F.expr("user_id <=> _busy"), "left")
+        tile = (block_of(n_blocks, F.col("user_id").cast("long")) + F.col("_shard")) % n_blocks
+        return marked.withColumn("_shard", shard).withColumn("tile", tile)
+
+    placed = in_blocks(numbered, block_of(shards, "_row")).select(*pairs.columns, "tile")
+    sides = {
+        "user_id": in_blocks(users, F.explode(F.sequence(F.lit(0), shards - 1))),
+        "isbn": lookup(placed.select("tile", "isbn").distinct(), books, "isbn", "inner"),
+    }
+    vectors = stack(side.select("tile", key, "bias", "factors") for key, side in sides.items())
     return combine_tiles(
         place_tiles(placed, n_blocks),
         place_tiles(vectors, n_blocks),
-        partial(_score_block, bias),
+        partial(_score_block, global_bias),
         f"{placed.drop('tile').schema.toDDL()}, {_ADDED}",
     )
 
 
-def _in_blocks_by_reader(pairs: DataFrame) -> tuple[DataFrame, int]:
-    """The pairs with their ``tile``, and the number of tiles. A busy reader spans several."""
-    spark = pairs.sparkSession
-    numbered = materialize(pairs.withColumn("_row", F.monotonically_increasing_id()))
-    n_pairs = numbered.count()
-    n_blocks = count_blocks(spark, n_pairs, default_block_rows(spark), _SMALLEST_BLOCK)
-    shards = F.ceil(F.count("*") * n_blocks * _SHARDS_PER_BLOCK / max(n_pairs, 1)).alias("_shards")
-    busy = numbered.groupBy(F.col("user_id").alias("_busy")).agg(shards).filter("_shards > 1")
-    # There are fewer busy readers than the blocks have shards.
-    marked = numbered.join(F.broadcast(measured(busy)), F.expr("user_id <=> _busy"), "left")
-    shard = block_of(F.coalesce("_shards", F.lit(1)), "_row")
-    tile = (block_of(n_blocks, "user_id") + shard) % n_blocks
-    return marked.select(*pairs.columns, tile.alias("tile")), n_blocks
+def _busy_readers(pairs: DataFrame, n_pairs: int, n_blocks: int) -> DataFrame:
+    """The readers who span several blocks. There are fewer of them than the blocks have shards."""
+    wanted = F.ceil(F.count("*") * n_blocks * _SHARDS_PER_BLOCK / max(n_pairs, 1))
+    shards = F.least(wanted, F.lit(n_blocks)).cast("int").alias("_shards")
+    readers = pairs.groupBy(F.col("user_id").alias("_busy")).agg(shards)
+    return measured(readers.filter("_shards > 1"))
 
 
 def _score_block(global_bias: float, pairs: pa.Table, vectors: pa.Table) -> pa.Table:

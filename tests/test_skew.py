@@ -96,6 +96,15 @@ def test_scoring_shuffles_vectors_per_block_and_not_per_rating(spark, ratings, s
     assert_same_rows(in_blocks.toArrow(), model.score(ratings).toArrow())
 
 
+def test_scoring_few_pairs_with_a_large_model(spark, ratings, set_conf):
+    model = random_model(spark, 30_000, 10, 2)
+    rows = [(1, "1"), (1, "1"), (2, "unknown"), (-1, "2"), (None, None)]
+    pairs = small_table(spark, rows, "user_id bigint, isbn string")
+    in_blocks = model.score(pairs).toArrow()
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    assert_same_rows(in_blocks, model.score(pairs).toArrow())
+
+
 def test_one_long_request_does_not_multiply_a_readers_short_ones(spark, ratings, set_conf):
     set_conf({"spark.sql.files.minPartitionNum": "16"})
     model = random_model(spark, 2, 6000, 2)
