@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator, Mapping
 from functools import partial
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +12,11 @@ from pyspark.sql import functions as F
 from shelfwise.llm import abuse_grammar as grammar
 from shelfwise.llm import batches
 from shelfwise.llm.batches import Words, offsets_of, ranges, run_heads
-from shelfwise.llm.parcels import split_by_part
+from shelfwise.llm.frames import settle
+from shelfwise.llm.parcels import pack, unpack
+from shelfwise.scratch import scratch_scope
 
 MAX_ENTRIES = 5_000
-# The lexicon is pruned on a share of the examples that holds about this many uses of its entries.
-MAX_USES = 1_000_000
 # A lexicon entry is a word, or so many of a word's first letters followed by a star.
 STEM_LETTERS = (4, 5, 6, 7)
 
@@ -27,7 +26,9 @@ MIN_SHARE = 0.75
 STRONG_SHARE = 0.9
 MIN_EVIDENCE = 10.0
 
-_HITS = "entry bigint, example bigint, word bigint, toxic boolean"
+# Of an entry's hits on words that no earlier insult covers: those in clean examples, in unexplained
+# toxic examples and in unexplained clean examples.
+_TALLIES = "number bigint, new_clean bigint, open_toxic bigint, open_clean bigint"
 
 
 def tokenize(texts: pa.Array) -> Words:
@@ -71,24 +72,44 @@ def learn_insults(examples: DataFrame) -> dict[str, int]:
     candidates = _candidates(examples)
     if not candidates:
         return {}
-    numbers = {candidate.entry: number for number, candidate in enumerate(candidates)}
-    one_in = ceil(sum(candidate.n for candidate in candidates) / MAX_USES)
-    named = examples.withColumn("example", F.xxhash64("text"))
-    drawn = named.filter(F.col("example") % one_in == 0)
-    hits = drawn.mapInArrow(partial(_list_hits, numbers), _HITS).toArrow()
-    entry, toxic = hits["entry"].to_numpy(), hits["toxic"].to_numpy()
-    example, word = (np.unique(hits[name], return_inverse=True)[1] for name in ("example", "word"))
-    n_insults, is_insult = np.zeros(len(hits), np.int64), np.zeros(len(hits), dtype=bool)
-    insults = {}
-    for number, rows in split_by_part(entry):
-        name, share = candidates[number].entry, candidates[number].share
-        new = rows[~is_insult[word[rows]]]
-        unexplained = toxic[new[n_insults[example[new]] < 2]]
-        if len(new) and 2 * unexplained.sum() >= len(unexplained):
-            insults[name] = grammar.INSULT if share >= STRONG_SHARE else grammar.MILD_INSULT
-            np.add.at(n_insults, example[new], 1)
-            is_insult[word[new]] = True
-    return insults
+    return {
+        row.entry: grammar.INSULT if row.share >= STRONG_SHARE else grammar.MILD_INSULT
+        for row in _prune(examples, candidates)
+    }
+
+
+def _prune(examples: DataFrame, candidates: list[Row]) -> list[Row]:
+    """The candidates that are accepted when each in turn is judged on all examples.
+
+    A pass judges all candidates at once, given a guess of which are accepted. A verdict depends
+    only on earlier candidates, so verdicts are final up to the first that contradicts the guess,
+    and a guess that none contradicts is the result. The hits stay on the executors.
+    """
+    numbers = {row.entry: number for number, row in enumerate(candidates)}
+    with scratch_scope(examples.sparkSession):
+        hits = settle(examples.mapInArrow(partial(_list_hits, numbers), "parcel binary"))
+        guess = was_firm = np.ones(len(candidates), dtype=bool)
+        while True:
+            accepted, is_firm = _judge(hits, guess)
+            wrong = np.flatnonzero(accepted != guess)
+            if not len(wrong):
+                return [candidates[number] for number in np.flatnonzero(accepted)]
+            # Innocent words explain each other's clean examples and would leave two a pass. So all
+            # that just lost their toxic majority leave the guess at once; true insults return.
+            is_doubtful = was_firm & ~is_firm & (np.arange(len(guess)) > wrong[0])
+            guess, was_firm = accepted & ~is_doubtful, is_firm
+
+
+def _judge(hits: DataFrame, guess: np.ndarray) -> np.ndarray:
+    """Per candidate: whether it is accepted, and would be with no clean example explained."""
+    tallies = hits.mapInArrow(partial(_tally_hits, guess), _TALLIES).groupBy("number")
+    found = tallies.agg(
+        (F.sum("open_toxic") >= F.sum("open_clean")).alias("accepted"),
+        (F.sum("open_toxic") >= F.sum("new_clean")).alias("is_firm"),
+    ).toArrow()
+    verdicts = np.zeros((2, len(guess)), dtype=bool)
+    verdicts[:, found["number"].to_numpy()] = [found[n].to_numpy() for n in ("accepted", "is_firm")]
+    return verdicts
 
 
 def _candidates(examples: DataFrame) -> list[Row]:
@@ -140,20 +161,44 @@ def _count_entries(examples: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _list_hits(
     numbers: Mapping[str, int], examples: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """One row per candidate entry, example and distinct word that the entry covers there."""
+    """A parcel per batch: labels, pairs of example and covered word, and the words' entries."""
     for batch in batches.text_batches(examples):
         words = tokenize(batch["text"])
+        forms = np.array(list(look_up(words.distinct, numbers)), np.int32)
+        is_covered = (forms >= 0).any(axis=0)
+        tokens = np.flatnonzero(is_covered[words.indexes])
         owner = batches.owners(words.offsets)
-        for found in look_up(words.distinct, numbers):
-            tokens = np.flatnonzero(found[words.indexes] >= 0)
-            rows, held = _distinct_pairs(owner[tokens], words.indexes[tokens])
-            yield pa.record_batch(
-                {
-                    "entry": found[held],
-                    "example": batch["example"].take(rows),
-                    "word": batches.hash_strings(words.distinct.take(held)).view(np.int64),
-                    "toxic": batch["toxic"].take(rows),
-                }
-            )
-
-
+        example, held = _distinct_pairs(owner[tokens], words.indexes[tokens])
+        word = (is_covered.cumsum() - 1)[held]
+        parcel = pack([np.asarray(batch["toxic"]), example, word, *forms[:, is_covered]])
+        yield pa.record_batch({"parcel": [parcel]})
+
+
+def _tally_hits(guess: np.ndarray, hits: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each parcel's ``_TALLIES`` if ``guess`` is right. An entry without new words has no row."""
+    never = len(guess)
+    turns = np.append(np.where(guess, np.arange(never), never), never)
+    for parcel in (parcel for batch in hits for parcel in batch["parcel"]):
+        labels, example, word, *forms = unpack(parcel.as_py())
+        insult_at = turns[np.array(forms)].min(axis=0)[word]
+        explained_at = _second_least(example, insult_at, len(labels), never)[example]
+        for form in forms:
+            entry = form[word]
+            new = np.flatnonzero((entry >= 0) & (entry <= insult_at))
+            entry, toxic = entry[new], labels[example[new]]
+            is_open = entry <= explained_at[new]
+            numbers = np.flatnonzero(np.bincount(entry))
+            kinds = ~toxic, is_open & toxic, is_open & ~toxic
+            counts = [np.bincount(entry[kind], minlength=never)[numbers] for kind in kinds]
+            names = ["number", "new_clean", "open_toxic", "open_clean"]
+            yield pa.record_batch([numbers, *counts], names)
+
+
+def _second_least(groups: np.ndarray, values: np.ndarray, size: int, default: int) -> np.ndarray:
+    """For each group below ``size`` its second least value, repeats counted, or ``default``."""
+    pairs = np.sort(groups << 32 | values)
+    others = pairs[~run_heads(pairs >> 32)]
+    seconds = others[run_heads(others >> 32)]
+    result = np.full(size, default)
+    result[seconds >> 32] = seconds & 0xFFFFFFFF
+    return result
