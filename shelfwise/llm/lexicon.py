@@ -1,6 +1,6 @@
 """The words of a text, the lexicon entries that cover them, and learning which are insults."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
 
 import numpy as np
@@ -14,9 +14,11 @@ from shelfwise.llm import batches
 from shelfwise.llm.batches import Words, offsets_of, ranges, run_heads
 from shelfwise.llm.frames import settle
 from shelfwise.llm.parcels import pack, unpack
+from shelfwise.operators.numbering import with_offset
 from shelfwise.scratch import scratch_scope
 
-MAX_ENTRIES = 5_000
+# Candidates are pruned so many at a time, until none is left. The result doesn't depend on this.
+ENTRIES_PER_BATCH = 100_000
 # A lexicon entry is a word, or so many of a word's first letters followed by a star.
 STEM_LETTERS = (4, 5, 6, 7)
 
@@ -69,31 +71,36 @@ def learn_insults(examples: DataFrame) -> dict[str, int]:
     entry is passed over if, among the unexplained examples, it marks more clean than toxic ones.
     That spares the innocent words of a toxic text that was copied many times.
     """
-    candidates = _candidates(examples)
-    if not candidates:
+    usual = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
+    if usual in (None, 0, 1):
         return {}
-    return {
-        row.entry: grammar.INSULT if row.share >= STRONG_SHARE else grammar.MILD_INSULT
-        for row in _prune(examples, candidates)
-    }
+    insults = {}
+    with scratch_scope(examples.sparkSession):
+        candidates = _candidates(examples, usual)
+        for start in range(0, candidates.count(), ENTRIES_PER_BATCH):
+            batch = candidates.filter(F.col("turn").between(start, start + ENTRIES_PER_BATCH - 1))
+            for _, entry, share in _prune(examples, insults, sorted(batch.collect())):
+                insults[entry] = grammar.INSULT if share >= STRONG_SHARE else grammar.MILD_INSULT
+    return insults
 
 
-def _prune(examples: DataFrame, candidates: list[Row]) -> list[Row]:
-    """The candidates that are accepted when each in turn is judged on all examples.
+def _prune(examples: DataFrame, insults: Iterable[str], candidates: list[Row]) -> list[Row]:
+    """The candidates that join the earlier ``insults`` when each in turn is judged on all examples.
 
     A pass judges all candidates at once, given a guess of which are accepted. A verdict depends
     only on earlier candidates, so verdicts are final up to the first that contradicts the guess,
     and a guess that none contradicts is the result. The hits stay on the executors.
     """
-    numbers = {row.entry: number for number, row in enumerate(candidates)}
+    # The earlier insults share number 0, which is always accepted.
+    numbers = dict.fromkeys(insults, 0) | {row.entry: i for i, row in enumerate(candidates, 1)}
     with scratch_scope(examples.sparkSession):
         hits = settle(examples.mapInArrow(partial(_list_hits, numbers), "parcel binary"))
-        guess = was_firm = np.ones(len(candidates), dtype=bool)
+        guess = was_firm = np.ones(1 + len(candidates), dtype=bool)
         while True:
             accepted, is_firm = _judge(hits, guess)
             wrong = np.flatnonzero(accepted != guess)
             if not len(wrong):
-                return [candidates[number] for number in np.flatnonzero(accepted)]
+                return [candidates[i] for i in np.flatnonzero(accepted[1:])]
             # Innocent words explain each other's clean examples and would leave two a pass. So all
             # that just lost their toxic majority leave the guess at once; true insults return.
             is_doubtful = was_firm & ~is_firm & (np.arange(len(guess)) > wrong[0])
@@ -109,34 +116,28 @@ def _judge(hits: DataFrame, guess: np.ndarray) -> np.ndarray:
     ).toArrow()
     verdicts = np.zeros((2, len(guess)), dtype=bool)
     verdicts[:, found["number"].to_numpy()] = [found[n].to_numpy() for n in ("accepted", "is_firm")]
+    verdicts[:, 0] = True
     return verdicts
 
 
-def _candidates(examples: DataFrame) -> list[Row]:
-    """The ``MAX_ENTRIES`` entries with most evidence, their ``n`` examples and toxic ``share``.
+def _candidates(examples: DataFrame, usual: float) -> DataFrame:
+    """``turn`` from 0, ``entry`` and toxic ``share`` of all entries far above the ``usual`` share.
 
     The purest come first, and of equally pure ones the narrowest: a word before its stems.
     """
-    usual = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
-    if usual in (None, 0, 1):
-        return []
     counts = examples.mapInArrow(_count_entries, "entry string, n long, n_toxic long")
     n, n_toxic = F.sum("n"), F.sum("n_toxic")
     n_clean, share = n - n_toxic, n_toxic / n
     from_clean = F.zeroifnull(n_clean * F.log((1 - share) / (1 - usual)))
     evidence = n_toxic * F.log(share / usual) + from_clean
-    best = (
+    qualified = settle(
         counts.groupBy("entry")
         .agg(share.alias("share"), n.alias("n"), evidence.alias("evidence"))
         .filter((F.col("share") >= max(MIN_SHARE, usual)) & (F.col("evidence") >= MIN_EVIDENCE))
-        .orderBy(F.desc("evidence"), "entry")
-        .limit(MAX_ENTRIES)
     )
-
-    def precedence(row: Row) -> tuple:
-        return -row.share * row.n / (row.n + 1), "*" in row.entry, -len(row.entry)
-
-    return sorted(best.collect(), key=precedence)
+    entry, purity = F.col("entry"), F.col("share") * F.col("n") / (F.col("n") + 1)
+    order = [purity.desc(), entry.contains("*"), F.length(entry).desc(), F.desc("evidence"), entry]
+    return with_offset(qualified, order, "turn").select("turn", "entry", "share")
 
 
 def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -184,7 +185,7 @@ def _tally_hits(guess: np.ndarray, hits: Iterator[pa.RecordBatch]) -> Iterator[p
         explained_at = _second_least(example, insult_at, len(labels), never)[example]
         for form in forms:
             entry = form[word]
-            new = np.flatnonzero((entry >= 0) & (entry <= insult_at))
+            new = np.flatnonzero((entry > 0) & (entry <= insult_at))
             entry, toxic = entry[new], labels[example[new]]
             is_open = entry <= explained_at[new]
             numbers = np.flatnonzero(np.bincount(entry))

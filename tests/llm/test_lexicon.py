@@ -58,8 +58,14 @@ def test_rare_insults_are_learned_beside_millions_of_uses_of_other_candidates(sp
     assert learned(spark, toxic, clean) == insults
 
 
-@pytest.mark.parametrize("seed", [0, 1])
-def test_pruning_equals_judging_one_entry_after_the_other(spark, seed):
+def test_rare_insults_are_learned_behind_thousands_of_candidates_with_more_evidence(spark):
+    toxic, clean, insults = near_copies_and_rare_insults(n_words=1100, n_copies=150)
+    assert learned(spark, toxic, clean) == insults
+
+
+@pytest.mark.parametrize("seed, batch_size", [(0, 100_000), (1, 100_000), (1, 40)])
+def test_pruning_equals_judging_one_entry_after_the_other(spark, monkeypatch, seed, batch_size):
+    monkeypatch.setattr(lexicon, "ENTRIES_PER_BATCH", batch_size)
     rng = random.Random(seed)
 
     def abusive(n):
