@@ -42,8 +42,8 @@ from shelfwise.sources.publishing import current_version, new_version
 
 # Counts up to this are discounted; higher ones are taken as reliable.
 DISCOUNTED_UP_TO = 5
-# The customary trigram model, without the trigrams that occur once.
-MIN_COUNTS = (1, 1, 2)
+# A trigram model that holds every n-gram. (1, 1, 2) would leave out the trigrams that occur once.
+MIN_COUNTS = (1, 1, 1)
 TOKENS_PER_PART = 1_000_000
 
 # Order 0 is the vocabulary: word hash to id. The others map ids to count, padding and log backoff.

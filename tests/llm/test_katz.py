@@ -67,7 +67,7 @@ def is_held_out(doc_id):
 def test_query_matches_the_definition_on_odd_rows(spark, folder_of, monkeypatch):
     monkeypatch.setattr(katz, "TOKENS_PER_PART", 30_000)
     rows = ordinary_rows(300) + odd_rows()
-    plain = PlainKatz([text for i, text, _ in rows if not is_held_out(i)], (1, 1, 2))
+    plain = PlainKatz([text for i, text, _ in rows if not is_held_out(i)], (1, 1, 1))
     words = {gram[0]: n for gram, n in plain.counts.items() if len(gram) == 1}
     total = sum(words.values())
 
@@ -105,6 +105,16 @@ def test_a_saved_four_gram_model_scores_a_larger_corpus(spark, docs_from, tmp_pa
     assert found == pytest.approx([plain.score(text) for text in texts], rel=1e-6)
 
 
+def test_trigrams_seen_once_are_left_out_only_on_request(docs_from):
+    rows = ordinary_rows(40)
+    docs, texts = docs_from(rows), [text for _, text, _ in rows]
+    models = {(1, 1, 1): katz.fit_katz(docs), (1, 1, 2): katz.fit_katz(docs, (1, 1, 2))}
+    for min_counts, model in models.items():
+        plain = PlainKatz(texts, min_counts)
+        found = [row.score for row in sorted(model.score(docs).collect())]
+        assert found == pytest.approx([plain.score(text) for text in texts], rel=1e-6)
+
+
 def test_a_model_of_nothing_knows_only_the_unknown_word(docs_from):
     model = katz.fit_katz(docs_from([]))
     assert model.score(docs_from([])).count() == 0
