@@ -79,3 +79,15 @@ def test_a_block_is_solved_without_a_vector_per_rating():
         x[:, 0] = 1
         best = brute_force.ridge(x, y, [3, *[3 + 0.1 * len(y)] * 100])
         assert to_matrix(solved["weights"])[row] == pytest.approx(best, abs=1e-4)
+
+
+def test_tuning_moves_one_large_model_at_a_time(trainer, monkeypatch):
+    widths, refit = set(), blocks.Side.refit
+
+    def recorded(side, partners, global_bias, shapes):
+        widths.add(sum(shape.width for shape in shapes))
+        return refit(side, partners, global_bias, shapes)
+
+    monkeypatch.setattr(blocks.Side, "refit", recorded)
+    assert trainer.tune(base=TrainingSettings(passes=1)).dropna().count() == 6
+    assert widths == {33, 101}
