@@ -91,3 +91,13 @@ def test_tuning_moves_one_large_model_at_a_time(trainer, monkeypatch):
     monkeypatch.setattr(blocks.Side, "refit", recorded)
     assert trainer.tune(base=TrainingSettings(passes=1)).dropna().count() == 6
     assert widths == {33, 101}
+
+
+def test_a_block_is_predicted_without_a_vector_per_rating():
+    rows, weights = large_block()
+    both = pa.table({"id": rows["id"], "partner": rows["id"], "weights": to_vectors(weights)})
+    scored, peak = with_peak_bytes(lambda: blocks._predict_block(rows, both, 0.5))
+    own, other = weights[[-1, rows["partners"][-1].as_py()[-1]]].astype(float)
+    expected = 0.5 + own[0] + other[0] + own[1:] @ other[1:]
+    assert scored["score"][-1].as_py() == pytest.approx(expected)
+    assert len(scored) == 220_000 and peak < 25e6
