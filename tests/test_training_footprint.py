@@ -101,3 +101,10 @@ def test_a_block_is_predicted_without_a_vector_per_rating():
     expected = 0.5 + own[0] + other[0] + own[1:] @ other[1:]
     assert scored["score"][-1].as_py() == pytest.approx(expected)
     assert len(scored) == 220_000 and peak < 25e6
+
+
+def test_continued_training_frees_its_shuffle_files_after_each_pass(trainer, monkeypatch):
+    start, plans = trainer.fit(TrainingSettings(n_factors=2, passes=1)), []
+    monkeypatch.setattr(training, "checkpoint", lambda df: plans.append(df) or checkpoint(df))
+    trainer.fit(TrainingSettings(n_factors=2, passes=3), start)
+    assert max(plan_of(df).count("FlatMapCoGroupsInArrow") for df in plans) == 2
