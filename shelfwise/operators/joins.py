@@ -5,7 +5,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.scratch import materialize
@@ -49,6 +49,10 @@ class HotKeys:
             self._found[key] = found.filter(pieces > 1)
         return self._found[key]
 
+    def is_hot(self, key: str) -> Column:
+        """Whether the column holds one of its hot values; false for null."""
+        return F.col(key).isin(self.pieces(key)["_hot"].drop_null().to_pylist()).eqNullSafe(True)
+
 
 def lookup(
     facts: DataFrame, table: DataFrame, key: str, how: str = "left", hot: HotKeys | None = None
@@ -70,7 +74,7 @@ def lookup_each(
         tables = {key: table.select(key) for key, table in tables.items()}
     salted = [key for key, table in tables.items() if not (is_small(table) or is_small(facts))]
     if salted and hot is None:
-        facts = _cheap_to_read(facts)
+        facts = cheap_to_read(facts)
         hot = HotKeys(facts)
     for key, table in tables.items():
         columns = [*facts.columns, *(name for name in table.columns if name != key)]
@@ -86,7 +90,7 @@ def lookup_copies(facts: DataFrame, table: DataFrame, key: str) -> DataFrame:
     table = table.dropna(subset=[key])
     if is_small(table) or not len(pieces := HotKeys(table).pieces(key)):
         return lookup(facts, table, key)
-    facts = _cheap_to_read(facts)
+    facts = cheap_to_read(facts)
     is_hot = F.col(key).isin(pieces["_hot"].to_pylist()).eqNullSafe(True)
     usual = lookup(facts.filter(~is_hot), table.filter(~is_hot), key)
     return usual.unionByName(lookup(table.filter(is_hot), facts.filter(is_hot), key, "inner"))
@@ -113,7 +117,7 @@ def is_small(table: DataFrame) -> bool:
     return int(str(estimate)) <= settings.autoBroadcastJoinThreshold()
 
 
-def _cheap_to_read(df: DataFrame) -> DataFrame:
+def cheap_to_read(df: DataFrame) -> DataFrame:
     """Materialize a table that is about to be read twice, unless it is only a filtered scan."""
     plan = df._jdf.queryExecution().optimizedPlan()
     while plan.nodeName() in ("Project", "Filter"):

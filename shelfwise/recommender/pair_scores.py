@@ -1,23 +1,27 @@
 """Scoring pairs of reader and book without shuffling a vector for every pair."""
 
+import math
+from collections.abc import Iterator
 from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.functions.vectors import dot, to_matrix
-from shelfwise.operators.joins import is_small, lookup, lookup_each, measured, stack
-from shelfwise.operators.tiles import block_of, combine_tiles, count_blocks, place_tiles
+from shelfwise.functions.vectors import ChunkedMatrix, dot, to_matrix
+from shelfwise.operators.joins import HotKeys, cheap_to_read, is_small, lookup_each, stack
+from shelfwise.operators.tiles import block_of, place_tiles, tiles_in_column, tiles_in_row
 from shelfwise.recommender.blocks import block_bytes
-from shelfwise.scratch import materialize
 
-_SMALLEST_BLOCK = 4_000
-_BYTES_PER_PAIR = 1_300
-_SHARDS_PER_BLOCK = 4
-_PAIRS_AT_ONCE = 16_384
+_SMALLEST_TILE = 4_000
+# Beyond this many pairs per core, each core gets two tiles.
+_PAIRS_PER_TILE = 3_000_000
+_PAIRS_AT_ONCE = 4096
+# What a row of a tile carries.
+_READER, _BOOK, _PAIR = range(3)
 _ADDED = "score double, user_known boolean, book_known boolean"
 
 
@@ -27,12 +31,13 @@ def score_pairs(
     """Add ``score``, ``user_known`` and ``book_known``. The pairs are shuffled once at most.
 
     If either side can be broadcast, it is joined last, after the pairs have moved. Otherwise the
-    pairs go to blocks by reader, and each vector is sent once to every block that needs it.
+    pairs go to a grid of tiles, with a row per block of readers and a column per block of books,
+    and each vector is sent along its row or down its column.
     """
     sides = {"user_id": users, "isbn": books}
     small = {key: is_small(table) for key, table in sides.items()}
     if not any(small.values()):
-        return _score_in_blocks(pairs, users, books, global_bias)
+        return _score_in_tiles(pairs, users, books, global_bias, n_factors)
     renamed = {
         key: sides[key].selectExpr(key, f"bias AS _{key}_bias", f"factors AS _{key}_factors")
         for key in sorted(sides, key=small.get)
@@ -47,56 +52,135 @@ def score_pairs(
     )
 
 
-def _score_in_blocks(
-    pairs: DataFrame, users: DataFrame, books: DataFrame, global_bias: float
+def _score_in_tiles(
+    pairs: DataFrame, users: DataFrame, books: DataFrame, global_bias: float, n_factors: int
 ) -> DataFrame:
-    """A reader's blocks follow from their id, so only the books' vectors need a join."""
-    spark = pairs.sparkSession
-    numbered = materialize(pairs.withColumn("_row", F.monotonically_increasing_id()))
-    n_pairs = numbered.count()
-    # Readers without pairs take room in the blocks too.
-    n_rows = max(n_pairs, users.count())
-    n_blocks = count_blocks(spark, n_rows, block_bytes(spark) // _BYTES_PER_PAIR, _SMALLEST_BLOCK)
-    busy = _busy_readers(numbered, n_pairs, n_blocks)
-    shards = F.coalesce("_shards", F.lit(1))
-
-    def in_blocks(df: DataFrame, shard: Column) -> DataFrame:
-        marked = df.join(F.broadcast(busy), F.expr("user_id <=> _busy"), "left")
-        tile = (block_of(n_blocks, F.col("user_id").cast("long")) + F.col("_shard")) % n_blocks
-        return marked.withColumn("_shard", shard).withColumn("tile", tile)
-
-    placed = in_blocks(numbered, block_of(shards, "_row")).select(*pairs.columns, "tile")
-    sides = {
-        "user_id": in_blocks(users, F.explode(F.sequence(F.lit(0), shards - 1))),
-        "isbn": lookup(placed.select("tile", "isbn").distinct(), books, "isbn", "inner"),
+    """A task holds its tile's readers, while the books stream past, each followed by its pairs.
+
+    The pairs of a hot reader or book are spread over the grid, and its vector goes to every tile.
+    """
+    pairs = cheap_to_read(pairs)
+    n_pairs, n_books, hot = pairs.count(), books.count(), HotKeys(pairs)
+    sizes = users.count() * _bytes_each(users, n_factors), n_books * _bytes_each(books, n_factors)
+    rows, columns = _grid_shape(pairs.sparkSession, n_pairs, *sizes)
+    hot_reader, hot_book = hot.is_hot("user_id"), hot.is_hot("isbn")
+    reader = F.col("user_id").cast("long")
+
+    # A null leaves a hash as it is, so the other pairs go to their reader's row and book's column.
+    lot = F.when(hot_book | F.isnull("isbn"), F.monotonically_increasing_id())
+    row = block_of(rows, reader, F.when(hot_reader | reader.isNull(), F.xxhash64("isbn", "_lot")))
+    tile = row * columns + block_of(columns, "isbn", "_lot")
+    placed = pairs.withColumn("_lot", lot).select(*pairs.columns, tile.alias("tile"))
+
+    everywhere = F.sequence(F.lit(0), F.lit(rows * columns - 1))
+    across = F.when(hot_reader, everywhere).otherwise(tiles_in_row(block_of(rows, reader), columns))
+    if rows * n_books <= n_pairs:
+        down = tiles_in_column(block_of(columns, "isbn"), rows, columns)
+        shelves = books.withColumn("tile", F.explode(F.when(hot_book, everywhere).otherwise(down)))
+    else:
+        # With so few pairs per book, it pays to find out which tiles need it.
+        needed = placed.filter(~hot_book).select("tile", "isbn").distinct().join(books, "isbn")
+        shelves = stack([needed, books.filter(hot_book).withColumn("tile", F.explode(everywhere))])
+
+    weights = F.array_prepend("factors", F.col("bias")).alias("_weights")
+    kinds = {
+        _PAIR: placed,
+        _READER: users.select(F.explode(across).alias("tile"), "user_id", weights),
+        _BOOK: shelves.select("tile", "isbn", weights),
     }
-    vectors = stack(side.select("tile", key, "bias", "factors") for key, side in sides.items())
-    return combine_tiles(
-        place_tiles(placed, n_blocks),
-        place_tiles(vectors, n_blocks),
-        partial(_score_block, global_bias),
-        f"{placed.drop('tile').schema.toDDL()}, {_ADDED}",
-    )
+    mixed = stack(df.withColumn("_kind", F.lit(kind)) for kind, df in kinds.items())
+    in_order = place_tiles(mixed, rows * columns).sortWithinPartitions(_section(), "isbn", "_kind")
+    schema = f"{mixed.select(pairs.columns).schema.toDDL()}, {_ADDED}"
+    scored = in_order.mapInArrow(partial(_score_tiles, global_bias), schema)
+    return scored.withColumn("user_id", F.col("user_id").cast(pairs.schema["user_id"].dataType))
 
 
-def _busy_readers(pairs: DataFrame, n_pairs: int, n_blocks: int) -> DataFrame:
-    """The readers who span several blocks. There are fewer of them than the blocks have shards."""
-    wanted = F.ceil(F.count("*") * n_blocks * _SHARDS_PER_BLOCK / max(n_pairs, 1))
-    shards = F.least(wanted, F.lit(n_blocks)).cast("int").alias("_shards")
-    readers = pairs.groupBy(F.col("user_id").alias("_busy")).agg(shards)
-    return measured(readers.filter("_shards > 1"))
+def _section() -> Column:
+    """The tile, then 0 or a hash of the book, in one number: Spark sorts fastest by one key."""
+    book = F.when(F.col("_kind") == _READER, 0).otherwise(1 + block_of(2**31 - 2, "isbn"))
+    return F.shiftleft(F.col("tile").cast("long"), 32) + book
 
 
-def _score_block(global_bias: float, pairs: pa.Table, vectors: pa.Table) -> pa.Table:
-    user, book = (
-        pc.index_in(pairs[key], vectors[key], skip_nulls=True).fill_null(-1).to_numpy()
-        for key in ("user_id", "isbn")
-    )
-    biases = np.append(vectors["bias"].to_numpy().astype(float), 0)
-    scores, factors = global_bias + biases[user] + biases[book], to_matrix(vectors["factors"])
-    both_known = np.flatnonzero((user >= 0) & (book >= 0))
-    for rows in np.array_split(both_known, 1 + len(both_known) // _PAIRS_AT_ONCE):
-        products = np.multiply(factors[user[rows]], factors[book[rows]], dtype=float)
-        scores[rows] += products.sum(axis=1)
-    added = {"score": scores, "user_known": user >= 0, "book_known": book >= 0}
-    return pa.table({name: pairs[name] for name in pairs.column_names if name != "tile"} | added)
+def _bytes_each(side: DataFrame, n_factors: int) -> int:
+    return (1 + n_factors) * (4 if dict(side.dtypes)["factors"] == "array<float>" else 8)
+
+
+def _grid_shape(
+    spark: SparkSession, n_pairs: int, user_bytes: int, book_bytes: int
+) -> tuple[int, int]:
+    """The rows and columns that copy the fewest bytes, keep the cores busy and fit in memory."""
+    cores = spark.sparkContext.defaultParallelism
+    most = 2 * cores if n_pairs > cores * _PAIRS_PER_TILE else cores
+    n_tiles = max(1, min(most, n_pairs // _SMALLEST_TILE))
+    fewest_rows = math.ceil(user_bytes / block_bytes(spark))
+    shapes = [(max(fewest_rows, math.ceil(n_tiles / n)), n) for n in range(1, n_tiles + 1)]
+    even = [shape for shape in shapes if math.prod(shape) == n_tiles]
+    return min(even or shapes, key=lambda shape: shape[0] * book_bytes + shape[1] * user_bytes)
+
+
+def _score_tiles(global_bias: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, pieces in groupby(_cut_by_tile(batches), lambda piece: piece["tile"][0].as_py()):
+        yield from _score_tile(global_bias, pieces)
+
+
+def _cut_by_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut the batches wherever a tile or its readers end."""
+    for batch in filter(len, batches):
+        sections = 2 * batch["tile"].to_numpy() + (batch["_kind"].to_numpy() != _READER)
+        for start, stop in pairwise([0, *np.flatnonzero(np.diff(sections)) + 1, len(batch)]):
+            yield batch[start:stop]
+
+
+def _score_tile(global_bias: float, pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, readers, books = [], None, None
+    for piece in pieces:
+        kinds = piece["_kind"].to_numpy()
+        if kinds[0] == _READER:
+            held.append(piece)
+            continue
+        if readers is None:
+            readers, books = _Readers(pa.Table.from_batches(held, piece.schema)), piece[:0]
+        # The pairs of the last book so far may go on in this piece.
+        books = pa.concat_tables([pa.table(books[-1:]), pa.table(piece.filter(kinds == _BOOK))])
+        pairs = piece.filter(kinds == _PAIR)
+        names = [name for name in pairs.schema.names if name not in ("tile", "_kind", "_weights")]
+        added = _scores(global_bias, pairs, readers, books)
+        yield pa.record_batch({name: pairs[name] for name in names} | added)
+
+
+class _Readers:
+    """The weights of a tile's readers, and where to find each reader among them."""
+
+    def __init__(self, rows: pa.Table):
+        self.weights = ChunkedMatrix(rows["_weights"])
+        ids = rows["user_id"].drop_null().to_numpy()
+        order = np.argsort(ids)
+        self._ids, self._places = ids[order], np.flatnonzero(rows["user_id"].is_valid())[order]
+
+    def find(self, ids: pa.Array) -> np.ndarray:
+        """The row of each id's weights, or -1."""
+        if not len(self._ids):
+            return np.full(len(ids), -1)
+        wanted = ids.fill_null(0).to_numpy()
+        nearest = np.minimum(np.searchsorted(self._ids, wanted), len(self._ids) - 1)
+        is_known = (self._ids[nearest] == wanted) & np.asarray(ids.is_valid())
+        return np.where(is_known, self._places[nearest], -1)
+
+
+def _scores(
+    global_bias: float, pairs: pa.RecordBatch, readers: _Readers, books: pa.Table
+) -> dict[str, np.ndarray]:
+    user = readers.find(pairs["user_id"])
+    book = pc.index_in(pairs["isbn"], books["isbn"], skip_nulls=True).fill_null(-1).to_numpy()
+    scores, shelf = np.full(len(pairs), float(global_bias)), to_matrix(books["_weights"])
+    products, with_reader = np.zeros(len(pairs)), np.flatnonzero(user >= 0)
+    for first in range(0, len(with_reader), _PAIRS_AT_ONCE):
+        rows = with_reader[first : first + _PAIRS_AT_ONCE]
+        own = readers.weights[user[rows]]
+        scores[rows] += own[:, 0]
+        if len(shelf):
+            own *= shelf[book[rows]]
+            products[rows] = own[:, 1:].sum(axis=1)
+    if len(shelf):
+        scores = np.where(book >= 0, scores + shelf[book, 0] + products, scores)
+    return {"score": scores, "user_known": user >= 0, "book_known": book >= 0}
