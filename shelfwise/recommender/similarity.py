@@ -9,56 +9,139 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.vectors import to_matrix
+from shelfwise.functions.vectors import ChunkedMatrix
 from shelfwise.operators import tiles
 from shelfwise.operators.ranking import top_per_group
-from shelfwise.recommender.pools import TILE_SIDE
 
+# With 100 factors, each side of a tile is 52 MB.
+TILE_SIDE = 131_072
 _FEWEST_BOOKS = 256
-_SCORES_AT_ONCE = 1 << 17
-# More than rounding in a matrix product can move a cosine.
-_SLACK = 1e-12
+_STRIP_SIDE = 768
+_COSINES_AT_ONCE = 2048
 
 
 def similar_books(books: DataFrame, n: int = 10, tile_side: int = TILE_SIDE) -> DataFrame:
     """Each book's ``n`` most similar others, ranked. Books whose factors are all 0 take no part.
 
-    Bounded tiles of books meet in matrix products, and only each book's best leave a tile.
+    Any two bounded blocks of books meet once, in a tile, and only each book's best leave it.
     """
     books = books.filter(F.exists("factors", lambda x: x != 0)).select("isbn", "factors")
-    n_books = books.count()
-    rows = tiles.count_blocks(books.sparkSession, n_books, tile_side, _FEWEST_BOOKS)
-    columns = max(1, math.ceil(n_books / tile_side))
-    across = tiles.tiles_in_row(tiles.block_of(rows, "isbn"), columns)
-    down = tiles.tiles_in_column(tiles.block_of(columns, "isbn"), rows, columns)
+    n_books, cores = books.count(), books.sparkSession.sparkContext.defaultParallelism
+    to_fill_cores = min(math.isqrt(2 * cores), n_books // _FEWEST_BOOKS)
+    n_blocks = max(1, math.ceil(n_books / tile_side), to_fill_cores)
+    n_tiles = n_blocks * (n_blocks + 1) // 2
+    block, other = tiles.block_of(n_blocks, "isbn"), F.col("other")
+    row, column = F.greatest(block, other), F.least(block, other)
+    # The tiles in which a block meets itself are half the work, and come last.
+    first_alone = n_tiles - n_blocks
+    tile = F.when(row == column, first_alone + row).otherwise(row * (row - 1) / 2 + column)
+    met = books.withColumn("other", F.explode(F.expr(f"sequence(0L, {n_blocks - 1})")))
+    met = met.withColumn("tile", tile.cast("int"))
     found = tiles.combine_tiles(
-        tiles.place_tiles(books.withColumn("tile", F.explode(across)), rows * columns),
-        tiles.place_tiles(books.withColumn("tile", F.explode(down)), rows * columns),
-        partial(_best_in_tile, n),
+        tiles.place_tiles(met.filter(block <= other).drop("other"), n_tiles),
+        tiles.place_tiles(met.filter(block > other).drop("other"), n_tiles),
+        partial(_best_in_tile, n, first_alone),
         "isbn string, similar_isbn string, similarity double",
     )
     ranked = top_per_group(found, "isbn", [F.desc("similarity"), "similar_isbn"], n)
     return ranked.select("isbn", "rank", "similar_isbn", "similarity")
 
 
-def _best_in_tile(n: int, own: pa.Table, others: pa.Table) -> pa.Table:
-    """A matrix product picks the contenders. Those are summed alike, so that equal books tie."""
-    others = others.sort_by("isbn")
-    itself = pc.index_in(own["isbn"], others["isbn"]).fill_null(-1).to_numpy()
-    left, right = (to_matrix(books["factors"]).astype(np.float64) for books in (own, others))
-    left_norms, right_norms = (np.sqrt((side * side).sum(axis=1)) for side in (left, right))
-    left_units, right_units = left / left_norms[:, None], right / right_norms[:, None]
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    step, depth = 1 + _SCORES_AT_ONCE // max(len(others), 1), min(n + 1, len(others))
-    for start in range(0, len(own) if depth else 0, step):
-        rough = left_units[start : start + step] @ right_units.T
-        book, other = np.nonzero(rough >= np.partition(rough, -depth)[:, [-depth]] - _SLACK)
-        is_other = other != itself[book + start]
-        book, other = book[is_other] + start, other[is_other]
-        cosines = (left[book] * right[other]).sum(axis=1) / (left_norms[book] * right_norms[other])
-        places = np.arange(len(book)) - np.searchsorted(book, book)
-        best = np.lexsort((other, -cosines, book))[places < n]
-        found.append((book[best], other[best], cosines[best]))
+class _Strip:
+    """Some of a tile's books, with the contenders for their lists among the books met so far.
+
+    Cosines in single precision pick the contenders: all that come within ``slack`` of a book's n-th
+    best. Those are summed again in double precision, and alike, so that equal books tie.
+    """
+
+    def __init__(self, factors: ChunkedMatrix, ranks: np.ndarray, members: np.ndarray, n: int):
+        self._factors, self._ranks, self._n = factors, ranks, n
+        vectors = factors[members]
+        norms = _norms(vectors)
+        usable = np.isfinite(norms)
+        self.members = members[usable].astype(np.int32)
+        self.units = (vectors[usable] / norms[usable, None]).astype(np.float32)
+        # More than rounding can move two cosines apart.
+        self._slack = 2 * (vectors.shape[1] + 4) * np.finfo(np.float32).eps
+        self._bars = np.full(len(self.members), -2, np.float32)
+        self._found = [(np.empty(0, np.int16), np.empty(0, np.int32), np.empty(0, np.float32))]
+        self._n_found = 0
+
+    def offer(self, rough: np.ndarray, others: np.ndarray) -> None:
+        """Take the cosines with further books, a row per member."""
+        if not self._n_found and len(others) > self._n:
+            self._bars = np.partition(rough, -self._n)[:, -self._n] - self._slack
+        layout = "C" if rough.flags.c_contiguous else "F"
+        hits = np.flatnonzero((rough >= self._bars[:, None]).ravel(layout))
+        book, other = np.unravel_index(hits, rough.shape, layout)
+        self._found.append((book.astype(np.int16), others[other], rough[book, other]))
+        self._n_found += len(book)
+        if self._n_found > 2 * self._n * len(self.members):
+            self._raise_bars()
+            # Books that tie stay above any bar.
+            if self._n_found > 1.5 * self._n * len(self.members):
+                self.best()
+
+    def best(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Keep only each member's exact best, and return book, other book and cosine."""
+        book, other, rough = self._raise_bars()
+        own, cosines = self._factors[self.members], np.empty(len(book))
+        norms = _norms(own)
+        for first in range(0, len(book), _COSINES_AT_ONCE):
+            some = slice(first, first + _COSINES_AT_ONCE)
+            right = self._factors[other[some]]
+            products = (own[book[some]] * right).sum(axis=1)
+            cosines[some] = products / (norms[book[some]] * _norms(right))
+        kept = np.lexsort((self._ranks[other], -cosines, book))[_places(book) < self._n]
+        self._found, self._n_found = [(book[kept], other[kept], rough[kept])], len(kept)
+        return self.members[book[kept]], other[kept], cosines[kept]
+
+    def _raise_bars(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        book, other, rough = map(np.concatenate, zip(*self._found))
+        order = np.argsort(-rough)
+        order = order[np.argsort(book[order], kind="stable")]
+        last = order[_places(book[order]) == self._n - 1]
+        self._bars[book[last]] = rough[last] - self._slack
+        kept = order[rough[order] >= self._bars[book[order]]]
+        self._found, self._n_found = [(book[kept], other[kept], rough[kept])], len(kept)
+        return self._found[0]
+
+
+def _norms(vectors: np.ndarray) -> np.ndarray:
+    return np.sqrt((vectors * vectors).sum(axis=1))
+
+
+def _places(ascending: np.ndarray) -> np.ndarray:
+    """Each entry's place, from 0, among its equals."""
+    counts = np.bincount(ascending)
+    return np.arange(len(ascending)) - (np.cumsum(counts) - counts)[ascending]
+
+
+def _best_in_tile(n: int, first_alone: int, lower: pa.Table, higher: pa.Table) -> pa.Table:
+    books = pa.concat_tables([lower, higher])
+    factors, names = ChunkedMatrix(books["factors"]), books["isbn"].combine_chunks()
+    ranks = pc.rank(names, tiebreaker="first").to_numpy()
+
+    def strips(start: int, stop: int) -> list[_Strip]:
+        firsts = range(start, stop, _STRIP_SIDE)
+        cut = (_Strip(factors, ranks, np.arange(i, min(i + _STRIP_SIDE, stop)), n) for i in firsts)
+        return [strip for strip in cut if len(strip.members) and n > 0]
+
+    left, right = strips(0, len(lower)), strips(len(lower), len(books))
+    is_alone = books["tile"][0].as_py() >= first_alone
+    found = [(np.empty(0, np.int32), np.empty(0, np.int32), np.empty(0))]
+    while left:
+        own = left.pop()
+        for other in [own, *left] if is_alone else right:
+            rough = own.units @ other.units.T
+            if other is own:
+                np.fill_diagonal(rough, -np.inf)
+            else:
+                other.offer(rough.T, own.members)
+            own.offer(rough, other.members)
+        found.append(own.best())
+    while right:
+        found.append(right.pop().best())
     book, other, cosines = map(np.concatenate, zip(*found))
-    names = own["isbn"].take(book), others["isbn"].take(other)
-    return pa.table([*names, cosines], ["isbn", "similar_isbn", "similarity"])
+    columns = [names.take(book), names.take(other), cosines]
+    return pa.table(columns, ["isbn", "similar_isbn", "similarity"])
