@@ -2,7 +2,7 @@
 
 import pytest
 
-from shelfwise.recommender import pair_scores
+from shelfwise.recommender import evaluation, pair_scores
 from shelfwise.scratch import materialize
 from tests.comparing import assert_same_rows, shuffled_bytes
 from tests.test_skew import random_model
@@ -45,3 +45,8 @@ def test_the_larger_side_is_not_copied_to_every_task(model, pairs, set_conf):
 def test_many_small_tiles_give_the_same_scores(model, pairs, set_conf, monkeypatch, n_pairs):
     monkeypatch.setattr(pair_scores, "block_bytes", lambda _: 20_000)
     assert_same_in_tiles(set_conf, lambda: model.score(pairs.filter(pairs.seq < n_pairs)))
+
+
+def test_measuring_errors_moves_the_model_about_once(model, pairs, set_conf):
+    assert_same_in_tiles(set_conf, lambda: evaluation.rating_errors(model.score(pairs)))
+    assert shuffled_bytes(evaluation.rating_errors(model.score(pairs))) < 12e6
