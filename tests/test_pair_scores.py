@@ -50,3 +50,8 @@ def test_many_small_tiles_give_the_same_scores(model, pairs, set_conf, monkeypat
 def test_measuring_errors_moves_the_model_about_once(model, pairs, set_conf):
     assert_same_in_tiles(set_conf, lambda: evaluation.rating_errors(model.score(pairs)))
     assert shuffled_bytes(evaluation.rating_errors(model.score(pairs))) < 12e6
+
+
+def test_ranking_moves_the_model_about_once(model, pairs, set_conf):
+    assert_same_in_tiles(set_conf, lambda: evaluation.rank_by_score(model.score(pairs)))
+    assert shuffled_bytes(evaluation.rank_by_score(model.score(pairs))) < 14e6
