@@ -14,6 +14,9 @@ from shelfwise.recommender.model import FactorModel
 from shelfwise.scratch import checkpoint, materialize
 from shelfwise.session import in_session
 
+# The books' weights are sent only once, so small blocks cost little and keep a task's memory low.
+_ROWS_PER_BLOCK = 100_000
+
 
 @dataclass(frozen=True)
 class FoldIn:
@@ -38,9 +41,9 @@ def fold_in_users(
     hot = HotKeys(explicit)
     by_new_users = lookup(explicit, model.users, "user_id", "anti", hot)
     usable = materialize(lookup(by_new_users, model.books, "isbn", "semi", hot))
-    side = RatingBlocks(usable, rows_per_block=rows_per_block).side("user_id")
+    side = RatingBlocks(usable, rows_per_block=rows_per_block or _ROWS_PER_BLOCK).side("user_id")
 
-    stored = F.array_prepend("factors", F.col("bias")).cast("array<double>")
+    stored = F.array_prepend("factors", F.col("bias"))
     books = model.books.select(F.col("isbn").alias("id"), stored.alias("weights"))
     per_rating = Penalty(fixed=0.0, bias_per_rating=penalty, factor_per_rating=penalty)
     fitted = side.refit(
@@ -62,12 +65,13 @@ def fold_in_users(
         .groupBy("user_id")
         .agg(F.count("*").alias("n_ratings"), F.sqrt(F.avg(squared_error)).alias("fit_rmse"))
     )
-    report = fits.join(new_users, "user_id").select(
+    figures = new_users.select(
         "user_id",
-        "n_ratings",
         (F.col("bias") + model.global_bias).alias("expected_rating"),
         length("factors", model.n_factors).alias("factor_norm"),
-        "fit_rmse",
+    )
+    report = fits.join(figures, "user_id").select(
+        "user_id", "n_ratings", "expected_rating", "factor_norm", "fit_rmse"
     )
     added = new_users.withColumns({name: F.col(name).cast(to) for name, to in model.users.dtypes})
     return FoldIn(replace(model, users=model.users.unionByName(added)), report)

@@ -108,3 +108,18 @@ def test_continued_training_frees_its_shuffle_files_after_each_pass(trainer, mon
     monkeypatch.setattr(training, "checkpoint", lambda df: plans.append(df) or checkpoint(df))
     trainer.fit(TrainingSettings(n_factors=2, passes=3), start)
     assert max(plan_of(df).count("FlatMapCoGroupsInArrow") for df in plans) == 2
+
+
+def test_single_precision_partners_give_double_precision_weights():
+    rows, weights = large_block()
+    solved = [
+        blocks._solve_block(
+            rows[:50],
+            pa.table({"id": rows["id"], "weights": to_vectors(sent)}),
+            0.5,
+            [TrainingSettings().shape()],
+            "double",
+        )
+        for sent in (weights, weights.astype(float))
+    ]
+    assert solved[0] == solved[1] and to_matrix(solved[0]["weights"]).dtype == float
