@@ -12,6 +12,8 @@ from shelfwise.recommender.blocks import ModelShape, RatingBlocks
 from shelfwise.scratch import Generations, checkpoint, materialize
 from shelfwise.session import in_session, run_together
 
+_BIAS_BYTES = 8
+
 
 @dataclass(frozen=True)
 class BiasModel:
@@ -54,7 +56,7 @@ class _BookSystem:
     """The equations for the book biases. The ratings lie in blocks; only biases are shuffled."""
 
     def __init__(self, ratings: DataFrame, penalty: float, rows_per_block: int | None):
-        blocks = RatingBlocks(ratings, rows_per_block=rows_per_block)
+        blocks = RatingBlocks(ratings, rows_per_block=rows_per_block, weight_bytes=_BIAS_BYTES)
         self.mean, self._penalty = blocks.train_mean, penalty
         self._users, self._books = run_together(
             ratings.sparkSession, partial(blocks.side, "user_id"), partial(blocks.side, "isbn")

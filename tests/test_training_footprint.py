@@ -123,3 +123,11 @@ def test_single_precision_partners_give_double_precision_weights():
         for sent in (weights, weights.astype(float))
     ]
     assert solved[0] == solved[1] and to_matrix(solved[0]["weights"]).dtype == float
+
+
+def test_biases_alone_need_fewer_blocks_than_factors(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    ratings = random_ratings(spark, 5000 * cores, 5000, 5000)
+    monkeypatch.setattr(blocks, "block_bytes", lambda _: 1 << 20)
+    assert blocks.RatingBlocks(ratings, weight_bytes=8).n_blocks == cores
+    assert blocks.RatingBlocks(ratings).n_blocks > cores
