@@ -12,11 +12,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.operators.cleaning import complete_ratings, explicit_ratings
+from shelfwise.operators.joins import HotKeys
 from shelfwise.operators.popularity import popularity_scores
+from shelfwise.operators.tiles import count_blocks
 from shelfwise.segmentation.features import eligible_readers, reader_features
 from shelfwise.storage import join_path
 from shelfwise.streaming.sink import UpsertTable, start_batches
 
+VERSIONS_PER_TASK = 1_000_000
+_FEWEST_VERSIONS = 20_000
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -67,6 +72,19 @@ def _as_versions(ratings: DataFrame) -> DataFrame:
 
 
 def _latest_version(versions: DataFrame) -> DataFrame:
+    """Most pairs occur once, so combining them before the shuffle would only fill a task's memory.
+
+    They are dealt to tasks of bounded size first. Only the few hot pairs are combined in place.
+    """
+    keyed = versions.withColumn("_pair", F.xxhash64("user_id", "isbn"))
+    hot = HotKeys(keyed)
+    is_hot = hot.is_hot("_pair")
+    tasks = count_blocks(keyed.sparkSession, keyed.count(), VERSIONS_PER_TASK, _FEWEST_VERSIONS)
+    usual = _combined(keyed.filter(~is_hot).drop("_pair").repartition(tasks, "user_id", "isbn"))
+    return usual.union(_combined(keyed.filter(is_hot))) if len(hot.pieces("_pair")) else usual
+
+
+def _combined(versions: DataFrame) -> DataFrame:
     return versions.groupBy("user_id", "isbn").agg(
         F.max("seq").alias("seq"),
         F.max_by("rating", "seq").alias("rating"),
