@@ -81,19 +81,21 @@ def recommend_from_shortlists(
     n_blocks = math.ceil(n_books / _BOOKS_PER_BLOCK)
     blocks = place_tiles(model.books.withColumn("tile", block_of(n_blocks, "isbn")), n_blocks)
 
-    def search(start: float, stop: float) -> DataFrame:
+    def search(start: float, stop: float, bars: DataFrame | None = None) -> DataFrame:
         shortlisted = blocks.groupBy("tile").applyInArrow(
             lambda books: tastes.band(start, stop, books), f"{model.books.schema.toDDL()}, pool int"
         )
-        return best_in_pools(users, checkpoint(shortlisted), pairs, model.global_bias)
+        return best_in_pools(users, checkpoint(shortlisted), pairs, model.global_bias, bars=bars)
 
     share = min(1.0, math.sqrt(n / n_books))
     lists = materialize(rank_found(search(0, share), n))
     while share < 1:
-        before, found = lists, search(share, share * _GROWTH)
-        lists = materialize(rank_found(before.drop("rank").unionByName(found), n))
+        bars = lists.filter(F.col("rank") == n).selectExpr("user_id", "score AS bar")
+        found = materialize(search(share, share * _GROWTH, bars.join(pools, "user_id")))
+        lists = materialize(rank_found(lists.drop("rank").unionByName(found), n))
         share *= _GROWTH
-        if lists.join(before, ["user_id", "isbn"], "semi").count() >= recall * lists.count():
+        n_rows = lists.count()
+        if n_rows - _count_listed(found, lists, n) >= recall * n_rows:
             break
 
     filled = lists.filter(F.col("rank") == n).select("user_id")
@@ -104,6 +106,13 @@ def recommend_from_shortlists(
     return lists.drop("top_n").join(filled, "user_id", "semi").unionByName(exact)
 
 
+def _count_listed(found: DataFrame, lists: DataFrame, n: int) -> int:
+    """How many of the books just merged into the lists are in them. A list's last row tells."""
+    last = lists.filter(F.col("rank") == n).selectExpr("user_id", "score AS bar", "isbn AS last")
+    is_listed = "bar IS NULL OR score > bar OR (score = bar AND isbn <= last)"
+    return found.join(last, "user_id", "left").filter(is_listed).count()
+
+
 def _learn_tastes(users: DataFrame, n_tastes: int, seed: int) -> _Tastes:
     """Lloyd's iterations over all readers, from one reader per taste that a hash picks."""
     lot = F.xxhash64(F.lit(seed), "user_id")
