@@ -5,11 +5,16 @@ import numpy as np
 _DISTANCES_AT_ONCE = 1 << 22
 
 
-def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """One row per point and one column per other point, by a single matrix product."""
+def distance_factors(points: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows for the points and for the others, whose dot products are their squared distances."""
     ones = np.ones(max(len(points), len(others)))
     left = np.column_stack([-2 * points, np.sum(points**2, axis=1), ones[: len(points)]])
-    right = np.column_stack([others, ones[: len(others)], np.sum(others**2, axis=1)])
+    return left, np.column_stack([others, ones[: len(others)], np.sum(others**2, axis=1)])
+
+
+def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """One row per point and one column per other point, by a single matrix product."""
+    left, right = distance_factors(points, others)
     squares = left @ right.T
     return np.abs(squares, out=squares)
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.centres import squared_distances
+from shelfwise.functions.centres import distance_factors, squared_distances
 from shelfwise.functions.vectors import stack_columns, to_matrix, to_vectors
 from shelfwise.operators.joins import stack
 from shelfwise.operators.tiles import (
@@ -33,6 +33,7 @@ from shelfwise.session import small_table
 TILE_SIDE = 65_536
 _FEWEST_POINTS = 512
 _DISTANCES_AT_ONCE = 1 << 18
+_PURE_STRIP_SIDE = 256
 _FIRST_WIDTH = 0.125
 _OWN = (*AXES, "weight", "slots")
 _WITH_SUMS = "".join(f"{axis} double, " for axis in AXES)
@@ -192,17 +193,39 @@ def _sums_one_way(points: pa.Table, targets: pa.Table, n_slots: int) -> pa.Table
 
 def _sums_both_ways(lower: pa.Table, higher: pa.Table, n_slots: int) -> pa.Table:
     """The sums between two blocks, or within one if its tile lies on the triangle's diagonal."""
-    both = pa.concat_tables([lower, higher])
-    tile = both["tile"][0].as_py()
+    both = pa.concat_tables([_by_slots(lower), _by_slots(higher)])
+    slots, tile = to_matrix(both["slots"]), both["tile"][0].as_py()
+    left, right = _pure_strips(slots, 0, len(lower)), _pure_strips(slots, len(lower), len(both))
     if math.isqrt(8 * tile + 9) ** 2 == 8 * tile + 9:
-        meetings = combinations_with_replacement(_strips(0, len(lower)), 2)
+        meetings = combinations_with_replacement(left, 2)
     else:
-        meetings = product(_strips(0, len(lower)), _strips(len(lower), len(both)))
-    points, weights = stack_columns(both, AXES), _slot_weights(both, n_slots)
-    sums = np.zeros_like(weights)
+        meetings = product(left, right)
+    points, weights = stack_columns(both, AXES), both["weight"].to_numpy().astype(np.float64)
+    origins, ends = distance_factors(points, points)
+    # A strip's points have the same slots, so one sum serves all clusterings.
+    kinds, kind_of = np.unique(slots, axis=0, return_inverse=True)
+    sums, room = np.zeros((len(kinds), len(both))), np.empty(_PURE_STRIP_SIDE**2)
     for i, j in meetings:
-        distances = _distances(points[i], points[j])
-        sums[i] += distances @ weights[j]
+        shape = i.stop - i.start, j.stop - j.start
+        distances = np.matmul(origins[i], ends[j].T, out=room[: math.prod(shape)].reshape(shape))
+        np.sqrt(np.abs(distances, out=distances), out=distances)
+        sums[kind_of[j.start], i] += distances @ weights[j]
         if i != j:
-            sums[j] += distances.T @ weights[i]
-    return both.select(_OWN).append_column("sums", to_vectors(sums))
+            sums[kind_of[i.start], j] += weights[i] @ distances
+    has_slot = np.zeros((len(kinds), n_slots))
+    np.put_along_axis(has_slot, kinds, 1, axis=1)
+    return both.select(_OWN).append_column("sums", to_vectors(sums.T @ has_slot))
+
+
+def _by_slots(points: pa.Table) -> pa.Table:
+    return points.take(np.lexsort(to_matrix(points["slots"]).T)) if len(points) else points
+
+
+def _pure_strips(slots: np.ndarray, start: int, stop: int) -> list[slice]:
+    """Strips of points with equal slots, so short that two strips' distances stay in the cache."""
+    changes = start + 1 + np.flatnonzero(np.diff(slots[start:stop], axis=0).any(axis=1))
+    return [
+        slice(first, min(first + _PURE_STRIP_SIDE, end))
+        for begin, end in pairwise([start, *changes.tolist(), stop])
+        for first in range(begin, end, _PURE_STRIP_SIDE)
+    ]
