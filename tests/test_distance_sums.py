@@ -11,7 +11,7 @@ from shelfwise.segmentation.features import AXES
 from shelfwise.segmentation.silhouette import _sums_both_ways
 
 
-@pytest.mark.parametrize("sizes", [[4]])
+@pytest.mark.parametrize("sizes", [[4], [2, 3, 4]])
 def test_distances_are_summed_in_pieces_that_fit_a_cache(sizes):
     random = np.random.default_rng(0)
     points, weights = random.normal(size=(1500, 3)), random.integers(1, 5, 1500)
