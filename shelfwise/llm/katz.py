@@ -233,7 +233,7 @@ def _fit(
             tables.append(Table(settle(merged), parts, order))
         estimator = _estimator(_labelled(tables), len(min_counts))
         for order in range(1, len(min_counts)):
-            weighted = settle(_with_backoff(tables, order, estimator))
+            weighted = settle_from(spark, partial(_with_backoff, tables, order, estimator))
             tables[order] = tables[order]._replace(rows=weighted)
         _labelled(tables).write.partitionBy("order").parquet(folder)
     return load_katz(spark, path)
@@ -290,40 +290,61 @@ def _with_backoff(tables: Sequence[Table], order: int, estimator: Estimator) ->
     is followed by the whole vocabulary is no burden.
     """
     contexts, longer = tables[order], tables[order + 1]
-    followers = longer.rows.select(F.col("part").cast("long").alias("sender"), "parcel")
-    answers = [ask(followers, lambda records: records[1 : order + 1], contexts)]
+    followers, own = (
+        table.rows.withColumn("sender", F.col("part").cast("long")) for table in (longer, contexts)
+    )
+    followers = followers.select("sender", "parcel")
+    shorter = settle(ask(followers, lambda records: records[1 : order + 1], contexts))
+    sums = with_answers(followers, [shorter], partial(_sum_followers, estimator.parts), PARCELS)
+    received = [sums.withColumn("is_sum", F.lit(True))]
     if order > 1:
-        answers.append(ask(followers, lambda records: records[1:order], tables[order - 1]))
-    sums = with_answers(followers, answers, partial(_sum_followers, estimator, order), PARCELS)
-    groups = by_part(contexts.rows, contexts.parts).cogroup(by_part(sums, contexts.parts))
-    return groups.applyInArrow(_weigh_contexts, _TABLES)
+        totals = ask(own, lambda records: records[1:order], tables[order - 1])
+        back = "int(sender) AS part", "bigint(part) AS sender", "parcel", "false AS is_sum"
+        received.append(totals.selectExpr(*back))
+    left, right = (by_part(df, contexts.parts) for df in (contexts.rows, stack(received)))
+    return left.cogroup(right).applyInArrow(partial(_weigh_contexts, estimator, order), _TABLES)
 
 
-def _sum_followers(
-    estimator: Estimator, order: int, followers: pa.Table, answers: list[pa.Table]
-) -> pa.Table:
+def _sum_followers(parts: int, followers: pa.Table, answers: list[pa.Table]) -> pa.Table:
+    """Per context, the summed counts of its followers, with and without the context's first word.
+
+    Counts with different discounts are summed apart, which keeps the sums small whole numbers.
+    """
     *keys, counts, _, _ = unpack_all(followers)
-    (shorter_counts,) = read_answers(keys[1:], answers[0], estimator.parts, 1)
-    shorter_totals = estimator.root_total
-    if order > 1:
-        shorter_totals = sum(read_answers(keys[1:-1], answers[1], estimator.parts, 2))
-    spared = counts - estimator.discounted(order + 1, counts)
-    covered = estimator.discounted(order, shorter_counts) / shorter_totals
-    sums = sum_by_key(keys[:-1], [counts, spared, covered])
-    return deal(part_of(sums[:order], estimator.parts), sums, followers["sender"][0].as_py())
+    (shorter_counts,) = read_answers(keys[1:], answers[0], parts, 1)
+    amounts = [counts, shorter_counts]
+    classes = [np.minimum(amount, DISCOUNTED_UP_TO + 1).astype(np.uint8) for amount in amounts]
+    sums = sum_by_key([*keys[:-1], *classes], amounts)
+    # Most sums have one term, which equals its class; only the excess is sent.
+    sums[-2:] = [amount - kind for amount, kind in zip(sums[-2:], sums[-4:-2])]
+    return deal(part_of(sums[:-4], parts), sums, followers["sender"][0].as_py())
 
 
-def _weigh_contexts(contexts: pa.Table, sums: pa.Table) -> pa.Table:
-    if not len(sums):
+def _weigh_contexts(
+    estimator: Estimator, order: int, contexts: pa.Table, received: pa.Table
+) -> pa.Table:
+    is_sum = received["is_sum"].to_numpy()
+    if not is_sum.any():
         return contexts
     *keys, counts, _, _ = unpack_all(contexts)
-    received = unpack_all(sums.sort_by("sender"))
-    held, spared, covered = values_at(
-        keys, sum_by_key(received[: len(keys)], received[len(keys) :])
-    )
+    shorter_totals = estimator.root_total
+    if order > 1:
+        totals = received.filter(~is_sum)
+        answers = pa.table({"part": totals["sender"], "parcel": totals["parcel"]})
+        shorter_totals = sum(read_answers(keys[1:], answers, estimator.parts, 2))
+
+    sums = unpack_all(received.filter(is_sum).sort_by("sender"))
+    *followed, classes, shorter_classes, excess, shorter_excess = sums
+    (places,) = values_at(followed, [*keys, np.arange(1, len(counts) + 1)])
+    amounts = [
+        classes + excess,
+        (classes + excess) * (1 - estimator.discounts[order])[classes],
+        (shorter_classes + shorter_excess) * estimator.discounts[order - 1][shorter_classes],
+    ]
+    held, spared, covered = (np.bincount(places, a, len(counts) + 1)[1:] for a in amounts)
     left_over = counts - held + spared
     padding = (left_over == 0).astype(np.uint8)
-    backoff = (left_over + padding) / (counts + padding) / (1 - covered)
+    backoff = (left_over + padding) / (counts + padding) / (1 - covered / shorter_totals)
     parcel = pack([*keys, counts, padding, np.log10(backoff).astype(np.float32)])
     return contexts.set_column(contexts.column_names.index("parcel"), "parcel", pa.array([parcel]))
 
