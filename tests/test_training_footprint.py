@@ -5,9 +5,11 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.functions.vectors import to_matrix, to_vectors
 from shelfwise.recommender import blocks, training
+from shelfwise.recommender.evaluation import holdout_errors
 from shelfwise.recommender.training import Trainer, TrainingSettings
 from shelfwise.scratch import checkpoint, materialize
 from tests import brute_force
@@ -47,6 +49,20 @@ def with_peak_bytes(work):
         tracemalloc.stop()
 
 
+def vectors_sent(work) -> int:
+    """How many weight vectors are delivered to blocks while ``work`` runs."""
+    counts, combine = [], blocks.combine_tiles
+
+    def counted(rows, delivered, *rest):
+        counts.append(delivered.count())
+        return combine(rows, delivered, *rest)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(blocks, "combine_tiles", counted)
+        work()
+    return sum(counts)
+
+
 def test_only_one_pass_keeps_shuffle_files_at_a_time(trainer, monkeypatch):
     refits = []
 
@@ -131,3 +147,18 @@ def test_biases_alone_need_fewer_blocks_than_factors(spark, monkeypatch):
     monkeypatch.setattr(blocks, "block_bytes", lambda _: 1 << 20)
     assert blocks.RatingBlocks(ratings, weight_bytes=8).n_blocks == cores
     assert blocks.RatingBlocks(ratings).n_blocks > cores
+
+
+def test_the_history_sends_no_vectors_of_its_own(trainer):
+    settings = TrainingSettings(n_factors=2, passes=2)
+    assert vectors_sent(lambda: trainer.fit_with_history(settings)) == 2 * (20 + 20)
+
+
+@pytest.mark.parametrize("held_out", ["seq % 5 = 0", "false", "true"])
+def test_a_split_books_ratings_count_once_in_the_history(spark, held_out):
+    hot = {"isbn": F.expr("if(seq % 3 = 0, '0', isbn)"), "user_id": F.expr("seq % 2 * user_id")}
+    ratings = materialize(random_ratings(spark, 600, 20, 20).withColumns(hot))
+    trainer = Trainer(ratings, F.expr(held_out), rows_per_block=100)
+    model, history = trainer.fit_with_history(TrainingSettings(n_factors=2, passes=1))
+    expected = holdout_errors(model.score(ratings).withColumn("held_out", F.expr(held_out)))
+    assert history.first()[1:] == pytest.approx(tuple(expected.first()), abs=1e-9)
