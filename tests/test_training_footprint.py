@@ -162,3 +162,9 @@ def test_a_split_books_ratings_count_once_in_the_history(spark, held_out):
     model, history = trainer.fit_with_history(TrainingSettings(n_factors=2, passes=1))
     expected = holdout_errors(model.score(ratings).withColumn("held_out", F.expr(held_out)))
     assert history.first()[1:] == pytest.approx(tuple(expected.first()), abs=1e-9)
+
+
+def test_fitting_sends_no_vector_for_held_out_ratings_alone(spark):
+    ratings = materialize(random_ratings(spark, 600, 20, 20))
+    trainer = Trainer(ratings, held_out=ratings.user_id >= 5)
+    assert vectors_sent(lambda: trainer.fit(TrainingSettings(n_factors=2, passes=1))) == 20 + 5
