@@ -67,6 +67,9 @@ def sort_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def sort_order(keys: np.ndarray) -> np.ndarray:
     """The stable order of non-negative integers."""
+    if keys.max(initial=0) < 1 << 16:
+        # NumPy sorts keys this short by counting.
+        return np.argsort(keys.astype(np.uint16), kind="stable")
     return sort_with_order(keys)[1]
 
 

@@ -11,7 +11,7 @@ Tokens are the words of a text, with A to Z in lower case, and then an end token
 context of a text's first word. Words and n-grams are looked up by 64-bit hashes.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from math import ceil
@@ -27,17 +27,20 @@ from shelfwise.llm.frames import by_part, map_groups, settle, settle_from, total
 from shelfwise.llm.ngram_tables import (
     Table,
     ask,
+    ask_in_waves,
     distinct_keys,
+    finish_in_waves,
     part_of,
     read_answers,
+    reply,
     send,
     sum_by_key,
     values_at,
     with_answers,
 )
-from shelfwise.llm.parcels import PARCELS, Columns, deal, pack, unpack_all
+from shelfwise.llm.parcels import PARCELS, Columns, deal, pack, unpack, unpack_all
 from shelfwise.operators.joins import stack
-from shelfwise.scratch import Generations, scratch_folder, scratch_scope
+from shelfwise.scratch import Generations, scratch_folder
 from shelfwise.sources.publishing import current_version, new_version
 
 # Counts up to this are discounted; higher ones are taken as reliable.
@@ -46,10 +49,11 @@ DISCOUNTED_UP_TO = 5
 MIN_COUNTS = (1, 1, 1)
 TOKENS_PER_PART = 1_000_000
 
-# Order 0 is the vocabulary: word hash to id. The others map ids to count, padding and log backoff.
+# Order 0 maps a word's hash to its id and count. The others map ids to count, padding, log backoff.
 # ``census`` counts a part's n-grams that occur once, twice, ..., and last those that occur more.
 _TABLES = "part int, parcel binary, census array<bigint>, occurrences bigint"
 _STORED = f"{_TABLES}, parts int, `order` int"
+_WITH_ANSWERS = f"{_TABLES}, sender bigint"
 _BLOCKS = "doc_ids array<bigint>, n_tokens bigint, parcel binary"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, unigram_score double, score double"
 
@@ -102,7 +106,7 @@ def fit_katz(
     ``min_counts`` has one entry per order. A rarer n-gram informs the discounts but is discounted
     to nothing. A model of no documents knows only the unknown word, and scores every text 0.
     """
-    return _fit(*_numbered_corpus(docs, F.lit(True)), min_counts, path)
+    return _fit(*_numbered_corpus(docs, F.lit(True)), min_counts, path)[0]
 
 
 def fit_and_score(
@@ -114,8 +118,8 @@ def fit_and_score(
 ) -> tuple[KatzModel, DataFrame]:
     """``fit_katz`` on the rows that are ``is_training``, and all rows' scores, from one scan."""
     corpus, vocabulary = _numbered_corpus(docs, is_training)
-    model = _fit(corpus, vocabulary, min_counts, path)
-    return model, _score_corpus(model, corpus, added_count)
+    model, longest = _fit(corpus, vocabulary, min_counts, path)
+    return model, _score_corpus(model, corpus, added_count, longest)
 
 
 def load_katz(spark: SparkSession, path: str) -> KatzModel:
@@ -216,45 +220,95 @@ def _number_words(parts: int, received: pa.Table) -> pa.Table:
     hashes, counts = unpack_all(received)
     hashes, counts = sum_by_key([hashes], [counts])
     ids = 1 + np.argsort(np.argsort(-counts, kind="stable")) * parts + received["part"][0].as_py()
-    return _table_row(received, [hashes, ids.astype(np.min_scalar_type(-ids.max() - 1))], counts)
+    ids = ids.astype(np.min_scalar_type(-ids.max() - 1))
+    return _table_row(received, [hashes, ids, counts], counts)
 
 
 def _fit(
     corpus: DataFrame, vocabulary: Table, min_counts: Sequence[int], path: str | None
-) -> KatzModel:
+) -> tuple[KatzModel, DataFrame]:
+    """The model, and the answers of its highest order for all of the corpus."""
     if min_counts[0] != 1 or list(min_counts) != sorted(min_counts):
         raise ValueError("min_counts must start at 1 and never fall")
-    spark, tables, parts = corpus.sparkSession, [vocabulary], vocabulary.parts
+    spark = corpus.sparkSession
     path = path or scratch_folder(spark, "language-model")
-    with scratch_scope(spark), new_version(spark, path) as folder:
-        for order, min_count in enumerate(min_counts, start=1):
-            counts = by_part(send(corpus, partial(_count_ngrams, order), parts, order), parts)
-            merged = map_groups(counts, partial(_merge_counts, min_count), _TABLES)
-            tables.append(Table(settle(merged), parts, order))
-        estimator = _estimator(_labelled(tables), len(min_counts))
-        for order in range(1, len(min_counts)):
-            weighted = settle_from(spark, partial(_with_backoff, tables, order, estimator))
-            tables[order] = tables[order]._replace(rows=weighted)
-        _labelled(tables).write.partitionBy("order").parquet(folder)
-    return load_katz(spark, path)
+    with new_version(spark, path) as folder:
+        longest = settle_from(spark, partial(_write_model, corpus, vocabulary, min_counts, folder))
+    return load_katz(spark, path), longest
 
 
-def _count_ngrams(order: int, block: Columns) -> list[np.ndarray]:
+def _write_model(
+    corpus: DataFrame, vocabulary: Table, min_counts: Sequence[int], folder: str
+) -> DataFrame:
+    """Write every order's table, and return the highest order's answers.
+
+    That order needs no backoff weights, so its parts answer the blocks as soon as they have added
+    up their counts, and the longest n-grams travel only once.
+    """
+    spark, tables, parts, top = corpus.sparkSession, [vocabulary], vocabulary.parts, len(min_counts)
+
+    def merged(order: int, blocks: DataFrame, count: Callable[[Columns], Columns]) -> DataFrame:
+        merge = partial(_merge_counts, min_counts[order - 1], order == top)
+        counts = by_part(send(blocks, count, parts, order), parts)
+        return settle(map_groups(counts, merge, _WITH_ANSWERS if order == top else _TABLES))
+
+    def write(by_order: Mapping[int, Table]) -> None:
+        _labelled(by_order).write.mode("append").partitionBy("order").parquet(folder)
+
+    def write_longest() -> DataFrame:
+        rows = merged(top, corpus, partial(_count_all_ngrams, top))
+        write({top: Table(rows.filter("sender IS NULL").drop("sender"), parts, top)})
+        return rows.filter("sender IS NOT NULL").select("part", "sender", "parcel")
+
+    for order in range(1, top):
+        if order == 1:
+            rows = merged(order, _as_blocks(vocabulary), lambda words: words[1:])
+        else:
+            rows = merged(order, corpus, partial(_count_ngrams, order))
+        tables.append(Table(rows, parts, order))
+    answers = settle_from(spark, write_longest)
+    tables.append(Table(spark.read.schema(_STORED).parquet(folder), parts, top))
+    estimator = _estimator(_labelled(dict(enumerate(tables))), top)
+    for order in range(1, top):
+        tables[order] = tables[order]._replace(rows=_with_backoff(tables, order, estimator))
+    write(dict(enumerate(tables[:top])))
+    return answers
+
+
+def _as_blocks(table: Table) -> DataFrame:
+    return table.rows.select(F.col("part").cast("long").alias("sender"), "parcel")
+
+
+def _count_all_ngrams(order: int, block: Columns) -> list[np.ndarray]:
+    """A block's distinct n-grams, and how often each occurs in its training texts, if at all."""
     lengths, trains, _ = block
     keys = _ngrams(order, block)
     is_counted = trains.repeat(lengths) & (keys[0] > 0)
-    distinct, places = distinct_keys([column[is_counted] for column in keys])
-    return [*distinct, np.bincount(places)]
+    distinct, places = distinct_keys(keys)
+    return [*distinct, np.bincount(places[is_counted], minlength=len(distinct[0]))]
 
 
-def _merge_counts(min_count: int, received: pa.Table) -> pa.Table:
-    *keys, counts = unpack_all(received)
-    *keys, counts = sum_by_key(keys, [counts])
+def _count_ngrams(order: int, block: Columns) -> list[np.ndarray]:
+    records = _count_all_ngrams(order, block)
+    seen = np.flatnonzero(records[-1])
+    return [column[seen] for column in records]
+
+
+def _merge_counts(min_count: int, with_reply: bool, received: pa.Table) -> pa.Table:
+    """A part's row, and if asked for, a row per sender with the held counts of its n-grams."""
+    sent = [unpack(parcel) for parcel in received["parcel"].to_pylist()]
+    *keys, counts = (np.concatenate(column) for column in zip(*sent))
+    keys, places = distinct_keys(keys)
+    counts = np.bincount(places, counts).astype(counts.dtype)
     kept = np.flatnonzero(counts >= min_count)
     as_context = [np.zeros(len(kept), np.uint8), np.zeros(len(kept), np.float32)]
-    return _table_row(
-        received, [*(column[kept] for column in (*keys, counts)), *as_context], counts
-    )
+    records = [*(column[kept] for column in (*keys, counts)), *as_context]
+    row = _table_row(received, records, counts[counts > 0])
+    if not with_reply:
+        return row
+    held = np.where(counts >= min_count, counts, 0)
+    answers = reply(received, [len(columns[0]) for columns in sent], [held[places]])
+    return pa.concat_tables([row, answers], promote_options="default")
 
 
 def _table_row(received: pa.Table, records: Columns, counts: np.ndarray) -> pa.Table:
@@ -264,10 +318,10 @@ def _table_row(received: pa.Table, records: Columns, counts: np.ndarray) -> pa.T
     return pa.table({"part": received["part"][:1], **row})
 
 
-def _labelled(tables: Sequence[Table]) -> DataFrame:
+def _labelled(tables: Mapping[int, Table]) -> DataFrame:
     return stack(
         table.rows.withColumns({"parts": F.lit(table.parts), "order": F.lit(order)})
-        for order, table in enumerate(tables)
+        for order, table in tables.items()
     )
 
 
@@ -289,20 +343,27 @@ def _with_backoff(tables: Sequence[Table], order: int, estimator: Estimator) ->
     Each part of the next order sums over its own share of a context's followers, so a context that
     is followed by the whole vocabulary is no burden.
     """
-    contexts, longer = tables[order], tables[order + 1]
-    followers, own = (
-        table.rows.withColumn("sender", F.col("part").cast("long")) for table in (longer, contexts)
-    )
-    followers = followers.select("sender", "parcel")
-    shorter = settle(ask(followers, lambda records: records[1 : order + 1], contexts))
-    sums = with_answers(followers, [shorter], partial(_sum_followers, estimator.parts), PARCELS)
-    received = [sums.withColumn("is_sum", F.lit(True))]
-    if order > 1:
-        totals = ask(own, lambda records: records[1:order], tables[order - 1])
-        back = "int(sender) AS part", "bigint(part) AS sender", "parcel", "false AS is_sum"
-        received.append(totals.selectExpr(*back))
-    left, right = (by_part(df, contexts.parts) for df in (contexts.rows, stack(received)))
-    return left.cogroup(right).applyInArrow(partial(_weigh_contexts, estimator, order), _TABLES)
+    contexts, followers = tables[order], _as_blocks(tables[order + 1])
+    spark = followers.sparkSession
+
+    def sums() -> DataFrame:
+        shorter = settle(ask(followers, lambda records: records[1 : order + 1], contexts))
+        return with_answers(followers, [shorter], partial(_sum_followers, estimator.parts), PARCELS)
+
+    def weigh(wave: tuple[int, int]) -> DataFrame:
+        sides = (df.filter(F.col("part").between(*wave)) for df in (contexts.rows, stack(received)))
+        left, right = (by_part(df, contexts.parts) for df in sides)
+        return left.cogroup(right).applyInArrow(partial(_weigh_contexts, estimator, order), _TABLES)
+
+    generations = Generations(spark)
+    with generations.step():
+        received = [settle_from(spark, sums).withColumn("is_sum", F.lit(True))]
+        if order > 1:
+            totals = ask(_as_blocks(contexts), lambda records: records[1:order], tables[order - 1])
+            back = "int(sender) AS part", "bigint(part) AS sender", "parcel", "false AS is_sum"
+            received.append(settle(totals).selectExpr(*back))
+    with generations.step():
+        return stack([settle(weigh(wave)) for wave in contexts.waves()])
 
 
 def _sum_followers(parts: int, followers: pa.Table, answers: list[pa.Table]) -> pa.Table:
@@ -349,11 +410,16 @@ def _weigh_contexts(
     return contexts.set_column(contexts.column_names.index("parcel"), "parcel", pa.array([parcel]))
 
 
-def _score_corpus(model: KatzModel, corpus: DataFrame, added_count: float) -> DataFrame:
-    lanes, longest_first = _lanes(corpus, model.tables[0]), model.tables[:0:-1]
-    answers = [settle(ask(corpus, partial(_ngrams, t.width), t, lanes)) for t in longest_first]
+def _score_corpus(
+    model: KatzModel, corpus: DataFrame, added_count: float, longest: DataFrame | None = None
+) -> DataFrame:
+    """``longest`` may hold the highest order's answers already."""
+    lanes, unasked = _lanes(corpus, model.tables[0]), model.tables[1:]
+    answers = [] if longest is None else [longest]
+    for table in reversed(unasked[: len(unasked) - len(answers)]):
+        answers.insert(0, ask_in_waves(corpus, partial(_ngrams, table.width), table, lanes))
     evaluate = partial(_score_block, model.estimator, added_count)
-    return with_answers(corpus, answers[::-1], evaluate, _SCORES)
+    return finish_in_waves(corpus, answers, evaluate, _SCORES, len(model.tables[-1].waves()))
 
 
 def _score_block(

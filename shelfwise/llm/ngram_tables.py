@@ -4,10 +4,14 @@ A table has one row per ``part``, whose parcel holds key columns and then value
 a table of blocks: ``sender`` numbers a block, and its parcel holds a few megabytes' worth of
 tokens. Blocks count their n-grams before sending them, and ask for each distinct n-gram once. So
 the most frequent n-gram costs a part no more than one record per block.
+
+The largest shuffles run in a few *waves*, each of which frees its files before the next begins.
 """
 
 from collections.abc import Callable
 from functools import partial
+from itertools import pairwise
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -17,11 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.batches import offsets_of, run_heads, sort_order, sort_with_order
-from shelfwise.llm.frames import by_part
+from shelfwise.llm.frames import by_part, settle
 from shelfwise.llm.parcels import PARCELS, Columns, deal, pack, parcel_rows, unpack, unpack_all
 from shelfwise.operators.joins import stack
+from shelfwise.operators.tiles import block_of
 
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+_MOST_WAVES = 3
 
 # Turns the columns of a block into other columns.
 Extract = Callable[[Columns], Columns]
@@ -34,6 +40,13 @@ class Table(NamedTuple):
     parts: int
     width: int
 
+    def waves(self) -> list[tuple[int, int]]:
+        """The first and last part of each wave. Tables of single words are small enough for one."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        count = min(_MOST_WAVES, ceil(self.parts / cores)) if self.width > 1 else 1
+        bounds = [self.parts * wave // count for wave in range(count + 1)]
+        return [(start, stop - 1) for start, stop in pairwise(bounds)]
+
 
 def distinct_keys(keys: Columns) -> tuple[list[np.ndarray], np.ndarray]:
     """The distinct keys in ascending order, and each given key's place among them.
@@ -83,11 +96,25 @@ def sum_by_key(keys: Columns, amounts: Columns) -> list[np.ndarray]:
 
 def values_at(keys: Columns, records: Columns) -> list[np.ndarray]:
     """The value columns of ``records`` for each key; 0 where there is no such record."""
-    held, values = pa.array(_fingerprints(records[: len(keys)])), records[len(keys) :]
-    found = pc.index_in(_fingerprints(keys), held).fill_null(-1).to_numpy()
+    held, values = _fingerprints(records[: len(keys)]), records[len(keys) :]
+    found = _places_among(_fingerprints(keys), held)
     return [np.append(column, column.dtype.type(0))[found] for column in values]
 
 
+def _places_among(wanted: np.ndarray, held: np.ndarray) -> np.ndarray:
+    """Each wanted fingerprint's place, or -1. Most are told apart by their leading bits alone."""
+    bits = len(held).bit_length() + 2
+    own_slots, slots = ((column >> 64 - bits).view(np.int64) for column in (held, wanted))
+    owners, places = np.full(1 << bits, -1, np.int32), np.arange(len(held), dtype=np.int32)
+    owners[own_slots] = places
+    found = owners[slots]
+    displaced = np.flatnonzero(owners[own_slots] != places)
+    missed = np.flatnonzero((found >= 0) & (np.append(held, np.uint64(0))[found] != wanted))
+    among_displaced = pc.index_in(wanted[missed], pa.array(held[displaced])).fill_null(-1)
+    found[missed] = np.append(displaced, -1)[among_displaced.to_numpy()]
+    return found
+
+
 def send(blocks: DataFrame, records_of: Extract, parts: int, width: int) -> DataFrame:
     """Parcel rows that take each block's records to the parts that hold their keys."""
 
@@ -115,6 +142,29 @@ def ask(blocks: DataFrame, keys_of: Extract, table: Table, lanes: int = 1) -> Da
     return questions.cogroup(copies).applyInArrow(_answer, PARCELS)
 
 
+def ask_in_waves(blocks: DataFrame, keys_of: Extract, table: Table, lanes: int = 1) -> DataFrame:
+    """The settled answers of ``ask``, from one wave of the table's parts at a time."""
+
+    def keys_between(first: int, last: int, block: Columns) -> Columns:
+        keys = keys_of(block)
+        destinations = part_of(keys, parts)
+        chosen = np.flatnonzero((destinations >= first) & (destinations <= last))
+        return [column[chosen] for column in keys]
+
+    parts, answers = table.parts, []
+    for wave in table.waves():
+        some = table._replace(rows=table.rows.filter(F.col("part").between(*wave)))
+        answers.append(settle(ask(blocks, partial(keys_between, *wave), some, lanes)))
+    return stack(answers)
+
+
+def reply(questions: pa.Table, lengths: list[int], values: Columns) -> pa.Table:
+    """Answers to parcel rows with these numbers of keys, from the values of all their keys."""
+    spans = pairwise(offsets_of(lengths))
+    parcels = [pack([column[start:stop] for column in values]) for start, stop in spans]
+    return parcel_rows(questions["part"].to_pylist(), questions["sender"].to_pylist(), parcels)
+
+
 def read_answers(keys: Columns, answers: pa.Table, parts: int, n_values: int) -> list[np.ndarray]:
     """The first ``n_values`` value columns for the keys that a block asked for; 0 if unknown."""
     distinct, places = distinct_keys(keys)
@@ -142,6 +192,18 @@ def with_answers(
     return groups.applyInArrow(partial(_finish, finish, len(answers)), schema)
 
 
+def finish_in_waves(
+    blocks: DataFrame, answers: list[DataFrame], finish: Callable, schema: str, n_waves: int
+) -> DataFrame:
+    """The settled result of ``with_answers``, for one wave of the blocks at a time."""
+    results = []
+    for wave in range(n_waves):
+        is_due = block_of(n_waves, "sender") == wave
+        some, *theirs = (df.filter(is_due) for df in (blocks, *answers))
+        results.append(settle(with_answers(some, theirs, finish, schema)))
+    return stack(results)
+
+
 def _finish(finish: Callable, n_tables: int, block: pa.Table, answers: pa.Table) -> pa.Table:
     numbers = answers["table"].to_numpy()
     return finish(block, [answers.filter(numbers == number) for number in range(n_tables)])
@@ -152,6 +214,4 @@ def _answer(questions: pa.Table, part: pa.Table) -> pa.Table:
         return parcel_rows([], [], [])
     asked = [unpack(parcel) for parcel in questions["parcel"].to_pylist()]
     values = values_at([np.concatenate(column) for column in zip(*asked)], unpack_all(part))
-    offsets = offsets_of([len(keys[0]) for keys in asked])
-    parcels = [pack([column[a:b] for column in values]) for a, b in zip(offsets, offsets[1:])]
-    return parcel_rows(questions["part"].to_pylist(), questions["sender"].to_pylist(), parcels)
+    return reply(questions, [len(keys[0]) for keys in asked], values)
