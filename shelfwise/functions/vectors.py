@@ -43,6 +43,30 @@ def to_vectors(matrix: np.ndarray, present: np.ndarray | None = None) -> pa.List
     return pa.ListArray.from_arrays(offsets, matrix.ravel(), mask=pa.array(~present))
 
 
+def to_byte_planes(vectors: pa.ChunkedArray) -> pa.StructArray:
+    """Each vector as the first bytes of its numbers, their second bytes, and so on.
+
+    Exponents compress well once they are apart from the digits. No bit is lost.
+    """
+    matrix = to_matrix(vectors)
+    matrix = np.ascontiguousarray(matrix, "<f4" if matrix.dtype == np.float32 else "<f8")
+    kind, as_bytes, size = pa.binary(matrix.shape[1]), matrix.view(np.uint8), matrix.itemsize
+    planes = [pa.py_buffer(as_bytes[:, i::size].copy()) for i in range(size)]
+    fields = [pa.Array.from_buffers(kind, len(matrix), [None, plane]) for plane in planes]
+    return pa.StructArray.from_arrays(fields, [str(i) for i in range(size)])
+
+
+def from_byte_planes(planes: pa.ChunkedArray) -> pa.ListArray:
+    """The inverse of ``to_byte_planes``."""
+    fields = planes.combine_chunks().flatten()
+    width = fields[0].type.byte_width
+    as_bytes = np.empty((len(planes) * width, len(fields)), np.uint8)
+    for i, field in enumerate(fields):
+        first = field.offset * width
+        as_bytes[:, i] = np.frombuffer(field.buffers()[1], np.uint8, len(as_bytes), first)
+    return to_vectors(as_bytes.view(f"<f{len(fields)}").reshape(len(planes), width))
+
+
 def stack_columns(table: pa.Table | pa.RecordBatch, names: Sequence[str]) -> np.ndarray:
     """The named numeric columns side by side."""
     return np.column_stack([table[name].to_numpy() for name in names])

@@ -1,9 +1,9 @@
 """Scoring pairs of reader and book without shuffling a vector for every pair."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.vectors import ChunkedMatrix, dot, to_matrix
 from shelfwise.operators.joins import HotKeys, cheap_to_read, is_small, lookup_each, stack
+from shelfwise.operators.packing import LOT_BYTES, packed, unpacked
 from shelfwise.operators.tiles import block_of, place_tiles, tiles_in_column, tiles_in_row
 from shelfwise.recommender.blocks import block_bytes
 
@@ -20,9 +21,10 @@ _SMALLEST_TILE = 4_000
 # Beyond this many pairs per core, each core gets two tiles.
 _PAIRS_PER_TILE = 3_000_000
 _PAIRS_AT_ONCE = 4096
-# What a row of a tile carries.
-_READER, _BOOK, _PAIR = range(3)
+# A destination is a tile and a turn. Readers come at turn 0, then books and their pairs alternate.
+_TURNS = 1 << 32
 _ADDED = "score double, user_known boolean, book_known boolean"
+_NO_WEIGHTS = pa.schema({"user_id": pa.int64(), "_weights": pa.list_(pa.float32())}).empty_table()
 
 
 def score_pairs(
@@ -55,7 +57,7 @@ def score_pairs(
 def _score_in_tiles(
     pairs: DataFrame, users: DataFrame, books: DataFrame, global_bias: float, n_factors: int
 ) -> DataFrame:
-    """A task holds its tile's readers, while the books stream past, each followed by its pairs.
+    """A task holds its tile's readers, while lots of books stream past, each followed by its pairs.
 
     The pairs of a hot reader or book are spread over the grid, and its vector goes to every tile.
     """
@@ -82,25 +84,23 @@ def _score_in_tiles(
         needed = placed.filter(~hot_book).select("tile", "isbn").distinct().join(books, "isbn")
         shelves = stack([needed, books.filter(hot_book).withColumn("tile", F.explode(everywhere))])
 
+    shared = stack([pairs, users.select("user_id"), books.select("isbn")]).schema
+    ids = {key: F.col(key).cast(shared[key].dataType).alias(key) for key in ("user_id", "isbn")}
     weights = F.array_prepend("factors", F.col("bias")).alias("_weights")
-    kinds = {
-        _PAIR: placed,
-        _READER: users.select(F.explode(across).alias("tile"), "user_id", weights),
-        _BOOK: shelves.select("tile", "isbn", weights),
-    }
-    mixed = stack(df.withColumn("_kind", F.lit(kind)) for kind, df in kinds.items())
-    in_order = place_tiles(mixed, rows * columns).sortWithinPartitions(_section(), "isbn", "_kind")
-    schema = f"{mixed.select(pairs.columns).schema.toDDL()}, {_ADDED}"
-    scored = in_order.mapInArrow(partial(_score_tiles, global_bias), schema)
+    # The seed keeps a book's lot independent of its column.
+    turn = 1 + 2 * block_of(1 + sizes[1] // (columns * LOT_BYTES), F.lit(1), ids["isbn"])
+    to_readers, to_book = F.transform(across, lambda t: t * _TURNS), F.col("tile") * _TURNS + turn
+    parcels = [
+        packed(users, [ids["user_id"], weights], to_readers, "_weights"),
+        packed(shelves, [ids["isbn"], weights], F.array(to_book), "_weights"),
+        packed(placed, [ids.get(name, name) for name in pairs.columns], F.array(to_book + 1)),
+    ]
+    mixed = stack(parcels).withColumn("tile", F.expr(f"int(destination DIV {_TURNS})"))
+    in_order = place_tiles(mixed, rows * columns).sortWithinPartitions("destination")
+    scored = in_order.mapInArrow(partial(_score_tiles, global_bias), f"{shared.toDDL()}, {_ADDED}")
     return scored.withColumn("user_id", F.col("user_id").cast(pairs.schema["user_id"].dataType))
 
 
-def _section() -> Column:
-    """The tile, then 0 or a hash of the book, in one number: Spark sorts fastest by one key."""
-    book = F.when(F.col("_kind") == _READER, 0).otherwise(1 + block_of(2**31 - 2, "isbn"))
-    return F.shiftleft(F.col("tile").cast("long"), 32) + book
-
-
 def _bytes_each(side: DataFrame, n_factors: int) -> int:
     return (1 + n_factors) * (4 if dict(side.dtypes)["factors"] == "array<float>" else 8)
 
@@ -119,33 +119,26 @@ def _grid_shape(
 
 
 def _score_tiles(global_bias: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, pieces in groupby(_cut_by_tile(batches), lambda piece: piece["tile"][0].as_py()):
-        yield from _score_tile(global_bias, pieces)
-
-
-def _cut_by_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut the batches wherever a tile or its readers end."""
-    for batch in filter(len, batches):
-        sections = 2 * batch["tile"].to_numpy() + (batch["_kind"].to_numpy() != _READER)
-        for start, stop in pairwise([0, *np.flatnonzero(np.diff(sections)) + 1, len(batch)]):
-            yield batch[start:stop]
-
-
-def _score_tile(global_bias: float, pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held, readers, books = [], None, None
-    for piece in pieces:
-        kinds = piece["_kind"].to_numpy()
-        if kinds[0] == _READER:
-            held.append(piece)
-            continue
-        if readers is None:
-            readers, books = _Readers(pa.Table.from_batches(held, piece.schema)), piece[:0]
-        # The pairs of the last book so far may go on in this piece.
-        books = pa.concat_tables([pa.table(books[-1:]), pa.table(piece.filter(kinds == _BOOK))])
-        pairs = piece.filter(kinds == _PAIR)
-        names = [name for name in pairs.schema.names if name not in ("tile", "_kind", "_weights")]
-        added = _scores(global_bias, pairs, readers, books)
-        yield pa.record_batch({name: pairs[name] for name in names} | added)
+    rows = (row for batch in batches for row in batch.to_struct_array())
+    for _, tile in groupby(rows, lambda row: row["tile"].as_py()):
+        yield from _score_tile(global_bias, tile)
+
+
+def _score_tile(global_bias: float, tile: Iterable[pa.StructScalar]) -> Iterator[pa.RecordBatch]:
+    readers, books = _Readers(_NO_WEIGHTS), None
+    for turn, rows in groupby(tile, lambda row: row["destination"].as_py() % _TURNS):
+        parcels = (row["parcel"].as_buffer() for row in rows)
+        if turn == 0:
+            readers = _Readers(pa.concat_tables(unpacked(parcels, "_weights")))
+        elif turn % 2:
+            books = pa.concat_tables(unpacked(parcels, "_weights")).combine_chunks()
+        else:
+            for pairs in unpacked(parcels):
+                if books is None:
+                    books = _NO_WEIGHTS.append_column("isbn", pairs["isbn"][:0])
+                added = _scores(global_bias, pairs, readers, books)
+                scored = pa.table(dict(zip(pairs.column_names, pairs.columns)) | added)
+                yield from scored.to_batches(_PAIRS_AT_ONCE)
 
 
 class _Readers:
@@ -157,7 +150,7 @@ class _Readers:
         order = np.argsort(ids)
         self._ids, self._places = ids[order], np.flatnonzero(rows["user_id"].is_valid())[order]
 
-    def find(self, ids: pa.Array) -> np.ndarray:
+    def find(self, ids: pa.ChunkedArray) -> np.ndarray:
         """The row of each id's weights, or -1."""
         if not len(self._ids):
             return np.full(len(ids), -1)
@@ -168,7 +161,7 @@ class _Readers:
 
 
 def _scores(
-    global_bias: float, pairs: pa.RecordBatch, readers: _Readers, books: pa.Table
+    global_bias: float, pairs: pa.Table, readers: _Readers, books: pa.Table
 ) -> dict[str, np.ndarray]:
     user = readers.find(pairs["user_id"])
     book = pc.index_in(pairs["isbn"], books["isbn"], skip_nulls=True).fill_null(-1).to_numpy()

@@ -1,5 +1,7 @@
 """Scoring pairs in a grid of tiles, against a broadcast model. All rows are made up."""
 
+from dataclasses import replace
+
 import pytest
 
 from shelfwise.recommender import evaluation, pair_scores
@@ -55,3 +57,23 @@ def test_measuring_errors_moves_the_model_about_once(model, pairs, set_conf):
 def test_ranking_moves_the_model_about_once(model, pairs, set_conf):
     assert_same_in_tiles(set_conf, lambda: evaluation.rank_by_score(model.score(pairs)))
     assert shuffled_bytes(evaluation.rank_by_score(model.score(pairs))) < 14e6
+
+
+def test_a_pair_travels_in_a_few_bytes(spark, pairs, set_conf):
+    set_conf({THRESHOLD: "-1"})
+    scored = random_model(spark, 500, 8000, 1).score(pairs)
+    assert shuffled_bytes(evaluation.rating_errors(scored)) < 14 * pairs.count()
+
+
+@pytest.mark.parametrize("kind", ["float", "double"])
+def test_many_lots_of_books_give_the_same_scores(model, pairs, set_conf, monkeypatch, kind):
+    monkeypatch.setattr(pair_scores, "LOT_BYTES", 20_000)
+    thirds = f"transform(factors, f -> {kind}(f / 3)) AS factors"
+    model = replace(model, books=materialize(model.books.selectExpr("isbn", "bias", thirds)))
+    assert_same_in_tiles(set_conf, lambda: model.score(pairs))
+
+
+@pytest.mark.parametrize("side", ["users", "books"])
+def test_tiles_without_weights_still_score_their_pairs(model, pairs, set_conf, side):
+    halved = replace(model, **{side: materialize(getattr(model, side).limit(0))})
+    assert_same_in_tiles(set_conf, lambda: halved.score(pairs.filter("seq < 9000")))
