@@ -168,3 +168,12 @@ def test_fitting_sends_no_vector_for_held_out_ratings_alone(spark):
     ratings = materialize(random_ratings(spark, 600, 20, 20))
     trainer = Trainer(ratings, held_out=ratings.user_id >= 5)
     assert vectors_sent(lambda: trainer.fit(TrainingSettings(n_factors=2, passes=1))) == 20 + 5
+
+
+def test_blocks_that_fill_a_tasks_memory_do_not_share_a_task(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(blocks, "block_bytes", lambda _: 100_000)
+    ratings = random_ratings(spark, 1200 * cores, 120 * cores, 120 * cores)
+    side = blocks.RatingBlocks(ratings).side("user_id")
+    homes = side.rows.select("tile", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len({home.task for home in homes}) == len(homes) > 4 * cores
