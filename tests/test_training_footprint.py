@@ -177,3 +177,19 @@ def test_blocks_that_fill_a_tasks_memory_do_not_share_a_task(spark, monkeypatch)
     side = blocks.RatingBlocks(ratings).side("user_id")
     homes = side.rows.select("tile", F.spark_partition_id().alias("task")).distinct().collect()
     assert len({home.task for home in homes}) == len(homes) > 4 * cores
+
+
+def test_with_more_blocks_than_cores_only_half_a_pass_keeps_shuffle_files(spark, monkeypatch):
+    cores, plans = spark.sparkContext.defaultParallelism, []
+    ratings = materialize(random_ratings(spark, 400 * cores, 120 * cores, 120 * cores))
+    settings = TrainingSettings(n_factors=2, passes=2)
+    in_few_blocks = Trainer(ratings).fit(settings)
+    monkeypatch.setattr(blocks, "block_bytes", lambda _: 150_000)
+    monkeypatch.setattr(training, "checkpoint", lambda df: plans.append(df) or checkpoint(df))
+    in_many_blocks = Trainer(ratings).fit(settings)
+    assert [plan_of(df).count("FlatMapCoGroupsInArrow") for df in plans] == [1, 1, 1, 1]
+    expected, found = (
+        dict(model.score(ratings).select("seq", "score").collect())
+        for model in (in_few_blocks, in_many_blocks)
+    )
+    assert found == pytest.approx(expected, abs=1e-6)
