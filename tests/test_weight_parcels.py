@@ -117,3 +117,10 @@ def test_biases_and_new_readers_are_fitted_alike_from_parcels(skewed):
     stored = replace(model, users=model.users.filter("user_id > 10"))
     expected, found = in_rows_and_in_parcels(lambda: fold_in_users(stored, skewed).model.users)
     assert found == expected and len(found) == 20
+
+
+def test_parcels_stay_compact_when_blocks_outnumber_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    ratings = materialize(random_ratings(spark, 90_000 * cores, 1000 * cores, 1000 * cores))
+    in_many_blocks = Trainer(ratings, rows_per_block=45_000)
+    assert 303 < bytes_per_vector(lambda: in_many_blocks.fit(ONE_PASS)) < 365
