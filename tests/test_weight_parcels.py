@@ -124,3 +124,14 @@ def test_parcels_stay_compact_when_blocks_outnumber_cores(spark):
     ratings = materialize(random_ratings(spark, 90_000 * cores, 1000 * cores, 1000 * cores))
     in_many_blocks = Trainer(ratings, rows_per_block=45_000)
     assert 303 < bytes_per_vector(lambda: in_many_blocks.fit(ONE_PASS)) < 365
+
+
+def test_a_pass_with_history_shuffles_less_than_its_vectors_take_in_memory(trainer):
+    assert 303 < bytes_per_vector(lambda: trainer.fit_with_history(ONE_PASS)) < 365
+
+
+def test_the_history_is_measured_alike_from_parcels(skewed):
+    (expected,), (found,) = in_rows_and_in_parcels(
+        lambda: Trainer(skewed, skewed.seq % 5 == 0, 150).fit_with_history(ONE_PASS)[1]
+    )
+    assert tuple(found) == pytest.approx(tuple(expected), rel=1e-12)
